@@ -42,7 +42,7 @@ def parse_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's units sold according to its numeric field and its display text."""
-    parsed = parse_figures(standardize_schema(spark, data_dir))
+    parsed = parse_figures(standardize_schema(spark, data_dir), always_read_text=True)
     return parsed.select("record_no", "from_value", "from_text", "quantity_sold")
 
 

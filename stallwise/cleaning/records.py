@@ -9,16 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.columns import LISTING_COLUMNS, PLATFORMS, PRODUCT_KEY, RECORD_NO
-from stallwise.functions.listing_values import (
-    discount_of,
-    number_of,
-    price_of,
-    sold_count,
-    sold_digits,
-    sold_unit,
-)
-from stallwise.functions.numbers import clip, first_match
+from stallwise.functions.listing_values import discount_of, displayed_count, number_of, price_of
+from stallwise.functions.numbers import clip, finite, first_match, truncate
 from stallwise.functions.text import or_unknown, strip
+from stallwise.operators.filters import where_computed
 from stallwise.operators.firsts import first_per_key
 from stallwise.sources.tables import RAW_FIELD_TYPES
 
@@ -78,33 +72,32 @@ def standardize(
     )
 
 
-def parse_figures(standard: DataFrame) -> DataFrame:
+def parse_figures(standard: DataFrame, always_read_text: bool = False) -> DataFrame:
     """Replace the mixed fields with doubles, which are null where no number can be read.
 
     A rating of 0 means "not rated yet" and becomes null. Units sold come ``from_value`` where
-    there is one, and only otherwise ``from_text``, which is rounded for display.
+    there is one. The displayed count is less precise, so ``from_text`` is only read where it is
+    needed, unless ``always_read_text`` is set.
     """
-    rating, sold_text = F.col("rating_average"), F.col("quantity_sold_text")
-    parsed = standard.withColumns(
-        {
-            "current_price": price_of(F.col("current_price")),
-            "original_price": price_of(F.col("original_price")),
-            "discount_rate": discount_of(F.col("discount_rate")),
-            "rating_average": number_of(rating),
-            "num_reviews": number_of(F.col("num_reviews")),
-            "from_value": number_of(F.col("quantity_sold")),
-            "_digits": sold_digits(sold_text),
-            "_unit": sold_unit(sold_text),
-        }
+    read = {
+        "current_price": price_of(F.col("current_price")),
+        "original_price": price_of(F.col("original_price")),
+        "discount_rate": discount_of(F.col("discount_rate")),
+        "rating_average": number_of(F.col("rating_average")),
+        "num_reviews": number_of(F.col("num_reviews")),
+        "from_value": number_of(F.col("quantity_sold")),
+    }
+    sold_text = F.col("quantity_sold_text")
+    if not always_read_text:
+        sold_text = F.when(F.isnull("from_value"), sold_text)
+    return (
+        standard.withColumns(read)
+        .withColumns({name: finite(F.col(name)) for name in read})
+        .withColumn("rating_average", F.nullifzero("rating_average"))
+        .withColumn("from_text", displayed_count(sold_text))
+        .withColumn("from_text", truncate(F.col("from_text")))
+        .withColumn("quantity_sold", F.coalesce("from_value", "from_text"))
     )
-    from_text = sold_count(F.col("_digits"), F.col("_unit"))
-    return parsed.withColumns(
-        {
-            "rating_average": F.when(rating != 0, rating),
-            "from_text": from_text,
-            "quantity_sold": F.coalesce("from_value", from_text),
-        }
-    ).drop("_digits", "_unit")
 
 
 def is_usable() -> Column:
@@ -119,7 +112,7 @@ def repair(parsed: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:
     """Drop unusable records, force the rest into valid ranges and fill in brand and location."""
     brand = strip(F.col("brand"))
     is_named = ~F.lower(brand).isin(*NO_BRAND_SPELLINGS)
-    repaired = parsed.where(is_usable()).withColumns(
+    repaired = where_computed(parsed, is_usable()).withColumns(
         {
             "discount_rate": clip(F.col("discount_rate"), 0, 100),
             "rating_average": clip(F.col("rating_average"), 1, 5),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.collection.files import typed_fields
-from stallwise.columns import RAW_MIXED_FIELDS
-from stallwise.functions.json_values import member, mixed_as_json
+from stallwise.columns import RAW_FIELDS, RAW_MIXED_FIELDS
+from stallwise.functions.json_values import mixed_as_json, object_with
 
 CRAWL_KEY = ("crawl_id", "platform", "category_name")
 
@@ -33,11 +33,11 @@ def write_archive(records: DataFrame, path: str) -> None:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records below ``path``: the whole archive, or the folder of one category or crawl."""
     lines = spark.read.text(path, recursiveFileLookup=True)
+    origin = {"page_id": "bigint", "pos": "int", "crawl_id": "bigint"}
+    parsed = F.parse_json("value").cast(object_with(*RAW_FIELDS, **origin))
     record = F.col("record")
-    numbers = {"page_id": "bigint", "pos": "int", "crawl_id": "bigint"}
-    return lines.select(F.parse_json("value").alias("record")).select(
-        *[member(record, name).cast(kind).alias(name) for name, kind in numbers.items()],
-        *typed_fields(record),
+    return lines.select(parsed.alias("record")).select(
+        *[record[name].alias(name) for name in origin], *typed_fields(record)
     )
 
 

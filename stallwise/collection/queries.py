@@ -54,7 +54,7 @@ def file_read_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files and records each marketplace contributes to the merged table."""
-    return count_sources(merge_files(CRAWL_FILES.read(spark, data_dir)))
+    return count_sources(merge_files(CRAWL_FILES.read(spark, data_dir), ["platform"]))
 
 
 def _collect(spark: SparkSession, data_dir: str, workspace: str, market: Marketplace) -> DataFrame:

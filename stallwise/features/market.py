@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallwise.features import formulas
 from stallwise.features.competition import Competition
 from stallwise.features.formulas import CUTS, FEW_CRAWL_DAYS, Calendar
-from stallwise.operators.percentiles import Percentiles, exact_percentiles
+from stallwise.operators.percentiles import Percentiles, exact_percentiles, percentiles_from_json
 from stallwise.session import side_by_side
 from stallwise.sources.folders import Folder
 
@@ -54,13 +54,12 @@ class Market:
     def load(cls, folder: Folder) -> Market:
         """Read what :meth:`save` wrote."""
         saved = folder.read_json("market.json")
-        cuts = {column: dict(pairs) for column, pairs in saved["cuts"].items()}
+        cuts = percentiles_from_json(saved["cuts"])
         return cls(Calendar(**saved["calendar"]), cuts, Competition.load(folder))
 
     def save(self, folder: Folder) -> None:
         """Freeze the statistics, so that later listings can be scored against them."""
-        cuts = {column: list(values.items()) for column, values in self.cuts.items()}
-        folder.write_json("market.json", {"calendar": asdict(self.calendar), "cuts": cuts})
+        folder.write_json("market.json", {"calendar": asdict(self.calendar), "cuts": self.cuts})
         self.competition.save(folder)
 
     def score(self, products: DataFrame) -> DataFrame:

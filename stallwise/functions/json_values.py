@@ -7,6 +7,8 @@ are stored as *mixed* values: a struct with the number in ``num`` or the string
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,40 +16,34 @@ MIXED = "struct<num:double,txt:string>"
 
 _END_MARK = "end of document"
 
-# A variant drops trailing zeros, so 12.0 is a DECIMAL(2,0). Real integers only become decimals
-# when they have too many digits for a bigint.
-_INTEGER_TYPES = r"\A(?:BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
+# The variant types that count as text. A variant drops trailing zeros, so 12.0 is a DECIMAL(2,0);
+# real integers only become decimals when they have too many digits for a bigint.
+_TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))"
+_NUMBER_TYPES = r"\A(?:BIGINT|DECIMAL|DOUBLE)"
 
 
-def parse_document(text: Column) -> Column:
-    """The JSON document in ``text`` as a variant; null if the text is null or invalid.
+def object_with(*keys: str, **nested: str) -> str:
+    """The shape of a JSON object: ``keys`` with any value, and ``nested`` ones with their shape.
 
-    ``try_parse_json`` stops after the first value and accepts any junk behind it. Parsing the
-    text as the first entry of an array that must end with a known mark rules that out.
+    In the parsed object an absent key is a SQL null, and a JSON null is a variant null.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.transform(
-        F.array(F.try_parse_json(wrapped)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )[0]
+    fields = {**dict.fromkeys(keys, "variant"), **nested}
+    return f"struct<{','.join(f'`{key}`:{shape}' for key, shape in fields.items())}>"
 
 
-def member(value: Column, path: str) -> Column:
-    """The value at a dotted ``path``. An absent key gives SQL null, a JSON null a variant null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def array_of(shape: str) -> str:
+    """The shape of a JSON array."""
+    return f"array<{shape}>"
 
 
-def entries(value: Column) -> Column:
-    """The entries of a JSON array as ``array<variant>``; null for any other value."""
-    return value.try_cast("array<variant>")
+def parse_document(text: Column, shape: str) -> Column:
+    """The JSON document in ``text``, with null for every part that does not have its ``shape``."""
+    return _if_valid(text, lambda wrapped: F.try_variant_get(wrapped, "$[0]", shape))
 
 
-def is_object(value: Column) -> Column:
-    """Whether ``value`` is a JSON object. Only objects can be cast to a struct."""
-    return value.try_cast("struct<>").isNotNull()
+def is_document(text: Column) -> Column:
+    """Whether ``text`` is valid JSON."""
+    return _if_valid(text, lambda _: F.lit(True)).isNotNull()
 
 
 def is_missing(value: Column) -> Column:
@@ -62,16 +58,15 @@ def mixed_number(number: Column) -> Column:
 
 def as_mixed(value: Column) -> Column:
     """A JSON number or string as a mixed value; null for anything else."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind == "STRING", _mixed(F.lit(None), value.try_cast("string"))).when(
-        kind != "BOOLEAN", mixed_number(value.try_cast("double"))
+    kind, nothing = F.schema_of_variant(value), F.lit(None)
+    return F.when(kind == "STRING", _mixed(nothing, value.cast("string"))).when(
+        kind.rlike(_NUMBER_TYPES), _mixed(value.cast("double"), nothing)
     )
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, or the digits of a JSON integer; null for anything else."""
-    kind = F.schema_of_variant(value)
-    return F.when((kind == "STRING") | kind.rlike(_INTEGER_TYPES), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPES), value.cast("string"))
 
 
 def mixed_as_json(value: Column) -> Column:
@@ -79,5 +74,19 @@ def mixed_as_json(value: Column) -> Column:
     return F.coalesce(value["num"].cast("variant"), value["txt"].cast("variant"))
 
 
+def _if_valid(text: Column, read: Callable[[Column], Column]) -> Column:
+    """``read`` of an array whose first entry is the document; null if the text is not valid.
+
+    ``try_parse_json`` stops after the first value and accepts any junk behind it. Parsing the
+    text inside an array that must end with a known mark rules that out. The lambda function
+    lets the parsed array be used twice without being parsed twice.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.transform(
+        F.array(parsed),
+        lambda whole: F.when(F.try_variant_get(whole, "$[1]", "string") == _END_MARK, read(whole)),
+    )[0]
+
+
 def _mixed(number: Column, text: Column) -> Column:
     return F.struct(number.cast("double").alias("num"), text.cast("string").alias("txt"))

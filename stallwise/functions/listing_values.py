@@ -1,4 +1,8 @@
-"""Reading the figures of a listing, which arrive as numbers or as the text shown to shoppers."""
+"""Reading the figures of a listing, which arrive as numbers or as the text shown to shoppers.
+
+Text that spells a number too large for a double gives infinity. Callers discard that in a
+separate step, as testing for it here would evaluate each pattern twice.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import finite, first_match, truncate
-from stallwise.functions.text import WHITE_SPACE, decimal_number, first_digits, joined_digits
+from stallwise.functions.numbers import finite
+from stallwise.functions.text import SPACES, decimal_number, first_digits, joined_digits, number_if
 
 # The unit letters of a displayed sold count and what they multiply by.
-SOLD_UNITS = {"K": 1e3, "M": 1e6, "B": 1e9}
+SOLD_UNITS = {"": 1.0, "K": 1e3, "M": 1e6, "B": 1e9}
 
-_SOLD_UNIT = f"\\A[^0-9.]*+[0-9.]++[{WHITE_SPACE}]*+([KMBkmb])"
+# Patterns for the first run of digits and dots in a displayed sold count.
+_UP_TO_RUN = r"\A[^0-9.]*+"
+_RUN_HAS_DIGIT = rf"{_UP_TO_RUN}\.*+[0-9]"
+_UNIT_AFTER_RUN = rf"{_UP_TO_RUN}[0-9.]++{SPACES}([KMBkmb])"
+_RUN_IN_THOUSANDS = rf"{_UP_TO_RUN}[0-9]*+\.[0-9]*+\.[0-9.]*+(?!{SPACES}[KMBkmb])"
 
 
 def price_of(value: Column) -> Column:
@@ -21,6 +29,11 @@ def price_of(value: Column) -> Column:
     return _number_or_text(value, joined_digits)
 
 
+def plain_price_of(value: Column) -> Column:
+    """Like :func:`price_of`, but text with more than one amount, such as a range, gives null."""
+    return _number_or_text(value, lambda text: decimal_number(F.translate(text, "₫.,", "")))
+
+
 def discount_of(value: Column) -> Column:
     """A mixed discount in percent. Text such as '-23%' or '23% Off' gives its first digits."""
     return _number_or_text(value, first_digits)
@@ -36,30 +49,18 @@ def is_blank(value: Column) -> Column:
     return value["txt"].isNull() & (value["num"].isNull() | F.isnan(value["num"]))
 
 
-def sold_digits(text: Column) -> Column:
-    """The first run of digits and dots in a displayed sold count; empty if there is none."""
-    return F.regexp_extract(text, "[0-9.]+", 0)
-
-
-def sold_unit(text: Column) -> Column:
-    """The unit letter after :func:`sold_digits`, even if it starts a word; else empty."""
-    return F.regexp_extract(text, _SOLD_UNIT, 1)
-
-
-def sold_count(digits: Column, unit: Column) -> Column:
-    """The whole number of units that :func:`sold_digits` and :func:`sold_unit` stand for.
+def displayed_count(text: Column) -> Column:
+    """The number of units in a displayed sold count such as '3.4K sold', not yet truncated.
 
-    Before a unit a dot is a decimal point ('3.4K'). Without one, two or more dots separate
-    thousands ('2.345.678').
+    A unit letter counts even if it starts a word, and before one a dot is a decimal point.
+    Without a unit, two or more dots separate thousands ('2.345.678').
     """
-    undotted = F.replace(digits, F.lit("."), F.lit(""))
-    in_thousands = (unit == "") & (F.length(digits) - F.length(undotted) >= 2)
-    number = F.when(in_thousands, undotted).otherwise(digits).try_cast("double")
-    factor = first_match(
-        [(unit.isin(letter, letter.lower()), size) for letter, size in SOLD_UNITS.items()], 1.0
-    )
-    return finite(truncate(number * factor))
+    separator = F.when(text.rlike(_RUN_IN_THOUSANDS), ".").otherwise("")
+    digits = F.replace(F.regexp_extract(text, "[0-9.]+", 0), separator)
+    unit = F.translate(F.regexp_extract(text, _UNIT_AFTER_RUN, 1), "kmb", "KMB")
+    factors = F.map_from_arrays(F.lit(list(SOLD_UNITS)), F.lit(list(SOLD_UNITS.values())))
+    return number_if(text.rlike(_RUN_HAS_DIGIT), digits) * factors[unit]
 
 
 def _number_or_text(value: Column, read_text: Callable[[Column], Column]) -> Column:
-    return F.coalesce(finite(value["num"]), finite(read_text(value["txt"])))
+    return F.coalesce(finite(value["num"]), read_text(value["txt"]))

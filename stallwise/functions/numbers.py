@@ -36,7 +36,7 @@ def doubles_sql(numbers: Iterable[float | None]) -> str:
 
 def clip(number: Column, low: float, high: float) -> Column:
     """Force ``number`` into ``low..high``. Unlike ``least`` and ``greatest``, null stays null."""
-    return F.when(number < low, float(low)).when(number > high, float(high)).otherwise(number)
+    return F.when(number.isNotNull(), _between(number, low, high))
 
 
 def round_to(number: Column, places: int = 2) -> Column:
@@ -50,8 +50,9 @@ def round_to(number: Column, places: int = 2) -> Column:
 
 
 def truncate(number: Column) -> Column:
-    """Drop the fraction but stay a double, so that numbers beyond bigint survive."""
-    return F.when(F.abs(number) < 2.0**52, number.cast("bigint").cast("double")).otherwise(number)
+    """Drop the fraction but stay a double, so that finite numbers beyond bigint survive."""
+    whole = number.cast("bigint").cast("double")
+    return F.when(F.abs(number) < 2.0**52, whole).when(is_finite(number), number)
 
 
 def percent_of(number: Column, full_scale: float | None) -> Column:
@@ -63,7 +64,7 @@ def percent_of(number: Column, full_scale: float | None) -> Column:
         return double_literal(None)
     if full_scale == 0:
         return F.when(number > 0, 100.0).when(number < 0, 0.0)
-    return clip(number / full_scale * 100, 0, 100)
+    return F.when(number.isNotNull(), _between(number / full_scale * 100, 0, 100))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
@@ -83,3 +84,7 @@ def likeliest(probabilities: Column, classes: Sequence[str]) -> Column:
     """The class with the largest entry in the array ``probabilities``; the first on ties."""
     position = F.array_position(probabilities, F.array_max(probabilities)).cast("int")
     return F.get(F.lit(list(classes)).cast("array<string>"), position - 1)
+
+
+def _between(number: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(number, F.lit(float(low))), F.lit(float(high)))

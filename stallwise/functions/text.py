@@ -11,7 +11,9 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+SPACES = f"[{WHITE_SPACE}]*+"
+
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -20,19 +22,24 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def number_if(looks_numeric: Column, text: Column) -> Column:
+    """The text as a number. It is tested first, as a failing ``try_cast`` costs an exception."""
+    return F.when(looks_numeric, text).try_cast("double")
+
+
 def decimal_number(text: Column) -> Column:
     """Read text that is nothing but a decimal number; a bare cast also takes '4d' and 'nan'."""
-    return F.regexp_extract(strip(text), _DECIMAL_NUMBER, 0).try_cast("double")
+    return number_if(text.rlike(f"\\A{SPACES}{_DECIMAL_NUMBER}{SPACES}\\z"), strip(text))
 
 
 def joined_digits(text: Column) -> Column:
     """All ASCII digits of the text as one number: '189.000 ₫' gives 189000."""
-    return F.regexp_replace(text, "[^0-9]+", "").try_cast("double")
+    return number_if(text.rlike("[0-9]"), F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def first_digits(text: Column) -> Column:
     """The first run of ASCII digits as a number: '-23%' gives 23."""
-    return F.regexp_extract(text, "[0-9]+", 0).try_cast("double")
+    return number_if(text.rlike("[0-9]"), F.regexp_extract(text, "[0-9]+", 0))
 
 
 def iso_day(text: Column) -> Column:

@@ -39,8 +39,8 @@ class TrainingSet:
 
 def point_of(inputs: Sequence[str]) -> Column:
     """The input columns as an array of doubles, with 0 for null, NaN and infinite values."""
-    numbers = (f"IF(abs(`{name}`) < double('Infinity'), `{name}`, 0D)" for name in inputs)
-    return F.expr(f"array({', '.join(numbers)})")
+    numbers = ", ".join(f"double(`{name}`)" for name in inputs)
+    return F.expr(f"transform(array({numbers}), x -> IF(abs(x) < double('Infinity'), x, 0D))")
 
 
 @contextmanager

@@ -91,6 +91,11 @@ def percentile_sketch(column: str, percentiles: Sequence[float]) -> Column:
     return F.percentile_approx(finite(F.col(column).cast("double")), fractions, SKETCH_ACCURACY)
 
 
+def percentiles_from_json(saved: Mapping[str, Mapping[str, float | None]]) -> Percentiles:
+    """Percentiles that were stored as JSON, which turns their keys into text."""
+    return {column: {float(p): v for p, v in values.items()} for column, values in saved.items()}
+
+
 def _first_histograms(table: DataFrame, columns: list[str]) -> dict[str, list[_Bucket]]:
     """The buckets of each column that has values."""
     counted = _count_buckets(
@@ -121,7 +126,7 @@ def _subdivide(table: DataFrame, buckets: list[_Bucket]) -> dict[_Bucket, list[_
     lows = doubles_sql(bucket.low for bucket in buckets)
     widths = doubles_sql(bucket.high - bucket.low for bucket in buckets)
     counted = _count_buckets(
-        table.where(" OR ".join(inside)),
+        table,
         [f"IF({test}, double(`{bucket.column}`), NULL)" for test, bucket in zip(inside, buckets)],
         F.expr(f"floor((value - {lows}[slot]) / {widths}[slot] * {ZOOM_BUCKETS})"),
     )

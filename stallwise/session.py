@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column operation makes building plans far slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The passes of a run repeat many plans; the default cache is too small to keep their code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM does not compile longer methods, so such a stage is faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from stallwise.sources.small_tables import collect_small, small_table
 
@@ -30,6 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, self.path_of(name))
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path.rstrip('/')}/{name}"
@@ -57,7 +63,7 @@ class Folder:
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
         """Write ``table`` as Parquet and return a scan of what was written."""
         table.write.parquet(self.path_of(name))
-        return self.spark.read.schema(table.schema).parquet(self.path_of(name))
+        return self.read_table(name, table.schema)
 
     def write_measured(
         self, name: str, table: DataFrame, **measures: Column
@@ -67,9 +73,9 @@ class Folder:
         named = [measure.alias(key) for key, measure in measures.items()]
         return self.write_table(name, table.observe(observation, *named)), observation.get
 
-    def read_table(self, name: str) -> DataFrame:
-        """Read a Parquet table."""
-        return self.spark.read.parquet(self.path_of(name))
+    def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read a Parquet table. Giving its ``schema`` saves the job that would look it up."""
+        return self.spark.read.load(self.path_of(name), "parquet", schema)
 
     def write_text(self, name: str, text: str) -> None:
         """Write a UTF-8 file that appears under its name whole or not at all."""
