@@ -11,7 +11,7 @@ from stallwise.columns import RAW_FIELDS, RAW_MIXED_FIELDS, require_columns
 from stallwise.functions.json_values import MIXED
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class InputTable:
     """A Parquet input, stored as one file or as a folder of files."""
 
