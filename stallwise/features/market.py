@@ -64,7 +64,8 @@ class Market:
 
     def score(self, products: DataFrame) -> DataFrame:
         """Add all features to products that were among those measured."""
-        scored = self.competition.place(_with_measures(products, self.calendar))
+        placed = self.competition.place(products)
+        scored = formulas.with_savings(formulas.with_age_and_velocity(placed, self.calendar))
         for add_features in (
             formulas.with_price_standing,
             formulas.with_popularity,
@@ -80,14 +81,14 @@ class Market:
         return replace(self, competition=self.competition.covering(products)).score(products)
 
 
-def _with_measures(products: DataFrame, calendar: Calendar) -> DataFrame:
-    return formulas.with_savings(formulas.with_age_and_velocity(products, calendar))
-
-
 def _measure_scales(products: DataFrame) -> tuple[Calendar, Percentiles]:
-    """Three dependent steps: rates need the calendar, and popularity needs the scale of sales."""
-    calendar = measure_calendar(products)
-    measures = [column for column in CUTS if column != "popularity_score"]
-    cuts = measure_cuts(_with_measures(products, calendar), *measures)
-    popularity = measure_cuts(formulas.with_popularity(products, cuts), "popularity_score")
-    return calendar, cuts | popularity
+    """Two steps, because rates need the calendar and popularity needs the scale of sales."""
+    derived = ("sales_velocity", "review_velocity", "popularity_score")
+    given = [column for column in CUTS if column not in derived]
+    calendar, cuts = side_by_side(
+        products.sparkSession,
+        lambda: measure_calendar(products),
+        lambda: measure_cuts(formulas.with_savings(products), *given),
+    )
+    scored = formulas.with_popularity(formulas.with_age_and_velocity(products, calendar), cuts)
+    return calendar, cuts | measure_cuts(scored, *derived)

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar, Protocol
+from typing import Any, ClassVar, Protocol
 
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -28,7 +28,7 @@ SEED = 42
 MIN_LEAF_ROWS = 5
 NEIGHBOURS = 15
 
-# A forest is grown in enough concurrent groves to keep this many tasks busy.
+# A forest is costly per row, so even a small input is grown and scored in this many tasks.
 FOREST_TASKS = 8
 
 
@@ -85,19 +85,17 @@ class LogisticRegression(_MLlibClassifier):
     model_type = ml.LogisticRegressionModel
 
     @classmethod
-    def fit(
-        cls, data: TrainingSet, max_iterations: int = 2000, standardize: bool = False
-    ) -> LogisticRegression:
-        """Learn from all rows. Use ``standardize`` for inputs that are not scaled yet."""
+    def fit(cls, data: TrainingSet, **params: Any) -> LogisticRegression:
+        """Learn from all rows, whose inputs count as scaled. ``params`` go to MLlib's estimator."""
         regression = ml.LogisticRegression(
             labelCol="class_id",
             family="multinomial",
             # MLlib averages the loss over the rows, so the penalty is divided by their number.
             regParam=1 / data.n_rows,
-            standardization=standardize,
-            maxIter=max_iterations,
+            standardization=False,
+            maxIter=2000,
         )
-        return cls(regression.fit(data.rows))
+        return cls(regression.setParams(**params).fit(data.rows))
 
     @property
     def weights(self) -> list[list[float]]:
@@ -165,7 +163,9 @@ class RandomForest:
         side_by_side(folder.spark, *(partial(g.save, path) for g, path in zip(self.groves, paths)))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add up the votes of all groves, without a shuffle."""
+        """Add up the votes of all groves in one pass over the stored ``rows``."""
+        if rows.rdd.getNumPartitions() < FOREST_TASKS:
+            rows = rows.repartition(FOREST_TASKS, PRODUCT_ID)
         ballots = [f"_votes_{number}" for number in range(len(self.groves))]
         scored = _with_features(rows)
         for grove, ballot in zip(self.groves, ballots):
@@ -219,7 +219,7 @@ class NeighbourVote:
 
 @dataclass(frozen=True)
 class NoChoice:
-    """Stands in for any learner when the train rows have a single class, or none to predict."""
+    """Stands in for a learner that cannot be fitted to a single class, or to no rows at all."""
 
     n_classes: int
 

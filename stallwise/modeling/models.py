@@ -46,16 +46,15 @@ class Model:
     @classmethod
     def train(cls, name: str, data: TrainingSet, **options: Any) -> Model:
         """Fit the named learner, passing it ``options``."""
-        n_classes = len(data.classes)
-        classifier = LEARNERS[name].fit(data, **options) if n_classes > 1 else NoChoice(n_classes)
+        classifier = _stand_in(name, data.classes) or LEARNERS[name].fit(data, **options)
         return cls(name, list(data.inputs), list(data.classes), classifier)
 
     @classmethod
     def load(cls, folder: Folder) -> Model:
         """Read what :meth:`save` wrote."""
         saved = folder.read_json(_FILE_NAME)
-        n_classes = len(saved["classes"])
-        classifier = LEARNERS[saved["name"]].load(folder) if n_classes > 1 else NoChoice(n_classes)
+        name, classes = saved["name"], saved["classes"]
+        classifier = _stand_in(name, classes) or LEARNERS[name].load(folder)
         return cls(**saved, classifier=classifier)
 
     @property
@@ -89,3 +88,8 @@ class Model:
 def snake_case(name: str) -> str:
     """A label or a learner's name as it appears in column and folder names."""
     return name.lower().replace(" ", "_")
+
+
+def _stand_in(learner: str, classes: Sequence[str]) -> NoChoice | None:
+    """Neighbours exist as soon as there are rows; the other learners need two classes."""
+    return NoChoice(len(classes)) if len(classes) < (1 if learner == KNN else 2) else None

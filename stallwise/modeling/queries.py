@@ -74,7 +74,8 @@ def approx_knn_predict(spark: SparkSession, data_dir: str, workspace: str = "")
     model, test = _trained(
         spark, data_dir, workspace, models.KNN, tolerance=NEIGHBOUR_TOLERANCE
     )
-    return model.predict(test).select(*_PREDICTED, "neighbors")
+    neighbors = "neighbors" if model.classes else "CAST(NULL AS array<string>) AS neighbors"
+    return model.predict(test).selectExpr(*_PREDICTED, neighbors)
 
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 
 LEAF_ROWS = 512
 QUERY_BATCH = 512
+_ROWS_TO_CHOOSE_A_CUT = 1024
 
 # Far above the rounding error of a distance, so that no tie is lost to it.
 _TOLERANCE = 1e-12
@@ -23,14 +24,13 @@ class CellTree:
 
     @classmethod
     def grow(cls, points: np.ndarray, cell_rows: int) -> CellTree:
-        """Cut at the mean of the widest axis until no cell has more than ``cell_rows`` points."""
+        """Cut until no cell has more than ``cell_rows`` points, unless they are all the same."""
         splits, pending = {}, [(0, points)]
         while pending:
             node, members = pending.pop()
             if len(members) <= cell_rows:
                 continue
-            axis = int(members.var(axis=0).argmax())
-            cut = float(members[:, axis].mean())
+            axis, cut = _best_cut(members[:: len(members) // _ROWS_TO_CHOOSE_A_CUT + 1])
             below = members[:, axis] <= cut
             if below.any() and not below.all():
                 left, right = 2 * len(splits) + 1, 2 * len(splits) + 2
@@ -111,6 +111,21 @@ def nearest(
     return who[kept], whom[kept], distances[kept]
 
 
+def _best_cut(points: np.ndarray) -> tuple[int, float]:
+    """The axis to cut at its mean: one that is wide, or better, has empty space around the cut.
+
+    Few neighbourhoods reach across an empty gap, such as that between an indicator's 0 and 1.
+    """
+    means = points.mean(axis=0)
+    below = points <= means
+    first_above = np.where(below, points.max(axis=0), points).min(axis=0)
+    last_below = np.where(below, points, points.min(axis=0)).max(axis=0)
+    evenness = 4 * below.var(axis=0)
+    merit = np.abs(points - means).mean(axis=0) + (first_above - last_below) * evenness
+    axis = int(merit.argmax())
+    return axis, float(means[axis])
+
+
 def _shortlist(
     points: np.ndarray, queries: np.ndarray, reach: np.ndarray, count: int
 ) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stallwise.operators import cell_tree
 from stallwise.operators.cell_tree import CellTree, nearest
 from stallwise.operators.firsts import top_per_key
-from stallwise.sources.scratch import materialize, scratch_folder
+from stallwise.sources.scratch import materialize
 from stallwise.sources.small_tables import small_table
 
 TARGET_CELL_ROWS = 200_000
@@ -54,22 +54,23 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, points: DataFrame, count: int) -> NeighbourIndex:
-        """Index rows of a unique string ``id``, an int ``tag`` and a ``point`` of finite doubles.
+        """Index stored rows of a unique string ``id``, an int ``tag`` and a finite ``point``.
 
         Of many copies of one point only the ``count`` lowest ids can ever be neighbours, so only
         these are indexed.
         """
-        eligible = top_per_key(points.select("id", "tag", "point"), ["point"], ["id"], count)
-        eligible, sizes = scratch_folder(points.sparkSession).write_measured(
-            "rows", eligible.drop("position"), rows=F.count("*"), axes=F.max(F.array_size("point"))
-        )
-        if not sizes["rows"]:
+        n_points, axes = points.agg(F.count("*"), F.max(F.array_size("point"))).collect()[0]
+        if not n_points:
             raise ValueError("A neighbour index needs at least one point")
-        tree = _tree_from_sample(eligible, sizes["rows"])
+        tree = _tree_from_sample(points, n_points)
+
+        # With the hash first, sorting rarely has to compare whole arrays.
+        same_point = [F.xxhash64("point"), "point"]
+        eligible = top_per_key(points, same_point, ["id"], count).select("id", "tag", "point")
         placed = materialize(_with_cell(eligible, tree))
 
         lows, highs = (
-            F.expr(f"array({', '.join(f'{end}(point[{axis}])' for axis in range(sizes['axes']))})")
+            F.expr(f"array({', '.join(f'{end}(point[{axis}])' for axis in range(axes))})")
             for end in ("min", "max")
         )
         cells = placed.groupBy("cell").agg(lows, highs, F.count("*")).collect()

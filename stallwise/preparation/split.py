@@ -14,7 +14,7 @@ from stallwise.sources.small_tables import collect_small
 TEST_SHARE = 0.2
 SEED = 42
 
-_SLAB_BITS = 16
+_SLAB_BITS = 13
 
 
 def with_stratified_fold(
