@@ -121,11 +121,11 @@ selling AS MATERIALIZED (FROM priced WHERE quantity_sold <= (FROM sold_bound)),
 discounted AS (FROM selling WHERE discount_rate <= 80),
 rated AS (FROM discounted WHERE rating_average <> 0),
 reviews_bound AS (SELECT {percentile_in("rated WHERE quantity_sold > 0", "num_reviews", 99.7)}),
-judged AS (
+checked AS (
     SELECT *, quantity_sold > 0 AND num_reviews > most AS implausible
     FROM (SELECT *, least((FROM reviews_bound), quantity_sold) AS most FROM rated)
 ),
-cleaned AS (SELECT * EXCLUDE (most, implausible) FROM judged WHERE NOT implausible)
+cleaned AS (SELECT * EXCLUDE (most, implausible) FROM checked WHERE NOT implausible)
 """
 
 CLEANED_LISTINGS = f"{_FILTERS} SELECT * FROM cleaned"
@@ -133,7 +133,7 @@ CLEANED_LISTINGS = f"{_FILTERS} SELECT * FROM cleaned"
 CAPPED_REVIEWS = f"""{_FILTERS}
 SELECT record_no, platform, id, quantity_sold, num_reviews AS reviews_before,
     IF(implausible, trunc(most)::BIGINT, num_reviews) AS num_reviews, implausible AS capped
-FROM judged
+FROM checked
 """
 
 _STEPS = " UNION ALL ".join(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.collection.files import count_sources, file_outcomes, merge_files
+from stallwise.collection.files import count_sources, file_outcomes, merge_files, read_file_tree
 from stallwise.collection.jobs import run_archiving, run_collection, run_merge
 from stallwise.collection.pages import ALVIO, BAZUNO, CHOVIA, Marketplace, page_problems
 from stallwise.sources.tables import API_PAGES, CRAWL_FILES
@@ -41,10 +41,16 @@ def write_category_files(spark: SparkSession, data_dir: str, workspace: str = ""
         return run_archiving(pages, run_collection(pages, output), output)
 
 
-def merge_raw_files(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
-    """Merge the category files into the raw table, passing over empty and broken ones."""
+def merge_raw_files(
+    spark: SparkSession, data_dir: str, workspace: str = "", json_tree: bool = False
+) -> DataFrame:
+    """Merge the category files into the raw table, passing over empty and broken ones.
+
+    With ``json_tree``, ``data_dir`` is the crawlers' own folder tree instead of a data folder.
+    """
+    files = read_file_tree(spark, data_dir) if json_tree else CRAWL_FILES.read(spark, data_dir)
     with Workspace.at(spark, workspace).writing("raw") as output:
-        return run_merge(CRAWL_FILES.read(spark, data_dir), output)
+        return run_merge(files, output)
 
 
 def file_read_report(spark: SparkSession, data_dir: str) -> DataFrame:

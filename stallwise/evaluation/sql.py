@@ -34,7 +34,9 @@ FROM ({USABLE_PREDICTIONS}) LEFT JOIN (
 
 CONFUSION_MATRIX = f"""
 WITH usable AS ({USABLE_PREDICTIONS}),
-classes AS (SELECT DISTINCT feature_set, model, unnest([label, predicted_label]) AS name FROM usable)
+classes AS (
+    SELECT DISTINCT feature_set, model, unnest([label, predicted_label]) AS name FROM usable
+)
 SELECT feature_set, model, label, predicted_label, count(prediction_id) AS n_rows
 FROM (
     SELECT feature_set, model, a.name AS label, b.name AS predicted_label

@@ -11,7 +11,7 @@ from stallwise.columns import PRODUCT_ID, present_columns
 from stallwise.features.formulas import rating_percent
 from stallwise.functions.numbers import clip, round_to
 from stallwise.operators.lookups import Lookup
-from stallwise.operators.ranking import count_values, rank_values, relative_rank
+from stallwise.operators.ranking import count_values, group_percentiles, rank_values, relative_rank
 from stallwise.session import side_by_side
 from stallwise.sources.folders import Folder
 from stallwise.sources.scratch import materialize
@@ -23,29 +23,25 @@ MIN_RATING_SPREAD = 0.01
 
 
 def category_figures(products: DataFrame) -> DataFrame:
-    """Per category its size, units sold, median and spread of ratings, and rank by sales.
-
-    Integrated ratings have two decimals, so the exact median keeps only a few hundred counters
-    per category and is combined on the map side like the other figures.
-    """
+    """Per category of stored products: size, units sold, rating median and spread, sales rank."""
+    key = ["category"]
+    ratings = rank_values(count_values(products, key, "rating_average"), key, "rating_average")
+    medians = group_percentiles(ratings, key, "rating_average", {"rating_median": 50})
     rating_std = F.expr(
         "CASE WHEN min(rating_average) < max(rating_average) THEN stddev_samp(rating_average) "
         "WHEN count(*) > 1 THEN 0 END"
     )
-    figures = materialize(
-        products.where("category IS NOT NULL")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("n_products"),
-            F.sum("quantity_sold").alias("total_sold"),
-            F.median("rating_average").alias("rating_median"),
-            rating_std.alias("rating_std"),
-        )
+    totals = products.groupBy(*key).agg(
+        F.count("*").alias("n_products"),
+        F.sum("quantity_sold").alias("total_sold"),
+        rating_std.alias("rating_std"),
     )
+    columns = (*key, "n_products", "total_sold", "rating_median", "rating_std")
+    figures = materialize(totals.join(medians, key).select(*columns))
     ranks = rank_values(count_values(figures, [], "total_sold"), [], "total_sold").select(
         "total_sold", round_to(relative_rank() * 100).alias("category_popularity_rank")
     )
-    return figures.join(ranks, "total_sold").select(*figures.columns, "category_popularity_rank")
+    return figures.join(ranks, "total_sold").select(*columns, "category_popularity_rank")
 
 
 @dataclass(frozen=True)
@@ -86,12 +82,12 @@ class Competition:
             lambda: self.categories and self.categories.save(folder, "categories"),
         )
 
-    def covering(self, newcomers: DataFrame) -> Competition:
+    def covering(self, newcomers: DataFrame, scratch: Folder | None = None) -> Competition:
         """Also rank the prices of ``newcomers``, without letting them move any measured rank."""
         key = list(self.prices.key)
         unseen = newcomers.select(*key).dropna().withColumn("n_rows", F.lit(0))
         counts = self.prices.table.select(*key, "n_rows").union(unseen).groupBy(*key)
-        prices = _rank_prices(counts.agg(F.sum("n_rows").alias("n_rows")))
+        prices = _rank_prices(counts.agg(F.sum("n_rows").alias("n_rows")), scratch)
         return Competition(prices, self.categories)
 
     def place(self, products: DataFrame) -> DataFrame:
@@ -116,9 +112,10 @@ class Competition:
         )
 
 
-def _rank_prices(counts: DataFrame) -> Lookup:
+def _rank_prices(counts: DataFrame, scratch: Folder | None = None) -> Lookup:
     group = present_columns(counts, ["category"])
     key = [*group, "current_price"]
     # A price that no measured product has can lie above them all; its rank stops at 1.
     rank = clip(relative_rank(), 0, 1).alias("price_rank")
-    return Lookup.of(rank_values(counts, group, "current_price").select(*key, "n_rows", rank), key)
+    ranked = rank_values(counts, group, "current_price").select(*key, "n_rows", rank)
+    return Lookup.of(ranked, key, scratch)

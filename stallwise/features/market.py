@@ -76,9 +76,10 @@ class Market:
             scored = add_features(scored, self.cuts)
         return scored
 
-    def score_newcomers(self, products: DataFrame) -> DataFrame:
+    def score_newcomers(self, products: DataFrame, scratch: Folder | None = None) -> DataFrame:
         """Add all features to any products, also those with prices that were never measured."""
-        return replace(self, competition=self.competition.covering(products)).score(products)
+        competition = self.competition.covering(products, scratch)
+        return replace(self, competition=competition).score(products)
 
 
 def _measure_scales(products: DataFrame) -> tuple[Calendar, Percentiles]:

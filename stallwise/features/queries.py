@@ -77,7 +77,7 @@ def popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: products, units sold, median and spread of ratings, and rank by sales."""
-    return category_figures(integrate(STAGED_LISTINGS.read(spark, data_dir)))
+    return category_figures(_products(spark, data_dir, "category", *LISTING_MEASURES))
 
 
 def category_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,6 @@ class FrozenRules:
         self.market.save(folder)
         folder.write_json(_FILE_NAME, self.thresholds)
 
-    def label(self, products: DataFrame) -> DataFrame:
-        """Add the features and the rule label to any integrated products."""
-        return with_rule_labels(self.market.score_newcomers(products), self.thresholds)
+    def label(self, products: DataFrame, scratch: Folder | None = None) -> DataFrame:
+        """Add the features and the rule label to any valid listings with a global id."""
+        return with_rule_labels(self.market.score_newcomers(products, scratch), self.thresholds)

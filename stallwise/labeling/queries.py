@@ -16,7 +16,7 @@ from stallwise.labeling.acceptance import accept_predictions
 from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings, label_products
 from stallwise.labeling.jobs import count_shares, run_labeling, write_shares
 from stallwise.labeling.rules import (
-    RULE_BANDS,
+    RULE_FEATURES,
     THRESHOLD_PERCENTILES,
     estimate_thresholds,
     measure_thresholds,
@@ -63,21 +63,31 @@ def label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_shares(rule_labels(spark, data_dir), ["seed_label", "label"])
 
 
+def run_up_to_labels(
+    spark: SparkSession, data_dir: str, workspace: str, settings: LabelSettings
+) -> DataFrame:
+    """Run the integration, feature and labelling jobs, and return the whole labelled table."""
+    stages = Workspace.at(spark, workspace)
+    features = build_features(spark, data_dir, stages.root.path)
+    with stages.writing("label", source=stages.latest("features")) as output:
+        return run_labeling(features, output, settings)
+
+
 def label_by_rules(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Run the jobs up to labelling, with the percentile rules alone deciding."""
-    labelled = _run_to_labels(spark, data_dir, workspace, LabelSettings(RULES_ONLY))
+    labelled = run_up_to_labels(spark, data_dir, workspace, LabelSettings(RULES_ONLY))
     return labelled.select(PRODUCT_ID, *PRODUCT_KEY, "seed_label", "label_source", "label")
 
 
 def label_hybrid_forest(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Run the jobs up to labelling, with a random forest extending the rule seeds."""
-    labelled = _run_to_labels(spark, data_dir, workspace, LabelSettings("forest"))
+    labelled = run_up_to_labels(spark, data_dir, workspace, LabelSettings("forest"))
     return labelled.select(PRODUCT_ID, *LABEL_COLUMNS)
 
 
 def label_hybrid_logistic(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Run the jobs up to labelling, with a logistic regression extending the rule seeds."""
-    labelled = _run_to_labels(spark, data_dir, workspace, LabelSettings("logistic"))
+    labelled = run_up_to_labels(spark, data_dir, workspace, LabelSettings("logistic"))
     return labelled.select(PRODUCT_ID, *LABEL_COLUMNS)
 
 
@@ -96,13 +106,4 @@ def cap_predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rule_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = product_features(spark, data_dir)
-    return materialize(features.select(PRODUCT_ID, *THRESHOLD_PERCENTILES, *RULE_BANDS))
-
-
-def _run_to_labels(
-    spark: SparkSession, data_dir: str, workspace: str, settings: LabelSettings
-) -> DataFrame:
-    stages = Workspace.at(spark, workspace)
-    features = build_features(spark, data_dir, stages.root.path)
-    with stages.writing("label", source=stages.latest("features")) as output:
-        return run_labeling(features, output, settings)
+    return materialize(features.select(PRODUCT_ID, *RULE_FEATURES))

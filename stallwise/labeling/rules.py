@@ -23,7 +23,7 @@ THRESHOLD_PERCENTILES = {
     "deal_quality_score": (70, 75, 80, 85),
     "value_score": (65, 70, 75),
 }
-RULE_BANDS = ("product_age", "discount_intensity")
+RULE_FEATURES = (*THRESHOLD_PERCENTILES, "product_age", "discount_intensity")
 
 YOUNG = ("Brand New", "New")
 STRONG_DISCOUNTS = ("Moderate", "Aggressive", "Heavy")
@@ -44,7 +44,7 @@ def estimate_thresholds(features: DataFrame) -> DataFrame:
     summaries = [
         F.struct(
             F.lit(score).alias("feature"),
-            F.lit(list(percentiles)).alias("percentile"),
+            F.lit(list(percentiles)).alias("percentiles"),
             F.count(score).alias("n_values"),
             percentile_sketch(score, percentiles).alias("thresholds"),
         )
@@ -53,7 +53,7 @@ def estimate_thresholds(features: DataFrame) -> DataFrame:
     return (
         features.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
-        .selectExpr("feature", "n_values", "thresholds", "posexplode(percentile) AS (i, percentile)")
+        .selectExpr("*", "posexplode(percentiles) AS (i, percentile)")
         .selectExpr("feature", "percentile", "n_values", "thresholds[i] AS threshold")
     )
 
@@ -63,7 +63,7 @@ def with_seed_labels(features: DataFrame, thresholds: Percentiles) -> DataFrame:
 
     A rule whose feature the table lacks never matches, which is logged as a warning.
     """
-    missing = [name for name in (*THRESHOLD_PERCENTILES, *RULE_BANDS) if name not in features.columns]
+    missing = [name for name in RULE_FEATURES if name not in features.columns]
     if missing:
         log.warning("Labelling without the rule features %s", ", ".join(missing))
     source = F.expr("IF(seed_label IS NULL, 'unlabeled', 'rule_seed')")

@@ -1,4 +1,4 @@
-"""The five learners.
+"""The learners that build on MLlib or on the neighbour join, and what all learners share.
 
 Each has ``fit``, ``save`` and ``load``, and ``with_probabilities``, which takes rows with a
 ``point`` column and adds ``probabilities``, an array with one entry per class id.
@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, ClassVar, Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -76,32 +76,7 @@ class DecisionTree(_MLlibClassifier):
             maxBins=128,
             seed=SEED,
         )
-        return cls(tree.fit(data.rows))
-
-
-class LogisticRegression(_MLlibClassifier):
-    """Multinomial regression that minimizes the summed log loss plus half the squared weights."""
-
-    model_type = ml.LogisticRegressionModel
-
-    @classmethod
-    def fit(cls, data: TrainingSet, **params: Any) -> LogisticRegression:
-        """Learn from all rows, whose inputs count as scaled. ``params`` go to MLlib's estimator."""
-        regression = ml.LogisticRegression(
-            labelCol="class_id",
-            family="multinomial",
-            # MLlib averages the loss over the rows, so the penalty is divided by their number.
-            regParam=1 / data.n_rows,
-            standardization=False,
-            maxIter=2000,
-        )
-        return cls(regression.setParams(**params).fit(data.rows))
-
-    @property
-    def weights(self) -> list[list[float]]:
-        """Per class, the weight of each input and then the intercept."""
-        slopes, intercepts = self.fitted.coefficientMatrix, self.fitted.interceptVector
-        return [[*row, last] for row, last in zip(slopes.toArray().tolist(), intercepts.toArray())]
+        return cls(tree.fit(_with_features(data.rows)))
 
 
 class NaiveBayes(_MLlibClassifier):
@@ -112,7 +87,8 @@ class NaiveBayes(_MLlibClassifier):
     @classmethod
     def fit(cls, data: TrainingSet) -> NaiveBayes:
         """Learn from all rows in one aggregation."""
-        return cls(ml.NaiveBayes(labelCol="class_id", modelType="gaussian").fit(data.rows))
+        bayes = ml.NaiveBayes(labelCol="class_id", modelType="gaussian")
+        return cls(bayes.fit(_with_features(data.rows)))
 
 
 @dataclass(frozen=True)
@@ -128,9 +104,9 @@ class RandomForest:
     @classmethod
     def fit(cls, data: TrainingSet, trees: int = 300, balanced: bool = False) -> RandomForest:
         """Learn from all rows. With ``balanced``, every class has the same total weight."""
-        even_share = data.n_rows / len(data.classes)
-        weights = [even_share / max(rows, 1) if balanced else 1.0 for rows in data.class_rows]
-        rows = data.rows.withColumn("weight", F.expr(f"{doubles_sql(weights)}[class_id]"))
+        weights = _balancing_weights(data) if balanced else [1.0] * len(data.classes)
+        weight = F.expr(f"{doubles_sql(weights)}[class_id]")
+        rows = _with_features(data.rows).withColumn("weight", weight)
         n_groves = min(trees, math.ceil(FOREST_TASKS / data.partitions))
 
         def grow(grove: int) -> ml.RandomForestClassificationModel:
@@ -231,6 +207,12 @@ class NoChoice:
         return rows.withColumn("probabilities", F.lit([1.0])).where(F.lit(self.n_classes == 1))
 
 
+def _balancing_weights(data: TrainingSet) -> list[float]:
+    """The weight of a row of each class, in steps of 1/1024 so that sums are exact in any order."""
+    even_share = data.n_rows / len(data.classes)
+    return [round(even_share / max(rows, 1) * 1024) / 1024 for rows in data.class_rows]
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("point")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, require_columns
 from stallwise.functions.numbers import likeliest
-from stallwise.modeling import classifiers
+from stallwise.modeling import classifiers, regression
 from stallwise.modeling.classifiers import Classifier, NoChoice
 from stallwise.modeling.training_set import TrainingSet, point_of
 from stallwise.sources.folders import Folder
@@ -26,7 +26,7 @@ NAIVE_BAYES = "Naive Bayes"
 LEARNERS = {
     DECISION_TREE: classifiers.DecisionTree,
     RANDOM_FOREST: classifiers.RandomForest,
-    LOGISTIC_REGRESSION: classifiers.LogisticRegression,
+    LOGISTIC_REGRESSION: regression.LogisticRegression,
     KNN: classifiers.NeighbourVote,
     NAIVE_BAYES: classifiers.NaiveBayes,
 }

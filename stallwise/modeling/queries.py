@@ -94,10 +94,9 @@ def classify_new_products(spark: SparkSession, data_dir: str, workspace: str = "
             _train(with_stored_labels(features, labels), output, models.DECISION_TREE)
 
     saved = stages.latest("model")
-    model = Model.load(saved)
+    model, unlabelled = Model.load(saved), without_stored_labels(features, labels)
     with stages.writing("classify", source=saved) as output:
-        classified = run_classification(without_stored_labels(features, labels), model, saved, output)
-    return classified.drop("id", "crawl_date")
+        return run_classification(unlabelled, model, saved, output).drop("id", "crawl_date")
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
@@ -122,7 +121,9 @@ def score_test_set(spark: SparkSession, data_dir: str, workspace: str = "") -> D
         return run_scoring(load_best_model(trained), encoded, folds.test, output)
 
 
-def _train(rows: DataFrame, output: Folder, learner: str, **options: Any) -> tuple[Model, DataFrame]:
+def _train(
+    rows: DataFrame, output: Folder, learner: str, **options: Any
+) -> tuple[Model, DataFrame]:
     """Save a model of the realistic features with its scaler and encoder.
 
     Returns the model and the encoded test rows.

@@ -7,7 +7,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ PLENTY_OF_PARTITIONS = 2048
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` of ``id``, ``class_id``, and the ``inputs`` as ``point`` and as ``features``."""
+    """``rows`` of ``id``, ``class_id`` and ``point``, which holds the ``inputs`` in order."""
 
     rows: DataFrame
     inputs: Sequence[str]
@@ -65,7 +64,6 @@ def training_set(
         )
         .repartition(partitions, "id")
         .sortWithinPartitions("class_id", F.reverse("point"))
-        .withColumn("features", array_to_vector(F.col("point")))
         .persist()
     )
     try:

@@ -97,7 +97,7 @@ def nearest(
             reach[batch], close = _shortlist(points[members], queries[batch], reach[batch], count)
             who, whom = batch[close[0]], members[close[1]]
             # Summed strictly in axis order, so that equal distances come out bit for bit equal.
-            found.append((who, whom, np.cumsum((queries[who] - points[whom]) ** 2, 1)[:, -1].copy()))
+            found.append((who, whom, sum(((queries[who] - points[whom]) ** 2).T)))
 
     for leaf, visitors in tree.route(queries):
         home[visitors] = leaf

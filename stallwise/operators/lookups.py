@@ -27,9 +27,9 @@ class Lookup:
     size_bytes: int
 
     @classmethod
-    def of(cls, table: DataFrame, key: Sequence[str]) -> Lookup:
-        """Store ``table`` and measure it while it is written."""
-        folder = scratch_folder(table.sparkSession)
+    def of(cls, table: DataFrame, key: Sequence[str], scratch: Folder | None = None) -> Lookup:
+        """Store ``table``, in ``scratch`` if given, and measure it while it is written."""
+        folder = scratch or scratch_folder(table.sparkSession)
         stored, measured = folder.write_measured("rows", table, size=F.sum(_row_bytes(table)))
         return cls(stored, tuple(key), measured["size"] or 0)
 

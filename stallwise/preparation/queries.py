@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stallwise.columns import BANDS, NUMERIC_FEATURES, PRODUCT_ID, PRODUCT_KEY, TRAIN
 from stallwise.features.queries import product_features
-from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings, label_products
-from stallwise.labeling.queries import rule_labels
+from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings
+from stallwise.labeling.queries import rule_labels, run_up_to_labels
 from stallwise.preparation.encoding import CLASS_ID, FEATURE_SETS, Encoder
 from stallwise.preparation.jobs import Folds, run_preparation, run_scaling
 from stallwise.preparation.scaling import SCALED_SUFFIX, Scaler
@@ -32,9 +32,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_and_scale(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Split the rule-labelled products, and scale both parts by what the train part shows."""
-    features = materialize(product_features(spark, data_dir))
-    folds = Folds.of(with_stratified_fold(label_products(features, LabelSettings(RULES_ONLY))))
-    with Workspace.at(spark, workspace).writing("scale") as output:
+    stages = Workspace.at(spark, workspace)
+    labelled = run_up_to_labels(spark, data_dir, stages.root.path, LabelSettings(RULES_ONLY))
+    folds = Folds.of(with_stratified_fold(labelled))
+    with stages.writing("scale", source=stages.latest("label")) as output:
         scaled = run_scaling(folds, output).together().withColumnRenamed("fold", "split")
     return scaled.select(PRODUCT_ID, "label", "split", *BANDS, *SCALED_FEATURES)
 

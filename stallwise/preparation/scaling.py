@@ -81,13 +81,17 @@ class Scaler:
             "position int, feature string, n_values bigint, mean double, scale double",
         )
 
-    def scale(self, rows: DataFrame) -> DataFrame:
-        """Replace each feature ``X`` with ``X_scaled``."""
+    def with_scaled(self, rows: DataFrame) -> DataFrame:
+        """Add ``X_scaled`` for each feature ``X``."""
         scaled = [
             f"({name} - {double_sql(mean)}) / {double_sql(scale)} AS {name}{SCALED_SUFFIX}"
             for name, (_, mean, scale) in self.scalings.items()
         ]
-        return rows.selectExpr("*", *scaled).drop(*self.scalings)
+        return rows.selectExpr("*", *scaled)
+
+    def scale(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature ``X`` with ``X_scaled``."""
+        return self.with_scaled(rows).drop(*self.scalings)
 
     def unscale(self, rows: DataFrame) -> DataFrame:
         """Undo :meth:`scale`. No feature has more than two decimals, so this is exact."""
@@ -103,5 +107,6 @@ class Scaler:
 def _scaling(low: float, span: float, count: int, total: int, total_of_squares: int) -> Scaling:
     if span == 0:
         return Scaling(count, low, 1.0)
-    mean, mean_square = (Fraction(t) / (count * _FIXED_POINT_UNIT) for t in (total, total_of_squares))
+    mean = Fraction(total) / (count * _FIXED_POINT_UNIT)
+    mean_square = Fraction(total_of_squares) / (count * _FIXED_POINT_UNIT)
     return Scaling(count, low + span * float(mean), span * math.sqrt(mean_square - mean**2))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, PRODUCT_ID, PRODUCT_KEY, TEST, TRAIN
@@ -29,7 +29,7 @@ def with_stratified_fold(
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
     draw = F.xxhash64(F.lit(seed), PRODUCT_ID)
-    ticket = F.struct(draw.alias("draw"), F.col(PRODUCT_ID))
+    ticket = _ticket(draw, F.col(PRODUCT_ID))
     tickets = rows.select(
         F.col(label).alias("stratum"),
         ticket.alias("ticket"),
@@ -37,7 +37,7 @@ def with_stratified_fold(
     )
     wins = F.lit(False)
     for stratum, (last_draw, last_id) in _last_winners(tickets, test_share):
-        last = F.struct(F.lit(last_draw).cast("long").alias("draw"), F.lit(last_id).alias(PRODUCT_ID))
+        last = _ticket(F.lit(last_draw).cast("long"), F.lit(last_id))
         wins |= F.col(label).eqNullSafe(stratum) & (ticket <= last)
     return rows.withColumn("fold", F.when(wins, TEST).otherwise(TRAIN))
 
@@ -64,7 +64,11 @@ def in_fold(fold: str) -> Column:
     return F.col("fold") == fold
 
 
-def _last_winners(tickets: DataFrame, test_share: float) -> list:
+def _ticket(draw: Column, product_id: Column) -> Column:
+    return F.struct(draw.alias("draw"), product_id.alias("id"))
+
+
+def _last_winners(tickets: DataFrame, test_share: float) -> list[Row]:
     """Per class with test rows, its highest winning ticket. Only one slab of each is sorted."""
     place = F.expr(f"floor(group_rows * {test_share!r}D + 0.5) - slab_offset")
     deciding = collect_small(

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store.
 
-Nothing here overwrites or deletes. Writing to a name that already exists is an error.
+Nothing is ever overwritten: writing to a name that exists is an error. The only things removed
+are the temporary folders that this application made itself.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ import csv
 import io
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -60,6 +62,17 @@ class Folder:
         files.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def short_lived(self, prefix: str) -> Iterator[Folder]:
+        """Make a subfolder with a fresh name, and remove it again when the block ends."""
+        folder = self.new_temporary(prefix)
+        try:
+            yield folder
+        finally:
+            files, path = self._resolve(folder.path)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
         """Write ``table`` as Parquet and return a scan of what was written."""
         table.write.parquet(self.path_of(name))
@@ -130,4 +143,4 @@ class Folder:
     def _resolve(self, location: str) -> tuple[Any, Any]:
         """The Hadoop file system and path of ``location``, under the session's configuration."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -22,17 +22,18 @@ from stallwise.collection.pages import RECORD_ORDER, flatten_pages, page_problem
 from stallwise.columns import PRODUCT_ID, PRODUCT_KEY, RECORD_NO, RULE_SCORES
 from stallwise.evaluation.metrics import MODEL_KEY
 from stallwise.evaluation.predictions import decode
-from stallwise.integration.products import integrate
+from stallwise.integration.products import unify
 from stallwise.integration.validation import invalid_listings
 from stallwise.labeling.frozen import FrozenRules
 from stallwise.sources.keyed_table import KeyedTable
+from stallwise.sources.scratch import shared_folder
 from stallwise.streaming.sinks import Sinks, StreamJob, state_on_disk
 
 
 def start_file_merge(files: DataFrame, sinks: Sinks) -> StreamJob:
     """Append the records of arriving crawl files to ``merged_raw``, and each file's outcome."""
-    records = merge_files(files)
-    queries = [sinks.append(records, "merged_raw"), sinks.append(file_outcomes(files), "file_report")]
+    records, outcomes = merge_files(files), file_outcomes(files)
+    queries = [sinks.append(records, "merged_raw"), sinks.append(outcomes, "file_report")]
     root = sinks.workspace.root
     return StreamJob(queries, lambda: root.read_table("merged_raw", records.schema))
 
@@ -66,11 +67,13 @@ def start_labeling(listings: DataFrame, rules: FrozenRules, sinks: Sinks) -> Str
     """Keep scores and labels in ``live_labels``, and append invalid listings to a side table."""
     table = KeyedTable(sinks.workspace, "live_labels", [PRODUCT_ID], RECORD_NO)
 
-    def label(batch: DataFrame) -> DataFrame:
-        return rules.label(integrate(batch)).select(PRODUCT_ID, *RECORD_NO, *RULE_SCORES, "label")
+    def label(batch: DataFrame) -> None:
+        with shared_folder(listings.sparkSession).short_lived("stallwise-batch") as scratch:
+            labelled = rules.label(batch, scratch)
+            table.upsert(labelled.select(PRODUCT_ID, *RECORD_NO, *RULE_SCORES, "label"))
 
     queries = [
-        sinks.upsert(listings, table, label),
+        sinks.each_batch(unify(listings), table.name, label),
         sinks.append(invalid_listings(listings), "rejected_listings"),
     ]
     return StreamJob(queries, table.read)

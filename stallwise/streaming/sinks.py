@@ -50,15 +50,16 @@ class Sinks:
         writer = self._writer(stream, name).format("parquet")
         return writer.start(self.workspace.root.path_of(name))
 
-    def upsert(
-        self,
-        stream: DataFrame,
-        table: KeyedTable,
-        finish_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    def upsert(self, stream: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Upsert the new or changed rows of every micro-batch."""
+        return self.each_batch(stream, table.name, table.upsert)
+
+    def each_batch(
+        self, stream: DataFrame, name: str, store: Callable[[DataFrame], None]
     ) -> StreamingQuery:
-        """Upsert the new or changed rows of every micro-batch, after ``finish_batch``."""
-        writer = self._writer(stream, table.name).outputMode("update")
-        return writer.foreachBatch(lambda batch, _: table.upsert(finish_batch(batch))).start()
+        """Hand the new or changed rows of every micro-batch to ``store``, at least once."""
+        writer = self._writer(stream, name).outputMode("update")
+        return writer.foreachBatch(lambda batch, _: store(batch)).start()
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -1,9 +1,12 @@
-"""A small, made-up data folder with hot keys, heavy ties, repeats and deliberately broken values."""
+"""Small input tables with hot keys, heavy ties and repeats.
+
+Every value, the deliberately broken ones included, is made up for the tests.
+"""
 
 import json
-import math
 import random
 from datetime import timedelta
+from math import inf, nan
 
 from stallwise.columns import LABELS, PLATFORMS
 from stallwise.sources import tables
@@ -12,114 +15,119 @@ from tests.support import NOON, crawl_file, listing, page, prediction, raw_recor
 PRODUCTS = 150
 
 
-def awkward_tables():
-    """The records of every input table."""
-    draw = random.Random(7)
+class Maker(random.Random):
+    """Makes up records from a seed."""
 
-    def mostly(usual, *oddities):
-        return draw.choice(oddities) if draw.random() < 0.1 else usual
+    def one_of(self, *values):
+        return self.choice(values)
 
-    def product():
-        if draw.random() < 1 / 3:
+    def mostly(self, usual, *oddities):
+        return self.choice(oddities) if self.random() < 0.1 else usual
+
+    def product(self):
+        if self.random() < 1 / 3:
             return {"platform": "Alvio", "id": "hot"}
-        return {"platform": draw.choice(PLATFORMS), "id": mostly(str(draw.randrange(PRODUCTS)), None, "None", "")}
+        product_id = self.mostly(str(self.randrange(PRODUCTS)), None, "None", "")
+        return {"platform": self.choice(PLATFORMS), "id": product_id}
 
-    def day():
-        return mostly(str(NOON.date() - timedelta(draw.choice(range(0, 500, 5)))), None, "2026-13-01")
+    def day(self):
+        day = NOON.date() - timedelta(self.randrange(0, 500, 5))
+        return self.mostly(str(day), None, "2026-13-01")
 
-    def category():
-        return mostly(draw.choice(["Ốp lưng", "Ốp lưng", "Diều", "diều"]), None, "unknown", str(draw.random()))
+    def category(self):
+        usual = self.one_of("Ốp lưng", "Ốp lưng", "Diều", "diều")
+        return self.mostly(usual, None, "unknown", str(self.random()))
 
-    def crawled():
+    def crawled(self):
         return {
-            **product(),
-            **mostly({}, {"platform": None}, {"platform": "unknown"}, {"platform": "CHOVIA"}),
-            "crawl_date": day(),
-            "category_name": category(),
-            "price": mostly(draw.randrange(1, 40) * 500, "12.000 ₫", "1 - 2", -5, 1e18, None),
-            "discount_rate": mostly(draw.choice([0, 5, 15, 30, 80]), "-95%", "", 140, None),
-            "rating_average": mostly(draw.choice([3, 4.5, 5]), "4,7", " 4.5 ", 0, 11),
-            "review_count": mostly(draw.randrange(30), "2e1", 0.5, -3, 1e19),
-            "quantity_sold_value": mostly(draw.randrange(200), None, "n/a", 0, 0.9),
-            "quantity_sold_text": draw.choice([None, "1.2k", "2.345.678", "2.4.6K", "Mới"]),
-            "brand": draw.choice([None, " NONE ", "Kespoq"]),
+            **self.product(),
+            **self.mostly({}, {"platform": None}, {"platform": "unknown"}, {"platform": "CHOVIA"}),
+            "crawl_date": self.day(),
+            "category_name": self.category(),
+            "price": self.mostly(self.randrange(1, 40) * 500, "12.000 ₫", "1 - 2", -5, 1e18, None),
+            "discount_rate": self.mostly(self.one_of(0, 5, 15, 30, 80), "-95%", "", 140, None),
+            "rating_average": self.mostly(self.one_of(3, 4.5, 5), "4,7", " 4.5 ", 0, 11),
+            "review_count": self.mostly(self.randrange(30), "2e1", 0.5, -3, 1e19),
+            "quantity_sold_value": self.mostly(self.randrange(200), None, "n/a", 0, 0.9),
+            "quantity_sold_text": self.one_of(None, "1.2k", "2.345.678", "2.4.6K", "Mới"),
+            "brand": self.one_of(None, " NONE ", "Kespoq"),
         }
 
-    def staged(record_no):
+    def staged(self, record_no):
         return listing(
             record_no,
-            **(product() | mostly({}, {"platform": None}, {"platform": "alvio"})),
-            crawl_date=day(),
-            category=category(),
-            product_name=draw.choice([None, "Ốp CHỐNG NƯỚC", "chống nắng"]),
-            current_price=mostly(draw.randrange(1, 12) * 1000.5, math.nan, math.inf, 0.0, -10.0, 1e12),
-            discount_rate=mostly(draw.choice([0.0, 5.0, 15.0, 30.0, 62.5]), 100.0, 120.0, -4.0, None),
-            rating_average=mostly(draw.choice([3.0, 4.5, 4.5, 4.875, 5.0]), 0.0, 7.0, math.nan),
-            num_reviews=mostly(draw.choice([0, 0, 1, 8, 40]), -2, None),
-            quantity_sold=mostly(draw.randrange(300), 0, 10**12),
-            brand=draw.choice([None, "No Brand", "no brand", "Kespoq"]),
+            **(self.product() | self.mostly({}, {"platform": None}, {"platform": "alvio"})),
+            crawl_date=self.day(),
+            category=self.category(),
+            product_name=self.one_of(None, "Ốp CHỐNG NƯỚC", "chống nắng"),
+            current_price=self.mostly(self.randrange(1, 12) * 1000.5, nan, inf, 0, -10, 1e12),
+            discount_rate=self.mostly(self.one_of(0, 5, 15, 30, 62.5), 100, 120, -4, None),
+            rating_average=self.mostly(self.one_of(3, 4.5, 4.5, 4.875, 5), 0, 7, nan),
+            num_reviews=self.mostly(self.one_of(0, 0, 1, 8, 40), -2, None),
+            quantity_sold=self.mostly(self.randrange(300), 0, 10**12),
+            brand=self.one_of(None, "No Brand", "no brand", "Kespoq"),
         )
 
-    def stored_label(label_no):
+    def stored_label(self, label_no):
         return {
             "label_no": label_no,
-            **product(),
-            "label": mostly(draw.choice(LABELS), None, "normal"),
-            "fold": mostly(draw.choice(["train", "train", "test"]), None, "TEST"),
+            **self.product(),
+            "label": self.mostly(self.choice(LABELS), None, "normal"),
+            "fold": self.mostly(self.one_of("train", "train", "test"), None, "TEST"),
             "labeled_at": NOON - timedelta(label_no),
         }
 
-    def logged(prediction_id):
-        confident = draw.choice([[0.7, 0.1, 0.1, 0.1], [1.0, 0.0, 0.0, 0.0], [0.0, 0.5, 0.5, 0.0]])
+    def logged(self, prediction_id):
+        tied = self.one_of([0.7, 0.1, 0.1, 0.1], [1, 0, 0, 0], [0, 0.5, 0.5, 0])
         return prediction(
             prediction_id,
-            mostly(draw.choice(LABELS), None, "Other"),
-            mostly(confident, None, [], [1.0] * 5, [None, 1.0, 0.0, 0.0], [math.nan, 1.0, 0.0, 0.0]),
-            **product(),
-            feature_set=mostly(draw.choice(["realistic", "full"]), 'odd, "set"'),
-            model=draw.choice(["KNN", "Decision Tree", "Boosting"]),
-            label_by_rule=draw.choice([None, False, True]),
-            scored_at=NOON + timedelta(hours=draw.randrange(72)),
+            self.mostly(self.choice(LABELS), None, "Other"),
+            self.mostly(tied, None, [], [1] * 5, [None, 1, 0, 0], [nan, 1, 0, 0]),
+            **self.product(),
+            feature_set=self.mostly(self.one_of("realistic", "full"), 'odd, "set"'),
+            model=self.one_of("KNN", "Decision Tree", "Boosting"),
+            label_by_rule=self.one_of(None, False, True),
+            scored_at=NOON + timedelta(hours=self.randrange(72)),
         )
 
-    def fetched(page_id):
-        products = [
-            mostly(
-                {
-                    **dict.fromkeys(["itemid", "itemId", "id"], mostly(draw.randrange(9), None, "x")),
-                    "price": draw.choice([None, 150_000, "1.500", 2.5, True]),
-                    "item_rating": draw.choice([None, {}, {"rating_star": "4.56"}, {"rating_star": 4.99}]),
-                    "itemSoldCntShow": draw.choice([None, " 1,2K ", 15]),
-                    "quantity_sold": draw.choice([None, 3, {"value": "7"}]),
-                },
-                None,
-                "ad",
-                {},
-            )
-            for _ in range(draw.randrange(6))
-        ]
-        body = json.dumps({"items": products, "mods": {"listItems": products}, "data": products})
+    def item(self):
+        product_id = self.mostly(self.randrange(9), None, "x")
+        return {
+            **dict.fromkeys(["itemid", "itemId", "id"], product_id),
+            "price": self.one_of(None, 150_000, "1.500", 2.5, True),
+            "item_rating": self.one_of(None, {}, {"rating_star": "4.56"}, {"rating_star": 4.99}),
+            "itemSoldCntShow": self.one_of(None, " 1,2K ", 15),
+            "quantity_sold": self.one_of(None, 3, {"value": "7"}),
+        }
+
+    def fetched(self, page_id):
+        items = [self.mostly(self.item(), None, "ad", {}) for _ in range(self.randrange(6))]
+        body = json.dumps({"items": items, "mods": {"listItems": items}, "data": items})
         return page(
             page_id,
-            mostly(draw.choice(PLATFORMS), "Dexmira"),
-            mostly(body, None, body[:-1], body + "}", "[]"),
-            crawl_id=draw.randrange(4),
-            http_status=mostly(200, None, 503),
+            self.mostly(self.choice(PLATFORMS), "Dexmira"),
+            self.mostly(body, None, body[:-1], body + "}", "[]"),
+            crawl_id=self.randrange(4),
+            http_status=self.mostly(200, None, 503),
         )
 
-    def landed(number):
-        text = json.dumps([mostly(crawled(), None, [1]) for _ in range(draw.randrange(20))])
-        path = mostly(f"raw/categories/{number}.json", f"{number}.json", f"categories/x/{number}.json")
-        return crawl_file(path, mostly(text, None, "", text[:-1], "{}"))
+    def landed(self, number):
+        records = [self.mostly(self.crawled(), None, [1]) for _ in range(self.randrange(20))]
+        folder, text = self.mostly("raw/categories/", "", "categories/x/"), json.dumps(records)
+        return crawl_file(f"{folder}{number}.json", self.mostly(text, None, "", text[:-1], "{}"))
 
-    def with_repeats(records):
-        return records + draw.choices(records, k=20) + [records[0]] * (len(records) // 2)
+    def with_repeats(self, records):
+        return records + self.choices(records, k=20) + [records[0]] * (len(records) // 2)
 
+
+def awkward_tables(seed=7):
+    """The records of every input table."""
+    make = Maker(seed)
     return {
-        tables.RAW_LISTINGS: [raw_record(i, **crawled()) for i in range(700)],
-        tables.STAGED_LISTINGS: [staged(i) for i in range(900)],
-        tables.LISTING_LABELS: [stored_label(i) for i in range(900)],
-        tables.PREDICTION_LOG: with_repeats([logged(i) for i in range(600)]),
-        tables.API_PAGES: with_repeats([fetched(i) for i in range(80)]),
-        tables.CRAWL_FILES: [landed(i) for i in range(50)],
+        tables.RAW_LISTINGS: [raw_record(i, **make.crawled()) for i in range(700)],
+        tables.STAGED_LISTINGS: [make.staged(i) for i in range(900)],
+        tables.LISTING_LABELS: [make.stored_label(i) for i in range(900)],
+        tables.PREDICTION_LOG: make.with_repeats([make.logged(i) for i in range(600)]),
+        tables.API_PAGES: make.with_repeats([make.fetched(i) for i in range(80)]),
+        tables.CRAWL_FILES: [make.landed(i) for i in range(50)],
     }

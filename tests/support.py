@@ -29,7 +29,9 @@ def mixed(value):
     """A Python number or string as a mixed value."""
     if value is None:
         return None
-    return {"num": None, "txt": value} if isinstance(value, str) else {"num": float(value), "txt": None}
+    if isinstance(value, str):
+        return {"num": None, "txt": value}
+    return {"num": float(value), "txt": None}
 
 
 def raw_record(record_no, **changes):
@@ -111,7 +113,8 @@ def prediction(prediction_id, label, probabilities, **changes):
 
 def frame(spark, table, records):
     """Records as a DataFrame with an input table's schema; absent fields are null."""
-    return small_table(spark, ([r.get(name) for name in table.types] for r in records), table.schema)
+    rows = [[record.get(name) for name in table.types] for record in records]
+    return small_table(spark, rows, table.schema)
 
 
 def add_file(data_dir, table, records):

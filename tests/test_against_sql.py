@@ -27,7 +27,7 @@ def test_on_sample_data(spark, sample_data, query):
 
 
 @each_query
-def test_on_awkward_data_without_broadcasts(spark, awkward_data, many_partitions, monkeypatch, query):
+def test_on_awkward_data_by_salted_joins(spark, awkward_data, many_partitions, monkeypatch, query):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 10)
     result = records_of(query(spark, awkward_data))

@@ -31,7 +31,8 @@ def assert_near_the_exact_price_rank(result):
 
 
 def test_outlier_bounds_and_their_exact_effect(spark, sample_data, workspace):
-    steps = {row.step: row for row in approx_outlier_bounds(spark, sample_data, workspace.root.path).collect()}
+    bounds = approx_outlier_bounds(spark, sample_data, workspace.root.path)
+    steps = {row.step: row for row in bounds.collect()}
     price, sold, reviews = steps["price"], steps["sold"], steps["reviews"]
     best = pd.DataFrame(run_sql(sample_data, BEST_RECORDS))
     priced = best[best.current_price.between(1000, price.upper_bound)]
@@ -81,7 +82,10 @@ def test_distinct_counts_are_exact_until_the_sketch_is_full(spark, sample_data):
 
 def test_distinct_counts_ignore_order_and_repeats_once_the_sketch_is_full(spark):
     raw = spark.range(0, 90_000, 1, 1).selectExpr(
-        "'Alvio' AS platform", "string(id) AS id", "'' AS category_name", "string(NULL) AS crawl_date"
+        "'Alvio' AS platform",
+        "string(id) AS id",
+        "'' AS category_name",
+        "string(NULL) AS crawl_date",
     )
     layouts = (raw, raw.union(raw).repartition(5), raw.sortWithinPartitions(F.desc("id")))
     (estimates,) = {estimate_distinct(layout).first()[2:] for layout in layouts}

@@ -23,12 +23,14 @@ def test_a_class_that_is_only_predicted_still_counts(spark):
         "macro avg": pytest.approx((0.2, 0.25, 2 / 9, 6)),
         "weighted avg": pytest.approx((0.4, 0.5, 4 / 9, 6)),
     }
-    assert sorted(row.n_rows for row in metrics.full_matrix(outcomes).collect()) == [0] * 6 + [1, 2, 3]
+    cells = metrics.full_matrix(outcomes).collect()
+    assert sorted(cell.n_rows for cell in cells) == [0] * 6 + [1, 2, 3]
 
 
 def test_equally_good_models_are_ranked_by_the_list_of_learners(spark):
     ranked = ["Decision Tree", "KNN", "Ada", "Boosting"]
-    outcomes = small_table(spark, [("realistic", name, "A", "A", 1) for name in sorted(ranked)], OUTCOMES)
+    perfect = [("realistic", name, "A", "A", 1) for name in sorted(ranked)]
+    outcomes = small_table(spark, perfect, OUTCOMES)
     comparison = metrics.compare_models(outcomes).orderBy("rank_in_set").collect()
     assert [(row.model, row.is_best) for row in comparison] == [(n, n == ranked[0]) for n in ranked]
 
@@ -37,7 +39,8 @@ def test_leakage_needs_a_stored_comparison_with_a_realistic_model(spark, folder)
     assert metrics.measure_leakage(metrics.read_comparison(folder)).isEmpty()
     outcomes = small_table(spark, [("full", "KNN", "A", "A", 1)], OUTCOMES)
     metrics.write_comparison(metrics.compare_models(outcomes), folder)
-    assert metrics.measure_leakage(metrics.read_comparison(folder)).collect() == [("full", "KNN", 1, None)]
+    gaps = metrics.measure_leakage(metrics.read_comparison(folder))
+    assert gaps.collect() == [("full", "KNN", 1, None)]
 
 
 @pytest.mark.parametrize(
@@ -64,4 +67,5 @@ def test_the_draw_is_fair_and_blind_to_layout(spark):
 
 def test_the_drawn_product_is_one_of_the_best_models(spark, sample_data):
     (drawn,) = records_of(queries.random_scored_product(spark, sample_data))
-    assert any(drawn.items() <= row.items() for row in run_sql(sample_data, sql.BEST_MODEL_PREDICTIONS))
+    scored = run_sql(sample_data, sql.BEST_MODEL_PREDICTIONS)
+    assert any(drawn.items() <= row.items() for row in scored)

@@ -19,7 +19,8 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 @pytest.fixture
 def check(spark):
     def run(expression, kind, cases):
-        given = small_table(spark, [[mixed(v) if kind == MIXED else v] for v, _ in cases], f"v {kind}")
+        rows = [[mixed(value) if kind == MIXED else value] for value, _ in cases]
+        given = small_table(spark, rows, f"v {kind}")
         results = given.select(expression(F.col("v")).alias("result")).collect()
         assert [(v, row.asDict(True)["result"]) for (v, _), row in zip(cases, results)] == cases
 

@@ -28,9 +28,10 @@ def listings(spark):
 
 def test_the_job_keeps_the_first_valid_listing_and_parks_the_invalid(listings, folder):
     products = run_integration(listings, folder)
-    assert column_by(products, PRODUCT_ID, "record_no") == {"alvio_a": 2, "bazuno_a": 4, "alvio_None": 5}
-    units = products.where("record_no = 2").select("current_price", "discount_rate", "rating_average")
-    assert units.first() == (2.0, 12.2, 4.12)
+    kept = column_by(products, PRODUCT_ID, "record_no")
+    assert kept == {"alvio_a": 2, "bazuno_a": 4, "alvio_None": 5}
+    product = products.where("record_no = 2").first()
+    assert (product.current_price, product.discount_rate, product.rating_average) == (2, 12.2, 4.12)
     reasons = column_by(folder.read_table("rejected"), "record_no", "failed_columns")
     assert reasons == {1: ["current_price", "platform"], 6: ["crawl_date"]}
     summary = {"listings": 6, "rejected": 2, "repeats_dropped": 1, "products": 3}

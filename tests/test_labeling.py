@@ -11,7 +11,7 @@ from stallwise.labeling.hybrid import LabelSettings, label_products
 from stallwise.labeling.rules import THRESHOLD_PERCENTILES, with_rule_labels, with_seed_labels
 from stallwise.sources.scratch import materialize
 from stallwise.sources.small_tables import small_table
-from tests.support import assert_same_records, column_by, records_of, run_sql
+from tests.support import assert_same_records, records_of, run_sql
 
 PREDICTIONS = "id int, run string, seed_label string, model_label string, confidence double"
 
@@ -24,17 +24,19 @@ def features(spark, tiny_data):
 def test_the_first_matching_rule_decides(spark):
     # Each threshold equals its percentile, so that the cases read like the rules.
     thresholds = {score: {p: p for p in wanted} for score, wanted in THRESHOLD_PERCENTILES.items()}
+    trend, engagement, popularity = "trend_momentum", "engagement_score", "popularity_score"
+    deal, value = "deal_quality_score", "value_score"
     cases = [
-        ({"trend_momentum": 80, "popularity_score": 99}, "Mature", "Mild", HOT_TREND, HOT_TREND),
-        ({"trend_momentum": 75}, "New", "Mild", HOT_TREND, HOT_TREND),
-        ({"trend_momentum": 75}, "Recent", "Mild", None, HOT_TREND),
-        ({"engagement_score": 70}, "Brand New", "Mild", None, HOT_TREND),
-        ({"engagement_score": 73}, "Recent", "Mild", None, NORMAL),
-        ({"engagement_score": 74, "popularity_score": 65}, "Mature", "Mild", BEST_SELLER, HOT_TREND),
-        ({"popularity_score": 65, "deal_quality_score": 99}, "New", "Heavy", BEST_SELLER, BEST_SELLER),
-        ({"deal_quality_score": 85}, "New", "Mild", BEST_DEAL, NORMAL),
-        ({"deal_quality_score": 80}, "New", "Moderate", BEST_DEAL, NORMAL),
-        ({"deal_quality_score": 70, "value_score": 65}, "New", "Heavy", None, BEST_DEAL),
+        ({trend: 80, popularity: 99}, "Mature", "Mild", HOT_TREND, HOT_TREND),
+        ({trend: 75}, "New", "Mild", HOT_TREND, HOT_TREND),
+        ({trend: 75}, "Recent", "Mild", None, HOT_TREND),
+        ({engagement: 70}, "Brand New", "Mild", None, HOT_TREND),
+        ({engagement: 73}, "Recent", "Mild", None, NORMAL),
+        ({engagement: 74, popularity: 65}, "Mature", "Mild", BEST_SELLER, HOT_TREND),
+        ({popularity: 65, deal: 99}, "New", "Heavy", BEST_SELLER, BEST_SELLER),
+        ({deal: 85}, "New", "Mild", BEST_DEAL, NORMAL),
+        ({deal: 80}, "New", "Moderate", BEST_DEAL, NORMAL),
+        ({deal: 70, value: 65}, "New", "Heavy", None, BEST_DEAL),
         ({}, "Brand New", "Heavy", None, NORMAL),
     ]
     table = small_table(
@@ -56,7 +58,7 @@ def test_the_quota_counts_seeds_and_drops_the_least_confident(spark, many_partit
         (None, BEST_DEAL, 0.69, "low_confidence", NORMAL),
         *[(None, HOT_TREND, 0.7, "model", HOT_TREND)] * 4,
     ]
-    overfull = [(BEST_DEAL, None, None, "seed", BEST_DEAL), (None, BEST_DEAL, 1.0, "capped", NORMAL)]
+    overfull = [outcomes[0], (None, BEST_DEAL, 1.0, "capped", NORMAL)]
     rows = [(i, "ten" if i < 10 else "two", *o[:3]) for i, o in enumerate(outcomes + overfull)]
     accepted = accept_predictions(small_table(spark, rows, PREDICTIONS), "id", ["run"])
     expected = [outcome[3:] for outcome in outcomes + overfull]
@@ -103,7 +105,8 @@ def test_too_few_seeds_fall_back_to_the_rules(features, caplog):
 
 
 def test_rules_on_missing_features_warn_and_never_match(features, caplog):
-    labelled = label_products(features.drop("popularity_score", "product_age"), LabelSettings("rules"))
+    incomplete = features.drop("popularity_score", "product_age")
+    labelled = label_products(incomplete, LabelSettings("rules"))
     assert {row.label for row in labelled.collect()} == {HOT_TREND, BEST_DEAL, NORMAL}
     assert "popularity_score, product_age" in caplog.text
 

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import classification
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, NORMAL, NUMERIC_FEATURES, PRODUCT_ID, RULE_SCORES
@@ -13,6 +15,7 @@ from stallwise.labeling.sql import RULE_LABELS
 from stallwise.modeling import queries
 from stallwise.modeling import training_set as layout
 from stallwise.modeling.models import LEARNERS, Model
+from stallwise.modeling.regression import LogisticRegression
 from stallwise.modeling.training_set import training_set
 from stallwise.preparation.encoding import CLASS_ID, FEATURE_SETS
 from stallwise.preparation.sql import ENCODED_ROWS
@@ -80,21 +83,10 @@ def test_trees_beat_the_commonest_label_by_far(spark, sample_data, truth, query)
 def test_the_regression_reaches_the_minimum_and_predicts_by_its_weights(spark, sample_data, truth):
     fitted = queries.logistic_regression_fit(spark, sample_data).collect()
     weights = np.array([row.weight for row in fitted]).reshape(len(LABELS), -1)
-    x, y = np.c_[truth.train.x, np.ones(len(truth.train.x))], np.eye(4)[truth.train.y]
-    penalized = np.r_[np.ones(x.shape[1] - 1), 0]
-
-    def objective(w):
-        return -np.log((softmax(x @ w.T) * y).sum(axis=1)).sum() + (w**2 * penalized).sum() / 2
-
-    best = np.zeros_like(weights)
-    for _ in range(20):
-        p = softmax(x @ best.T)
-        curvature = [[x.T * (p[:, a] * ((a == b) - p[:, b])) @ x for b in range(4)] for a in range(4)]
-        hessian = np.block(curvature) + np.diag(np.tile(penalized, 4))
-        gradient = (p - y).T @ x + best * penalized
-        best -= np.linalg.lstsq(hessian, gradient.ravel())[0].reshape(best.shape)
-    assert np.abs(gradient).max() < 1e-6
-    assert objective(weights) <= objective(best) * 1.001
+    # The objective is convex, so its minimum is where its gradient vanishes.
+    errors = softmax(truth.train.x @ weights[:, :-1].T + weights[:, -1]) - np.eye(4)[truth.train.y]
+    np.testing.assert_allclose(errors.T @ truth.train.x + weights[:, :-1], 0, atol=1e-6)
+    np.testing.assert_allclose(errors.sum(axis=0), 0, atol=1e-6)
     assert abs(weights[:, -1].sum()) < 1e-6
 
     rows = per_test_product(queries.logistic_regression_predict(spark, sample_data), truth)
@@ -146,7 +138,8 @@ def test_fifteen_models_are_compared(compared, truth):
     realistic = rows.loc["realistic"]
     assert set(realistic.n_features) == {truth.train.x.shape[1]}
     assert list(rows.f1_macro[rows.is_best]) == [realistic.f1_macro.max()]
-    assert realistic.accuracy["KNN"] == round((truth.votes.argmax(axis=1) == truth.test.y).mean(), 4)
+    voted_right = truth.votes.argmax(axis=1) == truth.test.y
+    assert realistic.accuracy["KNN"] == round(voted_right.mean(), 4)
     assert rows.drop(["KNN", "Naive Bayes"], level="model").accuracy.min() > truth.good_accuracy
 
     trained = workspace.latest("train")
@@ -162,7 +155,8 @@ def test_scoring_uses_the_saved_best_model(spark, sample_data, compared, truth):
     assert workspace.latest("train") == trained and set(rows.model) == {best.model}
     assert round(rows.correct.mean(), 4) == best.accuracy
     assert set(rows.accuracy_pct) == {round(100 * rows.correct.mean(), 2)}
-    assert list(rows.predicted_label) == likeliest(pd.DataFrame(list(rows.probabilities))[list(LABELS)])
+    probabilities = pd.DataFrame(list(rows.probabilities))[list(LABELS)]
+    assert list(rows.predicted_label) == likeliest(probabilities)
 
 
 @pytest.fixture
@@ -173,7 +167,22 @@ def two_clusters(spark):
         (f"p{i}", i % 2, (i % 2 * 2 - 1) * draw.uniform(1, 2), 3.0, [None, np.nan, 0.5][i % 3])
         for i in range(120)
     ]
-    return small_table(spark, rows, f"{PRODUCT_ID} string, {CLASS_ID} int, x double, c double, n double")
+    schema = f"{PRODUCT_ID} string, {CLASS_ID} int, x double, c double, n double"
+    return small_table(spark, rows, schema)
+
+
+def test_the_regression_agrees_with_mllib_and_across_layouts(two_clusters, monkeypatch):
+    with training_set(two_clusters, ["x", "n"], ["low", "high"]) as data:
+        weights = np.array(LogisticRegression.fit(data).weights)
+        mllib = classification.LogisticRegression(
+            family="multinomial", regParam=1 / data.n_rows, standardization=False, tol=1e-12
+        ).fit(data.rows.select(array_to_vector("point"), "class_id").toDF("features", "label"))
+    np.testing.assert_allclose(weights[:, :-1], mllib.coefficientMatrix.toArray(), atol=1e-5)
+    np.testing.assert_allclose(weights[:, -1], mllib.interceptVector, atol=1e-5)
+
+    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 20)
+    with training_set(two_clusters, ["x", "n"], ["low", "high"]) as data:
+        np.testing.assert_allclose(LogisticRegression.fit(data).weights, weights, atol=1e-12)
 
 
 @pytest.mark.parametrize("learner", LEARNERS)

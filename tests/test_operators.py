@@ -66,7 +66,9 @@ def test_quartiles_of_five_values_are_those_values(spark, values):
     assert list(found["x"].values()) == sorted(values)
 
 
-@pytest.mark.parametrize("find", [percentiles.exact_percentiles, percentiles.approximate_percentiles])
+@pytest.mark.parametrize(
+    "find", [percentiles.exact_percentiles, percentiles.approximate_percentiles]
+)
 def test_a_column_without_values_has_no_percentiles(spark, find):
     table = small_table(spark, [(None, 3)], "empty double, single bigint")
     assert find(table, {"empty": [50], "single": [98]}) == {"empty": {50: None}, "single": {98: 3}}
@@ -87,8 +89,9 @@ def test_value_ranks_and_group_percentiles(skewed, many_partitions):
 
 def test_row_numbers_run_through_range_partitions(skewed, many_partitions):
     numbered = ranking.number_rows(skewed.dropna(), ["shop"], [F.desc("price"), "id"])
-    rows = pd.DataFrame(records_of(skewed)).dropna().sort_values(["price", "id"], ascending=[False, True])
-    assert column_by(numbered, "id", "position") == dict(zip(rows.id, rows.groupby("shop").cumcount() + 1))
+    rows = pd.DataFrame(records_of(skewed.dropna().orderBy(F.desc("price"), "id")))
+    expected = dict(zip(rows.id, rows.groupby("shop").cumcount() + 1))
+    assert column_by(numbered, "id", "position") == expected
 
 
 def test_first_rows_of_a_key_are_chosen_before_the_shuffle(skewed):
@@ -134,7 +137,7 @@ def test_salted_join_spreads_a_hot_key(spark, many_partitions, monkeypatch, hot_
 def test_histograms_keep_empty_bins_and_widen_a_constant(spark):
     rows = [(0.0, 3, None), (1.0, 3, None), (8.0, 3, None), (math.nan, None, None)]
     table = small_table(spark, rows, "spread double, constant int, empty double")
-    assert sorted(map(tuple, histograms(table, {"spread": 4, "constant": 2, "empty": 3}).collect())) == [
+    assert sorted(histograms(table, {"spread": 4, "constant": 2, "empty": 3}).collect()) == [
         ("constant", 0, 2.5, 3.0, 0),
         ("constant", 1, 3.0, 3.5, 3),
         ("spread", 0, 0.0, 2.0, 2),
@@ -154,7 +157,8 @@ def test_whiskers_never_end_inside_the_box(spark):
 
 
 def test_frequent_values_break_ties_by_value(spark):
-    table = small_table(spark, [("x", "b"), ("x", "a"), ("y", "c"), (None, "c")], "p string, q string")
+    rows = [("x", "b"), ("x", "a"), ("y", "c"), (None, "c")]
+    table = small_table(spark, rows, "p string, q string")
     assert sorted(map(tuple, frequent_values(table, ["p"], ["q"], top=2).collect())) == [
         ("p", "x", 1, 2, 50.0),
         ("p", "y", 2, 1, 25.0),
@@ -165,7 +169,7 @@ def test_frequent_values_break_ties_by_value(spark):
 
 def test_correlations_use_the_rows_that_a_pair_shares(spark):
     # c varies, but not on the rows where b has a value.
-    rows = [(1.0, 2.0, 0.1, None), (2.0, 1.0, 0.1, None), (4.0, 0.0, 0.1, None), (5.0, None, 3.0, None)]
+    rows = [(1, 2, 0.1, None), (2, 1, 0.1, None), (4, 0, 0.1, None), (5, None, 3, None)]
     table = small_table(spark, rows * 3, "a double, b double, c double, d double").repartition(5)
     found = {(a, b): (n, r) for a, b, n, r in correlations(table, "abcd").collect()}
     assert len(found) == 16

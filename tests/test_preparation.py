@@ -66,9 +66,13 @@ def test_the_scaler_is_accurate_and_the_same_to_the_bit_in_any_order(spark, fold
 
 
 def test_scaling_follows_from_the_train_part_of_the_split(spark, sample_data):
-    scaled = pd.DataFrame(records_of(queries.split_and_scale(spark, sample_data))).set_index(PRODUCT_ID)
-    plain = pd.DataFrame(run_sql(sample_data, LABELLED_FEATURES)).set_index(PRODUCT_ID).loc[scaled.index]
-    assert scaled.split.to_dict() == column_by(queries.stratified_split(spark, sample_data), PRODUCT_ID, "split")
+    def by_product(records):
+        return pd.DataFrame(records).set_index(PRODUCT_ID).sort_index()
+
+    scaled = by_product(records_of(queries.split_and_scale(spark, sample_data)))
+    assigned = by_product(records_of(queries.stratified_split(spark, sample_data)))
+    plain = by_product(run_sql(sample_data, LABELLED_FEATURES))
+    assert scaled[["label", "split"]].equals(assigned)
     assert scaled.label.equals(plain.label)
 
     numbers = plain[list(NUMERIC_FEATURES)]

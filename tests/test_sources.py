@@ -26,7 +26,8 @@ def best_offers(workspace):
 def test_csv_has_a_byte_order_mark_and_reads_back(spark, folder):
     report = offers(spark, ('Ốp "lưng", loại\n1', 3, None))
     folder.write_csv("report.csv", report)
-    assert Path(folder.path_of("report.csv")).read_bytes().startswith(b"\xef\xbb\xbfproduct,sold,note\n")
+    written = Path(folder.path_of("report.csv")).read_bytes()
+    assert written.startswith(b"\xef\xbb\xbfproduct,sold,note\n")
     assert folder.read_csv("report.csv", dict(report.dtypes)).collect() == report.collect()
 
 
@@ -45,6 +46,13 @@ def test_nothing_is_overwritten(spark, folder):
     assert (folder.read_text("note.txt"), folder.read_table("rows").count()) == ("first", 2)
 
 
+def test_a_short_lived_folder_takes_only_itself_away(folder):
+    folder.write_text("kept.txt", "mine")
+    with folder.short_lived("batch") as scratch:
+        scratch.write_text("note.txt", "passing")
+    assert folder.names() == ["kept.txt"]
+
+
 def test_a_large_table_is_never_collected(spark):
     with pytest.raises(ValueError, match="at most 10 rows"):
         collect_small(spark.range(11), max_rows=10)

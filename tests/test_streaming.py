@@ -55,7 +55,11 @@ def test_the_earliest_rows_may_arrive_last_and_after_a_restart(spark, data_dir,
 
 @pytest.mark.parametrize(
     "query",
-    [queries.stream_best_record, queries.stream_daily_raw_quality, queries.stream_prediction_accuracy],
+    [
+        queries.stream_best_record,
+        queries.stream_daily_raw_quality,
+        queries.stream_prediction_accuracy,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_a_batch_that_was_stored_but_not_committed_counts_once(
