@@ -86,7 +86,7 @@ WHERE sold IS NOT NULL AND reviews IS NOT NULL AND rating_average IS NOT NULL
 """
 
 # Every parsed record p, with its repaired form r if it has one.
-_RECORD_FATES = f"({_PARSED_RECORDS}) p LEFT JOIN ({REPAIRED_RECORDS}) r USING (record_no)"
+RECORD_FATES = f"({_PARSED_RECORDS}) p LEFT JOIN ({REPAIRED_RECORDS}) r USING (record_no)"
 
 MISSING_VALUES = f"""
 SELECT coalesce(p.platform, 'unknown') AS platform, count(*) AS n_records,
@@ -95,14 +95,7 @@ SELECT coalesce(p.platform, 'unknown') AS platform, count(*) AS n_records,
     count(*) - count(p.discount_rate) AS no_discount, count(*) - count(r.record_no) AS n_dropped,
     count(*) FILTER (r.quantity_sold = 0 AND p.num_reviews > 0) AS reviews_zeroed,
     count(*) FILTER (r.num_reviews = 0) AS rated_without_reviews
-FROM {_RECORD_FATES} GROUP BY 1
-"""
-
-DAILY_QUALITY = f"""
-SELECT coalesce(p.crawl_date, 'unknown') AS crawl_date, coalesce(p.platform, 'unknown') AS platform,
-    count(*) AS n_records, count(r.record_no) AS n_usable,
-    count(*) - count(p.current_price) AS no_price
-FROM {_RECORD_FATES} GROUP BY 1, 2
+FROM {RECORD_FATES} GROUP BY 1
 """
 
 BEST_RECORDS = f"""

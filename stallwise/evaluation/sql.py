@@ -126,9 +126,3 @@ FROM (
     FROM ({BEST_MODEL_PREDICTIONS})
 ) WHERE NOT correct
 """
-
-DAILY_ACCURACY = f"""
-SELECT scored_at::DATE AS score_date, feature_set, model, count(*) AS n_rows,
-    count(*) FILTER (correct) AS n_correct, n_correct / n_rows AS accuracy
-FROM ({USABLE_PREDICTIONS}) GROUP BY 1, 2, 3
-"""

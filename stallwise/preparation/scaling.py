@@ -81,10 +81,11 @@ class Scaler:
             "position int, feature string, n_values bigint, mean double, scale double",
         )
 
-    def with_scaled(self, rows: DataFrame) -> DataFrame:
-        """Add ``X_scaled`` for each feature ``X``."""
+    def with_scaled(self, rows: DataFrame, missing: float | None = None) -> DataFrame:
+        """Add ``X_scaled`` for each feature ``X``, which counts as ``missing`` where it is null."""
         scaled = [
-            f"({name} - {double_sql(mean)}) / {double_sql(scale)} AS {name}{SCALED_SUFFIX}"
+            f"(coalesce({name}, {double_sql(missing)}) - {double_sql(mean)}) / {double_sql(scale)} "
+            f"AS {name}{SCALED_SUFFIX}"
             for name, (_, mean, scale) in self.scalings.items()
         ]
         return rows.selectExpr("*", *scaled)

@@ -19,6 +19,7 @@ from stallwise.preparation import sql as preparation_sql
 from stallwise.profiles import queries as profiles
 from stallwise.profiles import sql as profiles_sql
 from stallwise.streaming import queries as streaming
+from stallwise.streaming import sql as streaming_sql
 
 SQL_PAIRS = {
     collection.collect_alvio_pages: collection_sql.ALVIO_RECORDS,
@@ -94,10 +95,10 @@ SQL_PAIRS = {
     plans.files_to_clean: plans_sql.CLEANED_FILE_RECORDS,
     plans.label_mix_by_category: plans_sql.LABEL_MIX,
     plans.upsert_recrawl: plans_sql.RECRAWLED_PRODUCTS,
-    streaming.stream_merge_files: collection_sql.MERGED_RECORDS,
-    streaming.stream_collect_pages: collection_sql.COLLECTED_RECORDS,
-    streaming.stream_best_record: cleaning_sql.BEST_RECORDS,
-    streaming.stream_daily_raw_quality: cleaning_sql.DAILY_QUALITY,
-    streaming.stream_label_listings: labeling_sql.SCORES_AND_LABELS,
-    streaming.stream_prediction_accuracy: evaluation_sql.DAILY_ACCURACY,
+    streaming.stream_merge_files: streaming_sql.LANDED_RECORDS,
+    streaming.stream_collect_pages: streaming_sql.DELIVERED_RECORDS,
+    streaming.stream_best_record: streaming_sql.BEST_RECORDS_SO_FAR,
+    streaming.stream_daily_raw_quality: streaming_sql.DAILY_QUALITY,
+    streaming.stream_label_listings: streaming_sql.SCORES_AND_LABELS,
+    streaming.stream_prediction_accuracy: streaming_sql.DAILY_ACCURACY,
 }
