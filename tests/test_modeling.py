@@ -38,7 +38,7 @@ def truth(sample_data):
         return SimpleNamespace(ids=list(part[PRODUCT_ID]), x=inputs, y=part[CLASS_ID].to_numpy())
 
     train, test = fold("train"), fold("test")
-    distances = np.stack([np.cumsum((train.x - row) ** 2, axis=1)[:, -1] for row in test.x])
+    distances = sum((a[:, None] - b) ** 2 for a, b in zip(test.x.T, train.x.T))
     voters = train.y[distances.argsort(axis=1, kind="stable")[:, :15]]
     return SimpleNamespace(
         train=train,
