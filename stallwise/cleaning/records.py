@@ -13,7 +13,7 @@ from stallwise.functions.listing_values import discount_of, displayed_count, num
 from stallwise.functions.numbers import clip, finite, first_match, truncate
 from stallwise.functions.text import or_unknown, strip
 from stallwise.operators.filters import where_computed
-from stallwise.operators.firsts import first_per_key
+from stallwise.operators.firsts import first_per_key, hashed
 from stallwise.sources.tables import RAW_FIELD_TYPES
 
 # Lower-cased platform -> standard field -> the raw column that holds it.
@@ -139,7 +139,7 @@ def best_first(arrival: Sequence[str] = RECORD_NO) -> list[Column | str]:
 
 def best_records(repaired: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:
     """The best record of each product. All null ids of a platform count as one product."""
-    return first_per_key(repaired, PRODUCT_KEY, best_first(arrival))
+    return first_per_key(repaired, hashed(*PRODUCT_KEY), best_first(arrival))
 
 
 def audit_missing_values(parsed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, LISTING_MEASURES, PRODUCT_KEY
 from stallwise.functions.numbers import finite, likeliest
-from stallwise.operators.firsts import first_per_key
+from stallwise.operators.firsts import first_per_key, hashed
 from stallwise.operators.lookups import salted_join
 
 DETAIL_COLUMNS = ("category", "brand", "product_name", *LISTING_MEASURES)
@@ -44,7 +44,7 @@ def decode(log: DataFrame) -> DataFrame:
 def product_details(listings: DataFrame) -> DataFrame:
     """The details of each product from its last staged listing, valid or not."""
     known = listings.dropna(subset=list(PRODUCT_KEY))
-    latest = first_per_key(known, PRODUCT_KEY, [F.desc("record_no")])
+    latest = first_per_key(known, hashed(*PRODUCT_KEY), [F.desc("record_no")])
     decimals = ("current_price", "discount_rate", "rating_average")
     readable = latest.withColumns({name: finite(F.col(name)) for name in decimals})
     return readable.select(*PRODUCT_KEY, *DETAIL_COLUMNS)

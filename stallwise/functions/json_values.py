@@ -46,6 +46,11 @@ def is_document(text: Column) -> Column:
     return _if_valid(text, lambda _: F.lit(True)).isNotNull()
 
 
+def using(document: Column, read: Callable[[Column], Column]) -> Column:
+    """``read(document)``, parsing the document once however often ``read`` refers to it."""
+    return F.transform(F.array(document), read)[0]
+
+
 def is_missing(value: Column) -> Column:
     """Whether ``value`` is absent or a JSON null."""
     return value.isNull() | F.is_variant_null(value)
@@ -78,14 +83,12 @@ def _if_valid(text: Column, read: Callable[[Column], Column]) -> Column:
     """``read`` of an array whose first entry is the document; null if the text is not valid.
 
     ``try_parse_json`` stops after the first value and accepts any junk behind it. Parsing the
-    text inside an array that must end with a known mark rules that out. The lambda function
-    lets the parsed array be used twice without being parsed twice.
+    text inside an array that must end with a known mark rules that out.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(
-        F.array(parsed),
+    return using(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))),
         lambda whole: F.when(F.try_variant_get(whole, "$[1]", "string") == _END_MARK, read(whole)),
-    )[0]
+    )
 
 
 def _mixed(number: Column, text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallwise.columns import LISTING_COLUMNS, PRODUCT_ID, RECORD_NO, require_columns
 from stallwise.functions.numbers import round_to
 from stallwise.integration.validation import is_valid
-from stallwise.operators.firsts import first_per_key
+from stallwise.operators.firsts import first_per_key, hashed
 from stallwise.sources.small_tables import small_table
 
 DECIMAL_PLACES = {"current_price": 0, "discount_rate": 1, "rating_average": 2}
@@ -30,7 +30,7 @@ def unify(listings: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:
 
 def integrate(listings: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:
     """The earliest valid listing of each product."""
-    return first_per_key(unify(listings, arrival), [PRODUCT_ID], arrival)
+    return first_per_key(unify(listings, arrival), hashed(PRODUCT_ID), arrival)
 
 
 def summarize_integration(listings: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 Keys = Sequence[str | Column]
 
 
+def hashed(*key: str | Column) -> Keys:
+    """The same key with its hash in front, which makes the sorts behind it markedly faster.
+
+    Spark sorts by the first eight bytes of a key where it can, and many keys share these.
+    """
+    return [F.xxhash64(*key), *key]
+
+
 def top_per_key(
     rows: DataFrame, key: Keys, order: Keys, count: int, position: str = "position"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators import cell_tree
 from stallwise.operators.cell_tree import CellTree, nearest
-from stallwise.operators.firsts import top_per_key
+from stallwise.operators.firsts import hashed, top_per_key
 from stallwise.sources.scratch import materialize
 from stallwise.sources.small_tables import small_table
 
@@ -63,10 +63,7 @@ class NeighbourIndex:
         if not n_points:
             raise ValueError("A neighbour index needs at least one point")
         tree = _tree_from_sample(points, n_points)
-
-        # With the hash first, sorting rarely has to compare whole arrays.
-        same_point = [F.xxhash64("point"), "point"]
-        eligible = top_per_key(points, same_point, ["id"], count).select("id", "tag", "point")
+        eligible = top_per_key(points, hashed("point"), ["id"], count).select("id", "tag", "point")
         placed = materialize(_with_cell(eligible, tree))
 
         lows, highs = (

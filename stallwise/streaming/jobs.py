@@ -25,6 +25,7 @@ from stallwise.evaluation.predictions import decode
 from stallwise.integration.products import unify
 from stallwise.integration.validation import invalid_listings
 from stallwise.labeling.frozen import FrozenRules
+from stallwise.operators.firsts import hashed
 from stallwise.sources.keyed_table import KeyedTable
 from stallwise.sources.scratch import shared_folder
 from stallwise.streaming.sinks import Sinks, StreamJob, state_on_disk
@@ -51,7 +52,7 @@ def start_page_collection(pages: DataFrame, sinks: Sinks) -> StreamJob:
 
 def start_best_records(raw: DataFrame, sinks: Sinks) -> StreamJob:
     """Keep each product's best repaired record in ``best_records``."""
-    table = KeyedTable(sinks.workspace, "best_records", PRODUCT_KEY, best_first())
+    table = KeyedTable(sinks.workspace, "best_records", hashed(*PRODUCT_KEY), best_first())
     return StreamJob([sinks.upsert(repair_raw(raw), table)], table.read)
 
 
@@ -65,7 +66,7 @@ def start_daily_quality(raw: DataFrame, sinks: Sinks) -> StreamJob:
 
 def start_labeling(listings: DataFrame, rules: FrozenRules, sinks: Sinks) -> StreamJob:
     """Keep scores and labels in ``live_labels``, and append invalid listings to a side table."""
-    table = KeyedTable(sinks.workspace, "live_labels", [PRODUCT_ID], RECORD_NO)
+    table = KeyedTable(sinks.workspace, "live_labels", hashed(PRODUCT_ID), RECORD_NO)
 
     def label(batch: DataFrame) -> None:
         with shared_folder(listings.sparkSession).short_lived("stallwise-batch") as scratch:

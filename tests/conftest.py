@@ -7,8 +7,7 @@ import pytest
 from stallwise.session import start_session
 from stallwise.sources.folders import Folder
 from stallwise.sources.workspace import Workspace
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -45,15 +44,6 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep Spark from merging small partitions or broadcasting, as on a large input."""
-    settings = {
-        "spark.sql.shuffle.partitions": "7",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    """Run the test as Spark would run it on a large input."""
+    with as_if_large(spark):
+        yield

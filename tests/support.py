@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -159,6 +160,24 @@ def assert_same_records(actual, expected):
         assert not differences, mine
 
 
+@contextmanager
+def as_if_large(spark):
+    """Keep Spark from merging small partitions and from broadcasting of its own accord."""
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def plan_of(result):
     """The physical plan of a DataFrame as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,35 +1,43 @@
 """Every query whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallwise.operators import lookups
 from tests.awkward_tables import awkward_tables
 from tests.sql_pairs import SQL_PAIRS
-from tests.support import add_file, assert_same_records, records_of, run_sql
-
-each_query = pytest.mark.parametrize("query", SQL_PAIRS, ids=lambda query: query.__name__)
+from tests.support import add_file, as_if_large, assert_same_records, records_of, run_sql
 
 
-@pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory):
-    data_dir = str(tmp_path_factory.mktemp("awkward"))
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def data_dir(request, spark, sample_data, tmp_path_factory):
+    """The sample tables as they are, then awkward ones with the joins meant for large inputs."""
+    if request.param == "sample":
+        yield sample_data
+        return
+    folder = str(tmp_path_factory.mktemp("awkward"))
     for table, records in awkward_tables().items():
         for part in range(3):
-            add_file(data_dir, table, records[part::3])
-    return data_dir
+            add_file(folder, table, records[part::3])
+    with as_if_large(spark), pytest.MonkeyPatch.context() as patched:
+        patched.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+        patched.setattr(lookups, "ROWS_PER_SALT", 10)
+        yield folder
 
 
-@each_query
-def test_on_sample_data(spark, sample_data, query):
-    result = records_of(query(spark, sample_data))
-    assert result
-    assert_same_records(result, run_sql(sample_data, SQL_PAIRS[query]))
-
-
-@each_query
-def test_on_awkward_data_by_salted_joins(spark, awkward_data, many_partitions, monkeypatch, query):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 10)
-    result = records_of(query(spark, awkward_data))
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """The selected queries, run a few at a time because each mostly waits for small jobs."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {q: pool.submit(lambda q=q: records_of(q(spark, data_dir))) for q in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", SQL_PAIRS, ids=lambda query: query.__name__)
+def test_the_query_gives_the_rows_of_its_sql(data_dir, running, query):
+    result = running[query].result()
     assert result
-    assert_same_records(result, run_sql(awkward_data, SQL_PAIRS[query]))
+    assert_same_records(result, run_sql(data_dir, SQL_PAIRS[query]))
