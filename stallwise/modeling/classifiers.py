@@ -6,7 +6,6 @@ Each has ``fit``, ``save`` and ``load``, and ``with_probabilities``, which takes
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,9 +26,13 @@ from stallwise.sources.folders import Folder
 SEED = 42
 MIN_LEAF_ROWS = 5
 NEIGHBOURS = 15
+GROVES = 8
+MIN_SCORING_TASKS = 8
 
-# A forest is costly per row, so even a small input is grown and scored in this many tasks.
-FOREST_TASKS = 8
+# Every task of a tree learner fills its own histogram for each open node. A forest has very many
+# nodes, so its partitions must be large for that to pay off.
+TREE_PARTITION_ROWS = 50_000
+FOREST_PARTITION_ROWS = 250_000
 
 
 class Classifier(Protocol):
@@ -76,7 +79,8 @@ class DecisionTree(_MLlibClassifier):
             maxBins=128,
             seed=SEED,
         )
-        return cls(tree.fit(_with_features(data.rows)))
+        with data.laid_out(data.partitions_of(TREE_PARTITION_ROWS)) as rows:
+            return cls(tree.fit(_with_features(rows)))
 
 
 class NaiveBayes(_MLlibClassifier):
@@ -95,8 +99,8 @@ class NaiveBayes(_MLlibClassifier):
 class RandomForest:
     """Trees up to 15 deep on bootstrap samples. Probabilities are means over the trees.
 
-    MLlib grows a forest with one task per partition. Trees are independent, so where there are
-    few partitions they are shared out among *groves* that grow concurrently, each on all rows.
+    MLlib grows a forest with one task per partition, and sends every task all trees so far. Trees
+    are independent, so they are shared out among *groves* that grow concurrently, each on all rows.
     """
 
     groves: Sequence[ml.RandomForestClassificationModel]
@@ -106,24 +110,25 @@ class RandomForest:
         """Learn from all rows. With ``balanced``, every class has the same total weight."""
         weights = _balancing_weights(data) if balanced else [1.0] * len(data.classes)
         weight = F.expr(f"{doubles_sql(weights)}[class_id]")
-        rows = _with_features(data.rows).withColumn("weight", weight)
-        n_groves = min(trees, math.ceil(FOREST_TASKS / data.partitions))
+        partitions = data.partitions_of(FOREST_PARTITION_ROWS)
 
-        def grow(grove: int) -> ml.RandomForestClassificationModel:
+        def grow(grove: int, rows: DataFrame) -> ml.RandomForestClassificationModel:
             forest = ml.RandomForestClassifier(
                 labelCol="class_id",
                 weightCol="weight",
-                numTrees=len(range(grove, trees, n_groves)),
+                numTrees=len(range(grove, trees, GROVES)),
                 maxDepth=15,
                 minInstancesPerNode=MIN_LEAF_ROWS,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed; no two groves may share a stream.
-                seed=SEED + grove * data.partitions,
+                seed=SEED + grove * partitions,
             )
-            return forest.fit(rows)
+            return forest.fit(_with_features(rows).withColumn("weight", weight))
 
-        return cls(side_by_side(rows.sparkSession, *(partial(grow, g) for g in range(n_groves))))
+        with data.laid_out(partitions) as rows:
+            growing = (partial(grow, grove, rows) for grove in range(min(trees, GROVES)))
+            return cls(side_by_side(rows.sparkSession, *growing, at_once=GROVES))
 
     @classmethod
     def load(cls, folder: Folder) -> RandomForest:
@@ -140,8 +145,9 @@ class RandomForest:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add up the votes of all groves in one pass over the stored ``rows``."""
-        if rows.rdd.getNumPartitions() < FOREST_TASKS:
-            rows = rows.repartition(FOREST_TASKS, PRODUCT_ID)
+        # Spark sizes tasks by bytes, but here even a small file is a lot of work.
+        if rows.rdd.getNumPartitions() < MIN_SCORING_TASKS:
+            rows = rows.repartition(MIN_SCORING_TASKS, PRODUCT_ID)
         ballots = [f"_votes_{number}" for number in range(len(self.groves))]
         scored = _with_features(rows)
         for grove, ballot in zip(self.groves, ballots):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from stallwise.columns import PRODUCT_ID
 from stallwise.preparation.encoding import CLASS_ID
 
-# Every task of a tree learner fills its own set of node histograms, so partitions must not be
-# small. They start at the minimum size and only grow once there are plenty of them.
-MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 PLENTY_OF_PARTITIONS = 2048
 
@@ -28,13 +25,26 @@ class TrainingSet:
     inputs: Sequence[str]
     classes: Sequence[str]
     class_rows: Sequence[int]
-    partitions: int
 
     @property
     def n_rows(self) -> int:
         """The number of train rows."""
         return sum(self.class_rows)
 
+    def partitions_of(self, size: int) -> int:
+        """How many partitions to use: of ``size`` rows, or larger once there are plenty."""
+        most, fewest = (math.ceil(self.n_rows / rows) for rows in (size, MAX_PARTITION_ROWS))
+        return max(min(most, PLENTY_OF_PARTITIONS), fewest, 1)
+
+    def laid_out(self, partitions: int) -> AbstractContextManager[DataFrame]:
+        """The rows, placed and sorted by their content alone, cached for the length of a block.
+
+        MLlib draws its random numbers per partition and row, so this makes a tree independent of
+        the input's order and of the cluster.
+        """
+        placed = self.rows.repartition(partitions, "id").drop("id")
+        return _cached(placed.sortWithinPartitions("class_id", F.reverse("point")))
+
 
 def point_of(inputs: Sequence[str]) -> Column:
     """The input columns as an array of doubles, with 0 for null, NaN and infinite values."""
@@ -46,32 +56,18 @@ def point_of(inputs: Sequence[str]) -> Column:
 def training_set(
     train: DataFrame, inputs: Sequence[str], classes: Sequence[str]
 ) -> Iterator[TrainingSet]:
-    """Cache encoded train rows for the length of the block.
-
-    MLlib draws its random numbers per partition and row. The rows are therefore laid out by
-    their content alone, which makes a model independent of the input's order and the cluster.
-    Sorting like rows together also keeps the tree learners in the processor's cache.
-    """
-    counted = dict(train.groupBy(CLASS_ID).count().collect())
-    class_rows = [counted.get(class_id, 0) for class_id in range(len(classes))]
-    partitions = _partitions_for(sum(class_rows))
+    """Cache encoded train rows for the length of the block."""
+    rows = train.select(PRODUCT_ID, CLASS_ID, point_of(inputs)).toDF("id", "class_id", "point")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    rows = (
-        train.select(
-            F.col(PRODUCT_ID).alias("id"),
-            F.col(CLASS_ID).alias("class_id", metadata=nominal),
-            point_of(inputs).alias("point"),
-        )
-        .repartition(partitions, "id")
-        .sortWithinPartitions("class_id", F.reverse("point"))
-        .persist()
-    )
+    with _cached(rows.withMetadata("class_id", nominal)) as cached:
+        counted = dict(cached.groupBy("class_id").count().collect())
+        class_rows = [counted.get(class_id, 0) for class_id in range(len(classes))]
+        yield TrainingSet(cached, inputs, classes, class_rows)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
-        yield TrainingSet(rows, inputs, classes, class_rows, partitions)
+        yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _partitions_for(n_rows: int) -> int:
-    most, fewest = (math.ceil(n_rows / size) for size in (MIN_PARTITION_ROWS, MAX_PARTITION_ROWS))
-    return max(min(most, PLENTY_OF_PARTITIONS), fewest, 1)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, NORMAL, NUMERIC_FEATURES, PRODUCT_ID, RULE_SCORES
 from stallwise.labeling.sql import RULE_LABELS
-from stallwise.modeling import queries
-from stallwise.modeling import training_set as layout
+from stallwise.modeling import classifiers, queries
 from stallwise.modeling.models import LEARNERS, Model
 from stallwise.modeling.regression import LogisticRegression
 from stallwise.modeling.training_set import training_set
@@ -171,7 +170,7 @@ def two_clusters(spark):
     return small_table(spark, rows, schema)
 
 
-def test_the_regression_agrees_with_mllib_and_across_layouts(two_clusters, monkeypatch):
+def test_the_regression_agrees_with_mllib_and_across_layouts(two_clusters):
     with training_set(two_clusters, ["x", "n"], ["low", "high"]) as data:
         weights = np.array(LogisticRegression.fit(data).weights)
         mllib = classification.LogisticRegression(
@@ -180,8 +179,7 @@ def test_the_regression_agrees_with_mllib_and_across_layouts(two_clusters, monke
     np.testing.assert_allclose(weights[:, :-1], mllib.coefficientMatrix.toArray(), atol=1e-5)
     np.testing.assert_allclose(weights[:, -1], mllib.interceptVector, atol=1e-5)
 
-    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 20)
-    with training_set(two_clusters, ["x", "n"], ["low", "high"]) as data:
+    with training_set(two_clusters.repartition(3), ["x", "n"], ["low", "high"]) as data:
         np.testing.assert_allclose(LogisticRegression.fit(data).weights, weights, atol=1e-12)
 
 
@@ -189,7 +187,8 @@ def test_the_regression_agrees_with_mllib_and_across_layouts(two_clusters, monke
 def test_a_model_learns_across_partitions_and_survives_saving(
     two_clusters, folder, monkeypatch, learner
 ):
-    monkeypatch.setattr(layout, "MIN_PARTITION_ROWS", 40)
+    monkeypatch.setattr(classifiers, "TREE_PARTITION_ROWS", 40)
+    monkeypatch.setattr(classifiers, "FOREST_PARTITION_ROWS", 40)
     with training_set(two_clusters, ["x", "c", "n"], ["low", "high"]) as data:
         model = Model.train(learner, data)
     model.save(folder)
