@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, LISTING_MEASURES, PRODUCT_KEY
-from stallwise.functions.numbers import finite, likeliest
+from stallwise.functions.numbers import finite, is_finite_sql, likeliest
 from stallwise.operators.firsts import first_per_key, hashed
 from stallwise.operators.lookups import salted_join
 
@@ -20,7 +20,7 @@ def decode(log: DataFrame) -> DataFrame:
     Works on streams, where the ids seen are kept as state.
     """
     probabilities = F.col("probabilities")
-    complete = [f"abs(get(probabilities, {i})) < double('Infinity')" for i in range(len(LABELS))]
+    complete = [is_finite_sql(f"get(probabilities, {i})") for i in range(len(LABELS))]
     usable = (
         F.col("label").isin(*LABELS)
         & (F.array_size(probabilities) == len(LABELS))

@@ -102,11 +102,12 @@ class Competition:
                 }
             )
         spread = F.greatest("rating_std", F.lit(MIN_RATING_SPREAD))
-        points = F.expr("rating_average - rating_median") / spread * POINTS_PER_DEVIATION + NEUTRAL
-        relative_rating = F.when(F.isnull("rating_std"), NEUTRAL).otherwise(clip(points, 0, 100))
-        return self.categories.attach_to(ranked, spread_by=PRODUCT_ID).withColumns(
+        deviations = F.expr("rating_average - rating_median") / spread
+        points = F.when(F.isnotnull("rating_std"), deviations * POINTS_PER_DEVIATION).otherwise(0)
+        compared = self.categories.attach_to(ranked, spread_by=PRODUCT_ID)
+        return compared.withColumn("relative_rating", points + NEUTRAL).withColumns(
             {
-                "relative_rating": relative_rating,
+                "relative_rating": clip(F.col("relative_rating"), 0, 100),
                 "category_price_percentile": round_to(F.col("price_rank") * 100),
             }
         )

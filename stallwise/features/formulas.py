@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import clip, first_match, percent_of, round_to
+from stallwise.functions.numbers import clip, first_match, look_up, percent_of, round_to
 from stallwise.operators.percentiles import Percentiles
 
 FULL_SCALE = 98
@@ -59,14 +59,14 @@ class Calendar:
 def with_age_and_velocity(products: DataFrame, calendar: Calendar) -> DataFrame:
     """Add ``days_active``, ``product_age`` and the daily rates of sales and reviews."""
     latest = F.lit(calendar.latest_day).cast("date")
-    dated = products.withColumn("days_active", (F.datediff(latest, "crawl_date") + 1).cast("long"))
-
     # A listing crawled after the calendar was measured is on its first day.
-    days = F.greatest("days_active", F.lit(1))
+    since = F.greatest(F.datediff(latest, "crawl_date"), F.lit(0))
+    dated = products.withColumn("days_active", (since + 1).cast("long"))
+
+    days = F.col("days_active")
     age = first_match([(days <= most, level) for level, most in AGE_UP_TO_DAYS.items()], "Mature")
     return dated.withColumns(
         {
-            "days_active": days,
             "product_age": age if calendar.n_days > FEW_CRAWL_DAYS else F.lit("Brand New"),
             "sales_velocity": round_to(F.col("quantity_sold") / days),
             "review_velocity": round_to(F.col("num_reviews") / days),
@@ -134,8 +134,7 @@ def with_trend(products: DataFrame, cuts: Percentiles) -> DataFrame:
         (F.col("sales_velocity_normalized"), 0.4),
         (rating_percent(), 0.2),
     )
-    age = F.col("product_age")
-    weight = first_match([(age == level, weight) for level, weight in TREND_WEIGHTS.items()])
+    weight = look_up(TREND_WEIGHTS, F.col("product_age"))
     return (
         products.withColumns({f"{r}_normalized": round_to(_scaled(r, cuts)) for r in rates})
         .withColumn("engagement_score", engagement)

@@ -69,6 +69,11 @@ def as_mixed(value: Column) -> Column:
     )
 
 
+def as_number(value: Column) -> Column:
+    """A JSON number as a double; null for anything else."""
+    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), value.cast("double"))
+
+
 def as_text(value: Column) -> Column:
     """A JSON string, or the digits of a JSON integer; null for anything else."""
     return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPES), value.cast("string"))

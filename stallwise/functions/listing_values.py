@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import finite
+from stallwise.functions.numbers import finite, look_up
 from stallwise.functions.text import SPACES, decimal_number, first_digits, joined_digits, number_if
 
 # The unit letters of a displayed sold count and what they multiply by.
@@ -58,8 +58,7 @@ def displayed_count(text: Column) -> Column:
     separator = F.when(text.rlike(_RUN_IN_THOUSANDS), ".").otherwise("")
     digits = F.replace(F.regexp_extract(text, "[0-9.]+", 0), separator)
     unit = F.translate(F.regexp_extract(text, _UNIT_AFTER_RUN, 1), "kmb", "KMB")
-    factors = F.map_from_arrays(F.lit(list(SOLD_UNITS)), F.lit(list(SOLD_UNITS.values())))
-    return number_if(text.rlike(_RUN_HAS_DIGIT), digits) * factors[unit]
+    return number_if(text.rlike(_RUN_HAS_DIGIT), digits) * look_up(SOLD_UNITS, unit)
 
 
 def _number_or_text(value: Column, read_text: Callable[[Column], Column]) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def is_finite_sql(number: str) -> str:
+    """:func:`is_finite` as SQL text, for expressions that are generated as text."""
+    return f"abs({number}) < double('Infinity')"
+
+
 def finite(number: Column) -> Column:
     """``number``, or null for NaN and infinities."""
     return F.when(is_finite(number), number)
@@ -80,6 +85,11 @@ def first_match(cases: Sequence[tuple[Column, object]], otherwise: object = None
     return chain.otherwise(otherwise)
 
 
+def look_up(numbers: Mapping[str, float], key: Column) -> Column:
+    """The number that a short literal table holds for ``key``; null if it has none."""
+    return F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))[key]
+
+
 def likeliest(probabilities: Column, classes: Sequence[str]) -> Column:
     """The class with the largest entry in the array ``probabilities``; the first on ties."""
     position = F.array_position(probabilities, F.array_max(probabilities)).cast("int")

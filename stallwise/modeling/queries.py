@@ -116,7 +116,7 @@ def score_test_set(spark: SparkSession, data_dir: str, workspace: str = "") -> D
         _compare(folds, stages, REALISTIC)
 
     trained = stages.latest("train")
-    encoded = stages.source_of(trained).read_table(TEST)
+    encoded = stages.ancestor(trained, "encode").read_table(TEST)
     with stages.writing("score", source=trained) as output:
         return run_scoring(load_best_model(trained), encoded, folds.test, output)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.columns import PRODUCT_ID
+from stallwise.functions.numbers import is_finite_sql
 from stallwise.preparation.encoding import CLASS_ID
 
 MAX_PARTITION_ROWS = 2_000_000
@@ -49,7 +50,7 @@ class TrainingSet:
 def point_of(inputs: Sequence[str]) -> Column:
     """The input columns as an array of doubles, with 0 for null, NaN and infinite values."""
     numbers = ", ".join(f"double(`{name}`)" for name in inputs)
-    return F.expr(f"transform(array({numbers}), x -> IF(abs(x) < double('Infinity'), x, 0D))")
+    return F.expr(f"transform(array({numbers}), x -> IF({is_finite_sql('x')}, x, 0D))")
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.functions.numbers import double_sql, doubles_sql, finite
+from stallwise.functions.numbers import double_sql, doubles_sql, finite, is_finite_sql
 
 # Column name -> percentile (0..100) -> value, which is None for a column without values.
 Percentiles = dict[str, dict[float, float | None]]
@@ -140,7 +140,7 @@ def _count_buckets(table: DataFrame, slots: list[str], bucket: Column) -> dict[i
     """Per SQL expression in ``slots``, the (low, high, count) of each bucket of its values."""
     counts = (
         table.selectExpr(f"posexplode(array({', '.join(slots)})) AS (slot, value)")
-        .where("abs(value) < double('Infinity')")
+        .where(is_finite_sql("value"))
         .groupBy("slot", bucket)
         .agg(F.min("value"), F.max("value"), F.count("value"))
     )

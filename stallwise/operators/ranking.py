@@ -37,7 +37,8 @@ def rank_values(counts: DataFrame, group: Sequence[str], value: str) -> DataFram
     """Add to :func:`count_values` the ``rows_below`` each value and its ``group_rows``.
 
     Ties are already collapsed and a slab spans under 1% of a value, so neither a huge group nor
-    a very common value makes a large window.
+    a very common value makes a large window. Without a group, Spark warns of a window without
+    partitions; that one holds a single row per slab, of which there is a fixed maximum.
     """
     slabbed = counts.withColumn("slab", log_bucket(F.col(value)))
     so_far = F.sum("n_rows").over(Window.partitionBy(*group, "slab").orderBy(value))

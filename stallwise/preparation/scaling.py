@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.columns import NUMERIC_FEATURES, present_columns
-from stallwise.functions.numbers import double_sql, doubles_sql, round_to
+from stallwise.functions.numbers import double_sql, doubles_sql, is_finite_sql, round_to
 from stallwise.sources.folders import Folder
 from stallwise.sources.small_tables import small_table
 
@@ -45,9 +45,8 @@ class Scaler:
         """
         features = present_columns(train, NUMERIC_FEATURES)
         numbers = ", ".join(f"double({feature})" for feature in features)
-        values = train.selectExpr(f"posexplode(array({numbers})) AS (slot, value)").where(
-            "abs(value) < double('Infinity')"
-        )
+        stacked = train.selectExpr(f"posexplode(array({numbers})) AS (slot, value)")
+        values = stacked.where(is_finite_sql("value"))
         extremes = values.groupBy("slot").agg(F.min("value"), F.max("value")).collect()
         lows, spans = [0.0] * len(features), [0.0] * len(features)
         for slot, low, high in extremes:

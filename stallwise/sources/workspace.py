@@ -71,6 +71,13 @@ class Workspace:
         made_from = output.read_json(MARKER)["source"]
         return made_from and self.root / made_from
 
+    def ancestor(self, output: Folder, stage: str) -> Folder:
+        """The output of ``stage`` that ``output`` goes back to; an error if there is none."""
+        source = self.source_of(output)
+        if source is None:
+            raise MissingStageError(f"{output.path} was not made from an output of {stage}")
+        return source if source == self.root / stage / source.name else self.ancestor(source, stage)
+
     def _run_numbers(self, stage: str) -> list[int]:
         matches = map(_RUN_NAME.fullmatch, (self.root / stage).names())
         return [int(match[1]) for match in matches if match]

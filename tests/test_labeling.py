@@ -11,7 +11,7 @@ from stallwise.labeling.hybrid import LabelSettings, label_products
 from stallwise.labeling.rules import THRESHOLD_PERCENTILES, with_rule_labels, with_seed_labels
 from stallwise.sources.scratch import materialize
 from stallwise.sources.small_tables import small_table
-from tests.support import assert_same_records, records_of, run_sql
+from tests.support import assert_same_records, plan_of, records_of, run_sql
 
 PREDICTIONS = "id int, run string, seed_label string, model_label string, confidence double"
 
@@ -65,6 +65,13 @@ def test_the_quota_counts_seeds_and_drops_the_least_confident(spark, many_partit
     assert accepted.orderBy("id").select("reason", "final_label").collect() == expected
 
 
+def test_without_groups_one_quota_holds_for_all_and_joins_by_key(spark):
+    rows = [(i, str(i), None, BEST_DEAL, 1.0) for i in range(10)]
+    accepted = accept_predictions(small_table(spark, rows, PREDICTIONS), "id")
+    assert "NestedLoop" not in plan_of(accepted)
+    assert sorted(row.id for row in accepted.where("reason = 'model'").collect()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize(
     ("query", "least_accuracy"),
     [(queries.label_hybrid_forest, 0.9), (queries.label_hybrid_logistic, 0.8)],

@@ -83,12 +83,16 @@ def test_a_half_written_output_is_never_read(workspace):
     assert workspace.latest("clean") == third
 
 
-def test_an_output_remembers_its_source(workspace):
-    with workspace.writing("clean") as older, workspace.writing("integrate", older) as made:
-        pass
-    with workspace.writing("clean"):
-        pass
-    assert (workspace.source_of(made), workspace.source_of(older)) == (older, None)
+def test_an_output_remembers_what_it_was_made_from(workspace):
+    def finished(stage, source=None):
+        with workspace.writing(stage, source) as output:
+            return output
+
+    older = finished("clean")
+    features = finished("features", finished("integrate", older))
+    assert finished("clean") != workspace.ancestor(features, "clean") == older
+    with pytest.raises(MissingStageError, match="raw"):
+        workspace.ancestor(features, "raw")
 
 
 def test_upsert_replaces_only_with_better_rows(spark, best_offers):
