@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     """Run independent Spark actions concurrently and return their results in order.
 
     The threads only submit jobs and wait. They inherit the caller's job group and scheduler
-    pool, so cancelling the caller's jobs cancels theirs too.
+    pool, so cancelling the caller's jobs cancels theirs too, and the caller's scratch scope.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

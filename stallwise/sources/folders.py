@@ -90,20 +90,24 @@ class Folder:
         """Read a Parquet table. Giving its ``schema`` saves the job that would look it up."""
         return self.spark.read.load(self.path_of(name), "parquet", schema)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a UTF-8 file that appears under its name whole or not at all."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a file that appears under its name whole or not at all."""
         files, path = self._resolve(self.path_of(name))
         if files.exists(path):
             raise FileExistsError(self.path_of(name))
         _, draft = self._resolve(self.path_of(f".draft-{uuid.uuid4().hex}"))
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if not files.rename(draft, path):
             raise OSError(f"Could not write {self.path_of(name)}")
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a UTF-8 file."""
+        self.write_bytes(name, text.encode("utf-8"))
+
     def read_text(self, name: str) -> str:
         """Read a UTF-8 file."""
         files, path = self._resolve(self.path_of(name))

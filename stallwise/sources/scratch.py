@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.sources.folders import Folder
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder of its own.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,13 +27,26 @@ def shared_folder(spark: SparkSession) -> Folder:
         return Folder(spark, configured)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stallwise-"))
+    own = Folder(spark, f"file://{tempfile.gettempdir()}").new_temporary("stallwise")
+    context.setCheckpointDir(own.path)
     return Folder(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder in the shared folder that lasts as long as the application."""
-    return shared_folder(spark).new_temporary("stallwise")
+    """A new shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
+    scope = _scope.get()
+    return scope / uuid.uuid4().hex if scope else shared_folder(spark).new_temporary("stallwise")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within the block when it ends. Nothing may read them later."""
+    with shared_folder(spark).short_lived("stallwise") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -36,3 +56,20 @@ def materialize(table: DataFrame) -> DataFrame:
     columns it needs and the planner knows its true size.
     """
     return scratch_folder(table.sparkSession).write_table("rows", table)
+
+
+def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job materialize its result and free all the scratch tables that led to it.
+
+    One of the job's arguments must be a DataFrame.
+    """
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        given = (*args, *kwargs.values())
+        spark = next(value for value in given if isinstance(value, DataFrame)).sparkSession
+        kept = scratch_folder(spark)
+        with scratch_scope(spark):
+            return kept.write_table("rows", job(*args, **kwargs))
+
+    return run
