@@ -1,0 +1,217 @@
+"""Language identification for texts that may mix languages.
+
+A word is a run of letters of one script. Its script narrows the candidates to the languages that
+are written in it, and its character n-grams score those. The Viterbi algorithm then finds the best
+language for every word, given a penalty for each switch, which yields the text's spans.
+"""
+
+from __future__ import annotations
+
+import functools
+import itertools
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallwise.llm.common.ragged import owners, run_starts, to_lists
+from stallwise.llm.common.tasks import Columns, annotate, map_batches, text_chunks, text_of
+from stallwise.llm.common.words import Words, character_classes
+from stallwise.sources.scratch import materialize, scratch_scope
+from stallwise.sources.small_tables import collect_small
+
+UNDETERMINED = "und"
+MAX_LANGUAGES = 256
+NGRAM_SIZES = (1, 2, 3, 4)
+NGRAM_BITS = 18
+NGRAM_BUCKETS = 2**NGRAM_BITS
+UNSEEN_PROBABILITY = 1e-7
+# A language is written in a script that holds at least this share of its letters.
+MIN_SCRIPT_SHARE = 0.02
+# In nats. One word, such as a foreign name, cannot pay for a switch and the switch back.
+MAX_WORD_EVIDENCE = 8.0
+SWITCH_PENALTY = 10.0
+# Low enough for a text that changes between three or four known languages.
+MIN_SCORE = 0.2
+
+# The Unicode scripts that are told apart. All other letters count as one further script.
+SCRIPTS = """
+    Latin Greek Cyrillic Armenian Hebrew Arabic Devanagari Bengali Gurmukhi Gujarati Tamil Telugu
+    Kannada Malayalam Sinhala Thai Lao Tibetan Myanmar Georgian Hangul Ethiopic Khmer Hiragana
+    Katakana Han
+""".split()
+SCRIPT_LETTERS = (*(rf"[\p{{L}}&&\p{{scx={script}}}]" for script in SCRIPTS), r"\p{L}")
+N_SCRIPTS = len(SCRIPT_LETTERS) + 1
+
+COLUMNS = "lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Per language, the log probability of each hashed n-gram and the scripts it is written in."""
+
+    languages: tuple[str, ...]
+    log_probabilities: np.ndarray
+    written_in: np.ndarray
+
+
+def learn_languages(documents: DataFrame) -> LanguageModel:
+    """Count the n-grams and scripts of every ``text`` that has a ``lang``.
+
+    Tasks send at most one count per language and n-gram bucket. The model takes 1 MiB per language,
+    and more than ``MAX_LANGUAGES`` are an error. Null texts add nothing; repeated rows count again.
+    """
+    labeled = documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_of())
+    found = collect_small(labeled.select("lang").distinct(), MAX_LANGUAGES)
+    languages = sorted(row.lang for row in found)
+    counts = np.zeros((len(languages), NGRAM_BUCKETS + N_SCRIPTS), np.float32)
+    partial = map_batches(labeled, _count_features, "lang string, feature int, n double")
+    with scratch_scope(documents.sparkSession):
+        totals = materialize(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+        for some in itertools.batched(languages, 16):
+            part = totals.where(F.col("lang").isin(*some)).toArrow()
+            rows = pc.index_in(part["lang"], pa.array(languages)).to_numpy()
+            counts[rows, part["feature"].to_numpy()] = part["n"].to_numpy()
+
+    ngrams, scripts = (
+        part / np.maximum(part.sum(axis=1, keepdims=True), 1)
+        for part in np.hsplit(counts, [NGRAM_BUCKETS])
+    )
+    log_probabilities = np.log(ngrams + UNSEEN_PROBABILITY)
+    return LanguageModel(tuple(languages), log_probabilities, scripts >= MIN_SCRIPT_SHARE)
+
+
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
+) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``spans`` to every row, replacing columns of these names.
+
+    ``spans`` are the stretches of one language, in code points with the end excluded.
+    ``lang_pred`` is the language whose spans hold the most letters, the first by name in a tie.
+    ``score`` is their share of all letters, each weighted by how sure its word is of that language.
+    Letters of a script that no known language uses have no weight.
+
+    A text that is null or has no letter is ``und`` with score 0 and no spans, and so is every text
+    if the model knows no language. Texts of any length are read whole, and each row on its own.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return annotate(documents, lambda texts: _label(texts, shared.value, switch_penalty), COLUMNS)
+
+
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` has a language of at least this score."""
+    whole = F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("whole")
+    identified = identify_languages(documents.select(whole, "text"), model)
+    kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    return identified.where(kept).select("whole.*")
+
+
+def best_path(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
+    """Each word's language on the Viterbi path, from ``scores`` by language and distinct word.
+
+    All texts advance together, one word at a time. In a tie the path does not switch.
+    """
+    longest_first = np.argsort(-words.counts, kind="stable")
+    firsts, lengths = words.bounds[longest_first], words.counts[longest_first]
+    still_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+
+    totals = np.zeros((len(scores), len(firsts)), scores.dtype)
+    steps = []
+    for step, running in enumerate(still_running.tolist()):
+        current, places = totals[:, :running], firsts[:running] + step
+        current -= current.max(axis=0)
+        steps.append((places, current.argmax(axis=0), current < -penalty))
+        np.maximum(current, -penalty, out=current)
+        current += scores.take(words.codes[places], axis=1)
+
+    path, state = np.empty(len(words.codes), np.int64), totals.argmax(axis=0)
+    text = np.arange(len(firsts))
+    for places, leader, switched in reversed(steps):
+        path[places] = current = state[: len(places)]
+        np.copyto(current, leader, where=switched[current, text[: len(places)]])
+    return path
+
+
+def _split(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words, and the script and length of each distinct one."""
+    script_of = character_classes(*SCRIPT_LETTERS)
+    words = Words.by_class(texts, script_of, _lower_case())
+    letters, bounds = words.spellings()
+    return words, script_of[letters[bounds[:-1]]], np.diff(bounds)
+
+
+@functools.cache
+def _lower_case() -> np.ndarray:
+    """For each code point, that of its lower case."""
+    is_capital = character_classes(r"\p{Lu}")
+    lower = np.arange(len(is_capital), dtype="<u4")
+    capitals = np.flatnonzero(is_capital)
+    lower[capitals] = [ord(chr(point).lower()[0]) for point in capitals]
+    return lower
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    counts = defaultdict(lambda: np.zeros(NGRAM_BUCKETS + N_SCRIPTS))
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            ngram_counts, script_counts = np.split(counts[lang], [NGRAM_BUCKETS])
+            for chunk in text_chunks([batch.filter(pc.equal(batch["lang"], lang))]):
+                words, scripts, lengths = _split(chunk["text"])
+                times = np.bincount(words.codes).astype(float)
+                script_counts += np.bincount(scripts, times * lengths, N_SCRIPTS)
+                for word, bucket in words.character_ngrams(NGRAM_SIZES, NGRAM_BITS):
+                    ngram_counts += np.bincount(bucket, times[word], NGRAM_BUCKETS)
+    for lang, counted in counts.items():
+        seen = np.flatnonzero(counted)
+        yield {"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counted[seen]}
+
+
+def _word_scores(words: Words, candidates: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """By language and distinct word, the log likelihood relative to the word's best language."""
+    scores = np.zeros(candidates.shape, np.float32)
+    for word, bucket in words.character_ngrams(NGRAM_SIZES, NGRAM_BITS):
+        firsts = np.flatnonzero(run_starts(word))
+        for language in np.flatnonzero(candidates.any(axis=1)):
+            terms = model.log_probabilities[language].take(bucket)
+            scores[language, word[firsts]] += np.add.reduceat(terms, firsts)
+    scores -= scores.max(axis=0, where=candidates, initial=np.finfo(np.float32).min)
+    # The n-grams of the different sizes all repeat the same evidence.
+    scores = np.clip(scores / len(NGRAM_SIZES), -MAX_WORD_EVIDENCE, 0)
+    return np.where(candidates | ~candidates.any(axis=0), scores, -np.inf)
+
+
+def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
+    count = len(texts)
+    if not model.languages:
+        return {"lang_pred": [UNDETERMINED] * count, "score": [0.0] * count, "spans": [[]] * count}
+    words, scripts, lengths = _split(texts)
+    candidates = model.written_in[:, scripts]
+    scores = _word_scores(words, candidates, model)
+    path = best_path(scores, words, penalty)
+
+    likelihoods = np.exp(scores)
+    certainty = candidates * likelihoods / likelihoods.sum(axis=0)
+    cell, letters = owners(words.counts) * len(scores) + path, lengths[words.codes]
+    held, sure = (
+        np.bincount(cell, weights, count * len(scores)).reshape(count, -1)
+        for weights in (letters, letters * certainty[path, words.codes])
+    )
+    best = held.argmax(axis=1)
+
+    firsts = np.flatnonzero(run_starts(cell))
+    lasts = np.append(firsts, len(cell))[1:] - 1
+    names = pa.array([*model.languages, UNDETERMINED])
+    fields = [words.starts[firsts], words.starts[lasts] + letters[lasts], names.take(path[firsts])]
+    spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
+    return {
+        "lang_pred": names.take(np.where(words.counts > 0, best, len(model.languages))),
+        "score": sure[np.arange(count), best] / np.maximum(held.sum(axis=1), 1),
+        "spans": to_lists(spans, np.searchsorted(firsts, words.bounds)),
+    }
