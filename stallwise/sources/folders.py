@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store.
 
 Nothing is ever overwritten: writing to a name that exists is an error. The only things removed
-are the temporary folders that this application made itself.
+are folders that this application made itself.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from stallwise.sources.small_tables import collect_small, small_table
 
 BYTE_ORDER_MARK = "\ufeff"
 
+_made_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -54,11 +56,28 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def new(self, name: str) -> Folder:
+        """Make a subfolder that does not exist yet."""
+        if self.has(name):
+            raise FileExistsError(self.path_of(name))
+        files, path = self._resolve(self.path_of(name))
+        files.mkdirs(path)
+        _made_here.add(self.path_of(name))
+        return self / name
+
+    def remove(self) -> None:
+        """Remove a folder that :meth:`new` made in this application. Any other is refused."""
+        if self.path not in _made_here:
+            raise PermissionError(f"{self.path} was not made by this application")
+        files, path = self._resolve(self.path)
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+        _made_here.discard(self.path)
+
     def new_temporary(self, prefix: str) -> Folder:
         """Make a subfolder with a fresh name, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = self.new(f"{prefix}-{uuid.uuid4().hex}")
         files, path = self._resolve(folder.path)
-        files.mkdirs(path)
         files.deleteOnExit(path)
         return folder
 
@@ -69,9 +88,16 @@ class Folder:
         try:
             yield folder
         finally:
-            files, path = self._resolve(folder.path)
-            files.delete(path, True)
-            files.cancelDeleteOnExit(path)
+            folder.remove()
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[Folder]:
+        """A subfolder that Spark's scans pass over until the block has ended without an error."""
+        draft = self.new(f"_draft-{uuid.uuid4().hex}")
+        yield draft
+        files, path = self._resolve(self.path_of(name))
+        if files.exists(path) or not files.rename(self._resolve(draft.path)[1], path):
+            raise OSError(f"Could not write {self.path_of(name)}")
 
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
         """Write ``table`` as Parquet and return a scan of what was written."""
@@ -136,6 +162,11 @@ class Folder:
         csv.writer(text, lineterminator="\n").writerows([report.columns, *collect_small(report)])
         self.write_text(name, BYTE_ORDER_MARK + text.getvalue())
 
+    def write_csv_parts(self, name: str, report: DataFrame) -> None:
+        """Write a report of any length as a folder of CSV files, each with a header."""
+        keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        report.write.csv(self.path_of(name), header=True, escape='"', **keep_spaces)
+
     def read_csv(self, name: str, types: Mapping[str, str]) -> DataFrame:
         """Read the named columns of what :meth:`write_csv` wrote. An absent file gives no rows."""
         if not self.has(name):

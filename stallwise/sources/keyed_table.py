@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+import time
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwise.operators.firsts import Keys, first_per_key
 from stallwise.sources.workspace import MissingStageError, Workspace
 
+GRACE_SECONDS = 3600
+MAX_BROADCAST_KEYS = 2_000_000
+
 _PARTS_FILE = "parts.json"
 
 
@@ -22,23 +28,47 @@ class KeyedTable:
     winner among the parts. Small parts are folded together as they pile up, so there are only
     logarithmically many. Upserting the same rows again changes nothing, which makes a replayed
     micro-batch harmless, and an upsert that stops midway is never seen.
+
+    Parts that this object wrote are removed ``grace_seconds`` after they were folded away, which
+    is how long a reader has to finish. Parts written by anyone else are never removed.
     """
 
     workspace: Workspace
     name: str
     key: Keys
     order: Keys
+    grace_seconds: float = GRACE_SECONDS
+    _folded_at: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether anything has been upserted yet."""
         return bool(self._parts())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not change what this returns."""
-        parts = self._read_parts(self._parts())
-        if not parts:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows, unchanged by later upserts. Without any upsert it needs a ``schema``.
+
+        While the newer parts are small, the oldest one shuffles only the keys that they have too.
+        """
+        parts = self._parts()
+        if not parts and schema is None:
             raise MissingStageError(f"Nothing has been stored in the table {self.name} yet")
-        return parts[0] if len(parts) == 1 else self._winners(parts)
+        if not parts:
+            return self.workspace.spark.createDataFrame([], schema)
+        oldest, *newer = self._read_parts(parts)
+        if not newer:
+            return oldest
+        if sum(size for _, size in parts[1:]) > MAX_BROADCAST_KEYS:
+            return self._winners([oldest, *newer])
+        changes = reduce(DataFrame.unionByName, newer)
+        settled, contested = (self._by_keys(oldest, changes, how) for how in ("anti", "semi"))
+        return settled.unionByName(self._winners([contested, *newer]))
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """At least the current rows with the keys of stored ``rows``, for a join with them."""
+        if rows.count() > MAX_BROADCAST_KEYS:
+            return self.read()
+        parts = self._read_parts(self._parts())
+        return self._winners([self._by_keys(part, rows, "semi") for part in parts])
 
     def upsert(self, rows: DataFrame) -> None:
         """Store those of ``rows`` that are the first of their key."""
@@ -50,6 +80,22 @@ class KeyedTable:
         with self.workspace.writing(self.name) as output:
             _, measured = output.write_measured("rows", folded, size=F.count("*"))
             output.write_json(_PARTS_FILE, [*parts[:kept], (output.name, measured["size"])])
+        self._folded_at[output.name] = math.inf
+        self._retire([name for name, _ in parts[kept:]])
+
+    def _retire(self, folded: list[str]) -> None:
+        """Note when own parts were folded away, and remove those whose grace has run out."""
+        now = time.monotonic()
+        self._folded_at.update({name: now for name in folded if name in self._folded_at})
+        for name, since in list(self._folded_at.items()):
+            if now - since >= self.grace_seconds:
+                (self.workspace.root / self.name / name).remove()
+                del self._folded_at[name]
+
+    def _by_keys(self, part: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on hashes of the keys, which lets null match null."""
+        hashes = F.broadcast(few.select(F.xxhash64(*self.key).alias("_key_hash")))
+        return part.join(hashes, F.xxhash64(*self.key) == F.col("_key_hash"), how)
 
     def _parts(self) -> list[tuple[str, int]]:
         """The folder name and row count of each part in force, oldest first."""

@@ -90,6 +90,8 @@ STAGED_LISTINGS = InputTable(
     },
 )
 
+LATER_LISTINGS = InputTable("later_listings", STAGED_LISTINGS.types)
+
 LISTING_LABELS = InputTable(
     "listing_labels",
     {

@@ -48,7 +48,8 @@ class Workspace:
 
         ``source`` is the output of another stage that this one is made from.
         """
-        output = self._run_folder(stage, max(self._run_numbers(stage), default=0) + 1)
+        number = max(self._run_numbers(stage), default=0) + 1
+        output = (self.root / stage).new(self._run_folder(stage, number).name)
         yield output
         made_from = source and source.path.removeprefix(self.root.path_of(""))
         output.write_json(MARKER, {"source": made_from})

@@ -130,4 +130,5 @@ def awkward_tables(seed=7):
         tables.PREDICTION_LOG: make.with_repeats([make.logged(i) for i in range(600)]),
         tables.API_PAGES: make.with_repeats([make.fetched(i) for i in range(80)]),
         tables.CRAWL_FILES: [make.landed(i) for i in range(50)],
+        tables.LATER_LISTINGS: [make.staged(i) for i in range(400)],
     }

@@ -21,6 +21,7 @@ INPUT_TABLES = (
     tables.API_PAGES,
     tables.CRAWL_FILES,
     tables.STAGED_LISTINGS,
+    tables.LATER_LISTINGS,
     tables.LISTING_LABELS,
     tables.PREDICTION_LOG,
 )
@@ -183,6 +184,20 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result):
+    """Compute a DataFrame, and count the rows that all its shuffles wrote."""
+
+    def count(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return count(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def _same(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-10) or math.isnan(a) and math.isnan(b)

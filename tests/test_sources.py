@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from stallwise.session import side_by_side
 from stallwise.sources.keyed_table import KeyedTable
-from stallwise.sources.scratch import materialize, shared_folder
+from stallwise.sources.scratch import materialize, shared_folder, stores_result
 from stallwise.sources.small_tables import collect_small, small_table
 from stallwise.sources.workspace import MissingStageError
-from tests.support import column_by
+from tests.support import column_by, shuffled_rows
 
 
 def offers(spark, *rows):
@@ -123,3 +124,43 @@ def test_a_failed_upsert_leaves_the_table_whole(spark, best_offers):
     with pytest.raises(Exception, match="lost"):
         best_offers.upsert(failing)
     assert best_offers.read().collect() == [("a", 5, "stored")]
+
+
+def test_many_upserts_leave_few_folders_and_spare_those_of_others(spark, workspace, best_offers):
+    best_offers.upsert(offers(spark, ("first", 0, "by another writer")))
+    table = KeyedTable(workspace, "offers", ["product"], [F.desc("sold")], grace_seconds=0)
+    for i in range(12):
+        table.upsert(offers(spark, (str(i), 1, "new")))
+    folders = (workspace.root / "offers").names()
+    assert folders[0] == "run-000001" and len(folders) <= 5 and table.read().count() == 13
+
+
+def test_small_changes_do_not_shuffle_a_large_table(spark, many_partitions, best_offers):
+    best_offers.upsert(offers(spark, *[(str(i), 0, "base") for i in range(1000)]))
+    best_offers.upsert(offers(spark, ("1", 1, "better"), (None, 1, "new")))
+    assert shuffled_rows(best_offers.read()) == 3
+    matching = best_offers.read_matching(offers(spark, ("1", 0, ""), ("2", 0, ""), ("x", 0, "")))
+    assert shuffled_rows(matching) == 3
+    assert column_by(matching, "product", "note") == {"1": "better", "2": "base"}
+
+
+def test_only_folders_made_here_can_be_removed(folder):
+    folder.write_text("note.txt", "kept")
+    folder.new("own").remove()
+    with pytest.raises(PermissionError):
+        folder.remove()
+    assert folder.names() == ["note.txt"]
+
+
+def test_a_job_frees_its_scratch_tables_but_not_its_result(spark):
+    made = []
+
+    @stores_result
+    def job(rows):
+        (stored,) = side_by_side(spark, lambda: materialize(rows))
+        made.extend(Path(uri.removeprefix("file:")) for uri in stored.inputFiles())
+        assert all(path.exists() for path in made)
+        return stored
+
+    assert job(spark.range(5)).count() == 5
+    assert made and not any(path.exists() for path in made)
