@@ -14,8 +14,8 @@ from stallwise.sources.scratch import scratch_folder
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 50_000
-MAX_SALTS = 4096
-MAX_SALTED_KEYS = 10_000
+# A salt takes at least this share of all rows, which bounds the number of hot keys and salts.
+MIN_SALT_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,9 @@ class Lookup:
     size_bytes: int
 
     @classmethod
-    def of(cls, table: DataFrame, key: Sequence[str], scratch: Folder | None = None) -> Lookup:
-        """Store ``table``, in ``scratch`` if given, and measure it while it is written."""
-        folder = scratch or scratch_folder(table.sparkSession)
+    def of(cls, table: DataFrame, key: Sequence[str]) -> Lookup:
+        """Store ``table``, and measure it while it is written."""
+        folder = scratch_folder(table.sparkSession)
         stored, measured = folder.write_measured("rows", table, size=F.sum(_row_bytes(table)))
         return cls(stored, tuple(key), measured["size"] or 0)
 
@@ -49,31 +49,52 @@ class Lookup:
         """Whether the table has no rows."""
         return self.size_bytes == 0
 
-    def attach_to(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= MAX_BROADCAST_BYTES
+
+    @property
+    def joinable(self) -> DataFrame:
+        """The table for a join without hot keys, marked for a broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
+    def attach_to(
+        self, rows: DataFrame, spread_by: str, counted_on: DataFrame | None = None
+    ) -> DataFrame:
         """Left join: by broadcast if the table is small enough, else by :func:`salted_join`."""
-        if self.size_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.key), "left")
-        return salted_join(rows, self.table, self.key, spread_by)
+        return salted_join(rows, self.table, self.key, spread_by, counted_on)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Left join ``rows`` to a ``table`` with at most one row per key, splitting the hot keys.
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """Left join ``rows`` to a ``table`` with at most one row per key, splitting every hot key.
 
     The rows of a frequent key are dealt out by the hash of their ``spread_by`` column, and only
     that key's table row is copied. Rows with a null in their key match nothing and are dealt out
-    freely. The list of hot keys is the only thing broadcast, and has a fixed maximum length.
+    freely. Only the list of hot keys is broadcast, and ``MIN_SALT_SHARE`` bounds its length.
+
+    If ``rows`` are costly to compute, name as ``counted_on`` the table that they come from.
     """
     key = list(key)
+    source = rows if counted_on is None else counted_on
+    per_salt = source.select(F.greatest(F.count("*") * MIN_SALT_SHARE, F.lit(ROWS_PER_SALT)))
     hot_keys = F.broadcast(
-        rows.groupBy(*key)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        source.groupBy(*key)
+        .agg(F.count("*").alias("_salts"))
+        .withColumn("_salts", F.ceil(F.col("_salts") / per_salt.scalar()))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"), *key)
-        .limit(MAX_SALTED_KEYS)
     )
-    salts = F.expr(f"least(coalesce(_salts, 1), {MAX_SALTS})")
+    salts, spread = F.coalesce("_salts", F.lit(1)), F.xxhash64(spread_by)
     unmatchable = F.expr(" OR ".join(f"`{column}` IS NULL" for column in key))
-    salt = F.pmod(F.xxhash64(spread_by), F.when(unmatchable, MAX_SALTS).otherwise(salts))
+    salt = F.when(unmatchable, spread).otherwise(F.pmod(spread, salts))
 
     dealt = rows.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
     copied = (

@@ -33,14 +33,26 @@ def count_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     return counted.agg(F.count("*").alias("n_rows"))
 
 
+def with_even_slabs(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Store the rows with a ``slab`` that follows ``order``, however their values are spread.
+
+    The slabs are range partitions. Their bounds come from a sample, so the partitioned rows are
+    stored before they are counted: a retried task must not see other bounds.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slab", F.spark_partition_id()))
+
+
 def rank_values(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add to :func:`count_values` the ``rows_below`` each value and its ``group_rows``.
 
     Ties are already collapsed and a slab spans under 1% of a value, so neither a huge group nor
     a very common value makes a large window. Without a group, Spark warns of a window without
     partitions; that one holds a single row per slab, of which there is a fixed maximum.
+
+    Unrounded values can crowd into any 1%. Pass their counts through :func:`with_even_slabs`.
     """
-    slabbed = counts.withColumn("slab", log_bucket(F.col(value)))
+    has_slabs = "slab" in counts.columns
+    slabbed = counts if has_slabs else counts.withColumn("slab", log_bucket(F.col(value)))
     so_far = F.sum("n_rows").over(Window.partitionBy(*group, "slab").orderBy(value))
     return (
         slabbed.withColumn("rows_below", so_far - F.col("n_rows"))
@@ -75,13 +87,8 @@ def group_percentiles(
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add each row's ``position`` from 1 in its non-null group, by any total ``order``.
-
-    The slabs are range partitions. Their bounds come from a sample, so the partitioned rows are
-    stored before they are counted: a retried task must not see other bounds.
-    """
-    ranged = rows.repartitionByRange(*group, *order)
-    slabbed = materialize(ranged.withColumn("slab", F.spark_partition_id()))
+    """Add each row's ``position`` from 1 in its non-null group, by any total ``order``."""
+    slabbed = with_even_slabs(rows, [*group, *order])
     within = F.row_number().over(Window.partitionBy(*group, "slab").orderBy(*order))
     return (
         slabbed.withColumn("position", within)

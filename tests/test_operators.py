@@ -116,7 +116,6 @@ def test_lookup_joins_alike_by_broadcast_and_by_salt(
 ):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(lookups, "MAX_SALTED_KEYS", 1)
     owners = {"hot": "Hà", "a": "An", "unused": "Út"}
     lookup = Lookup.of(small_table(spark, owners.items(), "shop string, owner string"), ["shop"])
     joined = lookup.attach_to(skewed, spread_by="id")
@@ -134,6 +133,24 @@ def test_salted_join_spreads_a_hot_key(spark, many_partitions, monkeypatch, hot_
     assert max(Counter(placed.collect()).values()) < 1400 / 3
 
 
+def test_salted_join_splits_every_hot_key_by_its_share(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(lookups, "MIN_SALT_SHARE", 0.004)
+    rows = spark.range(5000).selectExpr("id", "IF(id < 4000, id % 20, id DIV 10) AS shop")
+    joined = salted_join(rows, spark.range(500).toDF("shop"), ["shop"], "id")
+    tasks = Counter(shop for shop, _ in set(joined.select("shop", F.spark_partition_id()).collect()))
+    assert {shop for shop, count in tasks.items() if count > 1} == set(range(20))
+
+
+def test_values_within_one_percent_spread_over_even_slabs(spark, many_partitions):
+    prices = spark.range(200_000).selectExpr("'Alvio' AS shop", "99000 + id / 2000 AS price")
+    slabs = ranking.with_even_slabs(prices, ["shop", "price"]).groupBy("slab").count().collect()
+    assert max(count for _, count in slabs) < 200_000 / 3
+    box = box_plots(prices, "shop", "price").first()
+    quartiles = np.percentile(99_000 + np.arange(200_000) / 2000, [25, 50, 75])
+    assert [box.q1, box.median, box.q3] == pytest.approx(quartiles, abs=1e-9)
+
+
 def test_histograms_keep_empty_bins_and_widen_a_constant(spark):
     rows = [(0.0, 3, None), (1.0, 3, None), (8.0, 3, None), (math.nan, None, None)]
     table = small_table(spark, rows, "spread double, constant int, empty double")
