@@ -1,44 +1,66 @@
-"""The crawl archive: raw records as JSON lines, in one folder per platform, category and crawl."""
+"""The crawl archive: raw records as JSON arrays, in files of one platform, category and crawl.
+
+Every run of the collection adds a folder, ``ARCHIVE/batch-000001``, and leaves the others alone.
+Its ``categories`` hold files like the crawlers' own, so the merge job reads an archive as it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.collection.files import typed_fields
+from stallwise.collection.files import merge_files, read_file_tree
+from stallwise.collection.pages import RECORD_COLUMNS, RECORD_ORDER
 from stallwise.columns import RAW_FIELDS, RAW_MIXED_FIELDS
-from stallwise.functions.json_values import mixed_as_json, object_with
+from stallwise.functions.json_values import mixed_as_json
+from stallwise.operators.lookups import Lookup
+from stallwise.session import side_by_side
+from stallwise.sources.folders import Folder
+from stallwise.sources.scratch import materialize, scratch_scope
 
 CRAWL_KEY = ("crawl_id", "platform", "category_name")
+RECORDS_PER_FILE = 10_000
+
+# The underscore hides this table from the merge job.
+_PAGE_LIST = "_index/pages"
 
-_FOLDER_LEVELS = ("marketplace", "category", "crawl")
-_READABLE_NAME_LENGTH = 40
+# Where a record came from: its column, its key in the files, and its type.
+_ORIGIN = (
+    ("page_id", "page_id", "bigint"),
+    ("pos", "page_pos", "int"),
+    ("crawl_id", "crawl_id", "bigint"),
+)
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Store collected records so that numbers stay JSON numbers and strings stay JSON strings.
+def add_to_archive(records: DataFrame, archive: Folder) -> None:
+    """Add those stored, collected records whose pages the archive does not have yet.
 
-    Rebalancing gives a small crawl one file and still splits a huge one over many tasks.
+    Numbers stay JSON numbers and strings stay JSON strings. The new files appear all at once, so
+    a run can be repeated safely, whether it finished or not.
     """
-    folders = (F.col("platform"), _folder_name(F.col("category_name")), F.col("crawl_id"))
-    lines = records.withColumns(
-        {
-            **{name: mixed_as_json(F.col(name)) for name in RAW_MIXED_FIELDS},
-            **dict(zip(_FOLDER_LEVELS, folders)),
-        }
-    )
-    lines.hint("rebalance", *_FOLDER_LEVELS).write.partitionBy(*_FOLDER_LEVELS).json(path)
+    spark = archive.spark
+    batches = [archive / name for name in archive.names() if name.startswith("batch-")]
+    with scratch_scope(spark):
+        if batches:
+            archived = spark.read.parquet(*(batch.path_of(_PAGE_LIST) for batch in batches))
+            records = materialize(records.join(archived, "page_id", "anti"))
+            if records.isEmpty():
+                return
+        number = max((int(batch.name.partition("-")[2]) for batch in batches), default=0) + 1
+        with archive.publishing(f"batch-{number:06d}") as batch:
+            side_by_side(
+                spark,
+                lambda: _write_files(_as_arrays(records), batch.path_of("categories")),
+                lambda: batch.write_table(_PAGE_LIST, records.select("page_id").distinct()),
+            )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records below ``path``: the whole archive, or the folder of one category or crawl."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    origin = {"page_id": "bigint", "pos": "int", "crawl_id": "bigint"}
-    parsed = F.parse_json("value").cast(object_with(*RAW_FIELDS, **origin))
-    record = F.col("record")
-    return lines.select(parsed.alias("record")).select(
-        *[record[name].alias(name) for name in origin], *typed_fields(record)
-    )
+def read_archive(archive: Folder) -> DataFrame:
+    """The collected records in the archive's files."""
+    files = read_file_tree(archive.spark, archive.path)
+    records = merge_files(files, [*(key for _, key, _ in _ORIGIN), *RAW_FIELDS])
+    origin = {column: F.col(key).cast(kind) for column, key, kind in _ORIGIN}
+    return records.withColumns(origin).select(*RECORD_COLUMNS)
 
 
 def list_crawls(pages: DataFrame, records: DataFrame) -> DataFrame:
@@ -52,7 +74,27 @@ def list_crawls(pages: DataFrame, records: DataFrame) -> DataFrame:
     return listed.withColumn("written", F.col("n_records") > 0)
 
 
-def _folder_name(name: Column) -> Column:
-    """A short ASCII name that any file system takes. The hash keeps similar names apart."""
-    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), 1, _READABLE_NAME_LENGTH)
-    return F.concat_ws("-", readable, F.hex(F.xxhash64(name)))
+def _as_arrays(records: DataFrame) -> DataFrame:
+    """The JSON text of each crawl. The pages of a large crawl are dealt out to several texts."""
+    sizes = records.groupBy(*CRAWL_KEY).agg(F.ceil(F.count("*") / RECORDS_PER_FILE).alias("files"))
+    dealt = Lookup.of(sizes.where("files > 1"), CRAWL_KEY).attach_to(records, spread_by="page_id")
+    fields = (
+        mixed_as_json(F.col(name)).alias(name) if name in RAW_MIXED_FIELDS else name
+        for name in RAW_FIELDS
+    )
+    origin = (F.col(column).alias(key) for column, key, _ in _ORIGIN)
+    entry = F.struct(*RECORD_ORDER, F.to_json(F.struct(*origin, *fields)).alias("json"))
+    return (
+        dealt.groupBy(*CRAWL_KEY, F.pmod(F.xxhash64("page_id"), "files"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.concat(F.lit("["), F.array_join("entries.json", ","), F.lit("]")))
+    )
+
+
+def _write_files(texts: DataFrame, path: str) -> None:
+    """Write each text as it is into a file of its own.
+
+    Of Spark's writers only that for CSV lets one choose the extension. With quoting turned off
+    and a single column, it adds nothing but a line break.
+    """
+    texts.write.options(extension="json", maxRecordsPerFile=1).csv(path, sep="\x01", quote="")

@@ -8,14 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.collection.archive import list_crawls, write_archive
+from stallwise.collection.archive import CRAWL_KEY, add_to_archive, list_crawls, read_archive
 from stallwise.collection.files import file_outcomes, is_category_file, merge_files
-from stallwise.collection.pages import MARKETPLACES, Marketplace, collect_records, page_problems
+from stallwise.collection.pages import (
+    MARKETPLACES,
+    RECORD_ORDER,
+    Marketplace,
+    collect_records,
+    page_problems,
+    record_identity,
+)
+from stallwise.operators.firsts import first_per_key
+from stallwise.operators.ranking import number_rows
 from stallwise.session import side_by_side
 from stallwise.sources.folders import Folder
+from stallwise.sources.scratch import materialize, scratch_scope
+from stallwise.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+ARCHIVE = "archive"
+
 
 def run_collection(
     pages: DataFrame, output: Folder, markets: Sequence[Marketplace] = MARKETPLACES
@@ -34,11 +47,13 @@ def run_collection(
     return records
 
 
-def run_archiving(pages: DataFrame, records: DataFrame, output: Folder) -> DataFrame:
-    """Write collected records to the ``archive``, and the list of all ``crawls``."""
+def run_archiving(
+    pages: DataFrame, records: DataFrame, archive: Folder, output: Folder
+) -> DataFrame:
+    """Add collected records to the ``archive``, and write the list of the pages' ``crawls``."""
     _, (crawls, counts) = side_by_side(
         output.spark,
-        lambda: write_archive(records, output.path_of("archive")),
+        lambda: add_to_archive(records, archive),
         lambda: output.write_measured(
             "crawls", list_crawls(pages, records), empty=F.count_if(~F.col("written"))
         ),
@@ -48,6 +63,25 @@ def run_archiving(pages: DataFrame, records: DataFrame, output: Folder) -> DataF
     return crawls
 
 
+def archive_pages(pages: DataFrame, workspace: Workspace) -> DataFrame:
+    """Collect the pages into the workspace's archive, and return the list of their crawls."""
+    with workspace.writing("collect") as output:
+        return run_archiving(pages, run_collection(pages, output), workspace.root / ARCHIVE, output)
+
+
+def merge_archive(workspace: Workspace) -> DataFrame:
+    """Write all archived records as ``raw``, each with its ``position`` from 0 in its crawl.
+
+    Repeated products are removed once more, since a crawl's pages may have come in several runs.
+    """
+    with workspace.writing("raw") as output, scratch_scope(workspace.spark):
+        archived = read_archive(workspace.root / ARCHIVE)
+        records = materialize(first_per_key(archived, record_identity(), RECORD_ORDER))
+        numbered = number_rows(records, CRAWL_KEY, RECORD_ORDER)
+        from_zero = numbered.withColumn("position", F.expr("int(position - 1)"))
+        return output.write_table("raw", from_zero)
+
+
 def run_merge(files: DataFrame, output: Folder) -> DataFrame:
     """Write the ``raw`` records of all category files and the ``file_report``."""
     if files.where(is_category_file()).isEmpty():

@@ -6,10 +6,13 @@ Those that store something take a ``workspace`` path, and use a temporary one wi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwise.collection.files import count_sources, file_outcomes, merge_files, read_file_tree
-from stallwise.collection.jobs import run_archiving, run_collection, run_merge
+from stallwise.collection.jobs import archive_pages, merge_archive, run_collection, run_merge
 from stallwise.collection.pages import ALVIO, BAZUNO, CHOVIA, Marketplace, page_problems
+from stallwise.columns import RAW_FIELDS
+from stallwise.operators.lookups import Lookup
 from stallwise.sources.tables import API_PAGES, CRAWL_FILES
 from stallwise.sources.workspace import Workspace
 
@@ -36,9 +39,20 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_category_files(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Archive the records of all marketplaces as JSON per crawl, and list the crawls."""
-    pages = API_PAGES.read(spark, data_dir)
-    with Workspace.at(spark, workspace).writing("raw") as output:
-        return run_archiving(pages, run_collection(pages, output), output)
+    return archive_pages(API_PAGES.read(spark, data_dir), Workspace.at(spark, workspace))
+
+
+def merge_collected_crawls(
+    spark: SparkSession, data_dir: str, workspace: str = "", cutoff: str = "2026-04-01 00:00"
+) -> DataFrame:
+    """Archive the crawls begun before ``cutoff``, then the later ones, and merge the archive."""
+    stages, pages = Workspace.at(spark, workspace), API_PAGES.read(spark, data_dir)
+    is_early = F.min("fetched_at") < F.lit(cutoff).cast("timestamp_ntz")
+    crawls = Lookup.of(pages.groupBy("crawl_id").agg(is_early.alias("is_early")), ["crawl_id"])
+    dated = crawls.attach_to(pages, spread_by="page_id")
+    for run in ("is_early", "NOT is_early"):
+        archive_pages(dated.where(run).drop("is_early"), stages)
+    return merge_archive(stages).select("crawl_id", "position", *RAW_FIELDS)
 
 
 def merge_raw_files(

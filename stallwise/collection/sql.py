@@ -114,6 +114,13 @@ FROM ({_CHOVIA_ITEMS})
 
 COLLECTED_RECORDS = f"({ALVIO_RECORDS}) UNION ALL ({BAZUNO_RECORDS}) UNION ALL ({CHOVIA_RECORDS})"
 
+ARCHIVED_RECORDS = f"""
+SELECT * EXCLUDE (page_id, pos),
+    (row_number() OVER (PARTITION BY crawl_id, platform, category_name ORDER BY page_id, pos) - 1)
+        ::INT AS position
+FROM ({COLLECTED_RECORDS})
+"""
+
 FAILED_PAGES = """
 SELECT DISTINCT * EXCLUDE (body), IF(http_status = 200, 'unreadable', 'failed') AS problem
 FROM api_pages WHERE NOT coalesce(http_status = 200 AND json_valid(body), false)

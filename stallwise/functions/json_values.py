@@ -7,14 +7,24 @@ are stored as *mixed* values: a struct with the number in ``num`` or the string
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 MIXED = "struct<num:double,txt:string>"
 
-_END_MARK = "end of document"
+# A variant holds at most 128 MiB. No shorter text than this can come near that.
+LONG_DOCUMENT_BYTES = 8 * 2**20
+
+_END_MARK = uuid.uuid4().hex
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 # The variant types that count as text. A variant drops trailing zeros, so 12.0 is a DECIMAL(2,0);
 # real integers only become decimals when they have too many digits for a bigint.
@@ -36,14 +46,38 @@ def array_of(shape: str) -> str:
     return f"array<{shape}>"
 
 
-def parse_document(text: Column, shape: str) -> Column:
-    """The JSON document in ``text``, with null for every part that does not have its ``shape``."""
-    return _if_valid(text, lambda wrapped: F.try_variant_get(wrapped, "$[0]", shape))
+def accept_repeated_keys(documents: DataFrame) -> DataFrame:
+    """Make the table's session read an object that repeats a key, taking the last value.
+
+    Spark has only a session-wide setting for this, and by default rejects the whole document.
+    """
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return documents
+
+
+def parse_document(text: Column, shape: str, name: str | Column | None = None) -> Column:
+    """The JSON document in ``text``, with null for every part that does not have its ``shape``.
+
+    A document that is too large for one variant gets one variant per entry of its lists instead.
+    If even one entry is too large, the job stops with an error that gives the column ``name``.
+    """
+    whole = _if_valid(text, lambda wrapped: F.try_variant_get(wrapped, "$[0]", shape))
+    kind = DataType.fromDDL(shape)
+    as_texts = F.from_json(text, _with_entries_as(StringType(), kind), _STRICT_JSON)
+    which = F.lit("a document") if name is None else name
+    failure = F.raise_error(F.concat_ws(" ", F.lit("Cannot parse a list entry of"), which))
+    by_entry = using(
+        F.from_json(text, _with_entries_as(VariantType(), kind), _STRICT_JSON),
+        lambda parsed: F.when(
+            _count_entries(parsed, kind) < _count_entries(as_texts, kind), failure
+        ).otherwise(parsed.try_cast(kind)),
+    )
+    return F.coalesce(whole, F.when(_is_long_and_valid(text), by_entry))
 
 
 def is_document(text: Column) -> Column:
     """Whether ``text`` is valid JSON."""
-    return _if_valid(text, lambda _: F.lit(True)).isNotNull()
+    return _if_valid(text, lambda _: F.lit(True)).isNotNull() | _is_long_and_valid(text)
 
 
 def using(document: Column, read: Callable[[Column], Column]) -> Column:
@@ -88,13 +122,37 @@ def _if_valid(text: Column, read: Callable[[Column], Column]) -> Column:
     """``read`` of an array whose first entry is the document; null if the text is not valid.
 
     ``try_parse_json`` stops after the first value and accepts any junk behind it. Parsing the
-    text inside an array that must end with a known mark rules that out.
+    text inside an array that must end with a random mark rules that out.
     """
     return using(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))),
+        F.try_parse_json(_marked(text)),
         lambda whole: F.when(F.try_variant_get(whole, "$[1]", "string") == _END_MARK, read(whole)),
     )
 
 
+def _is_long_and_valid(text: Column) -> Column:
+    """Checked by the streaming parser, which has no size limit."""
+    parts = F.from_json(_marked(text), "array<string>", _STRICT_JSON)
+    is_long = F.octet_length(text) >= LONG_DOCUMENT_BYTES
+    return F.when(is_long, F.get(parts, 1).eqNullSafe(_END_MARK)).otherwise(False)
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+
+
+def _with_entries_as(entry: DataType, kind: DataType) -> DataType:
+    """The type with ``entry`` as the element of its outermost lists."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_entries_as(entry, f.dataType)) for f in kind])
+    return ArrayType(entry) if isinstance(kind, ArrayType) else kind
+
+
+def _count_entries(document: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_count_entries(document[f.name], f.dataType) for f in kind), F.lit(0))
+    return F.coalesce(F.array_size(document), F.lit(0)) if isinstance(kind, ArrayType) else F.lit(0)
+
+
 def _mixed(number: Column, text: Column) -> Column:
     return F.struct(number.cast("double").alias("num"), text.cast("string").alias("txt"))

@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a key is read with its last value instead of being rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column operation makes building plans far slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The passes of a run repeat many plans; the default cache is too small to keep their code.

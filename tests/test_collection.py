@@ -7,11 +7,19 @@ import json
 from pathlib import Path
 
 import pytest
-
-from stallwise.collection.archive import read_archive
-from stallwise.collection.files import count_sources, merge_files, read_file_tree
-from stallwise.collection.jobs import run_archiving, run_collection, run_merge
-from stallwise.collection.pages import ALVIO, BAZUNO, CHOVIA, collect_records
+from pyspark.sql import functions as F
+
+from stallwise.collection import archive, queries
+from stallwise.collection.files import count_sources, file_outcomes, merge_files, read_file_tree
+from stallwise.collection.jobs import (
+    archive_pages,
+    merge_archive,
+    run_archiving,
+    run_collection,
+    run_merge,
+)
+from stallwise.collection.pages import ALVIO, BAZUNO, CHOVIA, collect_records, page_problems
+from stallwise.columns import PLATFORMS, RAW_FIELDS
 from stallwise.sources.tables import API_PAGES, CRAWL_FILES
 from tests.support import assert_same_records, column_by, crawl_file, frame, mixed, page, records_of
 
@@ -83,12 +91,12 @@ def test_the_archive_gives_back_each_crawl_exactly(spark, folder):
     pages = frame(spark, API_PAGES, rows)
 
     records = run_collection(pages, folder)
-    crawls = run_archiving(pages, records, folder)
+    crawls = run_archiving(pages, records, folder / "archive", folder)
 
-    archive = folder.path_of("archive")
-    assert_same_records(records_of(read_archive(spark, archive)), records_of(records))
-    outputs = list(Path(archive).glob("*/*/crawl=*"))
-    assert len(outputs) == len(categories) and read_archive(spark, str(outputs[0])).count() == 2
+    assert_same_records(records_of(archive.read_archive(folder / "archive")), records_of(records))
+    outputs = [json.loads(path.read_bytes()) for path in Path(folder.path).rglob("*.json")]
+    held = sorted([record["category_name"] for record in output] for output in outputs)
+    assert held == sorted([name] * 2 for name in categories)
     (unwritten,) = crawls.where("NOT written").collect()
     assert unwritten == (2, "Chovia", "Mũ vải", "2026-03-08_12-30", 2, 0, False)
     problems = folder.read_table("page_problems")
@@ -128,3 +136,89 @@ def test_a_file_counts_for_the_platform_of_its_first_record(spark):
     ]
     counts = count_sources(merge_files(frame(spark, CRAWL_FILES, files)))
     assert sorted(counts.collect()) == [("Alvio", 1, 2), ("unknown", 1, 2)]
+
+
+def test_the_archive_grows_by_new_pages_only_and_merges_as_files(spark, workspace, monkeypatch):
+    monkeypatch.setattr(archive, "RECORDS_PER_FILE", 4)
+    names = ['"quoted", \\ \x01\x00\r\n 😀 ', ""]
+    items = [[{"itemid": i + n, "name": name} for n, name in enumerate(names)] for i in range(9)]
+    pages = [page(i, "Alvio", json.dumps({"items": held})) for i, held in enumerate(items)]
+
+    def files():
+        found = Path(workspace.root.path).glob("archive/*/categories/*.json")
+        return {path: path.read_bytes() for path in found}
+
+    archive_pages(frame(spark, API_PAGES, pages[2:]), workspace)
+    first = files()
+    archive_pages(frame(spark, API_PAGES, pages[2:]), workspace)
+    assert len(first) > 1 and files() == first
+    archive_pages(frame(spark, API_PAGES, pages[:4]), workspace)
+    assert files().items() > first.items()
+
+    merged, whole = merge_archive(workspace), collect_records(frame(spark, API_PAGES, pages))
+    assert_same_records(records_of(merged.drop("position")), records_of(whole))
+    assert column_by(merged, "position", "id") == {number: str(number) for number in range(10)}
+
+
+def test_the_merge_job_reads_an_archive(spark, tiny_data, workspace):
+    merged = queries.merge_collected_crawls(spark, tiny_data, workspace.root.path, "2000-01-01")
+    as_files = queries.merge_raw_files(spark, workspace.root.path_of("archive"), json_tree=True)
+    assert_same_records(*(records_of(rows.select(*RAW_FIELDS)) for rows in (merged, as_files)))
+
+
+def test_an_archive_without_records_merges_to_nothing(spark, workspace):
+    archive_pages(frame(spark, API_PAGES, []), workspace)
+    assert merge_archive(workspace).isEmpty()
+
+
+def test_repeated_keys_are_read_in_any_session(spark):
+    def plain_session():
+        session = spark.newSession()
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+        return session
+
+    items = '[{"itemid": 1, "x": 1, "x": 2}, {"itemid": 2, "name": "a", "name": "b"}]'
+    files = [crawl_file("categories/a.json", items)]
+    body = f'{{"items": {items}, "data": {items}, "mods": {{"listItems": {items}}}}}'
+    pages = [page(i, platform, body) for i, platform in enumerate(PLATFORMS)]
+    merged = merge_files(frame(plain_session(), CRAWL_FILES, files))
+    assert column_by(merged, "pos", "name") == {0: None, 1: "b"}
+    assert file_outcomes(frame(plain_session(), CRAWL_FILES, files)).first().status == "merged"
+    assert collect_records(frame(plain_session(), API_PAGES, pages)).count() == 6
+    assert page_problems(frame(plain_session(), API_PAGES, pages)).isEmpty()
+
+
+def test_junk_cannot_imitate_the_end_of_a_document(spark):
+    files = [crawl_file("categories/a.json", '[{"id":"4"}],"end of document"] junk')]
+    assert file_outcomes(frame(spark, CRAWL_FILES, files)).first().status == "unreadable"
+
+
+def long_array(entries, entry_bytes):
+    padding = "x" * entry_bytes
+    held = ", ".join(f'{{"id": {i}, "price": "1.5", "pad": "{padding}"}}' for i in range(entries))
+    return f'["{{}}", null, {held}]'
+
+
+def folder_with(spark, tmp_path, text):
+    (tmp_path / "categories").mkdir()
+    (tmp_path / "categories" / "long.json").write_text(text)
+    return read_file_tree(spark, str(tmp_path))
+
+
+def test_a_document_too_large_for_one_variant_keeps_all_records(spark, tmp_path):
+    files = folder_with(spark, tmp_path, long_array(140, 2**20))
+    merged = merge_files(files).select("pos", "id", "price.txt")
+    assert sorted(merged.collect()) == [(i + 2, str(i), "1.5") for i in range(140)]
+    assert file_outcomes(files).first()[1:] == ("merged", 140, 2)
+    with_junk = files.withColumn("file_text", F.concat("file_text", F.lit("]")))
+    assert file_outcomes(with_junk).first().status == "unreadable"
+
+    body = F.concat(F.lit('{"listings": 7, "data": '), "file_text", F.lit("}"))
+    columns = {name: F.lit(value) for name, value in page(1, "Chovia", None).items()}
+    pages = files.withColumns(columns | {"body": body})
+    assert collect_records(pages, [CHOVIA]).count() == 140
+
+
+def test_an_entry_too_large_to_parse_stops_the_job_by_name(spark, tmp_path):
+    with pytest.raises(Exception, match="list entry of .*long.json"):
+        merge_files(folder_with(spark, tmp_path, long_array(1, 135 * 2**20))).count()
