@@ -4,27 +4,31 @@ The points are shuffled into spatial cells. Each query first searches its own ce
 how far away its neighbours can be at most. It then travels only to the other cells whose
 bounding box lies within that reach, so the result is exact. This is the two-phase scheme of
 Lu et al., "Efficient processing of k nearest neighbor joins using MapReduce" (VLDB 2012), with
-boxes in place of Voronoi cells. Crowded cells are split on both sides to bound every task.
+boxes in place of Voronoi cells.
+
+Every task knows the tree of cells, so their number is bounded. A crowded cell has a tree of its
+own, kept in a table, that cuts it into spatial *shards*. Queries skip shards just as they do cells.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stallwise.operators import cell_tree
 from stallwise.operators.cell_tree import CellTree, nearest
 from stallwise.operators.firsts import hashed, top_per_key
+from stallwise.operators.lookups import Lookup
 from stallwise.sources.scratch import materialize
-from stallwise.sources.small_tables import small_table
 
 TARGET_CELL_ROWS = 200_000
 MAX_CELLS = 16_384
@@ -33,23 +37,81 @@ MAX_POINTS_PER_TASK = 500_000
 MAX_QUERIES_PER_TASK = 100_000
 
 _NEIGHBOURS = "array<struct<distance:double,id:string,tag:int>>"
+_TREE_COLUMNS = "cell int, tree binary"
 
 # The tasks get the code of both modules with their closure, so executors need no installation.
 cloudpickle.register_pickle_by_value(cell_tree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+type Destinations = Iterable[tuple[int, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class CrowdedCells:
+    """The ``cells`` with too many points for a task, and the stored ``trees`` of their shards."""
+
+    cells: frozenset[int]
+    trees: DataFrame | None = None
+
+    @classmethod
+    def split(cls, points: DataFrame, cells: frozenset[int]) -> CrowdedCells:
+        """Grow the tree of each cell in a task, from a sample of the cell's points."""
+        if not cells:
+            return cls(cells)
+        one_in = math.ceil(MAX_POINTS_PER_TASK / SAMPLE_ROWS_PER_CELL)
+        per_shard = MAX_POINTS_PER_TASK // one_in
+
+        def grow(sample: pa.Table) -> pa.Table:
+            drawn = _matrix(sample.sort_by("id")["point"].combine_chunks())
+            return _as_row(sample, CellTree.grow(drawn, per_shard))
+
+        is_drawn = F.xxhash64("id", F.lit("shards")) % one_in == 0
+        samples = points.where(F.col("cell").isin(*cells) & is_drawn).groupBy("cell")
+        return cls(cells, materialize(samples.applyInArrow(grow, _TREE_COLUMNS)))
+
+    def with_boxes(self, points: DataFrame, corners: list[Column]) -> CrowdedCells:
+        """The same trees with the bounding boxes of their shards."""
+
+        def add_boxes(boxes: pa.Table, stored: pa.Table) -> pa.Table:
+            rows = zip(*(boxes[name].to_pylist() for name in ("shard", "lows", "highs")))
+            return _as_row(boxes, _tree_in(stored).with_boxes(rows))
+
+        boxes = points.where(self._holds_row()).groupBy("cell", "shard").agg(*corners)
+        both = boxes.groupBy("cell").cogroup(self.trees.groupBy("cell"))
+        return CrowdedCells(self.cells, materialize(both.applyInArrow(add_boxes, _TREE_COLUMNS)))
+
+    def send(
+        self, rows: DataFrame, choose: Callable[[CellTree, pa.RecordBatch], Destinations]
+    ) -> DataFrame:
+        """Copy each row to every ``shard`` of its cell that is chosen. Other cells have just 0."""
+        if not self.cells:
+            return rows.withColumn("shard", F.lit(0))
+
+        def deal(chunk: pa.Table, stored: pa.Table) -> pa.Table:
+            tree, batches = _tree_in(stored), chunk.drop_columns("chunk").to_batches()
+            sent = [part for one in batches for part in _sent(one, "shard", choose(tree, one))]
+            return pa.Table.from_batches(sent) if sent else pa.table({})
+
+        rows = materialize(rows)
+        plain = rows.where(~self._holds_row()).withColumn("shard", F.lit(0))
+        asking, offered = _in_chunks(rows.where(self._holds_row()), self.trees, ["cell"])
+        return plain.unionByName(asking.cogroup(offered).applyInArrow(deal, plain.schema))
+
+    def _holds_row(self) -> Column:
+        return F.col("cell").isin(*self.cells)
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Stored points with their cells, ready for finding ``count`` neighbours per query.
 
-    Only the tree and the number of shards per cell are held in memory. Both are bounded by the
+    Only the tree of cells and the list of crowded ones are in memory. Both are bounded by the
     sample that the tree is grown from, whatever the number of points.
     """
 
     points: DataFrame
     tree: CellTree
-    shards: dict[int, int]
+    crowded: CrowdedCells
     count: int
 
     @classmethod
@@ -66,13 +128,18 @@ class NeighbourIndex:
         eligible = top_per_key(points, hashed("point"), ["id"], count).select("id", "tag", "point")
         placed = materialize(_with_cell(eligible, tree))
 
-        lows, highs = (
-            F.expr(f"array({', '.join(f'{end}(point[{axis}])' for axis in range(axes))})")
-            for end in ("min", "max")
-        )
-        cells = placed.groupBy("cell").agg(lows, highs, F.count("*")).collect()
-        shards = {cell: math.ceil(rows / MAX_POINTS_PER_TASK) for cell, _, _, rows in cells}
-        return cls(placed, tree.with_boxes(row[:3] for row in cells), shards, count)
+        corners = [
+            F.expr(f"array({', '.join(f'{end}(point[{axis}])' for axis in range(axes))}) AS {name}")
+            for end, name in (("min", "lows"), ("max", "highs"))
+        ]
+        cells = placed.groupBy("cell").agg(*corners, F.count("*")).collect()
+        too_full = frozenset(cell for cell, _, _, rows in cells if rows > MAX_POINTS_PER_TASK)
+        crowded = CrowdedCells.split(placed, too_full)
+        placed = crowded.send(placed, _home_shards)
+        if too_full:
+            placed = materialize(placed)
+            crowded = crowded.with_boxes(placed, corners)
+        return cls(placed, tree.with_boxes(row[:3] for row in cells), crowded, count)
 
     def search(self, queries: DataFrame, tolerance: float = 0) -> DataFrame:
         """For rows of a unique ``id`` and a ``point``: the ``id`` and its ``neighbours``.
@@ -83,7 +150,8 @@ class NeighbourIndex:
         """
         stretch = (1 + tolerance) ** 2
         at_home = _with_cell(queries.select("id", "point"), self.tree)
-        first = materialize(self._visit(at_home.withColumn("reach", F.lit(math.inf)), stretch))
+        at_home = self.crowded.send(at_home, _home_shards).withColumn("reach", F.lit(math.inf))
+        first = materialize(self._visit(at_home, stretch))
         further = self._visit(self._onward(first, stretch), stretch)
 
         found = first.select("id", "neighbours").union(further.select("id", "neighbours"))
@@ -92,64 +160,65 @@ class NeighbourIndex:
         return best.groupBy("id").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
 
     def _onward(self, first: DataFrame, stretch: float) -> DataFrame:
-        """One row per query and cell within its reach that it has not yet searched in full."""
-        tree, shards = self.tree, self.shards
+        """One row per query and shard within its reach that it has not yet searched."""
+        tree, crowded = self.tree, self.crowded.cells
+
+        def in_reach(cells: CellTree, batch: pa.RecordBatch) -> Destinations:
+            return cells.near(_matrix(batch["point"]), batch["reach"].to_numpy(), stretch)
 
         def fan_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 home = batch["home"].to_numpy()
-                near = tree.near(_matrix(batch["point"]), batch["reach"].to_numpy(), stretch)
                 unsearched = (
-                    (cell, rows if shards[cell] > 1 else rows[home[rows] != cell])
-                    for cell, rows in near
+                    (cell, rows if cell in crowded else rows[home[rows] != cell])
+                    for cell, rows in in_reach(tree, batch)
                 )
-                yield from _sent_to_cells(batch, unsearched)
+                yield from _sent(batch, "cell", unsearched)
 
         reach = F.coalesce(F.get("neighbours", self.count - 1)["distance"], F.lit(math.inf))
-        starts = first.select("id", "point", reach.alias("reach"), F.col("cell").alias("home"))
-        return starts.mapInArrow(fan_out, starts.withColumn("cell", F.lit(0)).schema)
+        starts = first.select("id", "point", reach, "cell", "shard")
+        starts = starts.toDF("id", "point", "reach", "home", "home_shard")
+        by_cell = starts.mapInArrow(fan_out, starts.withColumn("cell", F.lit(0)).schema)
+        return self.crowded.send(by_cell, in_reach).where("cell != home OR shard != home_shard")
 
     def _visit(self, visits: DataFrame, stretch: float) -> DataFrame:
-        """Search each query's ``cell``, in tasks of one shard of points and one chunk of queries.
-
-        A query starts in one shard of its home cell, and later visits skip just that shard.
-        """
-        visits = materialize(visits)
-        layout = small_table(
-            visits.sparkSession,
-            [
-                (cell, self.shards[cell], math.ceil(rows / MAX_QUERIES_PER_TASK))
-                for cell, rows in visits.groupBy("cell").count().collect()
-            ],
-            "cell int, shards int, chunks int",
-        )
-        own_shard = F.expr("pmod(hash(id), shards)")
-        searched = F.col("shard") == own_shard
-        if "home" in visits.columns:
-            searched = ~(searched & F.expr("cell = home"))
-        asking = (
-            visits.join(F.broadcast(layout), "cell")
-            .withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-            .withColumn("chunk", F.expr("int(pmod(xxhash64(id), chunks))"))
-            .where(searched)
-        )
-        offered = (
-            self.points.join(F.broadcast(layout), "cell")
-            .withColumn("shard", own_shard)
-            .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
-        )
-        task, count = ("cell", "shard", "chunk"), self.count
-        return (
-            asking.select(*task, "id", "point", "reach")
-            .groupBy(*task)
-            .cogroup(offered.select(*task, "id", "tag", "point").groupBy(*task))
-            .applyInArrow(
-                lambda queries, points: _search_task(queries, points, count, stretch),
-                f"id string, point array<double>, cell int, neighbours {_NEIGHBOURS}",
-            )
+        """Search the ``shard`` of each visit, in tasks of its points and one chunk of queries."""
+        visits = materialize(visits.select("cell", "shard", "id", "point", "reach"))
+        asking, offered = _in_chunks(visits, self.points, ["cell", "shard"])
+        count = self.count
+        return asking.cogroup(offered).applyInArrow(
+            lambda queries, points: _search_task(queries, points, count, stretch),
+            f"id string, point array<double>, cell int, shard int, neighbours {_NEIGHBOURS}",
         )
 
 
+def _in_chunks(
+    asking: DataFrame, offered: DataFrame, key: list[str]
+) -> tuple[GroupedData, GroupedData]:
+    """Group stored ``asking`` rows in bounded chunks per key, each with what is ``offered``."""
+    n_chunks = F.ceil(F.count("*") / MAX_QUERIES_PER_TASK).alias("chunks")
+    layout = Lookup.of(asking.groupBy(*key).agg(n_chunks), key).joinable
+    own, every = F.expr("pmod(xxhash64(id), chunks)"), F.expr("explode(sequence(0, chunks - 1))")
+    return tuple(
+        rows.join(layout, key).select(*rows.columns, chunk.alias("chunk")).groupBy(*key, "chunk")
+        for rows, chunk in ((asking, own), (offered, every))
+    )
+
+
+def _home_shards(tree: CellTree, batch: pa.RecordBatch) -> Destinations:
+    return tree.route(_matrix(batch["point"]))
+
+
+def _as_row(rows_of_cell: pa.Table, tree: CellTree) -> pa.Table:
+    stored = pickle.dumps((tree.splits, tree.boxes))
+    return pa.table({"cell": rows_of_cell["cell"][:1], "tree": [stored]})
+
+
+def _tree_in(stored: pa.Table) -> CellTree:
+    """The tree that :func:`_as_row` stored. A cell whose sample was empty is one shard."""
+    return CellTree(*pickle.loads(stored["tree"][0].as_py())) if len(stored) else CellTree({})
+
+
 def _tree_from_sample(points: DataFrame, n_points: int) -> CellTree:
     """Cells of about equal size. The sample only decides where they part; no point is left out."""
     cells = min(MAX_CELLS, max(math.sqrt(n_points) / 16, n_points / TARGET_CELL_ROWS, 1))
@@ -162,22 +231,22 @@ def _tree_from_sample(points: DataFrame, n_points: int) -> CellTree:
 def _with_cell(rows: DataFrame, tree: CellTree) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _sent_to_cells(batch, tree.route(_matrix(batch["point"])))
+            yield from _sent(batch, "cell", tree.route(_matrix(batch["point"])))
 
     return rows.mapInArrow(place, rows.withColumn("cell", F.lit(0)).schema)
 
 
-def _sent_to_cells(
-    batch: pa.RecordBatch, destinations: Iterable[tuple[int, np.ndarray]]
+def _sent(
+    batch: pa.RecordBatch, column: str, destinations: Destinations
 ) -> Iterator[pa.RecordBatch]:
-    """A copy of the listed rows for each cell, in batches no longer than the given one."""
+    """A copy of the listed rows for each cell or shard, in batches no longer than the given one."""
     if not (destinations := list(destinations)):
         return
     rows = np.concatenate([rows for _, rows in destinations])
     cells = np.concatenate([np.full(len(rows), cell, np.int32) for cell, rows in destinations])
     for start in range(0, len(rows), len(batch)):
         part = slice(start, start + len(batch))
-        yield batch.take(rows[part]).append_column("cell", pa.array(cells[part]))
+        yield batch.take(rows[part]).append_column(column, pa.array(cells[part]))
 
 
 def _search_task(queries: pa.Table, points: pa.Table, count: int, stretch: float) -> pa.Table:
@@ -191,7 +260,7 @@ def _search_task(queries: pa.Table, points: pa.Table, count: int, stretch: float
         np.searchsorted(who, np.arange(len(queries) + 1)).astype(np.int32),
         pa.StructArray.from_arrays([distances, *chosen], ["distance", "id", "tag"]),
     )
-    return queries.select(["id", "point", "cell"]).append_column("neighbours", neighbours)
+    return queries.select(["id", "point", "cell", "shard"]).append_column("neighbours", neighbours)
 
 
 def _matrix(points: pa.ListArray) -> np.ndarray:

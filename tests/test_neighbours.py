@@ -1,5 +1,7 @@
 """The nearest neighbour join against comparing all pairs."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -47,7 +49,7 @@ def test_the_join_is_exact_across_cells_shards_and_chunks(spark, many_partitions
     draw = np.random.default_rng(4)
     points, queries = lattice(draw, 900), lattice(draw, 200)
     index = NeighbourIndex.build(as_table(spark, points), 15)
-    assert len(index.shards) > 4 and max(index.shards.values()) > 1
+    assert index.points.select("cell", "shard").distinct().count() > len(index.crowded.cells) > 4
     _, copies = np.unique(points, axis=0, return_counts=True)
     assert index.points.count() == np.minimum(copies, 15).sum() < len(points)
 
@@ -55,6 +57,23 @@ def test_the_join_is_exact_across_cells_shards_and_chunks(spark, many_partitions
     assert found == {f"é{i}": all_pairs(points, query, 15) for i, query in enumerate(queries)}
 
 
+def test_a_query_visits_few_shards_of_a_crowded_cell(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 1)
+    monkeypatch.setattr(neighbours, "MAX_POINTS_PER_TASK", 64)
+    visits, visit = Counter(), NeighbourIndex._visit
+
+    def counting_visit(index, rows, stretch):
+        visits.update(row.id for row in rows.collect())
+        return visit(index, rows, stretch)
+
+    monkeypatch.setattr(NeighbourIndex, "_visit", counting_visit)
+    points, queries = np.split(np.random.default_rng(6).random((2100, 2)), [2000])
+    index = NeighbourIndex.build(as_table(spark, points), 5)
+    found = dict(index.search(as_table(spark, queries)).collect())
+    assert found == {f"é{i}": all_pairs(points, query, 5) for i, query in enumerate(queries)}
+    assert index.points.select("cell", "shard").distinct().count() > 30 > 4 * max(visits.values())
+
+
 def test_a_tolerant_search_stays_within_its_tolerance(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TARGET_CELL_ROWS", 100)
     draw = np.random.default_rng(5)
