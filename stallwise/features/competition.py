@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from stallwise.columns import PRODUCT_ID, present_columns
 from stallwise.features.formulas import rating_percent
+from stallwise.features.price_ladder import PriceLadder
 from stallwise.functions.numbers import clip, round_to
-from stallwise.operators.lookups import Lookup
+from stallwise.operators.lookups import Lookup, salted_join
 from stallwise.operators.ranking import count_values, group_percentiles, rank_values, relative_rank
 from stallwise.session import side_by_side
 from stallwise.sources.folders import Folder
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, scratch_folder
 
 # The middle of the 0..100 scale, for a product that cannot be compared with others.
 NEUTRAL = 50.0
@@ -41,15 +42,20 @@ def category_figures(products: DataFrame) -> DataFrame:
     ranks = rank_values(count_values(figures, [], "total_sold"), [], "total_sold").select(
         "total_sold", round_to(relative_rank() * 100).alias("category_popularity_rank")
     )
-    return figures.join(ranks, "total_sold").select(*columns, "category_popularity_rank")
+    ranked = salted_join(figures, ranks, ["total_sold"], spread_by="category")
+    return ranked.select(*columns, "category_popularity_rank")
 
 
 @dataclass(frozen=True)
 class Competition:
-    """The rank of every price, and the figures of every category if the source has categories."""
+    """The rank of every price, and the figures of every category if the source has categories.
+
+    Once saved, it also has a ``ladder`` for ranking the prices of newcomers.
+    """
 
     prices: Lookup
     categories: Lookup | None
+    ladder: PriceLadder | None = None
 
     @classmethod
     def measure(cls, products: DataFrame) -> Competition:
@@ -71,24 +77,26 @@ class Competition:
                 folder.spark,
                 lambda: Lookup.load(folder, "price_ranks"),
                 lambda: Lookup.load(folder, "categories") if folder.has("categories") else None,
+                lambda: PriceLadder.load(folder) if folder.has("price_index") else None,
             )
         )
 
     def save(self, folder: Folder) -> None:
-        """Write the tables ``price_ranks`` and ``categories``."""
+        """Write the tables ``price_ranks`` and ``categories``, and the price ladder."""
         side_by_side(
             folder.spark,
             lambda: self.prices.save(folder, "price_ranks"),
             lambda: self.categories and self.categories.save(folder, "categories"),
+            lambda: self._write_ladder(folder),
         )
 
-    def covering(self, newcomers: DataFrame, scratch: Folder | None = None) -> Competition:
-        """Also rank the prices of ``newcomers``, without letting them move any measured rank."""
+    def covering(self, newcomers: DataFrame) -> Competition:
+        """Rank the prices of ``newcomers`` instead, without letting them move any measured rank."""
         key = list(self.prices.key)
-        unseen = newcomers.select(*key).dropna().withColumn("n_rows", F.lit(0))
-        counts = self.prices.table.select(*key, "n_rows").union(unseen).groupBy(*key)
-        prices = _rank_prices(counts.agg(F.sum("n_rows").alias("n_rows")), scratch)
-        return Competition(prices, self.categories)
+        ladder = self.ladder or self._write_ladder(scratch_folder(newcomers.sparkSession))
+        ranks = ladder.rank(_with_category(newcomers.select(*key).dropna().distinct()))
+        prices = Lookup.of(ranks.select(*key, "price_rank"), key)
+        return Competition(prices, self.categories, ladder)
 
     def place(self, products: DataFrame) -> DataFrame:
         """Add ``price_rank``, ``relative_rating`` and the two category features."""
@@ -104,7 +112,7 @@ class Competition:
         spread = F.greatest("rating_std", F.lit(MIN_RATING_SPREAD))
         deviations = F.expr("rating_average - rating_median") / spread
         points = F.when(F.isnotnull("rating_std"), deviations * POINTS_PER_DEVIATION).otherwise(0)
-        compared = self.categories.attach_to(ranked, spread_by=PRODUCT_ID)
+        compared = self.categories.attach_to(ranked, PRODUCT_ID, counted_on=products)
         return compared.withColumn("relative_rating", points + NEUTRAL).withColumns(
             {
                 "relative_rating": clip(F.col("relative_rating"), 0, 100),
@@ -112,11 +120,17 @@ class Competition:
             }
         )
 
+    def _write_ladder(self, folder: Folder) -> PriceLadder:
+        return PriceLadder.write(_with_category(self.prices.table), folder)
+
+
+def _with_category(rows: DataFrame) -> DataFrame:
+    """Products without categories all compete in one."""
+    return rows if "category" in rows.columns else rows.withColumn("category", F.lit(""))
+
 
-def _rank_prices(counts: DataFrame, scratch: Folder | None = None) -> Lookup:
+def _rank_prices(counts: DataFrame) -> Lookup:
     group = present_columns(counts, ["category"])
     key = [*group, "current_price"]
-    # A price that no measured product has can lie above them all; its rank stops at 1.
-    rank = clip(relative_rank(), 0, 1).alias("price_rank")
-    ranked = rank_values(counts, group, "current_price").select(*key, "n_rows", rank)
-    return Lookup.of(ranked, key, scratch)
+    rank = relative_rank().alias("price_rank")
+    return Lookup.of(rank_values(counts, group, "current_price").select(*key, "n_rows", rank), key)

@@ -76,9 +76,9 @@ class Market:
             scored = add_features(scored, self.cuts)
         return scored
 
-    def score_newcomers(self, products: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    def score_newcomers(self, products: DataFrame) -> DataFrame:
         """Add all features to any products, also those with prices that were never measured."""
-        competition = self.competition.covering(products, scratch)
+        competition = self.competition.covering(products)
         return replace(self, competition=competition).score(products)
 
 

@@ -28,9 +28,20 @@ def unify(listings: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:
     return valid.select(global_id, *arrival, *LISTING_COLUMNS)
 
 
-def integrate(listings: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:
-    """The earliest valid listing of each product."""
-    return first_per_key(unify(listings, arrival), hashed(PRODUCT_ID), arrival)
+def integrate(
+    listings: DataFrame, arrival: Sequence[str] = RECORD_NO, cleaned: bool = False
+) -> DataFrame:
+    """The earliest valid listing of each product.
+
+    Stored listings that were just ``cleaned`` are unique by platform and id. Among those only a
+    null id and the id 'None' can share a global id, so no other row needs a shuffle.
+    """
+    valid = unify(listings, arrival)
+    if not cleaned:
+        return first_per_key(valid, hashed(PRODUCT_ID), arrival)
+    may_collide = F.expr("id IS NULL OR id = 'None'")
+    contested = first_per_key(valid.where(may_collide), [PRODUCT_ID], arrival)
+    return valid.where(~may_collide).union(contested)
 
 
 def summarize_integration(listings: DataFrame, arrival: Sequence[str] = RECORD_NO) -> DataFrame:

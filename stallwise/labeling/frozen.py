@@ -6,11 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stallwise.columns import LISTING_MEASURES, PRODUCT_ID
 from stallwise.features.market import Market
+from stallwise.integration.products import integrate
 from stallwise.labeling.rules import THRESHOLD_PERCENTILES, measure_thresholds, with_rule_labels
 from stallwise.operators.percentiles import Percentiles, percentiles_from_json
 from stallwise.sources.folders import Folder
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, scratch_scope
+from stallwise.sources.workspace import Workspace
 
 _FILE_NAME = "thresholds.json"
 
@@ -39,6 +42,15 @@ class FrozenRules:
         self.market.save(folder)
         folder.write_json(_FILE_NAME, self.thresholds)
 
-    def label(self, products: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    def label(self, products: DataFrame) -> DataFrame:
         """Add the features and the rule label to any valid listings with a global id."""
-        return with_rule_labels(self.market.score_newcomers(products, scratch), self.thresholds)
+        return with_rule_labels(self.market.score_newcomers(products), self.thresholds)
+
+
+def frozen_rules(workspace: Workspace, listings: DataFrame) -> FrozenRules:
+    """The workspace's frozen rules. The first call freezes them from the staged ``listings``."""
+    if workspace.find("frozen") is None:
+        measured = (PRODUCT_ID, "crawl_date", "category", *LISTING_MEASURES)
+        with workspace.writing("frozen") as output, scratch_scope(workspace.spark):
+            FrozenRules.measure(materialize(integrate(listings).select(*measured))).save(output)
+    return FrozenRules.load(workspace.latest("frozen"))

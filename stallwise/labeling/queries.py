@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.columns import LABEL_COLUMNS, PRODUCT_ID, PRODUCT_KEY
+from stallwise.columns import LABEL_COLUMNS, PRODUCT_ID, PRODUCT_KEY, RECORD_NO, RULE_SCORES
 from stallwise.evaluation.metrics import MODEL_KEY
 from stallwise.evaluation.predictions import decode
 from stallwise.features.queries import build_features, product_features
+from stallwise.integration.jobs import run_integration
 from stallwise.labeling.acceptance import accept_predictions
+from stallwise.labeling.frozen import frozen_rules
 from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings, label_products
 from stallwise.labeling.jobs import count_shares, run_labeling, write_shares
 from stallwise.labeling.rules import (
@@ -22,9 +24,9 @@ from stallwise.labeling.rules import (
     measure_thresholds,
     with_seed_labels,
 )
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, scratch_scope
 from stallwise.sources.small_tables import small_table
-from stallwise.sources.tables import PREDICTION_LOG
+from stallwise.sources.tables import LATER_LISTINGS, PREDICTION_LOG, STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
 
@@ -91,6 +93,16 @@ def label_hybrid_logistic(spark: SparkSession, data_dir: str, workspace: str = "
     return labelled.select(PRODUCT_ID, *LABEL_COLUMNS)
 
 
+def label_new_listings(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Score and label the later listings against the market as frozen from the staged ones."""
+    stages = Workspace.at(spark, workspace)
+    rules = frozen_rules(stages, STAGED_LISTINGS.read(spark, data_dir))
+    shown = (PRODUCT_ID, *RECORD_NO, "category", "days_active", "product_age", "price_rank")
+    with stages.writing("new_labels", stages.latest("frozen")) as output, scratch_scope(spark):
+        labelled = rules.label(run_integration(LATER_LISTINGS.read(spark, data_dir), output))
+        return output.write_table("labeled", labelled.select(*shown, *RULE_SCORES, "label"))
+
+
 def cap_predicted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final labels from each logged model: confident predictions only, Best Deal held to 30%."""
     predictions = decode(PREDICTION_LOG.read(spark, data_dir)).select(

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stallwise.cleaning.records import (
     best_first,
@@ -27,7 +29,7 @@ from stallwise.integration.validation import invalid_listings
 from stallwise.labeling.frozen import FrozenRules
 from stallwise.operators.firsts import hashed
 from stallwise.sources.keyed_table import KeyedTable
-from stallwise.sources.scratch import shared_folder
+from stallwise.sources.scratch import scratch_scope
 from stallwise.streaming.sinks import Sinks, StreamJob, state_on_disk
 
 
@@ -43,17 +45,14 @@ def start_page_collection(pages: DataFrame, sinks: Sinks) -> StreamJob:
     """Keep ``collected_records`` and ``page_problems`` up to date as pages are delivered."""
     records = KeyedTable(sinks.workspace, "collected_records", record_identity(), RECORD_ORDER)
     problems = KeyedTable(sinks.workspace, "page_problems", ["page_id"], [])
-    queries = [
-        sinks.upsert(flatten_pages(pages), records),
-        sinks.upsert(page_problems(pages), problems),
-    ]
-    return StreamJob(queries, records.read)
+    reporting = sinks.upsert(page_problems(pages), problems)
+    return _keeping(records, flatten_pages(pages), sinks, reporting)
 
 
 def start_best_records(raw: DataFrame, sinks: Sinks) -> StreamJob:
     """Keep each product's best repaired record in ``best_records``."""
     table = KeyedTable(sinks.workspace, "best_records", hashed(*PRODUCT_KEY), best_first())
-    return StreamJob([sinks.upsert(repair_raw(raw), table)], table.read)
+    return _keeping(table, repair_raw(raw), sinks)
 
 
 def start_daily_quality(raw: DataFrame, sinks: Sinks) -> StreamJob:
@@ -61,23 +60,24 @@ def start_daily_quality(raw: DataFrame, sinks: Sinks) -> StreamJob:
     key = ["crawl_date", "platform"]
     table = KeyedTable(sinks.workspace, "daily_quality", key, [F.desc("n_records")])
     counts = daily_quality(parse_figures(standardize(raw)))
-    return StreamJob([sinks.upsert(counts, table)], table.read)
+    return _keeping(table, counts, sinks)
 
 
 def start_labeling(listings: DataFrame, rules: FrozenRules, sinks: Sinks) -> StreamJob:
     """Keep scores and labels in ``live_labels``, and append invalid listings to a side table."""
     table = KeyedTable(sinks.workspace, "live_labels", hashed(PRODUCT_ID), RECORD_NO)
+    scores = ", ".join(f"{score} double" for score in RULE_SCORES)
+    schema = StructType.fromDDL(f"{PRODUCT_ID} string, record_no bigint, {scores}, label string")
 
     def label(batch: DataFrame) -> None:
-        with shared_folder(listings.sparkSession).short_lived("stallwise-batch") as scratch:
-            labelled = rules.label(batch, scratch)
-            table.upsert(labelled.select(PRODUCT_ID, *RECORD_NO, *RULE_SCORES, "label"))
+        with scratch_scope(listings.sparkSession):
+            table.upsert(rules.label(batch).select(*schema.names))
 
     queries = [
         sinks.each_batch(unify(listings), table.name, label),
         sinks.append(invalid_listings(listings), "rejected_listings"),
     ]
-    return StreamJob(queries, table.read)
+    return StreamJob(queries, lambda: table.read(schema))
 
 
 def start_daily_accuracy(log: DataFrame, sinks: Sinks) -> StreamJob:
@@ -95,4 +95,11 @@ def start_daily_accuracy(log: DataFrame, sinks: Sinks) -> StreamJob:
         .withColumn("accuracy", F.expr("n_correct / n_rows"))
     )
     with state_on_disk(log.sparkSession):
-        return StreamJob([sinks.upsert(accuracy, table)], table.read)
+        return _keeping(table, accuracy, sinks)
+
+
+def _keeping(
+    table: KeyedTable, stream: DataFrame, sinks: Sinks, *beside: StreamingQuery
+) -> StreamJob:
+    """The job that upserts ``stream`` into ``table``, which is empty until rows arrive."""
+    return StreamJob([sinks.upsert(stream, table), *beside], lambda: table.read(stream.schema))

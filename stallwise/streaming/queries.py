@@ -9,11 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.columns import LISTING_MEASURES, PRODUCT_ID
-from stallwise.integration.products import integrate
-from stallwise.labeling.frozen import FrozenRules
+from stallwise.labeling.frozen import frozen_rules
 from stallwise.sources import tables
-from stallwise.sources.scratch import materialize
 from stallwise.sources.workspace import Workspace
 from stallwise.streaming import jobs
 from stallwise.streaming.sinks import Sinks
@@ -56,13 +53,7 @@ def stream_label_listings(
 ) -> DataFrame:
     """Scores and labels of arriving listings, against the market as the first start found it."""
     sinks = _sinks(spark, workspace, every)
-    if sinks.workspace.find("frozen") is None:
-        products = integrate(tables.STAGED_LISTINGS.read(spark, data_dir))
-        measured = products.select(PRODUCT_ID, "crawl_date", "category", *LISTING_MEASURES)
-        with sinks.workspace.writing("frozen") as output:
-            FrozenRules.measure(materialize(measured)).save(output)
-
-    rules = FrozenRules.load(sinks.workspace.latest("frozen"))
+    rules = frozen_rules(sinks.workspace, tables.STAGED_LISTINGS.read(spark, data_dir))
     listings = tables.STAGED_LISTINGS.read_stream(spark, data_dir)
     return jobs.start_labeling(listings, rules, sinks).finish()
 

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallwise.columns import FEATURE_COLUMNS, MissingColumnsError
 from stallwise.features import formulas
@@ -10,9 +11,12 @@ from stallwise.features.competition import Competition
 from stallwise.features.formulas import Calendar
 from stallwise.features.jobs import feature_table
 from stallwise.features.market import Market
+from stallwise.features.price_ladder import PriceLadder
 from stallwise.integration.products import unify
+from stallwise.operators import lookups
+from stallwise.sources.small_tables import small_table
 from stallwise.sources.tables import STAGED_LISTINGS
-from tests.support import assert_same_records, column_by, frame, listing, records_of
+from tests.support import assert_same_records, column_by, frame, listing, records_of, shuffled_rows
 
 
 @pytest.fixture
@@ -88,3 +92,60 @@ def test_a_frozen_market_scores_old_and_new_products(products, folder):
     scored = frozen.score_newcomers(newcomers)
     assert column_by(scored, "record_no", "price_rank") == {0: 0.625, 1: 1, 2: None}
     assert set(column_by(scored, "record_no", "days_active").values()) == {1}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_the_ladder_ranks_any_price_as_counting_does(
+    spark, folder, many_partitions, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    schema, counts = "category string, current_price double", {2 * n: n % 7 + 1 for n in range(99)}
+    rows = [("a", *pair) for pair in counts.items()] + [("b", 50, 1000)]
+    ladder = PriceLadder.write(small_table(spark, rows, f"{schema}, n_rows long"), folder)
+    ranked = ladder.rank(small_table(spark, [("a", price) for price in range(-2, 200)], schema))
+
+    def rank(price):
+        cheaper = sum(n for other, n in counts.items() if other < price)
+        return min(1, (cheaper + (counts.get(price, 0) + 1) / 2) / sum(counts.values()))
+
+    assert column_by(ranked, "current_price", "price_rank") == {p: rank(p) for p in range(-2, 200)}
+    assert (shuffled_rows(ranked) == 0) == (broadcast_bytes > 0)
+
+
+def test_every_weight_of_the_scores_worked_by_hand(products):
+    cuts = {
+        "quantity_sold": {98: 200},
+        "num_reviews": {50: 10, 98: 50},
+        "discount_rate": {98: 50},
+        "absolute_saving": {98: 125_000},
+        "sales_velocity": {98: 10},
+        "review_velocity": {98: 8},
+        "current_price": {25: 1, 50: 2, 75: 3},
+    }
+    figures = {"current_price": 60_000.0, "rating_average": 4.0, "num_reviews": 20}
+    rows = products(*({**figures, "quantity_sold": 50, "discount_rate": d} for d in (40, 20, 14.9)))
+    rows = formulas.with_savings(formulas.with_age_and_velocity(rows, Calendar("2026-03-17", 9)))
+    rows = rows.withColumns({"price_rank": F.lit(0.25), "relative_rating": F.lit(70.0)})
+    for step in ("with_price_standing", "with_popularity", "with_trend", "with_deal_scores"):
+        rows = getattr(formulas, step)(rows, cuts)
+    deep, modest, slight = rows.orderBy("record_no").collect()
+    assert deep.popularity_score == 40.5  # .5 * 25 + .3 * 40 + .2 * 80
+    assert deep.engagement_score == 46.0  # .4 * 25 + .4 * 50 + .2 * 80
+    assert deep.value_score == 76.25  # .45 * 80 + .2 * 70 + .35 * 75
+    assert deep.deal_quality_score == 51.4  # .45 * 32 + .2 * 70 + .2 * 40 + .15 * 100
+    assert modest.deal_quality_score == 34.9  # .45 * 12 + .2 * 70 + .2 * 40 + .15 * 50
+    assert slight.deal_quality_score == 0
+
+    momentum = {"Brand New": 69, "New": 59.8, "Recent": 46, "Established": 32.2, "Mature": 23}
+    aged = rows.limit(1).withColumn("product_age", F.explode(F.lit(list(momentum))))
+    assert column_by(formulas.with_trend(aged, cuts), "product_age", "trend_momentum") == momentum
+
+
+def test_quality_tiers_at_their_limits(products):
+    tiers = {(4.5, 10): "Premium", (4.5, 9): "High", (4.49, 10): "High", (4, 0): "High"}
+    tiers |= {(3.99, 0): "Good", (3.5, 0): "Good", (3.49, 0): "Average", (3, 0): "Average"}
+    tiers |= {(2.99, 99): "Low"}
+    rows = products(*({"rating_average": stars, "num_reviews": n} for stars, n in tiers))
+    cuts = {"quantity_sold": {98: 1}, "num_reviews": {50: 10, 98: 50}}
+    found = column_by(formulas.with_popularity(rows, cuts), "record_no", "quality_tier")
+    assert found == dict(enumerate(tiers.values()))

@@ -91,3 +91,10 @@ def test_a_running_job_picks_up_new_files(spark, data_dir, workspace):
     finally:
         job.stop()
     assert [row.record_no for row in job.read().collect()] == [2]
+
+
+@pytest.mark.parametrize("query", SOURCES, ids=lambda query: query.__name__)
+def test_a_stream_without_files_has_an_empty_table(spark, tmp_path, query):
+    Path(SOURCES[query].path(tmp_path)).mkdir()
+    result = query(spark, str(tmp_path))
+    assert result.columns and result.isEmpty()
