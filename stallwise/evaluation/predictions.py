@@ -50,8 +50,11 @@ def product_details(listings: DataFrame) -> DataFrame:
     return readable.select(*PRODUCT_KEY, *DETAIL_COLUMNS)
 
 
-def enrich(predictions: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the product's details to each prediction, and whether any were ``matched``."""
+def enrich(predictions: DataFrame, listings: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Add the product's details to each prediction, and whether any were ``matched``.
+
+    Given the ``log`` that the predictions come from, hot products are looked for in its keys.
+    """
     details = product_details(listings).withColumn("matched", F.lit(True))
-    joined = salted_join(predictions, details, PRODUCT_KEY, spread_by="prediction_id")
+    joined = salted_join(predictions, details, PRODUCT_KEY, "prediction_id", counted_on=log)
     return joined.fillna(False, "matched")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.columns import PRODUCT_KEY
+from stallwise.columns import PRODUCT_ID, PRODUCT_KEY
 from stallwise.evaluation import browsing, metrics
+from stallwise.evaluation.browsing import SHOWN_COLUMNS
 from stallwise.evaluation.metrics import MODEL_KEY
 from stallwise.evaluation.predictions import DETAIL_COLUMNS, decode, enrich, product_details
+from stallwise.features.queries import product_features
 from stallwise.preparation.encoding import REALISTIC
 from stallwise.sources.scratch import materialize
 from stallwise.sources.tables import PREDICTION_LOG, STAGED_LISTINGS
@@ -26,8 +28,8 @@ def decode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable logged prediction with the latest details of its product, if there are any."""
-    decoded = decode(PREDICTION_LOG.read(spark, data_dir))
-    enriched = enrich(decoded, STAGED_LISTINGS.read(spark, data_dir))
+    log = PREDICTION_LOG.read(spark, data_dir)
+    enriched = enrich(decode(log), STAGED_LISTINGS.read(spark, data_dir), log)
     return enriched.select(*_LOGGED, "correct", "matched", *DETAIL_COLUMNS)
 
 
@@ -57,8 +59,9 @@ def accuracy_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_gap(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """From the stored comparison, how many points of accuracy each feature set gains or loses."""
     stages = Workspace.at(spark, workspace)
-    with stages.writing("comparison") as output:
-        metrics.write_comparison(metrics.compare_models(_outcomes(spark, data_dir)), output)
+    if stages.find("comparison") is None:
+        with stages.writing("comparison") as output:
+            metrics.write_comparison(metrics.compare_models(_outcomes(spark, data_dir)), output)
     return metrics.measure_leakage(metrics.read_comparison(stages.latest("comparison")))
 
 
@@ -77,29 +80,53 @@ def browse_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrong_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the best model gets wrong, with its overall accuracy."""
-    wrong = browsing.mistakes(_best_predictions(spark, data_dir))
-    enriched = enrich(wrong, STAGED_LISTINGS.read(spark, data_dir))
+    log = _best_models_log(spark, data_dir)
+    enriched = enrich(browsing.mistakes(decode(log)), STAGED_LISTINGS.read(spark, data_dir), log)
     return enriched.select(*_LISTED, "category", "n_scored", "n_wrong", "accuracy_pct")
 
 
 def random_scored_product(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One of the best model's products for a spot check. Only its own listings are looked up."""
-    drawn = materialize(browsing.draw(_best_predictions(spark, data_dir), "prediction_id", seed))
+    predictions = decode(_best_models_log(spark, data_dir))
+    drawn = materialize(browsing.draw(predictions, "prediction_id", seed))
     key = list(PRODUCT_KEY)
     listings = STAGED_LISTINGS.read(spark, data_dir).join(F.broadcast(drawn), key, "semi")
     return drawn.join(product_details(listings), key, "left").select(*_LISTED, "correct")
 
 
+def lookup_scored_product(
+    spark: SparkSession, data_dir: str, platform: str | None = None, product_id: str | None = None
+) -> DataFrame:
+    """The best model's predictions for one product, with the product's details and bands.
+
+    Unless a product is named, it is the first one in the log that has features.
+    """
+    log = _best_models_log(spark, data_dir)
+    features = product_features(spark, data_dir, *PRODUCT_KEY, "brand", "product_name")
+    if platform is None and product_id is None:
+        firsts = decode(log).groupBy(*PRODUCT_KEY).agg(F.min("prediction_id").alias("first"))
+        known = firsts.join(features, list(PRODUCT_KEY), "semi").orderBy("first")
+        platform, product_id = known.select(*PRODUCT_KEY).first() or (None, None)
+
+    predictions, details = (browsing.look_up(t, platform, product_id) for t in (log, features))
+    shown = [name for name in SHOWN_COLUMNS if name != PRODUCT_ID]
+    outcome = ("label", "predicted_label", "probability_map", "correct")
+    # A product has at most one row of features.
+    joined = decode(predictions).join(F.broadcast(details), list(PRODUCT_KEY), "left")
+    return joined.select("prediction_id", "model", *shown, *outcome)
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.count_outcomes(decode(PREDICTION_LOG.read(spark, data_dir)))
 
 
-def _best_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of the best realistic model, found first so that the scan can filter."""
+def _best_models_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the best realistic model, which is found first so that the scan can filter."""
     log = PREDICTION_LOG.read(spark, data_dir).where(F.col("feature_set") == REALISTIC)
     best = metrics.compare_models(metrics.count_outcomes(decode(log))).where("is_best")
-    return decode(log.where(F.col("model").isin([row.model for row in best.collect()])))
+    return log.where(F.col("model").isin([row.model for row in best.collect()]))
 
 
 def _best_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(_best_predictions(spark, data_dir), STAGED_LISTINGS.read(spark, data_dir))
+    log = _best_models_log(spark, data_dir)
+    return enrich(decode(log), STAGED_LISTINGS.read(spark, data_dir), log)

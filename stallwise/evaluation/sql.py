@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stallwise.features.sql import PRODUCT_FEATURES
 from stallwise.functions.sql import finite, rounded_decimal
 
 _CLASSES = "['Best Deal', 'Best Seller', 'Hot Trend', 'Normal']"
@@ -126,3 +127,16 @@ FROM (
     FROM ({BEST_MODEL_PREDICTIONS})
 ) WHERE NOT correct
 """
+
+FIRST_KNOWN_PRODUCT = f"""
+WITH detailed AS MATERIALIZED (
+    SELECT prediction_id, model, platform, id, category, brand, product_name, current_price,
+        original_price, discount_rate, rating_average, num_reviews, quantity_sold, price_segment,
+        quality_tier, popularity_category, discount_intensity, label, predicted_label,
+        probability_map, correct
+    FROM ({DECODED_PREDICTIONS})
+    SEMI JOIN (FROM ({MODEL_COMPARISON}) WHERE is_best) USING (feature_set, model)
+    JOIN ({PRODUCT_FEATURES}) USING (platform, id)
+)
+FROM detailed SEMI JOIN (FROM detailed ORDER BY prediction_id LIMIT 1) USING (platform, id)
+"""

@@ -6,11 +6,13 @@ Each has ``fit``, ``save`` and ``load``, and ``with_probabilities``, which takes
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Protocol
 
+import numpy as np
 from pyspark.ml import classification as ml
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -28,11 +30,16 @@ MIN_LEAF_ROWS = 5
 NEIGHBOURS = 15
 GROVES = 8
 MIN_SCORING_TASKS = 8
+# Trees choose their splits among so many quantiles of each input.
+TREE_BINS = 256
+FOREST_BINS = 32
+# MLlib adds the partition number to the seed, so groves this far apart never share a stream.
+GROVE_SEED_STRIDE = 2**32
 
 # Every task of a tree learner fills its own histogram for each open node. A forest has very many
 # nodes, so its partitions must be large for that to pay off.
 TREE_PARTITION_ROWS = 50_000
-FOREST_PARTITION_ROWS = 250_000
+FOREST_PARTITION_ROWS = 100_000
 
 
 class Classifier(Protocol):
@@ -70,13 +77,13 @@ class DecisionTree(_MLlibClassifier):
     model_type = ml.DecisionTreeClassificationModel
 
     @classmethod
-    def fit(cls, data: TrainingSet) -> DecisionTree:
+    def fit(cls, data: TrainingSet, bins: int = TREE_BINS) -> DecisionTree:
         """Learn from all rows."""
         tree = ml.DecisionTreeClassifier(
             labelCol="class_id",
             maxDepth=12,
             minInstancesPerNode=MIN_LEAF_ROWS,
-            maxBins=128,
+            maxBins=bins,
             seed=SEED,
         )
         with data.laid_out(data.partitions_of(TREE_PARTITION_ROWS)) as rows:
@@ -94,41 +101,77 @@ class NaiveBayes(_MLlibClassifier):
         bayes = ml.NaiveBayes(labelCol="class_id", modelType="gaussian")
         return cls(bayes.fit(_with_features(data.rows)))
 
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """The posterior, which stays finite for inputs whose squares would overflow.
+
+        The classes' misfits are measured in units of the largest input. Only their differences
+        are scaled back, and a difference that overflows is a probability of 0.
+        """
+        means, variances = self.fitted.theta.toArray(), self.fitted.sigma.toArray().clip(1e-300)
+        constants = self.fitted.pi.toArray() - np.log(variances).sum(axis=1) / 2
+        misfits = ", ".join(
+            f"aggregate(transform(point, (x, i) -> pow((x - {doubles_sql(mean)}[i]) / _unit, 2) "
+            f"/ {doubles_sql(variance)}[i]), 0D, (total, term) -> total + term)"
+            for mean, variance in zip(means.tolist(), variances.tolist())
+        )
+        steps = (
+            f"array({misfits})",
+            f"zip_with({doubles_sql(constants.tolist())}, probabilities, (constant, misfit) -> "
+            "constant - (misfit - array_min(probabilities)) / 2 * _unit * _unit)",
+            "transform(probabilities, score -> exp(score - array_max(probabilities)))",
+            "transform(probabilities, p -> p / aggregate(probabilities, 0D, (a, b) -> a + b))",
+        )
+        unit = F.expr("greatest(array_max(point), -array_min(point), 1)")
+        scored = rows.withColumn("_unit", unit)
+        for step in steps:
+            scored = scored.withColumn("probabilities", F.expr(step))
+        return scored.drop("_unit")
+
 
 @dataclass(frozen=True)
 class RandomForest:
     """Trees up to 15 deep on bootstrap samples. Probabilities are means over the trees.
 
     MLlib grows a forest with one task per partition, and sends every task all trees so far. Trees
-    are independent, so they are shared out among *groves* that grow concurrently, each on all rows.
+    are independent, so they are shared out among *groves*, each grown on all rows. A growing grove
+    caches its own copy of the rows, so only as many grow at once as it takes to busy all cores.
     """
 
     groves: Sequence[ml.RandomForestClassificationModel]
 
     @classmethod
-    def fit(cls, data: TrainingSet, trees: int = 300, balanced: bool = False) -> RandomForest:
+    def fit(
+        cls,
+        data: TrainingSet,
+        trees: int = 300,
+        balanced: bool = False,
+        bins: int = FOREST_BINS,
+        groves: int = GROVES,
+        partition_rows: int | None = None,
+    ) -> RandomForest:
         """Learn from all rows. With ``balanced``, every class has the same total weight."""
         weights = _balancing_weights(data) if balanced else [1.0] * len(data.classes)
         weight = F.expr(f"{doubles_sql(weights)}[class_id]")
-        partitions = data.partitions_of(FOREST_PARTITION_ROWS)
+        partitions = data.partitions_of(partition_rows or FOREST_PARTITION_ROWS)
+        at_once = math.ceil(data.rows.sparkSession.sparkContext.defaultParallelism / partitions)
 
         def grow(grove: int, rows: DataFrame) -> ml.RandomForestClassificationModel:
             forest = ml.RandomForestClassifier(
                 labelCol="class_id",
                 weightCol="weight",
-                numTrees=len(range(grove, trees, GROVES)),
+                numTrees=len(range(grove, trees, groves)),
+                maxBins=bins,
                 maxDepth=15,
                 minInstancesPerNode=MIN_LEAF_ROWS,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
-                # MLlib adds the partition number to the seed; no two groves may share a stream.
-                seed=SEED + grove * partitions,
+                seed=SEED + grove * GROVE_SEED_STRIDE,
             )
             return forest.fit(_with_features(rows).withColumn("weight", weight))
 
         with data.laid_out(partitions) as rows:
-            growing = (partial(grow, grove, rows) for grove in range(min(trees, GROVES)))
-            return cls(side_by_side(rows.sparkSession, *growing, at_once=GROVES))
+            growing = (partial(grow, grove, rows) for grove in range(min(trees, groves)))
+            return cls(side_by_side(rows.sparkSession, *growing, at_once=at_once))
 
     @classmethod
     def load(cls, folder: Folder) -> RandomForest:

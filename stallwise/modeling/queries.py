@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.columns import PRODUCT_ID, PRODUCT_KEY, TEST
+from stallwise.columns import PRODUCT_ID, PRODUCT_KEY
 from stallwise.evaluation.metrics import MEASURES, MODEL_KEY
 from stallwise.features.queries import product_features
 from stallwise.modeling import models
@@ -17,7 +17,7 @@ from stallwise.modeling.jobs import load_best_model, run_classification, run_sco
 from stallwise.modeling.models import Model
 from stallwise.modeling.training_set import training_set
 from stallwise.preparation.encoding import FEATURE_SETS, REALISTIC, Encoder
-from stallwise.preparation.jobs import Folds, learn_preparation, run_preparation
+from stallwise.preparation.jobs import Folds, learn_preparation, prepared_like, run_preparation
 from stallwise.preparation.queries import labelled_features, training_rows
 from stallwise.preparation.split import with_stored_labels, without_stored_labels
 from stallwise.sources.folders import Folder
@@ -85,15 +85,15 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str, workspace: str = "")
 
 
 def classify_new_products(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
-    """Classify the unlabelled products with the saved model; a decision tree if none is saved."""
-    stages = Workspace.at(spark, workspace)
+    """Classify the unlabelled products with the saved decision tree, trained first if need be."""
+    stages, stage = Workspace.at(spark, workspace), _stage_of(models.DECISION_TREE)
     features = materialize(product_features(spark, data_dir, *PRODUCT_KEY))
     labels = LISTING_LABELS.read(spark, data_dir)
-    if stages.find("model") is None:
-        with stages.writing("model") as output:
+    if stages.find(stage) is None:
+        with stages.writing(stage) as output:
             _train(with_stored_labels(features, labels), output, models.DECISION_TREE)
 
-    saved = stages.latest("model")
+    saved = stages.latest(stage)
     model, unlabelled = Model.load(saved), without_stored_labels(features, labels)
     with stages.writing("classify", source=saved) as output:
         return run_classification(unlabelled, model, saved, output).drop("id", "crawl_date")
@@ -116,11 +116,17 @@ def score_test_set(spark: SparkSession, data_dir: str, workspace: str = "") -> D
         _compare(folds, stages, REALISTIC)
 
     trained = stages.latest("train")
-    encoded = stages.ancestor(trained, "encode").read_table(TEST)
+    # The stored test table may be that of other data, so the rows are encoded afresh.
+    encoded = prepared_like(stages.ancestor(trained, "encode"), folds.test)
     with stages.writing("score", source=trained) as output:
         return run_scoring(load_best_model(trained), encoded, folds.test, output)
 
 
+def _stage_of(learner: str) -> str:
+    """Each learner keeps its model in a stage of its own."""
+    return f"model_{models.snake_case(learner)}"
+
+
 def _train(
     rows: DataFrame, output: Folder, learner: str, **options: Any
 ) -> tuple[Model, DataFrame]:
@@ -141,7 +147,7 @@ def _train(
 def _trained(
     spark: SparkSession, data_dir: str, workspace: str, learner: str, **options: Any
 ) -> tuple[Model, DataFrame]:
-    with Workspace.at(spark, workspace).writing("model") as output:
+    with Workspace.at(spark, workspace).writing(_stage_of(learner)) as output:
         return _train(training_rows(spark, data_dir), output, learner, **options)
 
 

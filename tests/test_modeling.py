@@ -210,3 +210,26 @@ def test_one_class_is_certain_and_no_class_predicts_nothing(two_clusters, folder
 
     with training_set(two_clusters.limit(0), ["x"], []) as data:
         assert Model.train(learner, data).predict(two_clusters).isEmpty()
+
+
+def test_naive_bayes_survives_inputs_whose_squares_overflow(spark):
+    rows = [(f"p{i}", i % 2, (i % 5 - 2.0) * (1 + 9 * (i % 2))) for i in range(40)]
+    train = small_table(spark, rows, f"{PRODUCT_ID} string, {CLASS_ID} int, x double")
+    with training_set(train, ["x"], ["narrow", "wide"]) as data:
+        model = Model.train("Naive Bayes", data)
+    far = model.predict(small_table(spark, [[1e200], [-1.7e308]], "x double"))
+    assert far.select("predicted_label", "confidence").collect() == [("wide", 1.0)] * 2
+
+
+def test_the_seeds_of_a_forest_do_not_depend_on_its_partitions(two_clusters):
+    with training_set(two_clusters, ["x"], ["low", "high"]) as data:
+        forests = [classifiers.RandomForest.fit(data, 3, partition_rows=n) for n in (40, 1000)]
+    few, many = ([grove.getSeed() for grove in forest.groves] for forest in forests)
+    assert few == many and len(set(few)) == 3
+
+
+def test_new_products_get_the_tree_whatever_was_trained_last(spark, tiny_data, workspace):
+    before = records_of(queries.classify_new_products(spark, tiny_data, workspace.root.path))
+    queries.naive_bayes_predict(spark, tiny_data, workspace.root.path)
+    after = records_of(queries.classify_new_products(spark, tiny_data, workspace.root.path))
+    assert_same_records(after, before)
