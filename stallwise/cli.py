@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from stallwise.cleaning.outliers import OutlierRules
 from stallwise.collection.files import read_file_tree
-from stallwise.collection.jobs import run_archiving, run_collection, run_merge
+from stallwise.collection.jobs import archive_pages, merge_archive, run_merge
 from stallwise.columns import PRODUCT_ID
 from stallwise.evaluation import browsing, metrics
 from stallwise.labeling.hybrid import RULES_ONLY, SEED_MODELS, LabelSettings
 from stallwise.labeling.jobs import run_labeling
 from stallwise.plans import stages
-from stallwise.plans.recrawl import merge_crawl, product_table
+from stallwise.plans.recrawl import merge_and_relabel, merge_crawl, product_table
 from stallwise.plans.stages import STAGES, Settings
 from stallwise.session import start_session
 from stallwise.sources.tables import API_PAGES
@@ -40,10 +40,9 @@ _LISTED = (PRODUCT_ID, "category", "product_name", "label", "predicted_label", "
 
 
 def collect(workspace: Workspace, args: Namespace) -> None:
-    """Flatten stored marketplace responses into raw records, and archive them per crawl."""
-    pages = workspace.spark.read.schema(API_PAGES.schema).parquet(args.pages)
-    with workspace.writing("raw") as output:
-        run_archiving(pages, run_collection(pages, output), output)
+    """Add stored marketplace responses to the archive, and merge all of it into raw records."""
+    archive_pages(workspace.spark.read.schema(API_PAGES.schema).parquet(args.pages), workspace)
+    merge_archive(workspace)
 
 
 def merge(workspace: Workspace, args: Namespace) -> None:
@@ -72,6 +71,8 @@ def label(workspace: Workspace, args: Namespace) -> None:
 def recrawl(workspace: Workspace, args: Namespace) -> DataFrame:
     """Merge the latest integrated products into the workspace's product table."""
     products = workspace.latest("integrate").read_table("integrated")
+    if args.relabel:
+        return merge_and_relabel(workspace, products).groupBy("action", "changed").count()
     return merge_crawl(product_table(workspace), products).groupBy("action").count()
 
 
@@ -111,6 +112,11 @@ def mistakes(workspace: Workspace, args: Namespace) -> DataFrame:
     return wrong.select(*_LISTED, "accuracy_pct").orderBy(PRODUCT_ID)
 
 
+def show(workspace: Workspace, args: Namespace) -> None:
+    """Show everything about one chosen scored product."""
+    browsing.look_up(_scored(workspace), args.platform, args.id).show(truncate=False, vertical=True)
+
+
 def draw(workspace: Workspace, args: Namespace) -> None:
     """Show everything about one scored product, drawn at random."""
     seed = random.getrandbits(31) if args.seed is None else args.seed
@@ -149,7 +155,7 @@ def build_parser() -> ArgumentParser:
     one_stage.add_argument("name", choices=STAGES)
     _add_stage_options(one_stage)
     _add_label_options(add(label, features="a Parquet feature table"))
-    add(recrawl)
+    add(recrawl).add_argument("--relabel", action="store_true", help="renew all rule labels too")
 
     add(models).add_argument("--leakage", action="store_true", help="show the gap between sets")
     add(score)
@@ -157,6 +163,7 @@ def build_parser() -> ArgumentParser:
     add(search, keyword="the text to look for")
     add(browse).add_argument("--category", help="list the products of this category")
     add(mistakes)
+    add(show, platform="the product's marketplace", id="its id there")
     add(draw).add_argument("--seed", type=int, help="make the draw repeatable")
 
     streaming = add(stream, data="the folder of input tables")

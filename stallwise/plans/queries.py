@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from stallwise.cleaning.jobs import Cleaning
 from stallwise.collection.files import MERGED_ORDER
 from stallwise.collection.jobs import run_merge
-from stallwise.columns import LISTING_MEASURES, PRODUCT_ID, TEST, TRAIN
+from stallwise.columns import LISTING_MEASURES, PRODUCT_ID, RULE_SCORES, TEST, TRAIN
 from stallwise.evaluation.metrics import MEASURES, MODEL_KEY
 from stallwise.features.jobs import feature_table
 from stallwise.functions.text import or_unknown
+from stallwise.integration.jobs import run_integration
 from stallwise.integration.products import integrate
 from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings, label_products
-from stallwise.plans.recrawl import merge_crawl, product_table
+from stallwise.plans.recrawl import merge_and_relabel, merge_crawl, product_table
 from stallwise.plans.stages import Settings, run_stages
 from stallwise.session import side_by_side
 from stallwise.sources.scratch import materialize
-from stallwise.sources.tables import CRAWL_FILES, RAW_LISTINGS, STAGED_LISTINGS
+from stallwise.sources.tables import CRAWL_FILES, LATER_LISTINGS, RAW_LISTINGS, STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
 # The tables that the preparation stages store: name in the result, stage, name in its output.
@@ -96,7 +97,7 @@ def files_to_clean(spark: SparkSession, data_dir: str, workspace: str = "") -> D
 
 def label_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw records to each marketplace's products and sales per category and rule label."""
-    products = integrate(Cleaning.of(RAW_LISTINGS.read(spark, data_dir)).cleaned)
+    products = integrate(Cleaning.of(RAW_LISTINGS.read(spark, data_dir)).cleaned, cleaned=True)
     needed = (PRODUCT_ID, "crawl_date", "platform", "category", *LISTING_MEASURES)
     features = materialize(feature_table(materialize(products.select(*needed))))
     mix = (
@@ -119,4 +120,15 @@ def upsert_recrawl(spark: SparkSession, data_dir: str, workspace: str = "") -> D
     _, cleaning = side_by_side(
         spark, start_table, lambda: Cleaning.of(RAW_LISTINGS.read(spark, data_dir))
     )
-    return merge_crawl(table, integrate(cleaning.cleaned))
+    return merge_crawl(table, integrate(cleaning.cleaned, cleaned=True))
+
+
+def relabel_after_recrawl(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
+    """Add the later listings to the stored products, and show whose rule label that changes."""
+    stages = Workspace.at(spark, workspace)
+    if not (table := product_table(stages)).exists():
+        merge_crawl(table, integrate(STAGED_LISTINGS.read(spark, data_dir)))
+    with stages.writing("recrawl") as output:
+        later = run_integration(LATER_LISTINGS.read(spark, data_dir), output)
+    shown = (PRODUCT_ID, "platform", "category", "action", "product_age", *RULE_SCORES)
+    return merge_and_relabel(stages, later).select(*shown, "previous_label", "label", "changed")

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from stallwise.cleaning.records import best_first
 from stallwise.columns import LISTING_COLUMNS, PRODUCT_ID
+from stallwise.features.jobs import run_features
 from stallwise.functions.numbers import first_match
+from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings
+from stallwise.labeling.jobs import run_labeling
+from stallwise.operators.lookups import Lookup
 from stallwise.sources.keyed_table import KeyedTable
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, scratch_scope, stores_result
 from stallwise.sources.workspace import Workspace
 
 
@@ -21,21 +25,53 @@ def product_table(workspace: Workspace) -> KeyedTable:
 def merge_crawl(table: KeyedTable, products: DataFrame) -> DataFrame:
     """Upsert integrated ``products``, and return the table with the ``action`` taken on each row.
 
-    Only three columns of the stored table are read to decide, and only the products that are
-    'inserted' or 'updated' are written. All others are 'kept'.
+    Only three columns of the stored table are read to decide, and for a small crawl only its own
+    products are shuffled. Those that are 'inserted' or 'updated' are written; the rest are 'kept'.
     """
     crawl = products.select(PRODUCT_ID, *LISTING_COLUMNS)
     if not table.exists():
         table.upsert(crawl)
         return table.read().withColumn("action", F.lit("inserted"))
 
+    changes = _changes(crawl, table)
+    table.upsert(changes.drop("action"))
+    actions = Lookup.of(changes.select(PRODUCT_ID, "action"), [PRODUCT_ID])
+    return table.read().join(actions.joinable, PRODUCT_ID, "left").fillna("kept", "action")
+
+
+def renew_labels(workspace: Workspace, products: DataFrame) -> DataFrame:
+    """Write the features and rule labels of all stored ``products`` anew, and return the labels."""
+    with scratch_scope(workspace.spark):
+        with workspace.writing("product_features") as described:
+            features = run_features(products, described)
+        with workspace.writing("product_labels", source=described) as output:
+            return run_labeling(features, output, LabelSettings(RULES_ONLY))
+
+
+def merge_and_relabel(workspace: Workspace, products: DataFrame) -> DataFrame:
+    """Merge integrated ``products`` into the product table, and label all of it anew.
+
+    Labels are relative to the whole market, so those of kept products can change too. Each row has
+    its ``action``, its ``previous_label`` and whether that has ``changed``.
+    """
+    table = product_table(workspace)
+    if workspace.find("product_labels") is None:
+        renew_labels(workspace, table.read(products.schema))
+    before = workspace.latest("product_labels").read_table("labeled")
+    merged = materialize(merge_crawl(table, products))
+    return (
+        renew_labels(workspace, merged)
+        .join(merged.select(PRODUCT_ID, "action"), PRODUCT_ID)
+        .join(before.select(PRODUCT_ID, F.col("label").alias("previous_label")), PRODUCT_ID, "left")
+        .withColumn("changed", F.expr("coalesce(previous_label != label, false)"))
+    )
+
+
+@stores_result
+def _changes(crawl: DataFrame, table: KeyedTable) -> DataFrame:
+    crawl = materialize(crawl)
     standing, stored = F.struct("quantity_sold", "num_reviews"), F.col("stored")
     action = first_match([(stored.isNull(), "inserted"), (standing > stored, "updated")])
-    changes = materialize(
-        crawl.join(table.read().select(PRODUCT_ID, standing.alias("stored")), PRODUCT_ID, "left")
-        .select(*crawl.columns, action.alias("action"))
-        .where("action IS NOT NULL")
-    )
-    table.upsert(changes.drop("action"))
-    actions = changes.select(PRODUCT_ID, "action")
-    return table.read().join(actions, PRODUCT_ID, "left").fillna("kept", "action")
+    known = table.read_matching(crawl).select(PRODUCT_ID, standing.alias("stored"))
+    decided = crawl.join(known, PRODUCT_ID, "left").select(*crawl.columns, action.alias("action"))
+    return decided.where("action IS NOT NULL")

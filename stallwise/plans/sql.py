@@ -25,14 +25,30 @@ FROM (
 )
 """
 
-RECRAWLED_PRODUCTS = f"""
+
+def _merged_with(listings: str) -> str:
+    return f"""
 SELECT * EXCLUDE (record_no, is_new),
     CASE WHEN NOT is_new THEN 'kept' WHEN count(*) OVER product = 2 THEN 'updated'
         ELSE 'inserted' END AS action
 FROM (
     SELECT *, false AS is_new FROM ({INTEGRATED_PRODUCTS})
-    UNION ALL SELECT *, true FROM ({products_of(CLEANED_LISTINGS)})
+    UNION ALL SELECT *, true FROM ({products_of(listings)})
 )
 WINDOW product AS (PARTITION BY global_product_id)
 QUALIFY row_number() OVER (product ORDER BY quantity_sold DESC, num_reviews DESC, is_new) = 1
 """
+
+
+RECRAWLED_PRODUCTS = _merged_with(CLEANED_LISTINGS)
+
+RELABELLED_PRODUCTS = f"""
+WITH earlier AS MATERIALIZED ({labels_of(features_of(INTEGRATED_PRODUCTS))}),
+    merged AS MATERIALIZED ({_merged_with("FROM later_listings")})
+SELECT global_product_id, now.platform, now.category, merged.action, now.product_age,
+    now.popularity_score, now.engagement_score, now.trend_momentum, now.value_score,
+    now.deal_quality_score, earlier.label AS previous_label, now.label,
+    coalesce(earlier.label != now.label, false) AS changed
+FROM ({labels_of(features_of("FROM merged"))}) now JOIN merged USING (global_product_id)
+LEFT JOIN earlier USING (global_product_id)
+"""

@@ -28,6 +28,7 @@ SQL_PAIRS = {
     collection.failed_pages: collection_sql.FAILED_PAGES,
     collection.write_category_files: collection_sql.CRAWLS,
     collection.merge_raw_files: collection_sql.MERGED_RECORDS,
+    collection.merge_collected_crawls: collection_sql.ARCHIVED_RECORDS,
     collection.file_read_report: collection_sql.FILE_OUTCOMES,
     collection.source_counts: collection_sql.SOURCE_COUNTS,
     cleaning.standardize_schema: cleaning_sql.STANDARD_RECORDS,
@@ -73,6 +74,7 @@ SQL_PAIRS = {
     evaluation.search_products: evaluation_sql.WATERPROOF_PRODUCTS,
     evaluation.browse_categories: evaluation_sql.CATEGORY_PAGES,
     evaluation.wrong_predictions: evaluation_sql.WRONG_PREDICTIONS,
+    evaluation.lookup_scored_product: evaluation_sql.FIRST_KNOWN_PRODUCT,
     profiles.raw_quality_report: profiles_sql.RAW_QUALITY,
     profiles.raw_null_profile: profiles_sql.RAW_NULLS,
     profiles.raw_top_values: profiles_sql.RAW_TOP_VALUES,
@@ -95,6 +97,7 @@ SQL_PAIRS = {
     plans.files_to_clean: plans_sql.CLEANED_FILE_RECORDS,
     plans.label_mix_by_category: plans_sql.LABEL_MIX,
     plans.upsert_recrawl: plans_sql.RECRAWLED_PRODUCTS,
+    plans.relabel_after_recrawl: plans_sql.RELABELLED_PRODUCTS,
     streaming.stream_merge_files: streaming_sql.LANDED_RECORDS,
     streaming.stream_collect_pages: streaming_sql.DELIVERED_RECORDS,
     streaming.stream_best_record: streaming_sql.BEST_RECORDS_SO_FAR,

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from stallwise.cli import main
+from stallwise.collection.pages import collect_records
 from stallwise.sources.tables import API_PAGES
 from stallwise.sources.workspace import Workspace
 from tests.support import run_sql
@@ -34,6 +35,7 @@ def trained(spark, sample_data, tmp_path_factory):
         (["mistakes"], "false"),
         (["draw", "--seed", "1"], "Best Deal ->"),
         (["recrawl"], "inserted"),
+        (["recrawl", "--relabel"], "changed"),
     ],
     ids=lambda value: " ".join(value) if isinstance(value, list) else "",
 )
@@ -51,12 +53,23 @@ def test_a_feature_table_can_be_classified_and_labelled(trained, workspace):
     assert workspace.latest("label").read_table("labeled").count() == products
 
 
-def test_collected_pages_can_be_cleaned(sample_data, workspace):
-    main(["collect", workspace.root.path, API_PAGES.path(sample_data)])
+def test_collected_pages_add_up_and_can_be_cleaned(sample_data, workspace, tmp_path):
+    pages = API_PAGES.read(workspace.spark, sample_data)
+    for half in (0, 1):
+        pages.where(f"crawl_id % 2 = {half}").write.parquet(str(tmp_path / str(half)))
+        main(["collect", workspace.root.path, str(tmp_path / str(half))])
+    assert workspace.latest("raw").read_table("raw").count() == collect_records(pages).count()
     main(["stage", workspace.root.path, "clean", "--no-reports", "--approximate"])
     assert workspace.latest("clean").read_table("cleaned").columns[:2] == ["page_id", "pos"]
 
 
+def test_a_chosen_product_is_shown_with_its_probabilities(trained, capsys):
+    product = trained.latest("score").read_table("scored").where("id IS NOT NULL").first()
+    main(["show", trained.root.path, product.platform, product.id])
+    shown = capsys.readouterr().out
+    assert product.global_product_id in shown and shown.count("Best Deal ->") == 1
+
+
 def test_a_stream_shows_its_table(tiny_data, workspace, capsys):
     main(["stream", workspace.root.path, tiny_data, "quality"])
     assert "Alvio" in capsys.readouterr().out
