@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.decontamination.jobs import drop_contaminated
 from stallwise.llm.duplicates.jobs import drop_duplicates
-from stallwise.llm.language import drop_unidentified, learn_languages
+from stallwise.llm.language.jobs import drop_unidentified, learn_languages
 from stallwise.llm.packing.jobs import pack_documents
 from stallwise.llm.personal_data.jobs import mask_personal_data
 from stallwise.llm.queries import piece_manifest, word_vocabulary

@@ -40,16 +40,14 @@ def annotate(
 ) -> DataFrame:
     """Add the ``columns`` that ``kernel`` derives from each ``text``, replacing any namesakes.
 
-    Only the texts travel to Python. The kernel gets texts of similar length together. With
-    ``keep_if_null`` it revises existing columns, and gives null for a value that is to stay.
+    Only the texts travel to Python. With ``keep_if_null`` the kernel revises existing columns,
+    and gives null for a value that is to stay.
     """
     schema, as_batch = _prepare(documents.sparkSession, columns)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        order = np.argsort(pc.binary_length(texts).to_numpy(), kind="stable")
-        by_length = texts.take(order)
-        parts = [as_batch(kernel(by_length[rows])) for rows in _chunks(by_length, CHUNK_BYTES)]
-        return pa.concat_batches(parts).take(np.argsort(order)).to_struct_array()
+        parts = [as_batch(kernel(texts[rows])) for rows in _chunks(texts, CHUNK_BYTES)]
+        return pa.concat_batches(parts).to_struct_array()
 
     # Otherwise the optimizer would run the kernel once more for a filter on its result.
     derive = F.arrow_udf(in_chunks, schema).asNondeterministic()

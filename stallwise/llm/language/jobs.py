@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stallwise.llm.common.ragged import owners, run_starts, to_lists
 from stallwise.llm.common.tasks import Columns, annotate, map_batches, text_chunks, text_of
 from stallwise.llm.common.words import Words, character_classes
+from stallwise.llm.language.viterbi import best_path
 from stallwise.sources.scratch import materialize, scratch_scope
 from stallwise.sources.small_tables import collect_small
 
@@ -106,39 +107,18 @@ def identify_languages(
 def drop_unidentified(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` has a language of at least this score."""
+    """The rows, with all their columns, whose ``text`` has a language of at least this score.
+
+    A model that knows no language cannot judge any, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     whole = F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("whole")
     identified = identify_languages(documents.select(whole, "text"), model)
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identified.where(kept).select("whole.*")
 
 
-def best_path(scores: np.ndarray, words: Words, penalty: float) -> np.ndarray:
-    """Each word's language on the Viterbi path, from ``scores`` by language and distinct word.
-
-    All texts advance together, one word at a time. In a tie the path does not switch.
-    """
-    longest_first = np.argsort(-words.counts, kind="stable")
-    firsts, lengths = words.bounds[longest_first], words.counts[longest_first]
-    still_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-
-    totals = np.zeros((len(scores), len(firsts)), scores.dtype)
-    steps = []
-    for step, running in enumerate(still_running.tolist()):
-        current, places = totals[:, :running], firsts[:running] + step
-        current -= current.max(axis=0)
-        steps.append((places, current.argmax(axis=0), current < -penalty))
-        np.maximum(current, -penalty, out=current)
-        current += scores.take(words.codes[places], axis=1)
-
-    path, state = np.empty(len(words.codes), np.int64), totals.argmax(axis=0)
-    text = np.arange(len(firsts))
-    for places, leader, switched in reversed(steps):
-        path[places] = current = state[: len(places)]
-        np.copyto(current, leader, where=switched[current, text[: len(places)]])
-    return path
-
-
 def _split(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words, and the script and length of each distinct one."""
     script_of = character_classes(*SCRIPT_LETTERS)

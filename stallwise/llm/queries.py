@@ -12,7 +12,7 @@ from stallwise.llm.decontamination.jobs import contamination
 from stallwise.llm.duplicates.jobs import duplicate_groups
 from stallwise.llm.embedding_join import embedding_duplicates
 from stallwise.llm.extraction.differencing import extract_main_text
-from stallwise.llm.language import identify_languages, learn_languages
+from stallwise.llm.language.jobs import identify_languages, learn_languages
 from stallwise.llm.licenses import BASE_NOTICES, scan_licenses
 from stallwise.llm.packing.jobs import pack_documents
 from stallwise.llm.packing.tokens import Vocabulary

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise.llm.common.words import BETWEEN_SPACES, Words
-from stallwise.llm.language import best_path, drop_unidentified, identify_languages, learn_languages
+from stallwise.llm.language.jobs import drop_unidentified, identify_languages, learn_languages
+from stallwise.llm.language.viterbi import best_path
 from stallwise.llm.queries import document_languages
 from stallwise.llm.tables import DOCUMENTS
 from stallwise.sources.small_tables import small_table
@@ -28,11 +29,12 @@ def model(spark):
     return learn_languages(small_table(spark, rows, "lang string, text string"))
 
 
-def test_the_path_is_as_good_as_the_best_of_all_paths():
+@pytest.mark.parametrize("stretch_words", [1, 2, 512])
+def test_the_path_is_as_good_as_the_best_of_all_paths(stretch_words):
     words = Words.by_bytes(pa.array(["a b c d e f", "", "g", "h i a j k l m"]), BETWEEN_SPACES)
     for seed in range(10):
         scores = np.random.default_rng(seed).normal(size=(3, len(words.vocabulary)))
-        path = best_path(scores, words, 0.8)
+        path = best_path(scores, words, 0.8, stretch_words)
 
         def worth(languages, codes):
             return scores[list(languages), codes].sum() - 0.8 * np.count_nonzero(np.diff(languages))
@@ -77,8 +79,9 @@ def test_dropping_keeps_known_languages_and_all_columns(spark, model):
 def test_empty_tables(spark, model):
     empty = corpus(spark, []).withColumn("lang", F.lit("aa"))
     assert identify_languages(empty, model).count() == 0
-    untrained = identify_languages(corpus(spark, ["some words"]), learn_languages(empty))
-    assert tuple(untrained.first())[2:] == ("und", 0.0, [])
+    documents, untrained = corpus(spark, ["some words", "42"]), learn_languages(empty)
+    assert tuple(by_id(identify_languages(documents, untrained))[0])[2:] == ("und", 0.0, [])
+    assert set(by_id(drop_unidentified(documents, untrained))) == {0}
 
 
 def test_held_out_accuracy(spark, sample_data):
