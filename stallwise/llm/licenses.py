@@ -153,8 +153,8 @@ def _verified_runs(plain: str, notice: Notice, anchor: int) -> Iterator[tuple[in
 
 def _describe(text: str, plain: str, runs: dict[Notice, set[tuple[int, int, int]]]) -> list[dict]:
     """Choose among overlapping runs, and find their places in the original text."""
-    spans = [word.span() for word in WORD.finditer(text)]
-    plain_starts = bounds_of([end - start + 1 for start, end in spans]) + 1
+    starts, ends = np.fromiter(map(re.Match.span, WORD.finditer(text)), (np.int64, 2)).T
+    plain_starts = bounds_of(ends - starts + 1) + 1
     found = []
     for notice, candidates in runs.items():
         taken = np.zeros(len(plain), bool)
@@ -168,8 +168,8 @@ def _describe(text: str, plain: str, runs: dict[Notice, set[tuple[int, int, int]
                     "label": notice.label,
                     "phrase": notice.phrase,
                     "word": first,
-                    "start": spans[first][0],
-                    "end": spans[stop - 1][1],
+                    "start": int(starts[first]),
+                    "end": int(ends[stop - 1]),
                     "edits": edits,
                     "similarity": 1 - edits / len(notice.phrase),
                 }
