@@ -30,8 +30,8 @@ NGRAM_SIZES = (3, 4, 5, 6, 7, 8, 9)
 NGRAM_BITS = 22
 MAX_EXAMPLES_PER_CLASS = 20_000
 MAX_FEATURES = 4096
-# An n-gram must pass this likelihood-ratio statistic, which chance does once in 10,000 times.
-MIN_EVIDENCE = 15.0
+# An n-gram must pass this likelihood-ratio statistic, which chance does once in 1,000 times.
+MIN_EVIDENCE = 10.83
 PENALTY = 1.0
 EXAMPLES_PER_TASK = 5_000
 COUNTING_CHUNK_BYTES = 2**19
