@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.common.tasks import Columns, map_batches
-from stallwise.operators.lookups import Lookup
+from stallwise.operators.lookups import salted_join
 from stallwise.sources.scratch import scratch_folder
 
 EDGES_PER_TASK = 1_000_000
@@ -35,8 +35,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             return stars
         parents = stars.groupBy(F.col("node").alias("parent")).agg(F.min("component").alias("next"))
         edges = (
-            Lookup.of(parents, ["parent"])
-            .attach_to(stars.toDF("node", "parent"), spread_by="node")
+            salted_join(stars.toDF("node", "parent"), parents, ["parent"], spread_by="node")
             .select("node", F.coalesce("next", "parent").alias("component"))
             .repartition(math.ceil(count / edges_per_task), "node")
             .sortWithinPartitions("node")

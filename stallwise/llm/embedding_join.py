@@ -26,7 +26,7 @@ from stallwise.llm.common.blocks import SortedBlocks, elementwise
 from stallwise.llm.common.components import connected_components, unite, with_component
 from stallwise.llm.common.ragged import owners, ranges, run_starts, to_lists
 from stallwise.llm.common.tasks import Columns, map_batches, map_groups
-from stallwise.operators.lookups import Lookup
+from stallwise.operators.lookups import salted_join
 from stallwise.sources.scratch import materialize, stores_result
 
 MIN_COSINE = 0.93
@@ -70,15 +70,12 @@ def embedding_duplicates(
     components = connected_components(links.select("first_id", "root_id"))
     by_vector = with_component(linked, "first_id", components, "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return (
-        Lookup.of(by_vector.where("n_links > 0"), ["copy_key"])
-        .attach_to(rows.select("vec_id", "copy_key"), spread_by="vec_id")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            component.alias("component_id"),
-            (component == F.col("vec_id")).alias("kept"),
-        )
+    keys = materialize(rows.select("vec_id", "copy_key"))
+    return salted_join(keys, by_vector.where("n_links > 0"), ["copy_key"], "vec_id").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
 
 
