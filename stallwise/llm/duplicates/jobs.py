@@ -17,7 +17,7 @@ from stallwise.llm.common.components import connected_components, with_component
 from stallwise.llm.common.selection import without_documents
 from stallwise.llm.duplicates.shingles import CHUNK_BYTES, shingle_sets
 from stallwise.llm.duplicates.signature_tree import candidate_blocks, verified_links
-from stallwise.operators.lookups import Lookup
+from stallwise.operators.lookups import salted_join
 from stallwise.sources.scratch import materialize, stores_result
 
 # A small set counts as this many shingles of a block, for the sake of its bitmap.
@@ -106,9 +106,8 @@ def _links_to_first(holders: DataFrame, key: str) -> DataFrame:
     firsts = holders.groupBy(key).agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
-    repeated = Lookup.of(firsts.where("first_id < last_id").drop("last_id"), [key])
-    linked = repeated.attach_to(holders, spread_by="doc_id").where("first_id < doc_id")
-    return linked.select("doc_id", "first_id").distinct()
+    linked = salted_join(holders, firsts.where("first_id < last_id"), [key], spread_by="doc_id")
+    return linked.where("first_id < doc_id").select("doc_id", "first_id").distinct()
 
 
 def _representatives(sets: DataFrame, copies: DataFrame) -> DataFrame:
