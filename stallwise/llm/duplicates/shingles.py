@@ -34,7 +34,7 @@ CHUNK_BYTES = 6 * 2**20
 # Counts only order the shingles by rarity, so larger ones need not be told apart.
 MAX_COUNT = np.iinfo(np.uint16).max
 
-COUNT_COLUMNS = "chunk bigint, bucket bigint, keys binary, counts binary"
+COUNT_COLUMNS = "chunk int, bucket int, keys binary, counts binary"
 SET_COLUMNS = (
     "doc_id bigint, n_shingles bigint, digest string, shared binary, rarest array<bigint>"
 )
@@ -51,13 +51,19 @@ def shingle_sets(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), text_of())
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    parallelism = documents.sparkSession.sparkContext.defaultParallelism
-    chunks = max(math.ceil(total_bytes / chunk_bytes), parallelism)
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks))
+    spark = documents.sparkSession
+    chunks = max(math.ceil(total_bytes / chunk_bytes), spark.sparkContext.defaultParallelism)
+    partitions = min(chunks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    def in_turn(rows: DataFrame, number: str) -> DataFrame:
+        """Hashing so few keys would give some partitions several times their share."""
+        return rows.repartitionById(partitions, number)
+
+    chunk = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
+    texts = in_turn(texts.withColumn("chunk", chunk), "chunk")
     count = functools.partial(_count_in_chunk, size, chunks)
-    counted = map_groups(texts, ["chunk"], count, COUNT_COLUMNS)
-    answers = map_groups(counted, ["bucket"], _count_in_bucket, COUNT_COLUMNS)
+    counted = in_turn(map_groups(texts, ["chunk"], count, COUNT_COLUMNS), "bucket")
+    answers = in_turn(map_groups(counted, ["bucket"], _count_in_bucket, COUNT_COLUMNS), "chunk")
     describe = functools.partial(_describe_sets, size, min_percent, chunks)
     return map_cogroups(texts, answers, "chunk", describe, SET_COLUMNS)
 
@@ -123,7 +129,8 @@ def _count_in_bucket(sent: pa.Table) -> Columns:
 def _corpus_counts(hashes: np.ndarray, buckets: int, answers: pa.Table) -> np.ndarray:
     """In how many documents each of a chunk's shingles occurs."""
     keys, bounds = from_binary(answers["keys"], "<u4")
-    known = pa.array(np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)) << 32 | keys)
+    bucket = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
+    known = pa.array(bucket << 32 | keys)
     places = pc.index_in(_counting_keys(hashes, buckets), known).fill_null(len(known))
     return np.append(from_binary(answers["counts"], "<u2")[0], 1)[places.to_numpy()]
 
