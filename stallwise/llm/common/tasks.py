@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 import stallwise
 from stallwise.sources.scratch import shared_folder
 
-CHUNK_BYTES = 4 * 2**20
+BATCH_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 ARCHIVE_NAME = "stallwise-kernels.zip"
 
 type Columns = Mapping[str, Any]
@@ -112,6 +113,7 @@ def _prepare(
     spark: SparkSession, columns: str | StructType
 ) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     _ship_library(spark)
+    _limit_batches(spark)
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     return schema, functools.partial(_as_batch, to_arrow_schema(schema))
 
@@ -125,6 +127,16 @@ def _as_batch(schema: pa.Schema, columns: Columns) -> pa.RecordBatch:
     return pa.record_batch([as_array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep Arrow batches far below Spark's default size.
+
+    Each batch is buffered several times outside the heap, both in the JVM and in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors once, so that it need not be installed there."""
     context = spark.sparkContext

@@ -20,7 +20,7 @@ from stallwise.llm.common.tasks import Columns, map_batches, text_chunks, text_o
 from stallwise.llm.common.words import ALPHANUMERIC, Words
 from stallwise.sources.folders import Folder
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 
 # A row holds either a term's list or a document's place in its segment.
 COLUMNS = {
