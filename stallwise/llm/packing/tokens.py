@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import functools
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,8 +18,7 @@ from stallwise.llm.common.ragged import bounds_of, from_binary, to_binary
 from stallwise.llm.common.tasks import Columns, annotate
 from stallwise.llm.common.words import WHITE_SPACE, Words
 
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 32
+REMEMBERED_BYTES = 8 * 2**20
 WORDS_AT_ONCE = 2_000
 
 _ONLY_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
@@ -69,10 +70,36 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@functools.lru_cache(maxsize=1)
-def _remembered_words(vocabulary: Vocabulary) -> dict[str, bytes]:
-    """The ids of the words that this process met first, which include the frequent ones."""
-    return {}
+class _WordEncoder:
+    """Encodes single words. It remembers the first it meets, which include the frequent ones."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The bytes of the ids of each of some distinct words."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        new = words.take(unknown)
+        new_ids = list(self._encode_new(new))
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), *new_ids])
+        if pc.sum(pc.binary_length(self._words), min_count=0).as_py() < REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
+        tokenizer = _tokenizer(self._vocabulary.definition)
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        for some in itertools.batched(spelled, WORDS_AT_ONCE):
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield to_binary(np.array(encoding.ids, self._vocabulary.id_type), bounds)
+
+
+_word_encoder = functools.lru_cache(maxsize=1)(_WordEncoder)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -82,8 +109,7 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Columns:
     if vocabulary.ignores_spacing:
         words = Words.by_bytes(texts, _ONLY_SPACES)
-        spellings = words.vocabulary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(_encode_words(spellings.tolist(), vocabulary), pa.large_binary())
+        encoded = _word_encoder(vocabulary).encode(words.vocabulary)
         ids, word_bounds = from_binary(encoded.take(words.codes), vocabulary.id_type)
         bounds = word_bounds[words.bounds]
     else:
@@ -93,20 +119,3 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Columns:
     ids = np.insert(ids, bounds[1:], vocabulary.end_id)
     bounds = bounds + np.arange(len(bounds))
     return {"ids": to_binary(ids, bounds), "doc_tokens": np.diff(bounds)}
-
-
-def _encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
-    tokenizer, remembered = _tokenizer(vocabulary.definition), _remembered_words(vocabulary)
-    encoded = list(map(remembered.get, words))
-    unknown = [index for index, ids in enumerate(encoded) if ids is None]
-    for some in itertools.batched(unknown, WORDS_AT_ONCE):
-        new = [words[index] for index in some]
-        encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, vocabulary.id_type)
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ids.itemsize
-        data = ids.tobytes()
-        for index, word, (start, stop) in zip(some, new, itertools.pairwise(cuts.tolist())):
-            encoded[index] = data[start:stop]
-            if len(remembered) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_LENGTH:
-                remembered[word] = encoded[index]
-    return encoded
