@@ -46,7 +46,8 @@ SCRIPTS = """
     Kannada Malayalam Sinhala Thai Lao Tibetan Myanmar Georgian Hangul Ethiopic Khmer Hiragana
     Katakana Han
 """.split()
-SCRIPT_LETTERS = (*(rf"[\p{{L}}&&\p{{scx={script}}}]" for script in SCRIPTS), r"\p{L}")
+# Marks count as letters of their script, or vowel signs would break up the words of many.
+SCRIPT_LETTERS = (*(rf"[[\p{{L}}\p{{M}}]&&\p{{scx={name}}}]" for name in SCRIPTS), r"\p{L}")
 N_SCRIPTS = len(SCRIPT_LETTERS) + 1
 
 COLUMNS = "lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
@@ -171,7 +172,7 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     count = len(texts)
     if not model.languages:
         return {"lang_pred": [UNDETERMINED] * count, "score": [0.0] * count, "spans": [[]] * count}
-    words, scripts, lengths = _split(texts)
+    words, scripts, lengths = _split(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""))
     candidates = model.written_in[:, scripts]
     scores = _word_scores(words, candidates, model)
     path = best_path(scores, words, penalty)

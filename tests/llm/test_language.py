@@ -69,6 +69,13 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert tie.lang_pred == "aa"
 
 
+def test_marks_belong_to_words_but_are_no_letters(spark):
+    rows = [("ka", "का का"), ("ki", "कि कि")]
+    model = learn_languages(small_table(spark, rows, "lang string, text string"))
+    found = by_id(identify_languages(corpus(spark, ["कि", "का", "\u093f"]), model))
+    assert [found[number].lang_pred for number in range(3)] == ["ki", "ka", "und"]
+
+
 def test_dropping_keeps_known_languages_and_all_columns(spark, model):
     documents = corpus(spark, [text_in("bb", 9), None, "42", "שלום"]).withColumn("score", F.lit(7))
     assert [tuple(row) for row in drop_unidentified(documents, model).collect()] == [
