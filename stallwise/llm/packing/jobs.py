@@ -60,7 +60,7 @@ def pack_documents(
     )
     placed, _ = running_total(queued, ["queue", "turn", "row_key"], F.col("doc_tokens"))
     cuts = _cuts(placed, round_robin.slots(documents.sparkSession, window), window)
-    return _cut_out(tokens.join(cuts.hint("shuffle_hash"), "row_key"), vocabulary.id_type)
+    return _cut_out(tokens.join(cuts, "row_key"), vocabulary.id_type)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -118,7 +118,6 @@ def _cuts(placed: DataFrame, slots: DataFrame, stripe_tokens: int) -> DataFrame:
     )
     return (
         placed.withColumn("stripe", stripes("position", "doc_tokens"))
-        .hint("shuffle_hash")
         .join(slots.withColumn("stripe", stripes("slot_start", "slot_length")), "stripe")
         .where((begin < end) & (begin >= F.col("stripe") * stripe_tokens))
         .groupBy("row_key")
