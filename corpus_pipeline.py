@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
+
+Every stage reads texts of any length whole, treats a repeated row like its original, and turns an
+empty table into an empty one. All but the last keep the columns that they are given, extra ones
+included, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,27 +26,42 @@ from stallwise.sources.scratch import stores_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Texts that are null or have no letter go. A null ``lang`` only keeps a text out of the training.
+    """
     return drop_unidentified(docs, learn_languages(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and blank texts are copies of nothing, and stay.
+    """
     return drop_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Null and empty texts stay, and null and empty items hit nothing.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks of their kind. No document is dropped."""
+    """Replace personal data and secrets by marks of their kind. No document is dropped.
+
+    A null text stays null. ``n_chars`` is counted anew.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of full sequences, each piece with its place and its ids."""
+    """Cut the documents into pieces of full sequences, each piece with its place and its ids.
+
+    A null or empty text is just the end id, and null is a source like any other.
+    """
     return piece_manifest(pack_documents(docs, word_vocabulary()), "ids")
 
 

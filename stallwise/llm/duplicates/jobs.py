@@ -85,7 +85,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def drop_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Of each group the document with the smallest id, with all its columns."""
+    """Of each group the row with the smallest id, with all its columns, and its repeats."""
     later = duplicate_groups(documents, settings).where("doc_id != component_id")
     return without_documents(documents, later)
 

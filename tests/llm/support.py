@@ -36,7 +36,8 @@ def made_up_text(count, seed=0, **options):
 
 def corpus(spark, texts, partitions=3):
     """Documents numbered from 0."""
-    return small_table(spark, enumerate(texts), "doc_id bigint, text string").repartition(partitions)
+    documents = small_table(spark, enumerate(texts), "doc_id bigint, text string")
+    return documents.repartition(partitions)
 
 
 def by_id(result, key="doc_id"):

@@ -68,4 +68,4 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark):
     edges = small_table(spark, [*links, (7, 7), (None, 5000)], "a bigint, b bigint")
     found = connected_components(edges.repartition(6), edges_per_task=200).collect()
     expected = smallest_reachable(set(itertools.chain(*links)), links)
-    assert sorted(map(tuple, found)) == sorted(pair for pair in expected.items() if len(set(pair)) > 1)
+    assert sorted(map(tuple, found)) == sorted((a, b) for a, b in expected.items() if a != b)

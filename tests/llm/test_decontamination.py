@@ -77,7 +77,8 @@ def test_odd_rows_on_both_sides(spark, many_partitions):
     words = made_up_words(12)
     item, interrupted = " ".join(words), " ".join([*words[:5], "extra", *words[5:10]])
     texts = [*ODD_TEXTS, f"Intro: {', '.join(words).upper()}!", interrupted, " ".join(words[:9])]
-    items = [(2, item), (2, item), (10, item), (None, "x"), (4, None), (5, "!"), (6, "and again " * 9)]
+    items = [(2, item), (2, item), (10, item), (None, "x"), (4, None), (5, "!")]
+    items.append((6, "and again " * 9))
     documents = corpus(spark, texts).withColumns({"n_hit": F.lit("x"), "segment": F.lit(0)})
     result = contamination(documents.union(documents), benchmark(spark, items))
     assert result.count() == 2 * len(texts)
@@ -85,7 +86,8 @@ def test_odd_rows_on_both_sides(spark, many_partitions):
     assert [found[key] for key in (0, 1, 2)] == [(0, 0, [], 0)] * 3
     assert found[3] == (1, 1, [], 1)
     assert found[8] == (30_000, 30_000, [6], 30_000)
-    assert [found[key] for key in (9, 10, 11)] == [(13, 12, [2, 10], 12), (11, 0, [], 11), (9, 0, [], 0)]
+    assert found[9] == (13, 12, [2, 10], 12)
+    assert found[10] == (11, 0, [], 11) and found[11] == (9, 0, [], 0)
     kept = drop_contaminated(documents, benchmark(spark, items))
     assert kept.columns == documents.columns and set(found) - set(by_id(kept)) == {3, 8, 9}
 

@@ -49,7 +49,7 @@ def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [-inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
-    linking = [(30, [1.0, 0.0], 1), (31, [3e38, 1e37], 1), (31, [3e38, 1e37], 1), (32, [1e-44, 0], 1)]
+    linking = [(30, [1.0, 0.0], 1), *[(31, [3e38, 1e37], 1)] * 2, (32, [1e-44, 0], 1)]
     table = embeddings(spark, rows + linking).withColumns({"kept": F.lit(0), "family": F.lit("x")})
     expected = [(row[0], 0, row[0], True) for row in rows]
     expected += [(row[0], 3, 30, row[0] == 30) for row in linking]

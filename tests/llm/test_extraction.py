@@ -22,7 +22,7 @@ def pages(spark, rows):
 
 
 def unmarked_page(template, story):
-    return f"<div>{template} home</div><div>Log in</div><p>{story}</p><div>Bye from {template}</div>"
+    return f"<div>{template} home</div><div>Log in</div><p>{story}</p><div>Bye, {template}</div>"
 
 
 @given(st.text("abc", max_size=14), st.text("abcd", max_size=14))
@@ -68,7 +68,7 @@ def test_unmarked_templates_go_wherever_the_partitions_end(spark, many_partition
         url = f"https://{host}.example.org/{section}/{number}?ref=x"
         rows.append((number, url, unmarked_page(host + section, made_up_text(9, number))))
     found = by_id(extract_main_text(pages(spark, rows)), "page_id")
-    assert {key: row.text for key, row in found.items()} == {n: made_up_text(9, n) for n in range(90)}
+    assert [found[n].text for n in sorted(found)] == [made_up_text(9, n) for n in range(90)]
     assert all(row.n_deleted_lines == 3 for row in found.values())
 
 
@@ -78,7 +78,7 @@ def test_articles_keep_shared_paragraphs_and_copies_keep_their_text(spark):
     rows = [(n, f"http://a.example.org/{n}", quoting.format(stories[n])) for n in (0, 1)]
     rows += [(n, f"http://b.example.org/{n}", f"<p>{stories[2]}</p>") for n in (2, 3)]
     found = by_id(extract_main_text(pages(spark, rows), "\n"), "page_id")
-    expected = [f"{stories[0]}\nA shared quote.", f"{stories[1]}\nA shared quote.", *[stories[2]] * 2]
+    expected = [f"{story}\nA shared quote." for story in stories[:2]] + [stories[2]] * 2
     assert [found[n].text for n in range(4)] == expected
 
 

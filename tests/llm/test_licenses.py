@@ -50,7 +50,7 @@ def test_matches_equal_those_of_an_edit_distance_over_all_runs_of_words(spark):
         for _ in range(600)
     ]
     for row in scan_licenses(corpus(spark, texts), BASE_NOTICES).collect():
-        expected = sorted(run for notice in BASE_NOTICES for run in by_brute_force(row.text, notice))
+        expected = sorted(run for one in BASE_NOTICES for run in by_brute_force(row.text, one))
         assert [(one.word, one.phrase, one.edits) for one in row.notices] == expected, row.text
 
 

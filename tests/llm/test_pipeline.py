@@ -25,7 +25,7 @@ TEXTS = [
 
 
 def write_tables(spark, folder, texts):
-    rows = [(n, text, "xx" if n else None, None, text and len(text)) for n, text in enumerate(texts)]
+    rows = [(n, one, "xx" if n else None, None, one and len(one)) for n, one in enumerate(texts)]
     small_table(spark, rows, DOCUMENTS.schema).write.parquet(DOCUMENTS.path(folder))
     small_table(spark, [(0, QUESTION)], BENCHMARK.schema).write.parquet(BENCHMARK.path(folder))
 
