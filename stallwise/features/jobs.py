@@ -14,6 +14,7 @@ from stallwise.columns import (
 )
 from stallwise.features.market import Market
 from stallwise.sources.folders import Folder
+from stallwise.sources.scratch import scratch_scope
 
 REQUIRED_COLUMNS = (PRODUCT_ID, "crawl_date", *LISTING_MEASURES)
 
@@ -32,4 +33,5 @@ def feature_table(products: DataFrame) -> DataFrame:
 
 def run_features(products: DataFrame, output: Folder) -> DataFrame:
     """Write the ``features`` table."""
-    return output.write_table("features", feature_table(products))
+    with scratch_scope(output.spark):
+        return output.write_table("features", feature_table(products))

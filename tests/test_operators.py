@@ -138,7 +138,8 @@ def test_salted_join_splits_every_hot_key_by_its_share(spark, many_partitions, m
     monkeypatch.setattr(lookups, "MIN_SALT_SHARE", 0.004)
     rows = spark.range(5000).selectExpr("id", "IF(id < 4000, id % 20, id DIV 10) AS shop")
     joined = salted_join(rows, spark.range(500).toDF("shop"), ["shop"], "id")
-    tasks = Counter(shop for shop, _ in set(joined.select("shop", F.spark_partition_id()).collect()))
+    places = set(joined.select("shop", F.spark_partition_id()).collect())
+    tasks = Counter(shop for shop, _ in places)
     assert {shop for shop, count in tasks.items() if count > 1} == set(range(20))
 
 

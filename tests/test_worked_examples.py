@@ -169,7 +169,8 @@ def test_new_listings_with_unseen_prices_categories_and_days(run):
 def test_the_frozen_listings_themselves_get_their_batch_labels(spark, tiny_data, tmp_path):
     for table in (tables.STAGED_LISTINGS, tables.LATER_LISTINGS):
         tables.STAGED_LISTINGS.read(spark, tiny_data).write.parquet(table.path(tmp_path))
-    found = label_new_listings(spark, tmp_path).select(PRODUCT_ID, "record_no", *RULE_SCORES, "label")
+    labelled = label_new_listings(spark, tmp_path)
+    found = labelled.select(PRODUCT_ID, "record_no", *RULE_SCORES, "label")
     assert_same_records(records_of(found), run_sql(tiny_data, SCORES_AND_LABELS))
 
 
