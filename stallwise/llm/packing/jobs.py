@@ -60,7 +60,7 @@ def pack_documents(
     )
     placed, _ = running_total(queued, ["queue", "turn", "row_key"], F.col("doc_tokens"))
     cuts = _cuts(placed, round_robin.slots(documents.sparkSession, window), window)
-    return _cut_out(tokens.join(cuts, "row_key"), vocabulary.id_type)
+    return _cut_out(tokens.join(cuts.hint("merge"), "row_key"), vocabulary.id_type)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -116,8 +116,10 @@ def _cuts(placed: DataFrame, slots: DataFrame, stripe_tokens: int) -> DataFrame:
         "sequence_id",
         (F.col("offset") + begin - F.col("slot_start")).alias("offset"),
     )
+    # The slots grow out of a short range, so the planner would think them small and broadcast them.
     return (
         placed.withColumn("stripe", stripes("position", "doc_tokens"))
+        .hint("merge")
         .join(slots.withColumn("stripe", stripes("slot_start", "slot_length")), "stripe")
         .where((begin < end) & (begin >= F.col("stripe") * stripe_tokens))
         .groupBy("row_key")
