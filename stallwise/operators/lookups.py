@@ -56,8 +56,8 @@ class Lookup:
 
     @property
     def joinable(self) -> DataFrame:
-        """The table for a join without hot keys, marked for a broadcast if it is small."""
-        return F.broadcast(self.table) if self.is_small else self.table
+        """The table for a join without hot keys. Its measured size decides, not an estimate."""
+        return self.table.hint("broadcast" if self.is_small else "merge")
 
     def attach_to(
         self, rows: DataFrame, spread_by: str, counted_on: DataFrame | None = None
