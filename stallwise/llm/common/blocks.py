@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.common.tasks import Columns, map_batches
+from stallwise.operators.lookups import Lookup
 from stallwise.sources.scratch import materialize
 from stallwise.sources.small_tables import small_table
 
@@ -87,7 +88,8 @@ class SortedBlocks:
 
         pairs = small_table(leaves.sparkSession, [(0, 0)], "one bigint, other bigint")
         for level in reversed(levels):
-            nodes = level.select("block", F.struct(*merge))
+            # Both sides are far larger than the planner guesses from their compressed files.
+            nodes = level.select("block", F.struct(*merge)).hint("merge")
             pairs = materialize(
                 pairs.withColumn("one", parts("one"))
                 .withColumn("other", parts("other"))
@@ -111,8 +113,8 @@ class SortedBlocks:
         Two different blocks have only one family in common, and only its rows are copied.
         """
         sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-        needed = self.rows.join(sides, "block").where("one = other OR family = common_family")
-        return needed.drop("common_family")
+        copied = self.rows.join(Lookup.of(sides, ["one", "other", "block"]).joinable, "block")
+        return copied.where("one = other OR family = common_family").drop("common_family")
 
 
 def elementwise(column: str, operation: str) -> Column:
