@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 
@@ -44,6 +44,18 @@ FURNITURE_WORDS = _names(
 # In a name such as "has-sidebar", these words say that the element is not itself the sidebar.
 DESCRIBING_WORDS = _names("category has layout no tag with without")
 
+# As in a browser, markup that is never closed runs to the end of the page. The standard library's
+# parser tries again at each later bracket instead, which takes hours on some broken pages.
+MARKUP = re.compile(
+    r"""<!-- .*? (?: --> | \Z )
+    | <(?P<code> script | style ) (?=[\s/>]) .*? (?: </(?P=code) [^>]*+ >? | \Z )
+    | <(?P<end> /? ) (?P<tag> [a-z][^\s/>]*+ )
+        (?P<attributes> (?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' )? )*+ ) >?
+    | <[!?/] [^>]*+ >?""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
 
 class Line(NamedTuple):
     """The text of one block."""
@@ -61,7 +73,7 @@ class _Element(NamedTuple):
     is_prose: bool = False
     claim: int = 0
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def child(self, tag: str, attributes: dict[str, str]) -> _Element:
         role = attributes.get("role")
         is_main = "main" in (tag, role)
         is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
@@ -87,62 +99,68 @@ def page_lines(html: str) -> list[Line]:
     Character references are decoded and white space is collapsed. Broken markup is read the way a
     browser would in the common cases: elements left open end with their parent.
     """
-    parser = _LineParser()
-    # The parser fails on unknown marked sections, which browsers take as comments, and on
-    # character numbers of thousands of digits, which they show as the replacement character.
-    parser.feed(re.sub("&#[0-9]{100,}", "&#65533", html.replace("<![", "<!")))
-    parser.close()
+    parser, done = _LineParser(), 0
+    for markup in MARKUP.finditer(html):
+        parser.add_text(html[done : markup.start()])
+        done = markup.end()
+        if markup["end"]:
+            parser.end_element(markup["tag"].lower())
+        elif markup["tag"]:
+            parser.start_element(markup["tag"].lower(), markup["attributes"])
+    parser.add_text(html[done:])
     parser.end_line()
     strongest = max((line.claim for line in parser.lines), default=0)
     return [line for line in parser.lines if line.claim == strongest]
 
 
-def _is_named_as_furniture(attributes: dict[str, str | None]) -> bool:
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split():
+def _is_named_as_furniture(attributes: dict[str, str]) -> bool:
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
         words = re.findall("[a-z]+", name)
         if DESCRIBING_WORDS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words):
             return True
     return False
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
     return "hidden" in attributes or "display:none" in style
 
 
-class _LineParser(HTMLParser):
+class _LineParser:
+    """Keeps track of the open elements, and gathers the text between block boundaries."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.lines: list[Line] = []
         self._open = [_Element("")]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._line_element = self._open[0]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
             self._break_line()
-        if tag in VOID:
+        if tag in VOID or attributes.endswith("/"):
             return
         if tag not in WITHIN_PARAGRAPH:
             while (block := self._open[-1].block) == "p" or block in ENDS_OPEN.get(tag, ()):
                 self._close(block)
-        self._open.append(self._open[-1].child(tag, dict(attrs)))
+        named = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        self._open.append(self._open[-1].child(tag, named))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         self._close(tag)
         if tag not in INLINE:
             self._break_line()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         element = self._open[-1]
-        if not (element.is_unseen or element.is_furniture):
-            self._pieces.append(data)
+        if text and not (element.is_unseen or element.is_furniture):
+            # Python refuses numbers of thousands of digits; browsers show a replacement character.
+            self._pieces.append(unescape(re.sub("&#[0-9]{100,}", "&#65533", text)))
             self._line_element = element
 
     def end_line(self) -> None:
-        """Turn the text since the last block boundary into a line."""
         if text := " ".join("".join(self._pieces).split()):
             self.lines.append(Line(text, self._line_element.is_prose, self._line_element.claim))
         self._pieces.clear()

@@ -48,6 +48,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ('<article>a</article><div class="comments"><article>x</article></div>', ["a"]),
         ("<form><main>a</main></form><article> </article>", ["a"]),
         (f"a&#{'9' * 5000};", ["a\ufffd"]),
+        ("<P title='1>2' CLASS=x>a<svg/>b<DIV Class = ad>c</DIV><SCRIPT>d</Script >", ["a", "b"]),
         ("</div>a < b<![odd x]></span> c", ["a < b c"]),
     ],
     ids=lambda value: str(value)[:30],
@@ -61,6 +62,11 @@ def test_broken_markup_never_fails(pieces):
     assert all(line.text == " ".join(line.text.split()) for line in page_lines("".join(pieces)))
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<a ", '<a x="', "<!--", "<script></script ", "<?"])
+def test_a_flood_of_unclosed_markup_takes_linear_time(opening):
+    assert [line.text for line in page_lines("<p>a</p>" + opening * 100_000)] == ["a"]
+
+
 def test_unmarked_templates_go_wherever_the_partitions_end(spark, many_partitions):
     rows = []
     for number in range(90):
