@@ -34,7 +34,9 @@ MAX_FEATURES = 4096
 MIN_EVIDENCE = 10.83
 PENALTY = 1.0
 EXAMPLES_PER_TASK = 5_000
-COUNTING_CHUNK_BYTES = 2**19
+# A byte of text makes several n-grams, so these are smaller than other operators' chunks.
+COUNTING_CHUNK_BYTES = 2**17
+LISTING_CHUNK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -177,11 +179,14 @@ def _log_count_ratios(
 def _regress(
     examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, count: int
 ) -> tuple[np.ndarray, float]:
-    def list_features(texts: pa.Array) -> Columns:
-        text, feature = _features(texts, _numbering(buckets))
-        return {"held": to_lists(feature, np.searchsorted(text, np.arange(len(texts) + 1)))}
-
-    listed = materialize(annotate(examples, list_features, "held array<string>").drop("text"))
+    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        numbers = _numbering(buckets)
+        for chunk in text_chunks(batches, LISTING_CHUNK_BYTES):
+            text, feature = _features(chunk["text"], numbers)
+            held = to_lists(feature, np.searchsorted(text, np.arange(len(chunk) + 1)))
+            yield {"label": chunk["label"], "held": held}
+
+    listed = materialize(map_batches(examples, list_features, "label int, held array<string>"))
     names = [str(number) for number in range(len(buckets))]
     indicators = CountVectorizerModel.from_vocabulary(names, "held", "indicators")
     scaling = ElementwiseProduct(
