@@ -21,9 +21,10 @@ FAN_OUT = 8
 
 
 def running_total(rows: DataFrame, order: Sequence[str], weight: Column) -> tuple[DataFrame, int]:
-    """Add to stored ``rows`` their ``position``, the weight of all earlier rows; and the total.
+    """Add to the ``rows`` their ``position``, the weight of all earlier rows; and the total.
 
-    Each range partition sums its own rows. Only one total per partition is collected.
+    Each range partition sums its own rows. Only one total per partition is collected. Choosing the
+    ranges runs the last stage of ``rows`` once more, so store them first if that stage is costly.
     """
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -63,7 +64,7 @@ class SortedBlocks:
     def of(
         cls, rows: DataFrame, order: Sequence[str], weight: Column, block_weight: int
     ) -> SortedBlocks:
-        """Sort stored ``rows`` by family and ``order``, and cut them every ``block_weight``."""
+        """Sort the ``rows`` by family and ``order``, and cut them every ``block_weight``."""
         bounded = F.least(weight, F.lit(block_weight))
         placed, total = running_total(rows, ["family", *order], bounded)
         numbered = placed.withColumn("block", F.expr(f"position DIV {block_weight}"))

@@ -51,19 +51,7 @@ def duplicate_groups(documents: DataFrame, settings: JoinSettings = JoinSettings
     id are all in the same group. Other input columns are ignored.
     """
     sets = _stored_sets(documents, settings)
-    copies = _copies(sets)
-    blocks = _sorted_blocks(_representatives(sets, copies), settings)
-
-    # Joining each block with itself and the one before finishes all small families, and connects
-    # most of a large one. Only what is still apart after that needs the upper levels of the tree.
-    links = verified_links(blocks, blocks.near_pairs(), settings.min_percent, spanning=True)
-    components = connected_components(links.select("doc_id", "other_id").union(copies))
-    unfinished = _unfinished_families(blocks, components)
-    if not unfinished.isEmpty():
-        blocks = _sorted_blocks(unfinished, settings)
-        pairs = candidate_blocks(blocks, settings.min_percent)
-        links = verified_links(blocks, pairs, settings.min_percent, spanning=True)
-        components = connected_components(links.select("doc_id", "other_id").union(components))
+    components = _components(sets, settings)
     return with_component(sets.select("doc_id", "n_shingles"), "doc_id", components, "component_id")
 
 
@@ -86,8 +74,30 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
 
 def drop_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Of each group the row with the smallest id, with all its columns, and its repeats."""
-    later = duplicate_groups(documents, settings).where("doc_id != component_id")
-    return without_documents(documents, later)
+    return without_documents(documents, _redundant_ids(documents, settings))
+
+
+@stores_result
+def _redundant_ids(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+    return _components(_stored_sets(documents, settings), settings).selectExpr("node AS doc_id")
+
+
+def _components(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each linked ``node`` but the smallest of its group, with that smallest as ``component``."""
+    copies = _copies(sets)
+    blocks = _sorted_blocks(_representatives(sets, copies), settings)
+
+    # Joining each block with itself and the one before finishes all small families, and connects
+    # most of a large one. Only what is still apart after that needs the upper levels of the tree.
+    links = verified_links(blocks, blocks.near_pairs(), settings.min_percent, spanning=True)
+    components = connected_components(links.select("doc_id", "other_id").union(copies))
+    unfinished = _unfinished_families(blocks, components)
+    if not unfinished.isEmpty():
+        blocks = _sorted_blocks(unfinished, settings)
+        pairs = candidate_blocks(blocks, settings.min_percent)
+        links = verified_links(blocks, pairs, settings.min_percent, spanning=True)
+        components = connected_components(links.select("doc_id", "other_id").union(components))
+    return components
 
 
 def _stored_sets(documents: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -119,7 +129,7 @@ def _representatives(sets: DataFrame, copies: DataFrame) -> DataFrame:
     members = families.union(families.select("component", "component").distinct())
     # Similar sets are likely to have the same smallest hash.
     likeness = F.xxhash64(F.substring("shared", 1, 8))
-    return materialize(
+    return (
         distinct.select("doc_id", "n_shingles", "shared")
         .join(members.toDF("doc_id", "family"), "doc_id")
         .withColumns({"component": F.col("doc_id"), "likeness": likeness})
