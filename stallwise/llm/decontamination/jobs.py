@@ -46,8 +46,14 @@ def contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, in which no window of the benchmark stands verbatim."""
-    hit = contamination(documents, benchmark, slop=0).where("n_hit > 0")
-    return without_documents(documents, hit)
+    return without_documents(documents, _quoting_ids(documents, benchmark))
+
+
+@stores_result
+def _quoting_ids(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``doc_id`` of every verbatim passage."""
+    index = PositionalIndex.build(documents, scratch_folder(documents.sparkSession))
+    return find_passages(index, benchmark, slop=0).select("doc_id")
 
 
 def _words_covered(passages: Column) -> Column:

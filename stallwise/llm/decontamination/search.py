@@ -8,6 +8,7 @@ The lists of the other terms, from rare to frequent, each strike out most of the
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,8 +76,6 @@ def find_passages(
         f"doc_id bigint, item_id {items.schema['item_id'].dataType.simpleString()}, "
         "first_word bigint, last_word bigint, exact boolean"
     )
-    weight = F.least(F.octet_length("text") + 1, F.lit(block_bytes))
-    placed, total = running_total(items.select("item_id", text_of()), ["item_id"], weight)
 
     def search(block: pa.Table) -> DataFrame:
         words = Words.by_bytes(block["text"], ALPHANUMERIC)
@@ -97,14 +96,22 @@ def find_passages(
         windows.destroy()
         return stored
 
-    blocks = (
-        placed.where(F.col("position").between(start, start + block_bytes - 1)).toArrow()
-        for start in range(0, total, block_bytes)
-    )
-    found = (search(block) for block in blocks if len(block))
+    found = (search(block) for block in _item_blocks(items, block_bytes) if len(block))
     return functools.reduce(DataFrame.union, found, small_table(spark, [], columns))
 
 
+def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """All items, a bounded block at a time. Those measured to fit into one need no sorting."""
+    items = items.select("item_id", text_of())
+    weight = F.least(F.octet_length("text") + 1, F.lit(block_bytes))
+    if (items.agg(F.sum(weight)).first()[0] or 0) <= block_bytes:
+        yield items.toArrow()
+        return
+    placed, total = running_total(items, ["item_id"], weight)
+    for start in range(0, total, block_bytes):
+        yield placed.where(F.col("position").between(start, start + block_bytes - 1)).toArrow()
+
+
 def _search_segment(lists: pa.Table, documents: pa.Table, windows: Windows, slop: int) -> Columns:
     lists = lists.sort_by("term_no")
     positions, lengths = decode_positions(lists["gaps"])
