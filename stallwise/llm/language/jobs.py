@@ -28,6 +28,7 @@ from stallwise.sources.small_tables import collect_small
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+LANGUAGES_AT_ONCE = 16
 NGRAM_SIZES = (1, 2, 3, 4)
 NGRAM_BITS = 18
 NGRAM_BUCKETS = 2**NGRAM_BITS
@@ -74,8 +75,10 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     counts = np.zeros((len(languages), NGRAM_BUCKETS + N_SCRIPTS), np.float32)
     partial = map_batches(labeled, _count_features, "lang string, feature int, n double")
     with scratch_scope(documents.sparkSession):
-        totals = materialize(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-        for some in itertools.batched(languages, 16):
+        totals = partial.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+        if len(languages) > LANGUAGES_AT_ONCE:
+            totals = materialize(totals)
+        for some in itertools.batched(languages, LANGUAGES_AT_ONCE):
             part = totals.where(F.col("lang").isin(*some)).toArrow()
             rows = pc.index_in(part["lang"], pa.array(languages)).to_numpy()
             counts[rows, part["feature"].to_numpy()] = part["n"].to_numpy()

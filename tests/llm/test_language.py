@@ -96,3 +96,13 @@ def test_held_out_accuracy(spark, sample_data):
     joined = predicted.join(DOCUMENTS.read(spark, sample_data), "doc_id")
     count, accuracy = joined.selectExpr("count(*)", "avg(int(lang = lang_pred))").first()
     assert count > 200 and accuracy > 0.98
+
+
+def test_the_model_is_the_same_when_fetched_in_parts(spark, monkeypatch):
+    rows = [(lang, text_in(lang, 200)) for lang in LETTERS]
+    documents = small_table(spark, rows, "lang string, text string")
+    at_once = learn_languages(documents)
+    monkeypatch.setattr("stallwise.llm.language.jobs.LANGUAGES_AT_ONCE", 2)
+    in_parts = learn_languages(documents)
+    assert np.array_equal(in_parts.log_probabilities, at_once.log_probabilities)
+    assert np.array_equal(in_parts.written_in, at_once.written_in)
