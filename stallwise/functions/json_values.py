@@ -31,6 +31,12 @@ _STRICT_JSON = {
 _TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))"
 _NUMBER_TYPES = r"\A(?:BIGINT|DECIMAL|DOUBLE)"
 
+# The numbers that a variant would misrepresent: integers too long for a decimal, which it rounds,
+# and long whole numbers written with a fraction, which it cannot tell from integers.
+_LONG_INTEGER = r"-?[1-9][0-9]{38,}+(?![-+.eE]|\s*+:)"
+_LONG_FRACTION = r"-?[1-9][0-9]{18,}+\.0++(?![-+.eE0-9])"
+_INTEGER_MARK = uuid.uuid4().hex
+
 
 def object_with(*keys: str, **nested: str) -> str:
     """The shape of a JSON object: ``keys`` with any value, and ``nested`` ones with their shape.
@@ -61,6 +67,7 @@ def parse_document(text: Column, shape: str, name: str | Column | None = None) -
     A document that is too large for one variant gets one variant per entry of its lists instead.
     If even one entry is too large, the job stops with an error that gives the column ``name``.
     """
+    text = _with_long_numbers_kept(text)
     whole = _if_valid(text, lambda wrapped: F.try_variant_get(wrapped, "$[0]", shape))
     kind = DataType.fromDDL(shape)
     as_texts = F.from_json(text, _with_entries_as(StringType(), kind), _STRICT_JSON)
@@ -77,6 +84,7 @@ def parse_document(text: Column, shape: str, name: str | Column | None = None) -
 
 def is_document(text: Column) -> Column:
     """Whether ``text`` is valid JSON."""
+    text = _with_long_numbers_kept(text)
     return _if_valid(text, lambda _: F.lit(True)).isNotNull() | _is_long_and_valid(text)
 
 
@@ -98,19 +106,20 @@ def mixed_number(number: Column) -> Column:
 def as_mixed(value: Column) -> Column:
     """A JSON number or string as a mixed value; null for anything else."""
     kind, nothing = F.schema_of_variant(value), F.lit(None)
-    return F.when(kind == "STRING", _mixed(nothing, value.cast("string"))).when(
-        kind.rlike(_NUMBER_TYPES), _mixed(value.cast("double"), nothing)
+    quoted = F.when(_is_marked(value), _mixed(_unmarked(value), nothing)).otherwise(
+        _mixed(nothing, value)
     )
+    return F.when(kind == "STRING", quoted).when(kind.rlike(_NUMBER_TYPES), _mixed(value, nothing))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for anything else."""
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPES), value.cast("double"))
+    return as_mixed(value)["num"]
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, or the digits of a JSON integer; null for anything else."""
-    return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPES), value.cast("string"))
+    return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPES), _unmarked(value))
 
 
 def mixed_as_json(value: Column) -> Column:
@@ -118,6 +127,27 @@ def mixed_as_json(value: Column) -> Column:
     return F.coalesce(value["num"].cast("variant"), value["txt"].cast("variant"))
 
 
+def _with_long_numbers_kept(text: Column) -> Column:
+    """The same document, with long integers as marked strings and an exponent on long fractions."""
+
+    def rewrite(document: Column, number: str, replacement: str) -> Column:
+        # Each match goes on token by token from the last, so digits within strings are left alone.
+        others = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{number})[0-9-][-+.eE0-9]*+)*+'
+        return F.regexp_replace(document, rf"\G({others})({number})", f"$1{replacement}")
+
+    kept = rewrite(rewrite(text, _LONG_FRACTION, "$2e0"), _LONG_INTEGER, f'"{_INTEGER_MARK}$2"')
+    # Numbers are only read as members of objects, and a search from the colons is the quickest.
+    return F.when(text.rlike(r":\s*+-?[0-9]{19}"), kept).otherwise(text)
+
+
+def _is_marked(string: Column) -> Column:
+    return string.cast("string").startswith(_INTEGER_MARK)
+
+
+def _unmarked(scalar: Column) -> Column:
+    return F.replace(scalar.cast("string"), F.lit(_INTEGER_MARK))
+
+
 def _if_valid(text: Column, read: Callable[[Column], Column]) -> Column:
     """``read`` of an array whose first entry is the document; null if the text is not valid.
 

@@ -193,6 +193,34 @@ def test_junk_cannot_imitate_the_end_of_a_document(spark):
     assert file_outcomes(frame(spark, CRAWL_FILES, files)).first().status == "unreadable"
 
 
+def test_long_numbers_keep_their_digits_and_their_kind(spark):
+    integers = ["7" * 19, "1" + "0" * 20, "7" * 38, "7" * 39, "-" + "12" * 20, "3" * 1200]
+    fractions = ["12345678901234567890.0", "-" + "7" * 40 + ".00", "0." + "7" * 40, "7" * 40 + "e1"]
+    name = f'say "{"7" * 40}, {"7" * 20}.0 \\'
+    numbers = integers + fractions
+    held = ", ".join(f'{{"name": {json.dumps(name)}, "id": {n}, "price":{n}}}' for n in numbers)
+    files = frame(spark, CRAWL_FILES, [crawl_file("categories/a.json", f"[{held}, {'7' * 40}]")])
+    records = records_of(merge_files(files).orderBy("pos"))
+    assert [record["id"] for record in records] == integers + [None] * len(fractions)
+    assert [record["price"] for record in records] == [mixed(float(n)) for n in numbers]
+    assert {record["name"] for record in records} == {name}
+    assert file_outcomes(files).first()[1:] == ("merged", len(numbers), 1)
+
+
+def test_long_numbers_do_not_make_broken_documents_valid(spark):
+    digits = "7" * 40
+    texts = [f"[{{{digits} : 1}}]", f"[0{digits}]", f"[{digits}.]", f'["{digits}]', f"[+{digits}]"]
+    files = [crawl_file(f"categories/{number}.json", text) for number, text in enumerate(texts)]
+    outcomes = file_outcomes(frame(spark, CRAWL_FILES, files))
+    assert [row.status for row in outcomes.collect()] == ["unreadable"] * len(texts)
+
+
+def test_a_long_id_is_found_after_any_number_of_tokens(spark):
+    items = [{"itemid": 1, "name": '\\"' * 50_000, "x": [0] * 50_000}, {"itemid": 10**45 + 1}]
+    records = collected(spark, ALVIO, {"items": items})
+    assert [record["id"] for record in records] == ["1", str(10**45 + 1)]
+
+
 def long_array(entries, entry_bytes):
     padding = "x" * entry_bytes
     held = ", ".join(f'{{"id": {i}, "price": "1.5", "pad": "{padding}"}}' for i in range(entries))
