@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.llm.common.tasks import text_of
+
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -13,6 +15,11 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def fingerprint() -> Column:
+    """A hash of ``doc_id`` and ``text``, which also tells apart rows that lack or share an id."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), text_of()).alias("fingerprint")
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``label`` of 0 or 1 per ``doc_id``. Other values are left out, and 1 wins a conflict."""
     usable = labels.where(F.col(column).cast("double").isin(0, 1))
@@ -20,11 +27,20 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The ``documents`` whose ``doc_id`` is not among the stored ``unwanted`` rows.
-
-    If the ids are counted to be few they are broadcast, which spares the texts a shuffle.
-    """
-    ids = unwanted.select("doc_id").toDF("unwanted_id")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    """The ``documents`` whose ``doc_id`` is not among the stored ``unwanted`` rows."""
+    ids = _broadcast_if_few(unwanted.select("doc_id").toDF("unwanted_id"))
     return documents.join(ids, documents["doc_id"] == ids["unwanted_id"], "left_anti")
+
+
+def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``documents`` but those with the ``doc_id`` and ``fingerprint`` of a stored row."""
+    keys = unwanted.select("doc_id", "fingerprint").toDF("unwanted_id", "unwanted_fingerprint")
+    keys = _broadcast_if_few(keys)
+    same_id = F.coalesce(documents["doc_id"] == keys["unwanted_id"], F.lit(True))
+    matches = (fingerprint() == keys["unwanted_fingerprint"]) & same_id
+    return documents.join(keys, matches, "left_anti")
+
+
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Keys that are counted to be few are broadcast, which spares the texts a shuffle."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_IDS else keys

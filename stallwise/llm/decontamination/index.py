@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.common.ragged import bounds_of, from_binary, to_binary
+from stallwise.llm.common.selection import fingerprint
 from stallwise.llm.common.tasks import Columns, map_batches, text_chunks, text_of
 from stallwise.llm.common.words import ALPHANUMERIC, Words
 from stallwise.sources.folders import Folder
@@ -30,6 +31,7 @@ COLUMNS = {
     "doc_id": "bigint",
     "first_position": "bigint",
     "n_words": "bigint",
+    "fingerprint": "bigint",
 }
 
 
@@ -50,7 +52,7 @@ class PositionalIndex:
                 yield from _index_segment(segment)
 
         row_key = F.monotonically_increasing_id().alias("row_key")
-        rows = documents.select(row_key, F.col("doc_id").cast("bigint"), text_of())
+        rows = documents.select(row_key, F.col("doc_id").cast("bigint"), fingerprint(), text_of())
         entries = map_batches(rows, index_segments, ", ".join(map(" ".join, COLUMNS.items())))
         return cls(folder.write_table("index", entries))
 
@@ -66,9 +68,9 @@ class PositionalIndex:
 
     @property
     def documents(self) -> DataFrame:
-        """Each indexed row's ``segment``, ``doc_id``, ``first_position`` and ``n_words``."""
+        """Each row's ``segment``, ``doc_id``, ``first_position``, ``n_words`` and fingerprint."""
         places = self.entries.where("n_words IS NOT NULL")
-        return places.select("segment", "doc_id", "first_position", "n_words")
+        return places.select("segment", "doc_id", "first_position", "n_words", "fingerprint")
 
 
 def decode_positions(gaps: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,5 +93,9 @@ def _index_segment(rows: pa.RecordBatch) -> Iterator[Columns]:
 
     yield entries(len(words.vocabulary), term=words.vocabulary, gaps=to_binary(gaps, bounds))
     yield entries(
-        len(rows), doc_id=rows["doc_id"], first_position=words.bounds[:-1], n_words=words.counts
+        len(rows),
+        doc_id=rows["doc_id"],
+        first_position=words.bounds[:-1],
+        n_words=words.counts,
+        fingerprint=rows["fingerprint"],
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.common.selection import without_documents
+from stallwise.llm.common.selection import without_rows
 from stallwise.llm.decontamination.index import PositionalIndex
 from stallwise.llm.decontamination.search import SLOP, WINDOW_WORDS, find_passages
 from stallwise.sources.scratch import scratch_folder, stores_result
@@ -22,19 +22,20 @@ def contamination(
     :func:`find_passages`) and the ``passages`` themselves. Other input columns are ignored.
 
     Null and empty texts have no words on either side. An item without an id is searched for but
-    not listed. Repeated items count once, and rows that share a ``doc_id`` share their passages.
-    Texts of any length are read whole. An empty benchmark hits nothing.
+    not listed. Repeated items count once. Each row is judged by its own text, also if its
+    ``doc_id`` is null or shared. Texts of any length are read whole. An empty benchmark hits none.
     """
     index = PositionalIndex.build(documents, scratch_folder(documents.sparkSession))
     passage = F.struct("first_word", "last_word", "item_id", "exact")
+    row = ["segment", "fingerprint"]
     found = (
         find_passages(index, benchmark, window_words, slop)
-        .groupBy("doc_id")
+        .groupBy(*row)
         .agg(F.sort_array(F.collect_set(passage)).alias("passages"))
     )
     passages = F.coalesce("passages", F.array())
     exact = F.filter(passages, lambda one: one["exact"])
-    return index.documents.join(found, "doc_id", "left").select(
+    return index.documents.join(found, row, "left").select(
         "doc_id",
         "n_words",
         _words_covered(exact).alias("n_hit"),
@@ -46,14 +47,14 @@ def contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, in which no window of the benchmark stands verbatim."""
-    return without_documents(documents, _quoting_ids(documents, benchmark))
+    return without_rows(documents, _quoting_rows(documents, benchmark))
 
 
 @stores_result
-def _quoting_ids(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The ``doc_id`` of every verbatim passage."""
+def _quoting_rows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``fingerprint`` of the row of every verbatim passage."""
     index = PositionalIndex.build(documents, scratch_folder(documents.sparkSession))
-    return find_passages(index, benchmark, slop=0).select("doc_id")
+    return find_passages(index, benchmark, slop=0).select("doc_id", "fingerprint")
 
 
 def _words_covered(passages: Column) -> Column:

@@ -66,7 +66,8 @@ def find_passages(
     A window matches where its words stand in order, with at most ``slop`` other words among them
     in all. Overlapping matches of one item make one passage: ``doc_id``, ``item_id``,
     ``first_word`` and ``last_word`` from 0. It is ``exact`` if its matches have no words between;
-    exact matches and others make passages of their own.
+    exact matches and others make passages of their own. ``segment`` and ``fingerprint`` name the
+    indexed row, whose id may be null or shared.
 
     The items are broadcast in blocks of at most ``block_bytes`` and one more item, and the index
     is scanned once per block.
@@ -74,7 +75,7 @@ def find_passages(
     spark = items.sparkSession
     columns = (
         f"doc_id bigint, item_id {items.schema['item_id'].dataType.simpleString()}, "
-        "first_word bigint, last_word bigint, exact boolean"
+        "first_word bigint, last_word bigint, exact boolean, segment bigint, fingerprint bigint"
     )
 
     def search(block: pa.Table) -> DataFrame:
@@ -148,7 +149,7 @@ def _search_segment(lists: pa.Table, documents: pa.Table, windows: Windows, slop
     kind, first, last = first >> 32, first & 0xFFFFFFFF, last & 0xFFFFFFFF
     document = document_at(first)
     return {
-        "doc_id": documents["doc_id"].take(document),
+        **{name: documents[name].take(document) for name in ("doc_id", "segment", "fingerprint")},
         "item_id": windows.item_ids.take(kind >> 1),
         "first_word": first - document_starts[document],
         "last_word": last - document_starts[document],

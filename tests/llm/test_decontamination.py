@@ -42,7 +42,7 @@ def test_the_index_gives_back_every_word_in_its_place(spark, folder):
     positions, lengths = decode_positions(postings["gaps"])
     lists = [row for row, length in zip(postings.to_pylist(), lengths) for _ in range(length)]
     word_at = {(row["segment"], place): row["term"] for row, place in zip(lists, positions)}
-    for segment, doc_id, first, count in index.documents.collect():
+    for segment, doc_id, first, count, _ in index.documents.collect():
         words = [word_at[segment, first + offset] for offset in range(count)]
         assert words == alphanumeric_words(ODD_TEXTS[doc_id])
 
@@ -59,7 +59,7 @@ def test_passages_equal_those_of_a_scan(spark, folder, slop):
     passages = find_passages(index, benchmark(spark, enumerate(items)), 4, slop, block_bytes=70)
     found = [
         (doc_id, item_id, place, exact)
-        for doc_id, item_id, first, last, exact in passages.collect()
+        for doc_id, item_id, first, last, exact, *_ in passages.collect()
         for place in range(first, last + 1)
     ]
     expected = {
@@ -92,6 +92,17 @@ def test_odd_rows_on_both_sides(spark, many_partitions):
     assert kept.columns == documents.columns and set(found) - set(by_id(kept)) == {3, 8, 9}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_without_an_id_of_their_own_are_judged_by_their_text(spark, doc_id):
+    rows = [(doc_id, "it quotes the test item"), (doc_id, "clean")]
+    documents = small_table(spark, rows, "doc_id bigint, text string")
+    documents = documents.withColumns({"fingerprint": F.lit(0), "unwanted_id": F.lit(7)})
+    items = benchmark(spark, [(1, "the test item")])
+    found = sorted(tuple(row)[1:4] for row in contamination(documents, items).collect())
+    assert found == [(1, 0, []), (5, 3, [1])]
+    assert [row.text for row in drop_contaminated(documents, items).collect()] == ["clean"]
+
+
 def test_empty_tables(spark):
     assert contamination(corpus(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
     for items in ([], [(1, None)]):
