@@ -134,17 +134,21 @@ class Folder:
         """Write a UTF-8 file."""
         self.write_bytes(name, text.encode("utf-8"))
 
-    def read_text(self, name: str) -> str:
-        """Read a UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """Read a whole file."""
         files, path = self._resolve(self.path_of(name))
         if not files.exists(path):
             raise FileNotFoundError(self.path_of(name))
         stream = files.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """Read a UTF-8 file."""
+        return self.read_bytes(name).decode("utf-8")
+
     def write_json(self, name: str, document: Any) -> None:
         """Write parameters or a summary as JSON."""
         self.write_text(name, json.dumps(document, ensure_ascii=False, indent=2) + "\n")
