@@ -27,6 +27,7 @@ from stallwise.llm.common.ragged import (
     to_binary,
     to_lists,
 )
+from stallwise.llm.common.selection import fingerprint
 from stallwise.llm.common.tasks import Columns, map_cogroups, map_groups, text_of
 from stallwise.llm.common.words import BETWEEN_SPACES, MULTIPLIER, Words
 
@@ -59,7 +60,7 @@ def shingle_sets(
         """Hashing so few keys would give some partitions several times their share."""
         return rows.repartitionById(partitions, number)
 
-    chunk = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
+    chunk = F.pmod(fingerprint(), chunks).cast("int")
     texts = in_turn(texts.withColumn("chunk", chunk), "chunk")
     count = functools.partial(_count_in_chunk, size, chunks)
     counted = in_turn(map_groups(texts, ["chunk"], count, COUNT_COLUMNS), "bucket")
