@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER WORKSPACE
+
+Started again on the same workspace, the command goes on after the last stage that it completed.
 
 Every stage reads texts of any length whole, treats a repeated row like its original, and turns an
 empty table into an empty one. All but the last keep the columns that they are given, extra ones
@@ -10,6 +12,7 @@ included, whatever their names.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,13 @@ from stallwise.llm.personal_data.jobs import mask_personal_data
 from stallwise.llm.queries import piece_manifest, word_vocabulary
 from stallwise.llm.tables import BENCHMARK, DOCUMENTS
 from stallwise.session import start_session
-from stallwise.sources.scratch import stores_result
+from stallwise.sources.file_lists import digest_of_files
+from stallwise.sources.folders import Folder
+from stallwise.sources.scratch import scratch_scope, shared_folder
+from stallwise.sources.workspace import Workspace
+
+ROWS = "rows"
+SUMMARY = "summary.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,20 +84,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each is written as Parquet and read again by the next."""
-    docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stores_result(stage)(spark, docs, sf_dir)
+    """Apply all stages to the documents. Each is written as Parquet and read again by the next.
+
+    A stage's table is freed once the next is written, so at most two of them exist at a time.
+    """
+    docs, previous = DOCUMENTS.read(spark, sf_dir), None
+    for name, stage in STAGES:
+        output = shared_folder(spark).new_temporary(name)
+        with scratch_scope(spark):
+            docs = output.write_table(ROWS, stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = output
     return docs
 
 
+def run_in(workspace: Workspace, data_dir: str) -> Iterator[tuple[str, Folder]]:
+    """Like :func:`run`, but keep every stage, and yield its name and output when it is complete.
+
+    An output holds the table ``ROWS`` and a ``SUMMARY`` with their number. It is reused if it was
+    made from the same input files and its predecessor's current output. After a change to the
+    stages or to the tokenizer, take a new workspace.
+    """
+    spark = workspace.spark
+    tables = (DOCUMENTS, BENCHMARK)
+    inputs = {table.name: digest_of_files(spark, table.path(data_dir)) for table in tables}
+    docs, source = DOCUMENTS.read(spark, data_dir), None
+    for name, stage in STAGES:
+        output = workspace.find(name)
+        made_from = output and (workspace.source_of(output), output.read_json(SUMMARY)["inputs"])
+        if made_from != (source, inputs):
+            with workspace.writing(name, source) as output, scratch_scope(spark):
+                result = stage(spark, docs, data_dir)
+                _, measured = output.write_measured(ROWS, result, n_rows=F.count("*"))
+                output.write_json(SUMMARY, {**measured, "inputs": inputs})
+        yield name, output
+        docs, source = output.read_table(ROWS), output
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and print each stage's row count and table."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("workspace", help="the folder for the tables of all stages")
     arguments = parser.parse_args()
-    run(start_session(), arguments.data).write.parquet(arguments.output)
+    for name, output in run_in(Workspace.at(start_session(), arguments.workspace), arguments.data):
+        print(name, output.read_json(SUMMARY)["n_rows"], output.path_of(ROWS), sep="\t", flush=True)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """The corpus pipeline from end to end, on texts and an address that are made up for the test."""
 
+import itertools
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -7,8 +9,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stallwise.llm.queries import word_vocabulary
 from stallwise.llm.tables import BENCHMARK, DOCUMENTS
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, shared_folder
 from stallwise.sources.small_tables import small_table
+from stallwise.sources.workspace import Workspace
 from tests.llm.support import by_id, made_up_text
 
 STORY, QUESTION = made_up_text(80, seed=1), made_up_text(12, seed=2)
@@ -51,6 +54,23 @@ def test_the_run_packs_what_the_stages_kept(spark, tmp_path):
     kept = [STORY, f"{made_up_text(50, seed=4)} [EMAIL]", TEXTS[7]]
     expected = [token for text in kept for token in (*tokenizer.encode(text).ids, 2)]
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == expected
+    earlier_stages = tuple(name for name, _ in corpus_pipeline.STAGES[:-1])
+    assert not any(name.startswith(earlier_stages) for name in shared_folder(spark).names())
+
+
+def test_a_stopped_run_goes_on_unless_its_input_has_changed(spark, tmp_path, workspace):
+    write_tables(spark, tmp_path, TEXTS)
+    stopped = dict(itertools.islice(corpus_pipeline.run_in(workspace, str(tmp_path)), 2))
+    outputs = dict(corpus_pipeline.run_in(workspace, str(tmp_path)))
+    assert stopped.items() < outputs.items()
+    counts = [output.read_json(corpus_pipeline.SUMMARY)["n_rows"] for output in outputs.values()]
+    pieces = outputs["packing"].read_table(corpus_pipeline.ROWS)
+    assert counts == [6, 4, 3, 3, pieces.count()] and set(by_id(pieces)) == {0, 6, 7}
+
+    later = small_table(spark, [(9, STORY, "xx", None, len(STORY))], DOCUMENTS.schema)
+    later.write.mode("append").parquet(DOCUMENTS.path(tmp_path))
+    _, renewed = next(corpus_pipeline.run_in(workspace, str(tmp_path)))
+    assert renewed.read_json(corpus_pipeline.SUMMARY)["n_rows"] == 7
 
 
 def test_an_empty_corpus(spark, tmp_path):
