@@ -4,7 +4,8 @@ Unit vectors with a cosine of at least c are at most epsilon = sqrt(2 - 2c) apar
 projections. The vectors are sorted by the cells of an epsilon grid on their leading principal
 dimensions. Intervals of that sequence are joined recursively, and two intervals whose bounding
 boxes are more than epsilon apart are skipped. Spark runs the upper levels of the recursion, down
-to blocks, and a task the rest for one pair of blocks.
+to blocks, and a task the rest for one pair of blocks. Two blocks that provably link throughout, as
+in a huge group of near copies, are skipped too: their links follow from their sizes.
 
 The result is exact. How much is skipped depends on the data: if the vectors spread evenly over
 many dimensions, no box is far from another, and the work grows with the square of a label's size.
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.common.blocks import SortedBlocks, elementwise
 from stallwise.llm.common.components import connected_components, unite, with_component
-from stallwise.llm.common.ragged import owners, ranges, run_starts, to_lists
+from stallwise.llm.common.ragged import owners, ranges, to_lists
 from stallwise.llm.common.tasks import Columns, map_batches, map_groups
-from stallwise.operators.lookups import salted_join
+from stallwise.operators.lookups import Lookup, salted_join
 from stallwise.sources.scratch import materialize, stores_result
 
 MIN_COSINE = 0.93
@@ -118,6 +119,7 @@ def _grid_join(vectors: DataFrame, min_cosine: float, block_vectors: int) -> Dat
         corner("min").alias("low"),
         corner("max").alias("high"),
     )
+    balls = _balls_of_narrow_blocks(blocks, boxes, squared_epsilon)
     squared_gap = " + ".join(
         f"pow(greatest(a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}], 0), 2)"
         for axis in range(GRID_DIMENSIONS)
@@ -127,12 +129,71 @@ def _grid_join(vectors: DataFrame, min_cosine: float, block_vectors: int) -> Dat
         "high": elementwise("high", "greatest(x, y)"),
     }
     pairs = blocks.traverse(boxes, merge, f"{squared_gap} <= double('{squared_epsilon!r}')")
-    return map_groups(
-        blocks.meetings(pairs).drop("cell"),
-        ["one", "other"],
-        functools.partial(_join_blocks, min_cosine, squared_epsilon),
-        "first_id bigint, n_links bigint, root_id bigint",
+
+    def compare(undecided: DataFrame) -> DataFrame:
+        return map_groups(
+            blocks.meetings(undecided).drop("cell"),
+            ["one", "other"],
+            functools.partial(_join_blocks, min_cosine, squared_epsilon),
+            "first_id bigint, n_links bigint, root_id bigint",
+        )
+
+    if balls.isEmpty():
+        return compare(pairs)
+    certain = _wholly_linked(pairs, balls, min_cosine)
+    compared = compare(pairs.join(certain, ["one", "other"], "left_anti"))
+    return compared.unionByName(_count_links(blocks, certain))
+
+
+def _balls_of_narrow_blocks(
+    blocks: SortedBlocks, boxes: DataFrame, squared_epsilon: float
+) -> DataFrame:
+    """A bounding ball in all dimensions for each block of one family whose box is small."""
+    squared_side = F.array_max(F.zip_with("low", "high", lambda low, high: (high - low) ** 2))
+    narrow = boxes.where("first_family = last_family").where(squared_side <= squared_epsilon)
+
+    def enclose(block: pa.Table) -> Columns:
+        vectors = block["vector"].combine_chunks()
+        units = _unit_vectors(vectors, len(vectors[0]))
+        centre = units.mean(axis=0)
+        return {
+            "block": block["block"][:1],
+            "centre": [centre],
+            "radius": [np.linalg.norm(units - centre, axis=1).max()],
+            "copies": [block["copies"].to_numpy().sum()],
+            "first_id": [block["first_id"].to_numpy().min()],
+        }
+
+    rows = blocks.rows.join(Lookup.of(narrow.select("block"), ["block"]).joinable, "block")
+    columns = "block bigint, centre array<double>, radius double, copies bigint, first_id bigint"
+    held = rows.select("block", "vector", "copies", "first_id")
+    return materialize(map_groups(held, ["block"], enclose, columns))
+
+
+def _wholly_linked(pairs: DataFrame, balls: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``pairs`` of different blocks whose balls ``a`` and ``b`` are nowhere epsilon apart."""
+    sides = balls.select("block", F.struct("centre", "radius", "copies", "first_id")).hint("merge")
+    squares = F.zip_with("a.centre", "b.centre", lambda x, y: (x - y) ** 2)
+    between = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    farthest = between + F.col("a.radius") + F.col("b.radius")
+    return materialize(
+        pairs.where("one < other")
+        .join(sides.toDF("one", "a"), "one")
+        .join(sides.toDF("other", "b"), "other")
+        .where(farthest**2 <= 2 - 2 * min_cosine - ROUNDING_MARGIN)
+        .select("one", "other", *(F.col(side).dropFields("centre").alias(side) for side in "ab"))
+    )
+
+
+def _count_links(blocks: SortedBlocks, certain: DataFrame) -> DataFrame:
+    """What comparing the wholly linked blocks would give, from one row per vector and per pair."""
+    partners = (
+        certain.selectExpr("stack(2, one, b, other, a) AS (block, partner)")
+        .groupBy("block")
+        .agg(F.sum("partner.copies").alias("n_links"), F.min("partner.first_id").alias("root_id"))
     )
+    of_vectors = blocks.rows.join(partners, "block").select("first_id", "n_links", "root_id")
+    return of_vectors.union(certain.select("a.first_id", F.lit(0), "b.first_id"))
 
 
 def _unit_vectors(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from stallwise.llm.common.blocks import SortedBlocks
 from stallwise.llm.embedding_join import close_intervals, embedding_duplicates
 from stallwise.llm.queries import embedding_groups
 from stallwise.llm.sql import EMBEDDING_GROUPS
@@ -26,18 +27,44 @@ def clustered_vectors(count):
     return vectors.astype(np.float32), chance.choice(4, count, p=[0.7, 0.2, 0.09, 0.01])
 
 
+def by_all_pairs(vectors, labels):
+    ids = range(len(vectors))
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    groups = smallest_reachable(ids, np.argwhere(np.triu(linked)).tolist())
+    return [(one, linked[one].sum(), groups[one], groups[one] == one) for one in ids]
+
+
 def test_links_and_groups_equal_those_of_all_pairs(spark, many_partitions):
     vectors, labels = clustered_vectors(1500)
-    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(1500, dtype=bool)
-    groups = smallest_reachable(range(1500), np.argwhere(np.triu(linked)).tolist())
-    expected = [(one, linked[one].sum(), groups[one], groups[one] == one) for one in range(1500)]
+    expected = by_all_pairs(vectors, labels)
     table = embeddings(spark, zip(range(1500), vectors.tolist(), labels.tolist()))
     for block_vectors in (100, 700):
         found = embedding_duplicates(table, block_vectors=block_vectors).collect()
         assert sorted(map(tuple, found)) == expected
 
 
+def test_blocks_of_near_copies_are_counted_and_not_compared(spark, many_partitions, monkeypatch):
+    # Tight groups at these angles: the second links with the first, the third with part of the
+    # second, and the last has a label of its own.
+    angles, labels = np.repeat([0, 0.2, 0.2 + np.arccos(0.93), 0], 200), np.arange(800) // 600
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), np.zeros(800)])
+    vectors = (vectors + np.random.default_rng(0).normal(0, 1e-3, (800, 3))).astype(np.float32)
+    vectors[1::40] = vectors[::40]
+    compared, meetings = [], SortedBlocks.meetings
+
+    def counting(blocks, pairs):
+        compared.append(pairs.count())
+        return meetings(blocks, pairs)
+
+    monkeypatch.setattr(SortedBlocks, "meetings", counting)
+    table = embeddings(spark, zip(range(800), vectors.tolist(), labels.tolist()))
+    found = embedding_duplicates(table, block_vectors=15).collect()
+    assert sorted(map(tuple, found)) == by_all_pairs(vectors, labels)
+    # Each group fills 13 blocks. Only those of the second and third may meet other blocks.
+    assert sum(compared) <= 4 * 13 + 13 * 13
+
+
 def test_distant_intervals_are_skipped():
     points, whole = np.linspace(0, 20, 8192)[:, None], slice(0, 8192)
     pairs = list(close_intervals(points, np.zeros(8192), whole, whole, 0.14))
