@@ -35,13 +35,14 @@ def run_collection(
 ) -> DataFrame:
     """Write the ``raw`` records of the markets' pages and the ``page_problems``."""
     pages = pages.where(F.col("platform").isin([market.platform for market in markets]))
-    records, (_, problems) = side_by_side(
-        output.spark,
-        lambda: output.write_table("raw", collect_records(pages, markets)),
-        lambda: output.write_measured(
-            "page_problems", page_problems(pages).distinct(), pages=F.count("*")
-        ),
-    )
+    with scratch_scope(output.spark):
+        records, (_, problems) = side_by_side(
+            output.spark,
+            lambda: output.write_table("raw", collect_records(pages, markets)),
+            lambda: output.write_measured(
+                "page_problems", page_problems(pages).distinct(), pages=F.count("*")
+            ),
+        )
     if problems["pages"]:
         log.warning("Skipped %d failed or unreadable pages", problems["pages"])
     return records

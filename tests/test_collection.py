@@ -21,7 +21,16 @@ from stallwise.collection.jobs import (
 from stallwise.collection.pages import ALVIO, BAZUNO, CHOVIA, collect_records, page_problems
 from stallwise.columns import PLATFORMS, RAW_FIELDS
 from stallwise.sources.tables import API_PAGES, CRAWL_FILES
-from tests.support import assert_same_records, column_by, crawl_file, frame, mixed, page, records_of
+from tests.support import (
+    assert_same_records,
+    column_by,
+    crawl_file,
+    frame,
+    mixed,
+    page,
+    records_of,
+    shuffled_rows,
+)
 
 
 def collected(spark, market, *bodies):
@@ -82,6 +91,20 @@ def test_chovia_uses_data_only_without_listings(spark):
     ]
 
 
+def test_only_the_records_of_repeated_pages_are_shuffled(spark):
+    body = json.dumps({"data": [{"id": 1}, {"id": 2}]})
+    pages = frame(spark, API_PAGES, [page(i, "Chovia", body) for i in (*range(50), 7)])
+    records = collect_records(pages)
+    assert shuffled_rows(records) <= 4 and records.count() == 100
+
+
+def test_a_failed_delivery_is_reported_even_if_the_page_came_again(spark, folder):
+    body = json.dumps({"data": [{"id": 1}]})
+    rows = [page(1, "Chovia", body[:5]), page(1, "Chovia", body), page(2, "Chovia", "{}")]
+    assert run_collection(frame(spark, API_PAGES, rows), folder, [CHOVIA]).count() == 1
+    assert column_by(folder.read_table("page_problems"), "page_id", "problem") == {1: "unreadable"}
+
+
 def test_the_archive_gives_back_each_crawl_exactly(spark, folder):
     body = json.dumps({"data": [{"id": 1, "price": 0.1 + 0.2, "name": "a\nb"}, {"price": "7.5"}]})
     categories = ["Ốp lưng / bán sỉ", "Ốp lưng : bán sỉ", "", "../" + "dài" * 200]

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stallwise.operators import lookups, percentiles, ranking
+from stallwise.operators import lookups, percentiles, ranking, sieve
 from stallwise.operators.distributions import box_plots, correlations, frequent_values, histograms
 from stallwise.operators.filters import where_computed
 from stallwise.operators.firsts import first_per_key, top_per_key
@@ -194,3 +194,13 @@ def test_correlations_use_the_rows_that_a_pair_shares(spark):
     expected = np.corrcoef([1, 2, 4], [2, 1, 0])[0, 1]
     assert found["a", "b"] == found["b", "a"] == (9, pytest.approx(expected))
     assert (found["c", "c"], found["b", "c"], found["a", "d"]) == ((12, 1.0), (9, None), (0, None))
+
+
+@pytest.mark.parametrize("words, most_others", [(1, 1000), (sieve.SIEVE_WORDS, 0)])
+def test_a_sieve_misses_no_key_however_full_it_is(spark, monkeypatch, words, most_others):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    every, wanted = [None, *range(1000)], [None, *range(0, 1000, 20)]
+    rows, keys = (small_table(spark, zip(ids), "key bigint") for ids in (every, wanted * 2))
+    held, passed = ([row.key for row in part.collect()] for part in sieve.sift(rows, keys))
+    assert Counter(held + passed) == Counter(every)
+    assert set(wanted) <= set(held) and len(held) <= len(wanted) + most_others
