@@ -19,6 +19,7 @@ from stallwise.cleaning.records import (
 )
 from stallwise.columns import LISTING_MEASURES
 from stallwise.functions.numbers import first_match
+from stallwise.sources.scratch import scratch_scope, stores_result
 from stallwise.sources.tables import RAW_LISTINGS
 from stallwise.sources.workspace import Workspace
 
@@ -63,7 +64,7 @@ def dedup_best_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Run the cleaning job, and return the cleaned table that it stores."""
-    with Workspace.at(spark, workspace).writing("clean") as output:
+    with Workspace.at(spark, workspace).writing("clean") as output, scratch_scope(spark):
         return Cleaning.of(RAW_LISTINGS.read(spark, data_dir)).write(output)
 
 
@@ -77,6 +78,7 @@ def cap_review_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@stores_result
 def outlier_log(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """The bound of each outlier filter and the products it removes, also stored as CSV."""
     cleaning = Cleaning.of(RAW_LISTINGS.read(spark, data_dir), keep=LISTING_MEASURES)
@@ -85,6 +87,7 @@ def outlier_log(spark: SparkSession, data_dir: str, workspace: str = "") -> Data
     return cleaning.log
 
 
+@stores_result
 def approx_outlier_bounds(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Run the cleaning job with sketched percentiles, and return each bound with its effect."""
     rules = OutlierRules(approximate=True)

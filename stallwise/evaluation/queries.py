@@ -12,7 +12,7 @@ from stallwise.evaluation.metrics import MODEL_KEY
 from stallwise.evaluation.predictions import DETAIL_COLUMNS, decode, enrich, product_details
 from stallwise.features.queries import product_features
 from stallwise.preparation.encoding import REALISTIC
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, stores_result
 from stallwise.sources.tables import PREDICTION_LOG, STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
@@ -71,6 +71,7 @@ def search_products(spark: SparkSession, data_dir: str, keyword: str = " CHỐNG
     return found.select(*_LISTED, "correct")
 
 
+@stores_result
 def browse_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category that the best model scored, with its size and its first 30 products."""
     scored = _best_with_details(spark, data_dir).select("category", *_LISTED, "correct")
@@ -94,6 +95,7 @@ def random_scored_product(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return drawn.join(product_details(listings), key, "left").select(*_LISTED, "correct")
 
 
+@stores_result
 def lookup_scored_product(
     spark: SparkSession, data_dir: str, platform: str | None = None, product_id: str | None = None
 ) -> DataFrame:

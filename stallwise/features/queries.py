@@ -13,7 +13,7 @@ from stallwise.features.price_sketch import with_price_percentile
 from stallwise.integration.products import integrate
 from stallwise.integration.queries import integrate_listings
 from stallwise.session import side_by_side
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, stores_result
 from stallwise.sources.tables import STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
@@ -75,6 +75,7 @@ def popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select(PRODUCT_ID, "popularity_score", "popularity_category", "quality_tier")
 
 
+@stores_result
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: products, units sold, median and spread of ratings, and rank by sales."""
     return category_figures(_products(spark, data_dir, "category", *LISTING_MEASURES))

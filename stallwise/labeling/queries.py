@@ -24,12 +24,13 @@ from stallwise.labeling.rules import (
     measure_thresholds,
     with_seed_labels,
 )
-from stallwise.sources.scratch import materialize, scratch_scope
+from stallwise.sources.scratch import materialize, scratch_scope, stores_result
 from stallwise.sources.small_tables import small_table
 from stallwise.sources.tables import LATER_LISTINGS, PREDICTION_LOG, STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
 
+@stores_result
 def label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact score percentiles that the labelling rules compare against."""
     scores = materialize(product_features(spark, data_dir).select(*THRESHOLD_PERCENTILES))
@@ -41,6 +42,7 @@ def label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@stores_result
 def approx_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds from one pass over features that need not be stored, to 0.01% in rank."""
     return estimate_thresholds(product_features(spark, data_dir))
@@ -60,6 +62,7 @@ def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_products(_rule_features(spark, data_dir), LabelSettings(RULES_ONLY))
 
 
+@stores_result
 def label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each seed label and each rule label covers."""
     return count_shares(rule_labels(spark, data_dir), ["seed_label", "label"])

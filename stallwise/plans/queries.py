@@ -23,7 +23,7 @@ from stallwise.labeling.hybrid import RULES_ONLY, LabelSettings, label_products
 from stallwise.plans.recrawl import merge_and_relabel, merge_crawl, product_table
 from stallwise.plans.stages import Settings, run_stages
 from stallwise.session import side_by_side
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, scratch_scope, stores_result
 from stallwise.sources.tables import CRAWL_FILES, LATER_LISTINGS, RAW_LISTINGS, STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
@@ -91,10 +91,11 @@ def files_to_clean(spark: SparkSession, data_dir: str, workspace: str = "") -> D
     stages = Workspace.at(spark, workspace)
     with stages.writing("raw") as merged:
         raw = run_merge(CRAWL_FILES.read(spark, data_dir), merged)
-    with stages.writing("clean", source=merged) as output:
+    with stages.writing("clean", source=merged) as output, scratch_scope(spark):
         return Cleaning.of(raw, arrival=MERGED_ORDER).write(output)
 
 
+@stores_result
 def label_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw records to each marketplace's products and sales per category and rule label."""
     products = integrate(Cleaning.of(RAW_LISTINGS.read(spark, data_dir)).cleaned, cleaned=True)

@@ -16,7 +16,7 @@ from stallwise.preparation.encoding import CLASS_ID, FEATURE_SETS, Encoder
 from stallwise.preparation.jobs import Folds, run_preparation, run_scaling
 from stallwise.preparation.scaling import SCALED_SUFFIX, Scaler
 from stallwise.preparation.split import in_fold, with_stored_labels, with_stratified_fold
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, scratch_scope, stores_result
 from stallwise.sources.small_tables import small_table
 from stallwise.sources.tables import LISTING_LABELS
 from stallwise.sources.workspace import Workspace
@@ -57,6 +57,7 @@ def train_fold(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return materialize(training_rows(spark, data_dir).where(in_fold(TRAIN)).select(*columns))
 
 
+@stores_result
 def scaler_fit(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Learn and save the mean and spread of each numeric feature over the train rows."""
     scaler = Scaler.fit(train_fold(spark, data_dir, *NUMERIC_FEATURES))
@@ -67,12 +68,13 @@ def scaler_fit(spark: SparkSession, data_dir: str, workspace: str = "") -> DataF
 
 def unscale_features(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Scale and store the training rows, then restore their units from what was stored."""
-    rows = materialize(training_rows(spark, data_dir).drop("label", *BANDS))
-    with Workspace.at(spark, workspace).writing("scaled_numbers") as output:
+    with Workspace.at(spark, workspace).writing("scaled_numbers") as output, scratch_scope(spark):
+        rows = materialize(training_rows(spark, data_dir).drop("label", *BANDS))
         scaled = run_scaling(Folds.of(rows), output)
     return Scaler.load(output).unscale(scaled.together())
 
 
+@stores_result
 def feature_mapping(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Learn and save the band levels and class ids of the train rows."""
     encoder = Encoder.fit(training_rows(spark, data_dir).where(in_fold(TRAIN)))
@@ -81,6 +83,7 @@ def feature_mapping(spark: SparkSession, data_dir: str, workspace: str = "") ->
     return encoder.as_table(spark)
 
 
+@stores_result
 def feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of each feature set, in order."""
     encoder = Encoder.fit(training_rows(spark, data_dir).where(in_fold(TRAIN)))
@@ -97,8 +100,8 @@ def feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Store model-ready train and test tables, and return them with the indicators as an array."""
-    folds = Folds.of(materialize(training_rows(spark, data_dir)))
-    with Workspace.at(spark, workspace).writing("encode") as output:
+    with Workspace.at(spark, workspace).writing("encode") as output, scratch_scope(spark):
+        folds = Folds.of(materialize(training_rows(spark, data_dir)))
         encoded = run_preparation(folds, output).together()
     one_hot = F.array(*Encoder.load(output).indicators).cast("array<int>").alias("one_hot")
     return encoded.select(PRODUCT_ID, "fold", "label", CLASS_ID, *SCALED_FEATURES, one_hot)

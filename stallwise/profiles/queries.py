@@ -19,7 +19,7 @@ from stallwise.preparation.split import in_fold
 from stallwise.profiles import features, listings, raw
 from stallwise.profiles.jobs import write_encoding_report, write_quality_report
 from stallwise.session import side_by_side
-from stallwise.sources.scratch import materialize
+from stallwise.sources.scratch import materialize, stores_result
 from stallwise.sources.tables import RAW_LISTINGS, STAGED_LISTINGS
 from stallwise.sources.workspace import Workspace
 
@@ -60,6 +60,7 @@ def listing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.measure_histograms(STAGED_LISTINGS.read(spark, data_dir))
 
 
+@stores_result
 def price_box_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles, whiskers and outlier counts for each marketplace."""
     return box_plots(STAGED_LISTINGS.read(spark, data_dir), "platform", "current_price")
@@ -75,6 +76,7 @@ def listing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(STAGED_LISTINGS.read(spark, data_dir), LISTING_MEASURES)
 
 
+@stores_result
 def outlier_histograms(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """Price and discount before and after outlier removal. The price boxes are stored as CSV."""
     stages = _before_and_after(spark, data_dir)
@@ -87,27 +89,32 @@ def outlier_histograms(spark: SparkSession, data_dir: str, workspace: str = "")
     return compared
 
 
+@stores_result
 def outlier_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles and whiskers before and after outlier removal."""
     return listings.compare_price_boxes(*_before_and_after(spark, data_dir))
 
 
+@stores_result
 def outlier_category_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products the ten largest categories have before and after outlier removal."""
     return listings.compare_categories(*_before_and_after(spark, data_dir, "category"))
 
 
+@stores_result
 def feature_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per level of each band, flagging the bands that do not vary."""
     return features.level_counts(product_features(spark, data_dir))
 
 
+@stores_result
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution, mean and median of the five scores and the two velocities."""
     charted = product_features(spark, data_dir).select(*features.CHARTED_FEATURES)
     return features.score_histograms(materialize(charted))
 
 
+@stores_result
 def label_report(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """The share and mean scores of each rule label. Every product is stored as a chart point."""
     labelled = rule_labels(spark, data_dir)
@@ -116,23 +123,27 @@ def label_report(spark: SparkSession, data_dir: str, workspace: str = "") -> Dat
     return features.label_summary(labelled)
 
 
+@stores_result
 def scaled_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of the five scores in the train rows, in scaled units."""
     train = train_fold(spark, data_dir, *RULE_SCORES)
     return features.scaled_score_histograms(train, Scaler.fit(train))
 
 
+@stores_result
 def scaled_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the 20 numeric features move together in the train rows; scaling does not change it."""
     return correlations(training_rows(spark, data_dir).where(in_fold(TRAIN)), NUMERIC_FEATURES)
 
 
+@stores_result
 def scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each scaled feature per fold, to see whether test drifts from train."""
     rows = materialize(training_rows(spark, data_dir).select("fold", *NUMERIC_FEATURES))
     return features.scaled_moments(Scaler.fit(rows.where(in_fold(TRAIN))).scale(rows))
 
 
+@stores_result
 def encoding_report(spark: SparkSession, data_dir: str, workspace: str = "") -> DataFrame:
     """The label balance of both folds and the number of model inputs, also stored as text."""
     rows = materialize(training_rows(spark, data_dir).select("fold", "label", *BANDS))

@@ -61,13 +61,14 @@ def materialize(table: DataFrame) -> DataFrame:
 def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a job materialize its result and free all the scratch tables that led to it.
 
-    One of the job's arguments must be a DataFrame.
+    One of the job's arguments must be a session or a DataFrame.
     """
 
     @functools.wraps(job)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         given = (*args, *kwargs.values())
-        spark = next(value for value in given if isinstance(value, DataFrame)).sparkSession
+        first = next(value for value in given if isinstance(value, SparkSession | DataFrame))
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
         kept = scratch_folder(spark)
         with scratch_scope(spark):
             return kept.write_table("rows", job(*args, **kwargs))

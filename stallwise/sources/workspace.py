@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from stallwise.sources.folders import Folder
-from stallwise.sources.scratch import scratch_folder
+from stallwise.sources.scratch import shared_folder
 
 MARKER = "_COMPLETE.json"
 
@@ -34,8 +34,8 @@ class Workspace:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str = "") -> Workspace:
-        """The workspace at ``path``, or a temporary one in the shared folder."""
-        return cls(Folder(spark, str(path)) if path else scratch_folder(spark))
+        """The workspace at ``path``, or one in the shared folder until the application ends."""
+        return cls(Folder(spark, str(path)) if path else shared_folder(spark).new_temporary("work"))
 
     @property
     def spark(self) -> SparkSession:

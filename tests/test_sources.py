@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from stallwise.cleaning.queries import clean_listings
+from stallwise.modeling.queries import naive_bayes_predict
+from stallwise.plans.queries import label_mix_by_category
 from stallwise.session import side_by_side
 from stallwise.sources.keyed_table import KeyedTable
 from stallwise.sources.scratch import materialize, shared_folder, stores_result
@@ -164,3 +167,12 @@ def test_a_job_frees_its_scratch_tables_but_not_its_result(spark):
 
     assert job(spark.range(5)).count() == 5
     assert made and not any(path.exists() for path in made)
+
+
+@pytest.mark.parametrize("query", [clean_listings, label_mix_by_category, naive_bayes_predict])
+def test_a_query_leaves_only_its_result_and_its_workspace(spark, tiny_data, query):
+    before = set(shared_folder(spark).names())
+    result = query(spark, tiny_data)
+    assert result.count() > 0
+    for name in set(shared_folder(spark).names()) - before:
+        assert name.startswith("work-") or all(name in uri for uri in result.inputFiles())
