@@ -61,7 +61,8 @@ def materialize(table: DataFrame) -> DataFrame:
 def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a job materialize its result and free all the scratch tables that led to it.
 
-    One of the job's arguments must be a session or a DataFrame.
+    One of the job's arguments must be a session or a DataFrame. A result of literal rows depends on
+    no table, and is returned as it is, in its order.
     """
 
     @functools.wraps(job)
@@ -71,6 +72,7 @@ def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
         spark = first.sparkSession if isinstance(first, DataFrame) else first
         kept = scratch_folder(spark)
         with scratch_scope(spark):
-            return kept.write_table("rows", job(*args, **kwargs))
+            result = job(*args, **kwargs)
+            return result if result.isLocal() else kept.write_table("rows", result)
 
     return run
