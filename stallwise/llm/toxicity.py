@@ -15,21 +15,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwise.llm.common.ragged import bounds_of, distinct_pairs, owners, ranges, to_lists
 from stallwise.llm.common.selection import binary_labels
 from stallwise.llm.common.tasks import Columns, annotate, map_batches, text_chunks, text_of
 from stallwise.llm.common.words import ALPHANUMERIC, Words
+from stallwise.llm.duplicates.jobs import duplicate_groups
 from stallwise.sources.scratch import materialize, scratch_scope
 
 NGRAM_SIZES = (3, 4, 5, 6, 7, 8, 9)
 NGRAM_BITS = 22
 MAX_EXAMPLES_PER_CLASS = 20_000
-MAX_FEATURES = 4096
 # An n-gram must pass this likelihood-ratio statistic, which chance does once in 1,000 times.
 MIN_EVIDENCE = 10.83
 PENALTY = 1.0
@@ -53,24 +54,27 @@ def learn_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
-    max_features: int = MAX_FEATURES,
+    max_features: int | None = None,
 ) -> ToxicityModel:
     """Fit the model to the texts that have a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_examples_per_class`` labels of each class are used, chosen by a hash of their id,
     and the intercept is corrected for that. Copies of a text count once, and null texts as empty.
-    Of the n-grams that tell the classes apart, the best ``max_features`` are kept. If there is
-    none, as when a class has no example, every score is the smoothed share of toxic labels.
+    Near copies with the same label share the weight of one text.
+
+    Every n-gram that tells the classes apart is used, unless the caller asks for only the best
+    ``max_features``. If there is none, as when a class has no example, every score is the smoothed
+    share of toxic labels.
     """
     with scratch_scope(documents.sparkSession):
         known = materialize(binary_labels(labels, "toxic"))
-        labeled = _class_sizes(known)
-        examples = materialize(_examples(documents, known, max_examples_per_class))
+        labeled = _class_sizes(known.withColumn("weight", F.lit(1.0)))
+        examples = _weighted(materialize(_examples(documents, known, max_examples_per_class)))
         sizes = _class_sizes(examples)
         buckets, ratios = _log_count_ratios(examples, sizes, max_features)
         if len(buckets) == 0:
             return ToxicityModel(buckets, ratios, ratios, _log_odds(labeled + 1))
-        weights, intercept = _regress(examples, buckets, ratios, int(sizes.sum()))
+        weights, intercept = _regress(examples, buckets, ratios, float(sizes.sum()))
     sampled = np.minimum(labeled, max_examples_per_class)
     return ToxicityModel(buckets, ratios, weights, intercept + _log_odds(labeled / sampled))
 
@@ -95,7 +99,8 @@ def _log_odds(counts: np.ndarray) -> float:
 
 
 def _class_sizes(labeled: DataFrame) -> np.ndarray:
-    return np.array(labeled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    totals = (f"coalesce(sum(weight) FILTER (WHERE label = {label}), 0)" for label in (0, 1))
+    return np.array(labeled.selectExpr(*totals).first())
 
 
 def _examples(documents: DataFrame, known: DataFrame, per_class: int) -> DataFrame:
@@ -108,9 +113,18 @@ def _examples(documents: DataFrame, known: DataFrame, per_class: int) -> DataFra
         .join(F.broadcast(harmless.union(toxic)), "doc_id")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
+        .withColumn("doc_id", F.xxhash64("text"))
     )
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` that sums to 1 over the near copies of a text that have the same label."""
+    groups = duplicate_groups(examples).join(examples.select("doc_id", "label"), "doc_id")
+    shares = groups.groupBy("component_id", "label").agg((1 / F.count("*")).alias("weight"))
+    weights = groups.join(F.broadcast(shares), ["component_id", "label"]).select("doc_id", "weight")
+    return examples.join(F.broadcast(materialize(weights)), "doc_id").drop("doc_id")
+
+
 def _numbering(buckets: np.ndarray) -> np.ndarray:
     """For every bucket, its place among the chosen ``buckets``, or -1."""
     numbers = np.full(2**NGRAM_BITS, -1, np.int32)
@@ -136,38 +150,38 @@ def _features(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.nd
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts = np.zeros(2 << NGRAM_BITS, np.int32)
+    counts = np.zeros(2 << NGRAM_BITS)
     for chunk in text_chunks(batches, COUNTING_CHUNK_BYTES):
         text, bucket = _features(chunk["text"])
-        np.add.at(counts, bucket << 1 | chunk["label"].to_numpy()[text], np.int32(1))
+        label, weight = (chunk[name].to_numpy()[text] for name in ("label", "weight"))
+        np.add.at(counts, bucket << 1 | label, weight)
     harmless, toxic = counts[0::2], counts[1::2]
-    seen = np.flatnonzero(harmless + toxic)
+    seen = np.flatnonzero(np.logical_or(harmless, toxic))
     yield {"bucket": seen, "harmless": harmless[seen], "toxic": toxic[seen]}
 
 
 def _log_count_ratios(
-    examples: DataFrame, sizes: np.ndarray, max_features: int
+    examples: DataFrame, sizes: np.ndarray, max_features: int | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that most surely differ between the classes, and their ratios."""
+    """The buckets that surely differ between the classes, the surest first, and their ratios."""
     if not sizes.all():
         return np.empty(0, np.int64), np.empty(0)
 
-    def log_likelihood(having: str, of: int) -> str:
-        parts = (f"({having})", f"({of} - ({having}))")
-        return " + ".join(f"{part} * ln(greatest({part}, 1) / {of})" for part in parts)
+    def log_likelihood(having: str, of: float) -> str:
+        parts = (f"({having})", f"({of}D - ({having}))")
+        return " + ".join(f"{part} * ln(greatest({part}, 1e-12) / {of}D)" for part in parts)
 
     apart = f"{log_likelihood('harmless', sizes[0])} + {log_likelihood('toxic', sizes[1])}"
     together = log_likelihood("harmless + toxic", sizes.sum())
-    best = (
-        map_batches(examples, _count_texts, "bucket int, harmless int, toxic int")
+    telling = (
+        map_batches(examples, _count_texts, "bucket int, harmless double, toxic double")
         .groupBy("bucket")
         .agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
         .withColumn("evidence", F.expr(f"2 * ({apart} - ({together}))"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(max_features)
         .toArrow()
     )
+    best = telling.sort_by([("evidence", "descending"), ("bucket", "ascending")])[:max_features]
     # Both classes are smoothed by the same share, so that rarity favours neither.
     smoothing = 1 / sizes.sum()
     harmless, toxic = (
@@ -177,23 +191,37 @@ def _log_count_ratios(
 
 
 def _regress(
-    examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, count: int
+    examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, total_weight: float
 ) -> tuple[np.ndarray, float]:
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         numbers = _numbering(buckets)
         for chunk in text_chunks(batches, LISTING_CHUNK_BYTES):
             text, feature = _features(chunk["text"], numbers)
-            held = to_lists(feature, np.searchsorted(text, np.arange(len(chunk) + 1)))
-            yield {"label": chunk["label"], "held": held}
+            bounds = np.searchsorted(text, np.arange(len(chunk) + 1))
+            indicators = _indicator_vectors(feature, bounds, len(buckets))
+            yield {"label": chunk["label"], "weight": chunk["weight"], "indicators": indicators}
 
-    listed = materialize(map_batches(examples, list_features, "label int, held array<string>"))
-    names = [str(number) for number in range(len(buckets))]
-    indicators = CountVectorizerModel.from_vocabulary(names, "held", "indicators")
+    columns = StructType.fromDDL("label int, weight double").add("indicators", VectorUDT())
+    listed = materialize(map_batches(examples, list_features, columns))
     scaling = ElementwiseProduct(
         scalingVec=Vectors.dense(ratios), inputCol="indicators", outputCol="features"
     )
-    rows = listed.coalesce(math.ceil(count / EXAMPLES_PER_TASK))
+    rows = listed.coalesce(math.ceil(listed.count() / EXAMPLES_PER_TASK))
     # Standardizing the features would undo their scaling.
-    regression = LogisticRegression(regParam=PENALTY / count, standardization=False, tol=1e-5)
-    fitted = regression.fit(scaling.transform(indicators.transform(rows)))
+    regression = LogisticRegression(
+        regParam=PENALTY / total_weight, standardization=False, tol=1e-5, weightCol="weight"
+    )
+    fitted = regression.fit(scaling.transform(rows))
     return fitted.coefficients.toArray(), fitted.intercept
+
+
+def _indicator_vectors(features: np.ndarray, bounds: np.ndarray, size: int) -> pa.Array:
+    """Per text, a sparse vector as MLlib stores it, with a 1 for each of its sorted features."""
+    count = len(bounds) - 1
+    fields = {
+        "type": np.zeros(count, np.int8),
+        "size": np.full(count, size, np.int32),
+        "indices": to_lists(features, bounds),
+        "values": to_lists(np.ones(len(features)), bounds),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,7 +1,9 @@
 """The n-gram classifier. Its insults, "zqxvj" and "wyjqz", are made up for the tests."""
 
 import math
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stallwise.llm.queries import toxicity_scores
 from stallwise.llm.tables import LABELS
 from stallwise.llm.toxicity import learn_toxicity, score_toxicity
 from stallwise.sources.small_tables import small_table
-from tests.llm.support import ODD_TEXTS, by_id, corpus, made_up_text
+from tests.llm.support import ODD_TEXTS, by_id, corpus, made_up_text, made_up_words
 
 TEXTS = [made_up_text(6, seed) + " zqxvj" * (seed % 4 == 0) for seed in range(120)]
 
@@ -54,6 +56,29 @@ def test_a_bounded_sample_learns_the_same_insult(spark, known):
     assert len(sampled.buckets) == 6 and scores[0].score > 0.9 > 0.1 > scores[1].score
 
 
+def test_every_telling_ngram_is_used(spark):
+    # The insults are random words, made up for the test.
+    insults = made_up_words(600, letters="jqvwxyz")
+    toxic = [" ".join(random.Random(seed).sample(insults, 200)) for seed in range(60)]
+    texts = [*toxic, *(made_up_text(20, seed) for seed in range(120))]
+    known = labels(spark, [(number, int(number < 60)) for number in range(180)])
+    learned = learn_toxicity(corpus(spark, texts), known)
+    assert np.count_nonzero(learned.weights) > 4096
+    found = by_id(score_toxicity(corpus(spark, ["", *insults]), learned))
+    assert all(found[number + 1].score > found[0].score for number in range(600))
+
+
+def test_a_group_of_near_copies_does_not_hide_the_other_insults(spark):
+    rant = made_up_text(500, 999)
+    copies = [f"{rant} wyjqz {number}" for number in range(60)]
+    rows = [(number, int(number % 4 == 0 or number >= 120)) for number in range(180)]
+    learned = learn_toxicity(corpus(spark, [*TEXTS, *copies]), labels(spark, rows))
+    unseen = [made_up_text(6, 200 + number) + " zqxvj" * (number < 20) for number in range(40)]
+    scored = score_toxicity(corpus(spark, unseen), learned).where("score >= 0.5")
+    assert sorted(by_id(scored)) == list(range(20))
+    assert learned.ratios[:15].tolist() == pytest.approx([math.log(30 / 31 * 121 + 1)] * 15)
+
+
 def test_without_both_classes_the_score_is_the_prior(spark):
     documents = corpus(spark, ["some words", None])
     for rows, prior in (([], 1 / 2), ([(0, 0), (1, 0)], 1 / 4)):
