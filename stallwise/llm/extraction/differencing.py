@@ -13,6 +13,9 @@ from __future__ import annotations
 import bisect
 import itertools
 import os.path
+import pickle
+import tempfile
+from collections import deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -20,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.common.tasks import Columns, map_batches, text_chunks, text_of
+from stallwise.llm.common.tasks import Columns, map_batches, map_groups, text_chunks, text_of
 from stallwise.llm.extraction.alignment import common_subsequence
+from stallwise.llm.extraction.copies import Page, Run, pages_beyond, shows_template, with_runs
 from stallwise.llm.extraction.lines import page_lines
 
-# A neighbour with more than this share of a page's prose is a copy of it, and shows no template.
-MAX_SHARED_PROSE = 0.5
 PAGES_PER_BATCH = 256
+# Copies wait for the page after their run: so many bytes of them in memory, the rest on disk.
+WAITING_BYTES = 16 * 2**20
 
 # Captures the host and the path.
 URL_PARTS = r"^\s*(?:[A-Za-z0-9+.-]+:)?//(?:[^/?#]*@)?([^/?#]*?)(?::\d*)?(/[^?#]*)?(?:[?#]|$)"
@@ -34,26 +38,13 @@ ORDER = ("host", "path", "page_key")
 
 type Key = tuple[str, str, int]
 
-
-class Page(NamedTuple):
-    """A parsed page in one ``stretch`` of the URL order. A guest is there only as a neighbour."""
-
-    stretch: int
-    is_guest: bool
-    host: str
-    path: str
-    page_key: int
-    page_id: int | None
-    url: str | None
-    text: str  # the lines, separated by line feeds
-    is_prose: list[bool]
-    has_article: bool
-
-
 PAGE_COLUMNS = (
-    "stretch int, is_guest boolean, host string, path string, page_key bigint, page_id bigint, "
-    "url string, text string, is_prose array<boolean>, has_article boolean"
+    "stretch int, host string, path string, page_key bigint, page_id bigint, url string, "
+    "text string, is_prose array<boolean>, has_article boolean"
 )
+SIDE_COLUMNS = f"before struct<{PAGE_COLUMNS}>, after struct<{PAGE_COLUMNS}>"
+END_RUN_COLUMNS = f"host string, stretch int, place int, run array<struct<{PAGE_COLUMNS}>>"
+BEYOND_COLUMNS = f"stretch int, host string, path string, page_key bigint, {SIDE_COLUMNS}"
 
 
 class Extract(NamedTuple):
@@ -77,8 +68,10 @@ def extract_main_text(pages: DataFrame, separator: str = " ") -> DataFrame:
     """One :class:`Extract` per row of ``pages``, with the kept lines joined by ``separator``.
 
     The pages are sorted by host and path, in stretches of even size, so a huge host spreads over
-    many tasks. Of the pages before and after it on its host, a page is paired with the one whose
-    path starts most alike, in a tie the earlier one, and with the other if that one is a copy.
+    many tasks. Copies that stand together form a run, of any length and over any number of
+    stretches. Of the pages with text before and after its run on its host, a page is paired with
+    the one whose path starts most alike, in a tie the earlier one, and with the other if that one
+    would leave it next to no text.
     A page without such a neighbour, or without a host in its URL, is cleaned by its markup alone.
 
     Null or empty ``html`` gives an empty text. Pages of any length are read whole, repeated rows
@@ -93,59 +86,103 @@ def extract_main_text(pages: DataFrame, separator: str = " ") -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         text_of("html"),
     )
-    ends = _stretch_ends(keyed)
-    shared = pages.sparkSession.sparkContext.broadcast(ends)
+    starts = _stretch_starts(keyed)
+    shared = pages.sparkSession.sparkContext.broadcast(starts)
     parsed = map_batches(keyed, lambda part: _columns(_parse(part, shared.value)), PAGE_COLUMNS)
-    ordered = parsed.repartitionById(max(len(ends), 1), "stretch").sortWithinPartitions(
-        "stretch", *ORDER
-    )
+    # Both sides of the join read this one shuffle, so the pages are parsed once.
+    dealt = parsed.repartitionById(max(len(starts), 1), "stretch")
+    place = ["stretch", *ORDER]
+    beyond = _beyond_stretches(dealt.sortWithinPartitions(*place))
+    ordered = dealt.join(F.broadcast(beyond), place, "left").sortWithinPartitions(*place)
     return map_batches(ordered, lambda part: _columns(_compare(part, separator)), EXTRACT_COLUMNS)
 
 
-def _stretch_ends(keyed: DataFrame) -> list[tuple[Key, Key]]:
-    """The first and last key of each shuffle partition, from a pass over the URLs alone."""
+def _stretch_starts(keyed: DataFrame) -> list[Key]:
+    """The first key of each shuffle partition, from a pass over the URLs alone."""
     stretches = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*ORDER)
-    ends = (
+    starts = (
         keyed.select(*ORDER)
         .repartitionByRange(stretches, *ORDER)
         .groupBy(F.spark_partition_id())
-        .agg(F.min(key), F.max(key))
+        .agg(F.min(F.struct(*ORDER)))
     )
-    return sorted((tuple(first), tuple(last)) for _, first, last in ends.collect())
+    return sorted(tuple(first) for _, first in starts.collect())
 
 
-def _parse(batches: Iterator[pa.RecordBatch], ends: list[tuple[Key, Key]]) -> Iterator[Page]:
-    """Each page in its own stretch, and as a guest in the next one if it stands at an end."""
-    for *key, page_id, url, html in _rows(batches):
-        key, lines = tuple(key), page_lines(html)
-        own = max(bisect.bisect_right(ends, key, key=lambda pair: pair[0]) - 1, 0)
+def _parse(batches: Iterator[pa.RecordBatch], starts: list[Key]) -> Iterator[Page]:
+    """Each page in its stretch. One without text shows no template, so it is given no host."""
+    for host, path, page_key, page_id, url, html in _rows(batches):
+        lines = page_lines(html)
+        stretch = max(bisect.bisect_right(starts, (host, path, page_key)) - 1, 0)
         text, is_prose = "\n".join(one.text for one in lines), [one.is_prose for one in lines]
-        page = Page(own, False, *key, page_id, url, text, is_prose, any(one.claim for one in lines))
-        yield page
-        for beside, end in zip((own - 1, own + 1), ends[own]):
-            if key == end and 0 <= beside < len(ends):
-                yield page._replace(stretch=beside, is_guest=True)
+        place = stretch, host if lines else "", path, page_key
+        yield Page(*place, page_id, url, text, is_prose, any(one.claim for one in lines))
+
+
+def _beyond_stretches(ordered: DataFrame) -> DataFrame:
+    """For each host at an end of a stretch, its neighbours ``before`` and ``after`` in others.
+
+    The row has the key of the first page that may need them. Only the two runs at the ends of each
+    stretch are shuffled, each as four pages at most.
+    """
+    end_runs = map_batches(ordered, _end_runs, END_RUN_COLUMNS)
+    return map_groups(end_runs, ["host"], _link_stretches, BEYOND_COLUMNS)
+
+
+def _end_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pages = itertools.starmap(Page, _rows(batches))
+    runs = (run for page, run in with_runs(pages) if run and page.host)
+    for stretch, within in itertools.groupby(runs, lambda run: run.first.stretch):
+        for place, run in enumerate([next(within), *deque(within, maxlen=1)]):
+            yield {"host": [run.first.host], "stretch": [stretch], "place": [place], "run": [run]}
+
+
+def _link_stretches(end_runs: pa.Table) -> Columns:
+    ordered = end_runs.sort_by([("stretch", "ascending"), ("place", "ascending")])
+    runs = [Run(*(page and Page(**page) for page in run)) for run in ordered["run"].to_pylist()]
+    before, after = pages_beyond(runs)
+    firsts = {run.first.stretch: run.first for run in reversed(runs)}
+    return {
+        "stretch": list(firsts),
+        **{name: [getattr(page, name) for page in firsts.values()] for name in ORDER},
+        "before": [before.get(stretch) for stretch in firsts],
+        "after": [after.get(stretch) for stretch in firsts],
+    }
 
 
 def _compare(batches: Iterator[pa.RecordBatch], separator: str) -> Iterator[Extract]:
-    pages, before = itertools.starmap(Page, _rows(batches)), None
-    for page, after in itertools.pairwise(itertools.chain(pages, [None])):
-        if not page.is_guest:
-            beside = [one for one in (before, after) if one and page.host and one.host == page.host]
-            yield _difference(page, beside, separator)
-        before = page
+    beyond = {}
+
+    def pages() -> Iterator[Page]:
+        for *fields, before, after in _rows(batches):
+            page = Page(*fields)
+            if before or after:
+                beyond[page.stretch, page.host] = [one and Page(**one) for one in (before, after)]
+            yield page
+
+    with tempfile.SpooledTemporaryFile(WAITING_BYTES) as store:
+        n_waiting = 0
+        for page, run in with_runs(pages()):
+            if not run:
+                pickle.dump(page, store)
+                n_waiting += 1
+                continue
+            before, after = beyond.get((page.stretch, page.host), (None, None))
+            neighbours = [one for one in (run.before or before, run.after or after) if one]
+            store.seek(0)
+            for _ in range(n_waiting):
+                yield _difference(pickle.load(store), neighbours, separator)
+            yield _difference(page, neighbours, separator)
+            store.seek(0)
+            n_waiting = 0
 
 
 def _difference(page: Page, neighbours: list[Page], separator: str) -> Extract:
     lines = page.text.splitlines()
-    prose = [len(line) * is_prose for line, is_prose in zip(lines, page.is_prose)]
-    if not any(prose):
-        prose = [len(line) for line in lines]
-    neighbours.sort(key=lambda other: -len(os.path.commonprefix([page.path, other.path])))
-    for neighbour in neighbours:
-        shared = common_subsequence(lines, neighbour.text.splitlines())
-        if sum(prose[index] for index in shared) <= MAX_SHARED_PROSE * sum(prose):
+    nearest = sorted(neighbours, key=lambda one: -len(os.path.commonprefix([page.path, one.path])))
+    for neighbour in nearest:
+        if shows_template(page, neighbour):
+            shared = common_subsequence(lines, neighbour.text.splitlines())
             deleted = {index for index in shared if not (page.has_article and page.is_prose[index])}
             text = separator.join(line for index, line in enumerate(lines) if index not in deleted)
             counts = len(shared), len(deleted)

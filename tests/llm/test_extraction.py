@@ -88,6 +88,57 @@ def test_articles_keep_shared_paragraphs_and_copies_keep_their_text(spark):
     assert [found[n].text for n in range(4)] == expected
 
 
+def page_with_long_template(*paragraphs):
+    menu = "".join(f"<li>{made_up_text(4, 900 + item)}</li>" for item in range(30))
+    story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    return f"<ul>{menu}</ul>{story}<table><tr><td>{made_up_text(40, 999)}</td></tr></table>"
+
+
+def texts_of(spark, rows):
+    found = extract_main_text(pages(spark, rows)).collect()
+    return [row.text for row in sorted(found, key=lambda row: row.page_id)]
+
+
+@pytest.mark.parametrize("sizes", [(1000, 1), (1, 1000), (1, 3, 1), (300, 400, 300)], ids=str)
+def test_every_copy_of_a_run_loses_its_template(spark, many_partitions, sizes):
+    stories = [story for story, size in enumerate(sizes) for _ in range(size)]
+    url = "http://a.example.org/{}?utm_id={}"
+    rows = [
+        (number, url.format(story, number), unmarked_page("a", made_up_text(30, story)))
+        for number, story in enumerate(stories)
+    ]
+    assert texts_of(spark, rows) == [made_up_text(30, story) for story in stories]
+
+
+def test_a_template_that_is_longer_than_the_stories_goes(spark):
+    stories = [made_up_text(12, seed) for seed in range(20)]
+    rows = [
+        (number, f"http://a.example.org/{number}", page_with_long_template(story))
+        for number, story in enumerate(stories)
+    ]
+    assert texts_of(spark, rows) == stories
+
+
+def test_stamped_edited_and_extended_copies_keep_their_story(spark, many_partitions):
+    start, end, update, other = (made_up_text(30, seed) for seed in range(4))
+    stories = [[start, f"{end} edit{n}", f"Seen {n} times"] for n in range(20)]
+    stories += [[start, end, update], [other]]
+    rows = [
+        (number, f"http://a.example.org/{number:02}", page_with_long_template(*story))
+        for number, story in enumerate(stories)
+    ]
+    assert texts_of(spark, rows) == [" ".join(story) for story in stories]
+
+
+def test_pages_without_text_are_passed_over(spark):
+    stories = [made_up_text(12, number) * (number % 2) for number in range(9)]
+    rows = [
+        (number, f"http://a.example.org/{number}", story and unmarked_page("a", story))
+        for number, story in enumerate(stories)
+    ]
+    assert texts_of(spark, rows) == stories
+
+
 def test_odd_pages(spark):
     long = "".join(f"<p>line {number}</p><div>more</div>" for number in range(3000))
     rows = [
