@@ -37,9 +37,11 @@ SUMMARY = "summary.json"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the corpus is labelled with.
 
-    Texts that are null or have no letter go. A null ``lang`` only keeps a text out of the training.
+    Texts that are null or have no letter go. A text with a null ``lang`` is kept out of the
+    training, and stays only if it fits a language nearly as well as the labelled texts do. A very
+    short text, or one in a close relative of a known language, may still pass.
     """
-    return drop_unidentified(docs, learn_languages(docs))
+    return drop_unidentified(docs, learn_languages(docs), is_labeled=docs["lang"].isNotNull())
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.common.ragged import owners, run_starts, to_lists
@@ -40,6 +40,11 @@ MAX_WORD_EVIDENCE = 8.0
 SWITCH_PENALTY = 10.0
 # Low enough for a text that changes between three or four known languages.
 MIN_SCORE = 0.2
+# A text's fit is its mean n-gram log probability, on a scale from 0 for n-grams that its language
+# never had to 1 for the language's training texts.
+MIN_FIT = 0.8
+# How much less will do for one word. The allowance shrinks with the root of the number of words.
+FIT_ALLOWANCE = 0.5
 
 # The Unicode scripts that are told apart. All other letters count as one further script.
 SCRIPTS = """
@@ -56,11 +61,15 @@ COLUMNS = "lang_pred string, score double, spans array<struct<start:bigint,end:b
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log probability of each hashed n-gram and the scripts it is written in."""
+    """Per language, the log probability of each hashed n-gram and the scripts it is written in.
+
+    ``typical`` is the mean log probability to expect of the n-grams of a new text in the language.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     written_in: np.ndarray
+    typical: np.ndarray
 
 
 def learn_languages(documents: DataFrame) -> LanguageModel:
@@ -88,7 +97,8 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
         for part in np.hsplit(counts, [NGRAM_BUCKETS])
     )
     log_probabilities = np.log(ngrams + UNSEEN_PROBABILITY)
-    return LanguageModel(tuple(languages), log_probabilities, scripts >= MIN_SCRIPT_SHARE)
+    typical = np.array([_typical_log_probability(row) for row in counts[:, :NGRAM_BUCKETS]])
+    return LanguageModel(tuple(languages), log_probabilities, scripts >= MIN_SCRIPT_SHARE, typical)
 
 
 def identify_languages(
@@ -109,18 +119,27 @@ def identify_languages(
 
 
 def drop_unidentified(
-    documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    is_labeled: Column | bool = False,
 ) -> DataFrame:
     """The rows, with all their columns, whose ``text`` has a language of at least this score.
 
+    The score only compares the known languages with each other, so a text must also reach
+    ``MIN_FIT`` in the languages of its spans. Where ``is_labeled``, the label stands in for that.
+
     A model that knows no language cannot judge any, and rejects only the texts without a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     whole = F.struct(*(documents[f"`{name}`"] for name in documents.columns)).alias("whole")
-    identified = identify_languages(documents.select(whole, "text"), model)
+    rows = documents.select(whole, "text", F.lit(is_labeled).alias("is_labeled"))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    columns = "lang_pred string, score double, fits boolean"
+    identified = annotate(rows, lambda texts: _label(texts, shared.value, SWITCH_PENALTY), columns)
     kept = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return identified.where(kept).select("whole.*")
+    return identified.where(kept & (F.col("fits") | F.col("is_labeled"))).select("whole.*")
 
 
 def _split(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -157,15 +176,26 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counted[seen]}
 
 
-def _word_scores(words: Words, candidates: np.ndarray, model: LanguageModel) -> np.ndarray:
-    """By language and distinct word, the log likelihood relative to the word's best language."""
+def _typical_log_probability(counts: np.ndarray) -> float:
+    """The mean over the counted n-grams, each judged as if it had itself not been counted."""
+    total = max(counts.sum(dtype=float), 1)
+    return float(counts @ np.log(np.maximum(counts - 1, 0) / total + UNSEEN_PROBABILITY) / total)
+
+
+def _log_likelihoods(words: Words, candidates: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """By language and distinct word, the sum of the log probabilities of its n-grams."""
     scores = np.zeros(candidates.shape, np.float32)
     for word, bucket in words.character_ngrams(NGRAM_SIZES, NGRAM_BITS):
         firsts = np.flatnonzero(run_starts(word))
         for language in np.flatnonzero(candidates.any(axis=1)):
             terms = model.log_probabilities[language].take(bucket)
             scores[language, word[firsts]] += np.add.reduceat(terms, firsts)
-    scores -= scores.max(axis=0, where=candidates, initial=np.finfo(np.float32).min)
+    return scores
+
+
+def _word_scores(absolute: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """By language and distinct word, the log likelihood relative to the word's best language."""
+    scores = absolute - absolute.max(axis=0, where=candidates, initial=np.finfo(np.float32).min)
     # The n-grams of the different sizes all repeat the same evidence.
     scores = np.clip(scores / len(NGRAM_SIZES), -MAX_WORD_EVIDENCE, 0)
     return np.where(candidates | ~candidates.any(axis=0), scores, -np.inf)
@@ -177,7 +207,8 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
         return {"lang_pred": [UNDETERMINED] * count, "score": [0.0] * count, "spans": [[]] * count}
     words, scripts, lengths = _split(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""))
     candidates = model.written_in[:, scripts]
-    scores = _word_scores(words, candidates, model)
+    absolute = _log_likelihoods(words, candidates, model)
+    scores = _word_scores(absolute, candidates)
     path = best_path(scores, words, penalty)
 
     likelihoods = np.exp(scores)
@@ -189,6 +220,11 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     )
     best = held.argmax(axis=1)
 
+    # Words of unknown scripts already lower the score, and have no say in the fit.
+    judged = candidates[path, words.codes]
+    text, language, word = owners(words.counts)[judged], path[judged], words.codes[judged]
+    fits = _fits(text, absolute[language, word], model.typical[language], lengths[word], count)
+
     firsts = np.flatnonzero(run_starts(cell))
     lasts = np.append(firsts, len(cell))[1:] - 1
     names = pa.array([*model.languages, UNDETERMINED])
@@ -198,4 +234,17 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
         "lang_pred": names.take(np.where(words.counts > 0, best, len(model.languages))),
         "score": sure[np.arange(count), best] / np.maximum(held.sum(axis=1), 1),
         "spans": to_lists(spans, np.searchsorted(firsts, words.bounds)),
+        "fits": fits,
     }
+
+
+def _fits(
+    text: np.ndarray, reached: np.ndarray, typical: np.ndarray, lengths: np.ndarray, count: int
+) -> np.ndarray:
+    """Which of ``count`` texts reach ``MIN_FIT``. The arrays have one entry per word."""
+    # A word's n-grams include a space at either end.
+    ngrams = sum(np.maximum(lengths + 3 - size, 0) for size in NGRAM_SIZES)
+    unseen = ngrams * np.log(UNSEEN_PROBABILITY)
+    found, usual = (np.bincount(text, one - unseen, count) for one in (reached, ngrams * typical))
+    allowance = FIT_ALLOWANCE / np.sqrt(np.maximum(np.bincount(text, minlength=count), 1))
+    return found >= (MIN_FIT - allowance) * usual

@@ -1,12 +1,14 @@
 """Language identification."""
 
 import itertools
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from stallwise.llm.common.words import BETWEEN_SPACES, Words
 from stallwise.llm.language.jobs import drop_unidentified, identify_languages, learn_languages
 from stallwise.llm.language.viterbi import best_path
@@ -83,6 +85,19 @@ def test_dropping_keeps_known_languages_and_all_columns(spark, model):
     ]
 
 
+@pytest.mark.parametrize("languages", [["aa"], list(LETTERS)], ids=len)
+def test_unlabelled_texts_must_fit_a_known_language(spark, languages):
+    # The foreign texts are gibberish in a known script, made up for the test.
+    foreign = [made_up_text(40, letters=some) for some in (string.ascii_lowercase, "aeocdgvz")]
+    known = [text_in(lang, count) for lang in languages for count in (1, 5, 300)]
+    known += [" ".join(text_in(lang, 20) for lang in languages), text_in("aa", 9) + " שלום" * 9]
+    staying = [(lang, text_in(lang, 3000, seed=0)) for lang in languages]
+    staying += [("aa", made_up_text(20, letters="fhjqwxy")), *((None, text) for text in known)]
+    rows = [*staying, *((None, text) for text in foreign)]
+    kept = keep_known_languages(spark, small_table(spark, rows, "lang string, text string"), "")
+    assert {tuple(row) for row in kept.collect()} == set(staying)
+
+
 def test_empty_tables(spark, model):
     empty = corpus(spark, []).withColumn("lang", F.lit("aa"))
     assert identify_languages(empty, model).count() == 0
