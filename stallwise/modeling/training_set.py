@@ -44,7 +44,7 @@ class TrainingSet:
         the input's order and of the cluster.
         """
         placed = self.rows.repartition(partitions, "id").drop("id")
-        return _cached(placed.sortWithinPartitions("class_id", F.reverse("point")))
+        return cached(placed.sortWithinPartitions("class_id", F.reverse("point")))
 
 
 def point_of(inputs: Sequence[str]) -> Column:
@@ -60,14 +60,15 @@ def training_set(
     """Cache encoded train rows for the length of the block."""
     rows = train.select(PRODUCT_ID, CLASS_ID, point_of(inputs)).toDF("id", "class_id", "point")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    with _cached(rows.withMetadata("class_id", nominal)) as cached:
-        counted = dict(cached.groupBy("class_id").count().collect())
+    with cached(rows.withMetadata("class_id", nominal)) as kept:
+        counted = dict(kept.groupBy("class_id").count().collect())
         class_rows = [counted.get(class_id, 0) for class_id in range(len(classes))]
-        yield TrainingSet(cached, inputs, classes, class_rows)
+        yield TrainingSet(kept, inputs, classes, class_rows)
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of the block."""
     try:
         yield rows.persist()
     finally:
