@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -23,6 +25,8 @@ from stallwise.sources.scratch import shared_folder
 
 BATCH_BYTES = 4 * 2**20
 CHUNK_BYTES = 2 * 2**20
+# Less input than this leaves too little freed memory behind to be worth handing back.
+MIN_RELEASE_BYTES = 2**16
 ARCHIVE_NAME = "stallwise-kernels.zip"
 
 type Columns = Mapping[str, Any]
@@ -48,6 +52,7 @@ def annotate(
 
     def in_chunks(texts: pa.Array) -> pa.Array:
         parts = [as_batch(kernel(texts[rows])) for rows in _chunks(texts, CHUNK_BYTES)]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # Otherwise the optimizer would run the kernel once more for a filter on its result.
@@ -66,7 +71,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields arrays or lists by column name."""
     schema, as_batch = _prepare(rows.sparkSession, columns)
-    return rows.mapInArrow(lambda batches: map(as_batch, kernel(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, kernel(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -74,7 +84,7 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``kernel`` to the rows of each key. The caller sees to it that groups are bounded."""
     schema, as_batch = _prepare(rows.sparkSession, columns)
-    return rows.groupBy(*key).applyInArrow(lambda group: pa.table(as_batch(kernel(group))), schema)
+    return rows.groupBy(*key).applyInArrow(lambda group: _apply(kernel, as_batch, group), schema)
 
 
 def map_cogroups(
@@ -87,7 +97,7 @@ def map_cogroups(
     """Like :func:`map_groups`, with the rows of two tables."""
     schema, as_batch = _prepare(left.sparkSession, columns)
     groups = left.groupBy(key).cogroup(right.groupBy(key))
-    return groups.applyInArrow(lambda one, other: pa.table(as_batch(kernel(one, other))), schema)
+    return groups.applyInArrow(lambda one, other: _apply(kernel, as_batch, one, other), schema)
 
 
 def text_chunks(
@@ -109,6 +119,32 @@ def _chunks(texts: pa.Array, max_bytes: int) -> list[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def _apply(
+    kernel: Callable[..., Columns], as_batch: Callable[[Columns], pa.RecordBatch], *groups: pa.Table
+) -> pa.Table:
+    result = pa.table(as_batch(kernel(*groups)))
+    if sum(group.nbytes for group in groups) >= MIN_RELEASE_BYTES:
+        _release_memory()
+    return result
+
+
+def _release_memory() -> None:
+    """Hand the memory that a kernel has freed back to the system.
+
+    Spark reuses its Python workers. Arrow's allocator and the C library's cannot use each other's
+    free pages, so a worker would otherwise hold the sum of their peaks through all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    _trim_heap()(0)
+
+
+@functools.cache
+def _trim_heap() -> Callable[[int], int]:
+    """The C library's ``malloc_trim``, or a function that does nothing where there is none."""
+    library = ctypes.CDLL(None) if sys.platform == "linux" else None
+    return getattr(library, "malloc_trim", lambda padding: 0)
+
+
 def _prepare(
     spark: SparkSession, columns: str | StructType
 ) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:

@@ -1,17 +1,22 @@
 """Word splitting, running totals, block traversal and connected components."""
 
 import itertools
+import os
+import platform
 import random
+import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stallwise.llm.common.blocks import SortedBlocks, running_total
 from stallwise.llm.common.components import connected_components
-from stallwise.llm.common.tasks import annotate, bounded_slices
+from stallwise.llm.common.tasks import annotate, bounded_slices, map_batches, map_groups
 from stallwise.llm.common.words import ALPHANUMERIC, Words
 from stallwise.sources.small_tables import small_table
 from tests.llm.support import alphanumeric_words, smallest_reachable
@@ -69,3 +74,31 @@ def test_components_of_chains_and_stars_that_no_task_sees_whole(spark):
     found = connected_components(edges.repartition(6), edges_per_task=200).collect()
     expected = smallest_reachable(set(itertools.chain(*links)), links)
     assert sorted(map(tuple, found)) == sorted((a, b) for a, b in expected.items() if a != b)
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="needs /proc and malloc_trim")
+@pytest.mark.parametrize(
+    "run",
+    [
+        annotate,
+        lambda rows, kernel, columns: map_batches(rows, lambda some: map(kernel, some), columns),
+        lambda rows, kernel, columns: map_groups(rows, ["id"], kernel, columns),
+    ],
+    ids=["texts", "batches", "groups"],
+)
+def test_a_worker_does_not_keep_the_memory_that_a_kernel_freed(spark, run):
+    def megabytes(process):
+        status = Path(f"/proc/{process}/status").read_text()
+        return int(re.search(r"RssAnon:\s+(\d+)", status)[1]) // 1024
+
+    def wasteful(_):
+        pieces = [np.ones(4096, np.int64) for _ in range(4096)]
+        # The result lies above 128 MB of freed pieces, so the heap cannot simply shrink.
+        peak = max(pieces, key=lambda piece: piece.ctypes.data)
+        peak[0] = megabytes(os.getpid())
+        kept.append(peak)
+        return {"process": [os.getpid()], "peak": peak[:1]}
+
+    kept, rows = [], spark.range(0, 1, 1, 1).selectExpr("id", "repeat('a ', 100000) AS text")
+    (worker,) = run(rows, wasteful, "process bigint, peak bigint").collect()
+    assert megabytes(worker.process) < worker.peak - 100
