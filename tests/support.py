@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -210,3 +211,14 @@ def _sort_key(record):
     values = [value for _, value in sorted(record.items())]
     exact = [repr(value) for value in values if not isinstance(value, float | dict)]
     return exact, [f"{value:.6g}" for value in values if isinstance(value, float)]
+
+
+@contextmanager
+def spark_jobs(spark):
+    """Give a function that counts the Spark jobs started within the block."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

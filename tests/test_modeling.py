@@ -20,7 +20,7 @@ from stallwise.preparation.encoding import CLASS_ID, FEATURE_SETS
 from stallwise.preparation.sql import ENCODED_ROWS
 from stallwise.sources.small_tables import small_table
 from stallwise.sources.workspace import Workspace
-from tests.support import assert_same_records, records_of, run_sql
+from tests.support import assert_same_records, records_of, run_sql, spark_jobs
 
 PROBABILITIES = ["p_best_deal", "p_best_seller", "p_hot_trend", "p_normal"]
 
@@ -233,3 +233,14 @@ def test_new_products_get_the_tree_whatever_was_trained_last(spark, tiny_data, w
     queries.naive_bayes_predict(spark, tiny_data, workspace.root.path)
     after = records_of(queries.classify_new_products(spark, tiny_data, workspace.root.path))
     assert_same_records(after, before)
+
+
+def test_saving_and_loading_a_forest_needs_no_spark_job(spark, two_clusters, folder):
+    with training_set(two_clusters, ["x"], ["low", "high"]) as data:
+        model = Model.train("Random Forest", data, trees=11)
+    with spark_jobs(spark) as jobs:
+        model.save(folder)
+        loaded = Model.load(folder)
+    before, after = (records_of(one.predict(two_clusters)) for one in (model, loaded))
+    assert_same_records(after, before)
+    assert jobs() == 0
