@@ -17,6 +17,7 @@ from stallwise.modeling.trees import (
 )
 from stallwise.preparation.encoding import CLASS_ID
 from stallwise.sources.small_tables import small_table
+from tests.support import spark_jobs
 
 INPUTS = ["a", "b", "c"]
 
@@ -95,3 +96,15 @@ def test_bootstrap_samples_are_poisson_and_unrelated():
     draws = np.array([times_drawn(keys, bootstrap_factor(seed)) for seed in range(42, 52)])
     np.testing.assert_allclose(draws.mean(axis=1), 1, atol=0.02)
     np.testing.assert_allclose(np.cov(draws), np.eye(10), atol=0.02)
+
+
+def test_a_large_balanced_forest_takes_no_more_jobs_than_one_tree(spark):
+    rows = [(f"p{i}", int(i % 4 == 0), float(i % 4)) for i in range(200)]
+    table = small_table(spark, rows, f"{PRODUCT_ID} string, {CLASS_ID} int, a double")
+    with training_set(table, ["a"], ["common", "rare"]) as data:
+        with spark_jobs(spark) as for_one:
+            RandomForest.fit(data, 1, balanced=True)
+        with spark_jobs(spark) as for_many:
+            forest = RandomForest.fit(data, 400, balanced=True)
+    assert sum(len(grove.trees) for grove in forest.groves) == 400
+    assert 0 < for_many() <= for_one()
