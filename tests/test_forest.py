@@ -91,6 +91,36 @@ def test_every_split_is_the_best_of_its_candidates():
     assert depth > 10
 
 
+def test_indicators_are_counted_from_their_flags_alone_and_exactly():
+    draw, seed, size = np.random.default_rng(6), 9, 2000
+    numbers = draw.integers([2, 7, 2, 2, 5, 2, 7, 2, 2, 2], size=(size, 10)).astype(np.uint8)
+    keys, class_ids = draw.integers(2**32, size=size, dtype=np.uint32), np.arange(size) % 3
+    growth = Growth(10, 8, (1.0, 1.0, 1.0), 5, indicators=(0, 2, 3, 5, 7, 9))
+    no_counts = np.zeros((2, 3), np.int64)
+    tree = Tree.of_leaves(no_counts[:1]).split([0], [1], [3], no_counts)
+    tree, nodes = tree.split([2], [4], [1], no_counts), np.array([1, 4])
+    leaves = np.where(numbers[:, 1] <= 3, 1, 3 + (numbers[:, 4] > 1))
+
+    expected, draws = np.zeros((3, 4, 2, 8), int), times_drawn(keys, bootstrap_factor(seed))
+    for (turn, place), axis in np.ndenumerate(growth.candidates(seed, nodes)):
+        rows = leaves == nodes[place]
+        np.add.at(expected, (class_ids[rows], turn, place, numbers[rows, axis]), draws[rows])
+
+    parts = np.split(np.arange(size), [*range(1, 10), 1033])
+    batches = [growth.batch(keys[rows], class_ids[rows], numbers[rows]) for rows in parts]
+    for batch in batches:
+        batch.binned.numbers[list(growth.indicators)] = 0
+    np.testing.assert_equal(growth.count(tree, seed, nodes, batches), expected.ravel())
+
+
+def test_points_are_built_by_generated_code(spark):
+    numbers = ("id / 2", "double('NaN')", "double('-Infinity')", "double(NULL)", "id")
+    table = spark.range(3, 4).selectExpr(*numbers).toDF("a", "b", "c", "d", "e f")
+    points = table.select(point_of(table.columns))
+    assert points.collect() == [([1.5, 0.0, 0.0, 0.0, 3.0],)]
+    assert points._jdf.queryExecution().executedPlan().toString().startswith("*(1) Project")
+
+
 def test_bootstrap_samples_are_poisson_and_unrelated():
     keys = np.random.default_rng(5).integers(2**32, size=200_000, dtype=np.uint32)
     draws = np.array([times_drawn(keys, bootstrap_factor(seed)) for seed in range(42, 52)])
