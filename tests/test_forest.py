@@ -5,6 +5,7 @@ import pytest
 
 from stallwise.columns import PRODUCT_ID
 from stallwise.modeling.classifiers import RandomForest
+from stallwise.modeling.forest import grow_trees
 from stallwise.modeling.training_set import point_of, training_set
 from stallwise.modeling.trees import (
     LEAF,
@@ -138,3 +139,16 @@ def test_a_large_balanced_forest_takes_no_more_jobs_than_one_tree(spark):
             forest = RandomForest.fit(data, 400, balanced=True)
     assert sum(len(grove.trees) for grove in forest.groves) == 400
     assert 0 < for_many() <= for_one()
+
+
+def test_deep_trees_of_one_block_take_no_more_jobs_than_stumps(spark):
+    draw = np.random.default_rng(8)
+    rows = [(f"p{i}", i % 2, draw.normal(size=3).tolist()) for i in range(600)]
+    table = small_table(spark, rows, "id string, class_id int, point array<double>")
+    edges, growth = [[-1.0, -0.5, 0.0, 0.5, 1.0]] * 3, Growth(3, 8, (1.0, 1.0), 5)
+    with spark_jobs(spark) as for_stumps:
+        stumps = grow_trees(table, edges, growth, [1, 2], depth=1, blocks=1)
+    with spark_jobs(spark) as for_deep:
+        deep = grow_trees(table, edges, growth, [1, 2], depth=15, blocks=1)
+    assert all(len(stump.cuts) == 3 < len(tree.cuts) for stump, tree in zip(stumps, deep))
+    assert 0 < for_deep() <= for_stumps()
