@@ -97,12 +97,12 @@ def mean_shares(
 
     def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         voters = [(Descent(Tree(*nodes)), shares) for nodes, shares in shared.value]
-        for points in batches:
-            binned, rows = Binned.of(_bin_numbers(points, edges)), np.arange(len(points))
-            votes = np.zeros((len(points), n_classes))
+        for numbers in _gathered(_bin_numbers(points, edges) for points in batches):
+            binned, votes = Binned.of(numbers), np.zeros((len(numbers), n_classes))
             for descent, shares in voters:
-                votes += shares.take(descent.leaves_of(binned, rows), axis=0)
-            bounds = np.arange(len(points) + 1, dtype=np.int32) * n_classes
+                _, leaves = descent.leaves_of(binned, chosen=True)
+                votes += shares.take(leaves, axis=0)
+            bounds = np.arange(len(numbers) + 1, dtype=np.int32) * n_classes
             yield pa.ListArray.from_arrays(bounds, votes.ravel() / len(voters))
 
     # Otherwise the optimizer would take the vote once more for a filter on its result.
@@ -227,6 +227,18 @@ def _splits(histograms: DataFrame, level: Broadcast, growth: Growth, tasks: int)
     return by_tree.sortWithinPartitions("tree").mapInArrow(choose, _SPLITS)
 
 
+def _gathered(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in fewer matrices, as each of these costs every tree a fixed amount of work."""
+    waiting = []
+    for matrix in matrices:
+        if waiting and sum(map(len, waiting)) + len(matrix) > ROWS_AT_ONCE:
+            yield np.concatenate(waiting)
+            waiting = []
+        waiting.append(matrix)
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _bin_numbers(points: pa.ListArray, edges: list[list[float]]) -> np.ndarray:
     numbers = np.empty((len(points), len(edges)), np.min_scalar_type(max(map(len, edges))))
     for axis, column in enumerate(_matrix(points, len(edges)).T):

@@ -14,18 +14,21 @@ import numpy as np
 
 # The cut of a leaf. No bin lies above it.
 LEAF = 2**16 - 1
-# So many rows and their working arrays fit in a processor's cache.
-ROWS_AT_ONCE = 65_536
+# So many rows outweigh the work per node, and one input of theirs fits in a processor's cache.
+ROWS_AT_ONCE = 131_072
 # So many inputs of two bins fit in a row's flags.
 MAX_INDICATORS = 32
-# Further down, a bitmap for each node costs more than a step for each row.
-_BITMAP_LEVELS = 7
+# In wider levels, a bitmap for each node costs more than a step for each row.
+_BITMAP_NODES = 64
+# Taking idle rows along costs less than sorting them out, unless their share is larger.
+_MAX_IDLE_SHARE = 0.3
 
 # How often a bootstrap sample holds a row, by 16 random bits: Poisson with a mean of 1.
 _DRAWS = np.searchsorted(
     np.cumsum([2**16 / math.e / math.factorial(times) for times in range(10)]),
     np.arange(2**16) + 0.5,
-).astype(np.uint8)
+).astype(np.uint32)
+_LOWEST_DRAWN = np.uint32(np.count_nonzero(_DRAWS == 0) << 16)
 
 
 class Tree(NamedTuple):
@@ -86,55 +89,87 @@ class Batch(NamedTuple):
     flags: np.ndarray | None = None
 
 
-class Descent:
-    """Sends rows down a tree: by bitmaps while the nodes are few, and then by their bin numbers."""
+class Step:
+    """Moves rows down a tree by one level. Those in a leaf stay there."""
 
     def __init__(self, tree: Tree) -> None:
-        self._inputs, self._lefts = tree.inputs.astype(np.intp), tree.lefts.astype(np.intp)
+        self._inputs = tree.inputs.astype(np.intp)
         # Adding a bin number above the cut carries over into the number of the left child.
-        self._carries = (self._lefts << 16) + (LEAF - tree.cuts)
-        self._cuts, depth, known = tree.cuts, 0, 1
-        while known < len(tree.cuts):
-            depth, known = depth + 1, tree.lefts[:known].max() + 2
-        # Bit d of a position in these lists tells whether the path to it turns right at depth d.
-        self._upper_levels, self._upper_ends = [], np.zeros(1, np.intp)
-        for _ in range(min(depth, _BITMAP_LEVELS)):
-            nodes = self._upper_ends
-            self._upper_levels.append((self._inputs[nodes], tree.cuts[nodes]))
-            lefts = self._lefts[nodes]
-            self._upper_ends = np.concatenate([lefts, lefts + (tree.cuts[nodes] != LEAF)])
-        self._lower_levels = depth - len(self._upper_levels)
-
-    def leaves_of(self, binned: Binned, rows: np.ndarray) -> np.ndarray:
-        """The leaf that each of these ``rows`` ends in."""
-        reached = _at(self._upper_ends, _at(self._upper_paths(binned.above), rows))
-        if self._lower_levels:
-            travelling = np.flatnonzero(_at(self._cuts, reached) != LEAF)
-            nodes, rows = _at(reached, travelling), _at(rows, travelling)
-            reached[travelling] = self.below(nodes, binned, rows, self._lower_levels)
+        self._carries = (tree.lefts.astype(np.intp) << 16) + (LEAF - tree.cuts)
+
+    def below(self, nodes: np.ndarray, binned: Binned, rows: np.ndarray) -> np.ndarray:
+        """The next node of each of these ``rows``, which are in ``nodes``."""
+        places = _at(self._inputs * binned.numbers.shape[1], nodes)
+        places += rows
+        reached = _at(self._carries, nodes)
+        reached += _at(binned.numbers, places)
+        reached >>= 16
         return reached
 
-    def below(self, nodes: np.ndarray, binned: Binned, rows: np.ndarray, levels: int) -> np.ndarray:
-        """Where ``rows`` that are in these ``nodes`` come to be so many ``levels`` further down."""
-        starts = self._inputs * binned.numbers.shape[1]
-        for _ in range(levels):
-            places = _at(starts, nodes)
-            places += rows
-            nodes = _at(self._carries, nodes)
-            nodes += _at(binned.numbers, places)
-            nodes >>= 16
-        return nodes
 
-    def _upper_paths(self, above: np.ndarray) -> np.ndarray:
-        _, n_cuts, n_words = above.shape
-        members = np.empty((len(self._upper_ends), n_words), np.uint64)
-        members[0], paths = ~np.uint64(0), np.zeros(64 * n_words, np.uint8)
-        for inputs, cuts in self._upper_levels:
-            left, right = members[: len(cuts)], members[len(cuts) : 2 * len(cuts)]
-            np.bitwise_and(left, above[inputs, np.minimum(cuts, n_cuts - 1)], out=right)
-            left ^= right
-            paths += np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8)) * len(cuts)
-        return paths
+class Descent:
+    """Sends rows down a tree: by bitmaps while the nodes are few, and then by their bin numbers.
+
+    If only some leaves are ``wanted``, the branches without one are not followed.
+    """
+
+    def __init__(self, tree: Tree, wanted: np.ndarray | slice = slice(None)) -> None:
+        lefts, is_inner = tree.lefts.astype(np.intp), tree.cuts != LEAF
+        rights, bounds = lefts + is_inner, [0, 1]
+        while bounds[-1] < len(lefts):
+            bounds.append(rights[: bounds[-1]].max() + 1)
+        self._is_live = np.zeros(len(lefts), bool)
+        self._is_live[wanted] = True
+        for level in map(slice, bounds[-3::-1], bounds[-2::-1]):
+            self._is_live[level] = self._is_live[lefts[level]] | self._is_live[rights[level]]
+        self._leads_on, self._step = self._is_live & is_inner, Step(tree)
+
+        children = np.stack([lefts, rights])
+        is_followed = self._is_live[children]
+        is_followed[1] &= is_inner
+        self._upper_levels, self._lower_levels, nodes = [], len(bounds) - 2, np.zeros(1, np.intp)
+        while self._lower_levels and len(nodes) <= _BITMAP_NODES:
+            followed = np.flatnonzero(is_followed.take(nodes, axis=1))
+            self._upper_levels.append((tree.inputs[nodes], tree.cuts[nodes], followed))
+            nodes = _at(children.take(nodes, axis=1), followed)
+            self._lower_levels -= 1
+        self._upper_ends = nodes
+
+    def leaves_of(self, binned: Binned, chosen: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ``chosen`` rows that end in wanted leaves, and their nodes. A few others may stay."""
+        is_live, ends = self._upper_places(binned)
+        rows = np.flatnonzero(is_live & chosen)
+        nodes = _at(self._upper_ends, _at(ends, rows))
+        return _mostly_in(self._is_live, rows, self._lower(nodes, binned, rows, self._lower_levels))
+
+    def _upper_places(self, binned: Binned) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, whether it comes to one of the upper levels' ends, and to which of them."""
+        _, n_cuts, n_words = binned.above.shape
+        members = np.full((1, n_words), ~np.uint64(0))
+        for inputs, cuts, followed in self._upper_levels:
+            sides = np.empty((2 * len(cuts), n_words), np.uint64)
+            left, right = sides[: len(cuts)], sides[len(cuts) :]
+            np.bitwise_and(members, binned.above[inputs, np.minimum(cuts, n_cuts - 1)], out=right)
+            np.bitwise_xor(members, right, out=left)
+            members = sides if len(followed) == len(sides) else sides.take(followed, axis=0)
+
+        # Folding the list of bitmaps in half, again and again, gives the bits of each row's place.
+        ends = np.zeros(binned.numbers.shape[1], np.uint8)
+        for bit in reversed(range((len(members) - 1).bit_length())):
+            members, upper = members[: 1 << bit], members[1 << bit :]
+            members[: len(upper)] |= upper
+            ends += ends
+            ends += np.unpackbits(np.bitwise_or.reduce(upper).view(np.uint8), count=len(ends))
+        return np.unpackbits(members[0].view(np.uint8), count=len(ends)).view(bool), ends
+
+    def _lower(self, nodes: np.ndarray, binned: Binned, rows: np.ndarray, steps: int) -> np.ndarray:
+        for remaining in range(steps if len(rows) else 0, 0, -1):
+            if not _are_mostly(self._leads_on, nodes):
+                moving = np.flatnonzero(_at(self._leads_on, nodes))
+                nodes[moving] = self._lower(nodes[moving], binned, rows[moving], remaining)
+                break
+            nodes = self._step.below(nodes, binned, rows)
+        return nodes
 
 
 class Tally:
@@ -148,7 +183,7 @@ class Tally:
     def __init__(self, growth: Growth, tree: Tree, seed: int, nodes: np.ndarray) -> None:
         candidates, n_classes = growth.candidates(seed, nodes), len(growth.class_weights)
         self.histograms = np.zeros(n_classes * candidates.size * growth.bins, np.uint32)
-        bits = np.zeros(growth.n_inputs, np.uint32)
+        self._factor, bits = bootstrap_factor(seed), np.zeros(growth.n_inputs, np.uint32)
         bits[list(growth.indicators)] = 1 << np.arange(len(growth.indicators))
         is_indicator = bits[candidates] > 0
         places = is_indicator.sum(axis=0).argsort()
@@ -164,12 +199,12 @@ class Tally:
         slots = (turns * len(nodes) + places)[..., None] + np.arange(n_classes) * candidates.size
         self._first_bins = slots.reshape(len(turns), -1) * growth.bins
 
-    def add(self, batch: Batch, draws: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> None:
-        """Count ``rows``, which are in ``leaves``. All rows of the batch have their ``draws``."""
+    def add(self, batch: Batch, rows: np.ndarray, leaves: np.ndarray) -> None:
+        """Count those of the batch's ``rows`` whose ``leaves`` are open."""
         rows, runs, bounds = self._in_runs(batch, rows, leaves)
         if not len(rows):
             return
-        draws, sizes = _at(draws, rows).astype(np.uint32), np.diff(bounds)
+        draws, sizes = times_drawn(_at(batch.keys, rows), self._factor), np.diff(bounds)
         totals = np.add.reduceat(draws, bounds[:-1], dtype=np.uint32)
         flags = None if batch.flags is None else _at(batch.flags, rows)
         for turn, wide in enumerate(np.searchsorted(runs, self._wide_runs)):
@@ -222,10 +257,12 @@ class Growth:
 
     def batch(self, keys: np.ndarray, class_ids: np.ndarray, numbers: np.ndarray) -> Batch:
         """Rows with a matrix of bin ``numbers``, made ready for counting."""
-        binned, flags = Binned.of(numbers), np.zeros(len(keys), np.uint32)
+        flags = np.zeros(len(keys), np.uint32)
         for bit, axis in enumerate(self.indicators):
-            flags |= binned.numbers[axis].astype(np.uint32) << bit
-        return Batch(keys, class_ids, binned, flags)
+            flags |= numbers[:, axis].astype(np.uint32) << bit
+        # Rows with equal flags often share a node, and are faster to read if they stand together.
+        order = flags.argsort()
+        return Batch(keys[order], class_ids[order], Binned.of(numbers[order]), flags[order])
 
     def may_split(self, counts: np.ndarray) -> np.ndarray:
         """Which nodes with these class counts are mixed, and large enough for two leaves."""
@@ -243,11 +280,9 @@ class Growth:
     ) -> np.ndarray:
         """The bootstrap rows in the leaves ``nodes``, by class, candidate, node and bin."""
         tally = Tally(self, tree, seed, nodes)
-        descent, factor = Descent(tree), bootstrap_factor(seed)
+        descent, factor = Descent(tree, nodes), bootstrap_factor(seed)
         for batch in batches:
-            draws = times_drawn(batch.keys, factor)
-            rows = np.flatnonzero(draws > 0)
-            tally.add(batch, draws, rows, descent.leaves_of(batch.binned, rows))
+            tally.add(batch, *descent.leaves_of(batch.binned, batch.keys * factor >= _LOWEST_DRAWN))
         return tally.histograms
 
     def sapling(self) -> tuple[Tree, np.ndarray]:
@@ -271,14 +306,14 @@ class Growth:
     def whole_tree(self, seed: int, depth: int, batches: Sequence[Batch]) -> Tree:
         """Grow a tree from batches that hold all rows. These keep their place between levels."""
         (tree, nodes), factor = self.sapling(), bootstrap_factor(seed)
-        draws = [times_drawn(batch.keys, factor) for batch in batches]
-        drawn = (np.flatnonzero(times > 0) for times in draws)
+        drawn = (np.flatnonzero(batch.keys * factor >= _LOWEST_DRAWN) for batch in batches)
         placed = [(rows, np.zeros_like(rows)) for rows in drawn]
         for _ in range(depth):
-            tally, descent = Tally(self, tree, seed, nodes), Descent(tree)
+            tally, step = Tally(self, tree, seed, nodes), Step(tree)
+            is_open = np.bincount(nodes, minlength=len(tree.cuts)) > 0
             for number, (batch, (rows, leaves)) in enumerate(zip(batches, placed)):
-                placed[number] = rows, descent.below(leaves, batch.binned, rows, 1)
-                tally.add(batch, draws[number], *placed[number])
+                placed[number] = _mostly_in(is_open, rows, step.below(leaves, batch.binned, rows))
+                tally.add(batch, *placed[number])
             first = self.node_counts(nodes, tally.histograms)[:, 0]
             tree, nodes = self.deepen(tree, first, *self.best_splits(seed, nodes, tally.histograms))
             if not len(nodes):
@@ -330,7 +365,24 @@ def bootstrap_factor(seed: int) -> np.uint32:
 
 def times_drawn(keys: np.ndarray, factor: np.uint32) -> np.ndarray:
     """How often each row is in the bootstrap sample of the tree with this ``factor``."""
-    return _at(_DRAWS, keys * factor >> 16)
+    # An unpickled array has a dtype object of its own, with which np.add.at is ten times slower.
+    return _at(_DRAWS, keys * factor >> 16).view(np.uint32)
+
+
+def _mostly_in(
+    is_wanted: np.ndarray, rows: np.ndarray, nodes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``rows`` and their ``nodes``, without those in unwanted nodes unless these are few."""
+    if _are_mostly(is_wanted, nodes):
+        return rows, nodes
+    kept = np.flatnonzero(_at(is_wanted, nodes))
+    return _at(rows, kept), _at(nodes, kept)
+
+
+def _are_mostly(is_wanted: np.ndarray, nodes: np.ndarray) -> bool:
+    """An estimate, which decides only how fast a result comes."""
+    some = is_wanted[nodes[::61]]
+    return np.count_nonzero(some) >= (1 - _MAX_IDLE_SHARE) * len(some)
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.columns import NUMERIC_FEATURES, present_columns
@@ -19,6 +19,7 @@ SCALED_SUFFIX = "_scaled"
 
 _FILE_NAME = "scaler.json"
 _FIXED_POINT_UNIT = 2**62
+_DIGIT_BITS = 21
 
 
 class Scaling(NamedTuple):
@@ -53,10 +54,7 @@ class Scaler:
             lows[slot], spans[slot] = low, high - low
 
         share = f"try_divide(value - {doubles_sql(lows)}[slot], {doubles_sql(spans)}[slot])"
-        sums = [
-            F.expr(f"sum(CAST(bigint({term} * {_FIXED_POINT_UNIT}D) AS decimal(28)))")
-            for term in ("share", "share * share")
-        ]
+        sums = [_fixed_point_sum(term) for term in ("share", "share * share")]
         shares = values.selectExpr("slot", f"{share} AS share")
         scalings = dict.fromkeys(features, Scaling(0, None, None))
         for slot, *totals in shares.groupBy("slot").agg(F.count("*"), *sums).collect():
@@ -104,6 +102,19 @@ class Scaler:
         return rows.withColumns(rounded).drop(*(name + SCALED_SUFFIX for name in restored))
 
 
+def _fixed_point_sum(share: str) -> Column:
+    """The exact sum of shares from 0 to 1, in fixed-point units.
+
+    Adding decimals is slow, so three digits are added apart as longs. That holds for 2**42 rows.
+    """
+    units, mask = f"bigint({share} * {_FIXED_POINT_UNIT}D)", 2**_DIGIT_BITS - 1
+    digits = (
+        f"CAST(sum(shiftright({units}, {shift}) & {mask}) AS decimal(19)) * {2**shift}"
+        for shift in range(0, _FIXED_POINT_UNIT.bit_length(), _DIGIT_BITS)
+    )
+    return F.expr(" + ".join(digits))
+
+
 def _scaling(low: float, span: float, count: int, total: int, total_of_squares: int) -> Scaling:
     if span == 0:
         return Scaling(count, low, 1.0)

@@ -11,6 +11,7 @@ from stallwise.modeling.trees import (
     LEAF,
     Batch,
     Binned,
+    Descent,
     Growth,
     Tree,
     bootstrap_factor,
@@ -152,3 +153,22 @@ def test_deep_trees_of_one_block_take_no_more_jobs_than_stumps(spark):
         deep = grow_trees(table, edges, growth, [1, 2], depth=15, blocks=1)
     assert all(len(stump.cuts) == 3 < len(tree.cuts) for stump, tree in zip(stumps, deep))
     assert 0 < for_deep() <= for_stumps()
+
+
+@pytest.mark.parametrize("depth", [3, 12])
+def test_rows_of_finished_branches_are_left_behind(depth):
+    draw, size = np.random.default_rng(9), 5003
+    numbers = draw.integers(8, size=(size, 30), dtype=np.uint8)
+    tree, reached = Tree.of_leaves(np.zeros((1, 2))), np.zeros(size, int)
+    nodes = tree.lefts
+    for _ in range(depth):
+        known, (inputs, cuts) = len(tree.cuts), draw.integers([0, 2], [30, 5], (len(nodes), 2)).T
+        tree = tree.split(nodes, inputs, cuts, np.zeros((2 * len(nodes), 2)))
+        turns_right = numbers[np.arange(size), tree.inputs[reached]] > tree.cuts[reached]
+        reached = tree.lefts[reached] + turns_right
+        nodes = np.delete(tree.lefts[known:], slice(3, None, 7))
+
+    binned, chosen, wanted = Binned.of(numbers), np.arange(size) % 3 > 0, np.unique(reached)[-2:]
+    np.testing.assert_equal(Descent(tree).leaves_of(binned, True), (np.arange(size), reached))
+    rows = np.flatnonzero(np.isin(reached, wanted) & chosen)
+    np.testing.assert_equal(Descent(tree, wanted).leaves_of(binned, chosen), (rows, reached[rows]))
