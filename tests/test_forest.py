@@ -13,6 +13,7 @@ from stallwise.modeling.trees import (
     Binned,
     Descent,
     Growth,
+    Tally,
     Tree,
     bootstrap_factor,
     times_drawn,
@@ -172,3 +173,23 @@ def test_rows_of_finished_branches_are_left_behind(depth):
     np.testing.assert_equal(Descent(tree).leaves_of(binned, True), (np.arange(size), reached))
     rows = np.flatnonzero(np.isin(reached, wanted) & chosen)
     np.testing.assert_equal(Descent(tree, wanted).leaves_of(binned, chosen), (rows, reached[rows]))
+
+
+@pytest.mark.parametrize("indicators", [(), (0, 2, 3, 5)])
+def test_a_whole_tree_grows_as_by_level_without_sorting_its_rows(monkeypatch, indicators):
+    draw, seed, size = np.random.default_rng(10), 11, 3000
+    numbers = draw.integers([2, 7, 2, 2, 5, 2, 7], size=(size, 7)).astype(np.uint8)
+    keys = draw.integers(2**32, size=size, dtype=np.uint32)
+    class_ids = np.where(numbers[:, 1] < 2, 0, draw.integers(3, size=size))
+    growth = Growth(7, 8, (1.0, 2.5, 0.5, 1.0), 5, indicators)
+    parts = np.split(np.arange(size), [*range(1, 10), 1033])
+    batches = [growth.batch(keys[rows], class_ids[rows], numbers[rows]) for rows in parts]
+
+    tree, nodes = growth.sapling()
+    for _ in range(9):
+        counts = growth.count(tree, seed, nodes, batches)
+        first = growth.node_counts(nodes, counts)[:, 0]
+        tree, nodes = growth.deepen(tree, first, *growth.best_splits(seed, nodes, counts))
+    monkeypatch.delattr(Tally, "_in_runs")
+    np.testing.assert_equal(growth.whole_tree(seed, 9, batches), tree)
+    assert len(tree.cuts) > 100

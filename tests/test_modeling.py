@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stallwise.columns import LABELS, NORMAL, NUMERIC_FEATURES, PRODUCT_ID, RULE_SCORES
 from stallwise.labeling.sql import RULE_LABELS
-from stallwise.modeling import classifiers, queries
+from stallwise.modeling import classifiers, queries, regression
 from stallwise.modeling.models import LEARNERS, Model
 from stallwise.modeling.regression import LogisticRegression
 from stallwise.modeling.training_set import training_set
@@ -20,7 +20,7 @@ from stallwise.preparation.encoding import CLASS_ID, FEATURE_SETS
 from stallwise.preparation.sql import ENCODED_ROWS
 from stallwise.sources.small_tables import small_table
 from stallwise.sources.workspace import Workspace
-from tests.support import assert_same_records, records_of, run_sql, spark_jobs
+from tests.support import assert_same_records, plan_of, records_of, run_sql, spark_jobs
 
 PROBABILITIES = ["p_best_deal", "p_best_seller", "p_hot_trend", "p_normal"]
 
@@ -244,3 +244,33 @@ def test_saving_and_loading_a_forest_needs_no_spark_job(spark, two_clusters, fol
     before, after = (records_of(one.predict(two_clusters)) for one in (model, loaded))
     assert_same_records(after, before)
     assert jobs() == 0
+
+
+def test_newton_steps_read_all_points_from_a_few_cached_rows(two_clusters, monkeypatch):
+    seen, sum_derivatives = [], regression._sum_derivatives
+
+    def watched(rows, *others):
+        with spark_jobs(rows.sparkSession) as jobs:
+            sums = sum_derivatives(rows, *others)
+        seen.append((rows.is_cached, rows.count(), jobs(), sums[0]))
+        return sums
+
+    monkeypatch.setattr(regression, "_sum_derivatives", watched)
+    with training_set(two_clusters.coalesce(1), ["x", "n"], ["low", "high"]) as data:
+        LogisticRegression.fit(data, max_iterations=2)
+    assert seen[0][3] == pytest.approx(120 * np.log(2)) and seen[1][:3] == (True, 4, 1)
+
+
+def test_the_sums_of_many_partitions_give_the_same_regression(two_clusters, monkeypatch):
+    with training_set(two_clusters.repartition(5, CLASS_ID), ["x", "n"], ["low", "high"]) as data:
+        weights = LogisticRegression.fit(data).weights
+        monkeypatch.setattr(regression, "MAX_PARTIAL_SUMS", 2)
+        np.testing.assert_allclose(LogisticRegression.fit(data).weights, weights, atol=1e-12)
+
+
+@pytest.mark.parametrize("learner", ["Logistic Regression", "Naive Bayes"])
+def test_scores_are_not_interpreted_term_by_term(two_clusters, learner):
+    with training_set(two_clusters, ["x", "n"], ["low", "high"]) as data:
+        model = Model.train(learner, data)
+    assert "lambdafunction" not in plan_of(model.predict(two_clusters.repartition(2)))
+    assert model.predict(two_clusters.repartition(2).where("x > 9")).collect() == []

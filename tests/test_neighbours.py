@@ -96,3 +96,13 @@ def test_all_points_are_neighbours_if_there_are_too_few(spark):
 def test_an_index_needs_points(spark):
     with pytest.raises(ValueError, match="at least one point"):
         NeighbourIndex.build(as_table(spark, []), 15)
+
+
+def test_points_are_stored_packed_and_can_be_indexed_again(spark):
+    points = np.array([[0.0, 1.5], [-0.0, 1.5], [0.0, 1.5], [0.1, -1e-300]])
+    index = NeighbourIndex.build(as_table(spark, points), 2)
+    stored = {row.id: np.frombuffer(row.point).tolist() for row in index.points.collect()}
+    assert stored == {f"é{i}": points[i].tolist() for i in (0, 1, 3)}
+    np.testing.assert_equal(index.tree.boxes[0], (points.min(axis=0), points.max(axis=0)))
+    found = NeighbourIndex.build(index.points, 2).search(as_table(spark, [[1.0, 1.0]]))
+    assert found.collect() == [("é0", all_pairs(points, 1.0, 2))]
