@@ -274,3 +274,43 @@ def test_scores_are_not_interpreted_term_by_term(two_clusters, learner):
         model = Model.train(learner, data)
     assert "lambdafunction" not in plan_of(model.predict(two_clusters.repartition(2)))
     assert model.predict(two_clusters.repartition(2).where("x > 9")).collect() == []
+
+
+@pytest.fixture
+def three_bands(spark):
+    """Rows in two large classes that x nearly separates, and in a third class of four rows."""
+    draw = np.random.default_rng(4)
+    rows = [
+        (f"p{i}", 2 if i < 4 else int(x + noise / 20 > 0), x, y)
+        for i, (x, y, noise) in enumerate(draw.normal(size=(30_000, 3)).tolist())
+    ]
+    schema = f"{PRODUCT_ID} string, {CLASS_ID} int, x double, y double"
+    return small_table(spark, rows, schema).coalesce(2)
+
+
+def assert_at_minimum(weights, rows):
+    table, weights = rows.toPandas(), np.array(weights)
+    inputs, actual = table[["x", "y"]].to_numpy(), np.eye(3)[table[CLASS_ID]]
+    errors = softmax(inputs @ weights[:, :-1].T + weights[:, -1]) - actual
+    np.testing.assert_allclose(errors.T @ inputs + weights[:, :-1], 0, atol=1e-6)
+    np.testing.assert_allclose(errors.sum(axis=0), 0, atol=1e-6)
+
+
+def test_a_regression_on_many_rows_reaches_their_minimum_in_few_passes(three_bands, monkeypatch):
+    passes, sum_derivatives = [], regression._sum_derivatives
+
+    def watched(*arguments):
+        passes.append(arguments)
+        return sum_derivatives(*arguments)
+
+    monkeypatch.setattr(regression, "_sum_derivatives", watched)
+    with training_set(three_bands, ["x", "y"], ["low", "high", "rare"]) as data:
+        assert_at_minimum(LogisticRegression.fit(data).weights, three_bands)
+    assert len(passes) <= 6
+
+
+def test_a_misleading_start_does_not_change_the_regression(three_bands, monkeypatch):
+    backwards = np.array([[1e6, 0, 0], [-1e6, 0, 0], [0, 0, 0]])
+    monkeypatch.setattr(regression, "_starting_weights", lambda *_: backwards)
+    with training_set(three_bands, ["x", "y"], ["low", "high", "rare"]) as data:
+        assert_at_minimum(LogisticRegression.fit(data, max_iterations=25).weights, three_bands)
